@@ -1,6 +1,6 @@
 """The score reports restated in DuckDB SQL, over views named after the tables."""
 
-from riskloom.plans.sql_terms import points, probability, quotient, tenths, utc
+from riskloom.plans.sql_terms import points, probability, quotient, stability_bins, tenths, utc
 
 USABLE = f"""usable AS (
     SELECT *, {utc("scored_at")}::DATE AS scored_on, scored_on < DATE '2024-01-01' AS development
@@ -194,31 +194,6 @@ SELECT model, 'D' || (1 + len([e FOR e IN edges IF e < score])) AS decile, count
 FROM scored JOIN cuts USING (model) GROUP BY 1, 2
 """
 
-
-def stability_bins(source: str, by: str, value: str, span: str) -> str:
-    """The ten terms of the stability index per group and span, against the development rows."""
-    return f"""
-    WITH cuts AS (
-        SELECT {by}, {tenths("sorted", 1, 9)} AS edges
-        FROM (
-            SELECT {by}, list({value} ORDER BY {value}) AS sorted
-            FROM {source} WHERE development GROUP BY 1
-        )
-    ), shares AS (
-        SELECT {by}, span, bin::INTEGER AS bin, count(*) AS n, avg((own = bin)::INTEGER) AS share
-        FROM (
-            SELECT {by}, if(development, NULL, {span}) AS span,
-                1 + len([e FOR e IN edges IF e <= {value}]) AS own, unnest(range(1, 11)) AS bin
-            FROM {source} JOIN cuts USING ({by})
-        )
-        GROUP BY 1, 2, 3
-    )
-    SELECT {by}, later.span, later.n, bin, base.share AS base_share, later.share AS actual_share,
-        (actual_share - base_share) * ln((actual_share + 1e-6) / (base_share + 1e-6)) AS psi_bin
-    FROM shares later JOIN shares base USING ({by}, bin)
-    WHERE later.span IS NOT NULL AND base.span IS NULL"""
-
-
 SCORE_PSI_MONTHLY = f"""
 WITH {USABLE}
 SELECT model, span AS scored_month, bin, base_share, actual_share, psi_bin,

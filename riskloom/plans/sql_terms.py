@@ -59,3 +59,60 @@ def tenths(values: str, first: int, last: int) -> str:
     place = f"tenth * (len({values}) - 1)"
     low, high = f"{values}[{place} // 10 + 1]", f"{values}[({place} + 9) // 10 + 1]"
     return f"[{low} + ({high} - {low}) * ({place} % 10 / 10) FOR tenth IN range({first}, {last + 1})]"
+
+
+def described(value: str) -> str:
+    """Aggregates: mean, sample deviation, extremes and quartiles."""
+    return f"""avg({value}) AS mean, stddev_samp({value}) AS std, min({value}) AS min_value,
+        quantile_cont({value}, 0.25) AS q1, median({value}) AS median,
+        quantile_cont({value}, 0.75) AS q3, max({value}) AS max_value"""
+
+
+def correlation(x: str, y: str, flat_within: float) -> str:
+    """Aggregate: Pearson's correlation over the rows with both values, null if either is flat."""
+    both = f"FILTER ({x} + {y} IS NOT NULL)"
+    varies = " AND ".join(f"max({v}) {both} - min({v}) {both} > {flat_within}" for v in (x, y))
+    return f"if({varies}, corr({x}, {y}), NULL)"
+
+
+def histogram(source: str, by: str, value: str, bins: int) -> str:
+    """Counts and densities in equal bins over each group's range."""
+    return f"""
+    SELECT {by}, bin::INTEGER AS bin, low + width * (bin - 1) / {bins} AS lo,
+        low + width * bin / {bins} AS hi, count(*) FILTER (own = bin) AS n,
+        n / (count(*) * width / {bins}) AS density
+    FROM (
+        SELECT *, if(top > bottom, bottom, bottom - 0.5) AS low,
+            if(top > bottom, top - bottom, 1) AS width,
+            least(1 + floor({bins} * ({value} - low) / width + 1e-9), {bins}) AS own,
+            unnest(range(1, {bins + 1})) AS bin
+        FROM (
+            SELECT *, min({value}) OVER whole AS bottom, max({value}) OVER whole AS top
+            FROM {source} WINDOW whole AS (PARTITION BY {by})
+        )
+    )
+    GROUP BY {by}, bin, low, width"""
+
+
+def stability_bins(source: str, by: str, value: str, span: str) -> str:
+    """The ten terms of the stability index per group and span, against the development rows."""
+    return f"""
+    WITH cuts AS (
+        SELECT {by}, {tenths("sorted", 1, 9)} AS edges
+        FROM (
+            SELECT {by}, list({value} ORDER BY {value}) AS sorted
+            FROM {source} WHERE development GROUP BY 1
+        )
+    ), shares AS (
+        SELECT {by}, span, bin::INTEGER AS bin, count(*) AS n, avg((own = bin)::INTEGER) AS share
+        FROM (
+            SELECT {by}, if(development, NULL, {span}) AS span,
+                1 + len([e FOR e IN edges IF e <= {value}]) AS own, unnest(range(1, 11)) AS bin
+            FROM {source} JOIN cuts USING ({by})
+        )
+        GROUP BY 1, 2, 3
+    )
+    SELECT {by}, later.span, later.n, bin, base.share AS base_share, later.share AS actual_share,
+        (actual_share - base_share) * ln((actual_share + 1e-6) / (base_share + 1e-6)) AS psi_bin
+    FROM shares later JOIN shares base USING ({by}, bin)
+    WHERE later.span IS NOT NULL AND base.span IS NULL"""

@@ -45,6 +45,11 @@ class PartitionedTable:
         """The partitions that some rows belong to: at most one per calendar day."""
         return {row[0] for row in rows.select(self.partition).distinct().collect()}
 
+    def replace(self, rows: DataFrame, partition: object) -> None:
+        """Make some rows the whole content of one partition."""
+        columns = [name for name in self.schema.names if name != self.partition]
+        rows.select(columns).write.mode("overwrite").parquet(self._folder(partition))
+
     def upsert(self, changes: DataFrame, key: Sequence[str], touched: Collection) -> None:
         """Insert or replace rows by a non-null key, rewriting only the partitions they fall in.
 

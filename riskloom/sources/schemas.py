@@ -2,6 +2,7 @@
 
 from pyspark.sql.types import (
     BinaryType,
+    BooleanType,
     DataType,
     DateType,
     DecimalType,
@@ -16,7 +17,7 @@ from pyspark.sql.types import (
 )
 
 ID, INT, DOUBLE, TEXT = LongType(), IntegerType(), DoubleType(), StringType()
-DATE, INSTANT, AMOUNT = DateType(), TimestampType(), DecimalType(18, 2)
+DATE, INSTANT, AMOUNT, FLAG = DateType(), TimestampType(), DecimalType(18, 2), BooleanType()
 
 
 def table(**columns: DataType) -> StructType:

@@ -4,8 +4,12 @@ A job is given an output folder and writes named tables inside it. A rerun repla
 through Spark's overwrite mode; the folder itself and whatever else it holds are left alone.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
+from riskloom.session import concurrently
+
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
@@ -23,6 +27,13 @@ def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_tables(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
+    """``write_table`` for several independent tables, side by side."""
+    spark = next(iter(tables.values())).sparkSession
+    writes = [partial(write_table, rows, folder, name) for name, rows in tables.items()]
+    return dict(zip(tables, concurrently(spark, writes)))
+
+
 def export_csv(rows: DataFrame, folder: str, name: str) -> None:
     """Write CSV for spreadsheets and dashboards: header, UTF-8 with byte order mark, UTC times.
 

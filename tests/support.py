@@ -36,7 +36,7 @@ def frame(spark: SparkSession, name: str, columns: str, *rows: tuple) -> DataFra
     return spark.createDataFrame(arrow_table(name, records), TABLES[name])
 
 
-def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
+def data_folder(folder: Path, **tables: Iterable[Mapping]) -> str:
     """A data folder that holds the given tables."""
     folder.mkdir(parents=True, exist_ok=True)
     for name, rows in tables.items():
