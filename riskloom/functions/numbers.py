@@ -44,6 +44,11 @@ def add_all(terms: Iterable[ColumnOrName]) -> Column:
     return reduce(operator.add, map(column, terms))
 
 
+def array_sum(doubles: ColumnOrName) -> Column:
+    """The sum of an array of doubles, added in order."""
+    return F.aggregate(doubles, F.lit(0.0), lambda total, each: total + each)
+
+
 def holds(condition: Column) -> Column:
     """The condition, with unknown counted as false."""
     return F.coalesce(condition, F.lit(False))

@@ -11,11 +11,11 @@ from collections.abc import Sequence
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import add_all
-from riskloom.operators.arrays import sum_over_batches
+from riskloom.operators.arrays import as_lists, as_matrix, sum_over_batches
 
 MAX_CELLS = 4096
 CELL_WIDTHS = [2.0**power for power in (-16, -8, -4, -3, -2, -1.5, -1, -0.5, 0, 1, 3, 16)]
@@ -44,7 +44,7 @@ def nearest_centre(coordinates: Sequence[str], centres: Sequence[Sequence[float]
     """A struct of the squared distance to the nearest centre, ``square``, and its ``cluster``."""
 
     def square(centre: Sequence[float]) -> str:
-        gaps = (f"(`{name}` - ({float(at)!r}D))" for name, at in zip(coordinates, centre))
+        gaps = (f"(`{name}` - {float(at)!r}D)" for name, at in zip(coordinates, centre))
         return " + ".join(f"{gap} * {gap}" for gap in gaps)
 
     options = (f"struct({square(at)} AS square, {no} AS cluster)" for no, at in enumerate(centres))
@@ -58,20 +58,26 @@ def evaluate(points: DataFrame, clusterings: Sequence[np.ndarray]) -> DataFrame:
     and spread of the rows in each grid cell and cluster, which leaves no row out.
     """
     axes = points.columns
-    memberships = [
-        nearest_centre(axes, centres).withField("k", F.lit(len(centres))) for centres in clusterings
-    ]
+
+    # As one expression, the distances to all centres would outgrow Spark's generated code.
+    @F.arrow_udf("array<bigint>")
+    def clusters_of(coordinates: pa.Array) -> pa.Array:
+        rows = as_matrix(coordinates)
+        return as_lists(np.column_stack([_squares(rows, c).argmin(axis=1) for c in clusterings]))
+
     cells = (
-        points.select("*", _cell(axes, _cell_width(points)).alias("cell"), F.inline(F.array(*memberships)))
-        .groupBy("k", "cluster", "cell")
-        .agg(
-            *_cell_summary(axes),
-            add_all(map(F.var_pop, axes)).alias("spread"),
-            F.sum("square").alias("inertia"),
-        )
+        points.withColumn("cell", _cell(axes, _cell_width(points)))
+        .withColumn("clusters", clusters_of(F.array(*axes)))
+        .select("*", F.posexplode("clusters").alias("clustering", "cluster"))
+        .groupBy("clustering", "cluster", "cell")
+        .agg(*_cell_summary(axes), add_all(map(F.var_pop, axes)).alias("spread"))
     )
+
+    def judge(key: tuple[int], group: pd.DataFrame) -> pd.DataFrame:
+        return _evaluate_cells(group, clusterings[key[0]])
+
     schema = "k int, sizes array<bigint>, inertia double, silhouette double"
-    return _one_task_each(cells, len(clusterings)).groupBy("k").applyInPandas(_evaluate_cells, schema)
+    return _one_task_each(cells, "clustering", len(clusterings)).applyInPandas(judge, schema)
 
 
 def _cell(axes: Sequence[str], width: Column | float) -> Column:
@@ -92,9 +98,9 @@ def _cell_width(points: DataFrame) -> float:
     return min(fitting)
 
 
-def _one_task_each(cells: DataFrame, groups: int) -> DataFrame:
-    """Keep adaptive execution from merging the small but costly groups of ``k`` into one task."""
-    return cells.repartitionById(groups, "k")
+def _one_task_each(cells: DataFrame, by: str, groups: int) -> GroupedData:
+    """Group so that adaptive execution does not merge the small but costly groups into one task."""
+    return cells.repartitionById(groups, by).groupBy(by)
 
 
 def _seed_centres(points: DataFrame, counts: Sequence[int], seed: int) -> list[np.ndarray]:
@@ -109,8 +115,9 @@ def _seed_centres(points: DataFrame, counts: Sequence[int], seed: int) -> list[n
         _, centres = min(restarts, key=lambda restart: restart[0])
         return pd.DataFrame({"k": [key[0]], "centres": [sorted(centres.tolist())]})
 
-    per_count = _one_task_each(cells.withColumn("k", F.explode(F.lit(list(counts)))), len(counts))
-    best = per_count.groupBy("k").applyInPandas(best_restart, "k int, centres array<array<double>>")
+    per_count = cells.withColumn("k", F.explode(F.lit(list(counts))))
+    schema = "k int, centres array<array<double>>"
+    best = _one_task_each(per_count, "k", len(counts)).applyInPandas(best_restart, schema)
     centres = dict(best.take(len(counts)))
     return [np.array(centres[k]) for k in counts]
 
@@ -159,8 +166,8 @@ def _refine(
     return means, max(t[:, width + 1].sum() / t[:, width].sum() for t in totals)
 
 
-def _evaluate_cells(key: tuple[int], cells: pd.DataFrame) -> pd.DataFrame:
-    k, means, spreads = key[0], np.stack(cells["mean"]), cells["spread"].to_numpy()
+def _evaluate_cells(cells: pd.DataFrame, centres: np.ndarray) -> pd.DataFrame:
+    k, means, spreads = len(centres), np.stack(cells["mean"]), cells["spread"].to_numpy()
     weights, own = cells["size"].to_numpy(), np.eye(k, dtype=bool)[cells["cluster"]]
     members = own * weights[:, None]
     sizes = members.sum(axis=0)
@@ -176,7 +183,8 @@ def _evaluate_cells(key: tuple[int], cells: pd.DataFrame) -> pd.DataFrame:
     defined = (peers > 0) & np.isfinite(outside)
     scores = (outside[defined] - inside[defined]) / np.maximum(outside, inside)[defined]
     silhouette = weights[defined] @ scores / weights.sum()
-    row = k, sizes.tolist(), cells["inertia"].sum(), silhouette
+    inertia = weights @ (spreads + ((means - centres[cells["cluster"]]) ** 2).sum(axis=1))
+    row = k, sizes.tolist(), inertia, silhouette
     return pd.DataFrame([row], columns=["k", "sizes", "inertia", "silhouette"])
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import clip, finite, present, ratio
+from riskloom.operators.reshape import melt
 from riskloom.operators.skew import broadcast_if_small
 
 # Lifts a value that belongs on a bin's lower edge over the rounding error of the division.
@@ -102,18 +103,20 @@ class Standardiser:
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> Self:
         """Measure all columns in one pass, skipping missing values."""
-        values = [finite(name) for name in columns]
-        means, deviations, count = rows.agg(
-            F.array(*(F.coalesce(F.avg(x), F.lit(0.0)) for x in values)),
-            F.array(*(F.when(F.min(x) < F.max(x), F.stddev_pop(x)).otherwise(0.0) for x in values)),
+        value = finite("value")
+        measured = melt(rows, columns, "name").groupBy("name").agg(
+            F.coalesce(F.avg(value), F.lit(0.0)),
+            F.when(F.min(value) < F.max(value), F.stddev_pop(value)).otherwise(0.0),
             F.count("*"),
-        ).first()
-        return cls(list(columns), means, deviations, count)
+        )
+        found = {name: figures for name, *figures in measured.collect()}
+        means, deviations, counts = zip(*(found.get(name, (0.0, 0.0, 0)) for name in columns))
+        return cls(list(columns), list(means), list(deviations), counts[0])
 
     def scores(self) -> list[Column]:
         """The standardised columns. Constant columns and missing values become 0, the mean."""
         return [
-            F.coalesce((finite(name) - mean) / deviation, F.lit(0.0)) if deviation else F.lit(0.0)
+            F.coalesce((finite(name) - mean) * (1 / deviation if deviation else 0.0), F.lit(0.0))
             for name, mean, deviation in zip(self.columns, self.means, self.deviations)
         ]
 

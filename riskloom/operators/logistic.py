@@ -1,9 +1,8 @@
 """Logistic regression, fitted by MLlib and applied as a plain column expression."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -13,24 +12,35 @@ from pyspark.sql import functions as F
 from riskloom.functions.numbers import add_all, sigmoid
 from riskloom.operators.distributions import Standardiser
 
+# Every iteration is a job over all partitions, so very small ones only add scheduling time.
+ROWS_PER_TASK = 50_000
+
 
 class OneLabelError(ValueError):
     """The training rows do not hold both labels."""
 
 
-def label_totals(rows: DataFrame, label: str, weight: Column | None = None) -> tuple[float, float]:
-    """The summed weight, or the count, of label 0 and of label 1. Both must occur."""
+class LabelTotals(NamedTuple):
+    """The number of training rows, and the summed weight of each label."""
+
+    rows: int
+    negatives: float
+    positives: float
+
+    def balancing(self, label: str) -> Column:
+        """Row factors under which both labels weigh the same and the total weight stays."""
+        half = (self.negatives + self.positives) / 2
+        return F.when(F.col(label) == 1, half / self.positives).otherwise(half / self.negatives)
+
+
+def label_totals(rows: DataFrame, label: str, weight: Column | None = None) -> LabelTotals:
+    """Count and weigh the training rows. Both labels must occur."""
     weight = F.lit(1) if weight is None else weight
-    totals = rows.agg(*(F.sum(F.when(F.col(label) == each, weight)) for each in (0, 1))).first()
+    weights = (F.sum(F.when(F.col(label) == each, weight)) for each in (0, 1))
+    totals = LabelTotals(*rows.agg(F.count("*"), *weights).first())
     if not all(totals):
         raise OneLabelError(f"training needs rows with {label} 0 and rows with {label} 1")
-    return tuple(totals)
-
-
-def balanced_weight(label: str, negatives: float, positives: float) -> Column:
-    """Row weights under which both labels count the same and the total stays the row count."""
-    size = negatives + positives
-    return F.when(F.col(label) == 1, size / (2 * positives)).otherwise(size / (2 * negatives))
+    return totals
 
 
 def fit_coefficients(
@@ -40,27 +50,29 @@ def fit_coefficients(
     weight: Column | None = None,
     balanced: bool = False,
     ridge: float = 0.0,
-    tolerance: float = 1e-9,
+    standardise: bool = False,
+    tolerance: float = 1e-6,
 ) -> tuple[list[float], float]:
     """Minimise the summed weighted log loss plus ``ridge`` times the squared coefficients.
 
-    ``features`` is an array column. Returns the coefficients and the unpenalised intercept.
+    ``features`` is an array column. With ``standardise`` the penalty is that of the coefficients
+    per standard deviation. Returns the coefficients and the unpenalised intercept.
     """
     totals = label_totals(rows, label, weight)
     weight = F.lit(1.0) if weight is None else weight
     if balanced:
-        weight = weight * balanced_weight(label, *totals)
+        weight = weight * totals.balancing(label)
     training = rows.select(
         array_to_vector(features).alias("features"), F.col(label).alias("label"), weight.alias("weight")
     )
     # MLlib minimises the mean loss plus half of regParam times the squares.
     fitted = LogisticRegression(
         weightCol="weight",
-        regParam=2 * ridge / math.fsum(totals),
-        standardization=False,
+        regParam=2 * ridge / (totals.negatives + totals.positives),
+        standardization=standardise,
         tol=tolerance,
         maxIter=300,
-    ).fit(training)
+    ).fit(training.coalesce(totals.rows // ROWS_PER_TASK + 1))
     return fitted.coefficients.toArray().tolist(), fitted.intercept
 
 
@@ -87,7 +99,6 @@ class LogisticModel:
         return sigmoid(self.intercept + add_all(self.impacts()))
 
     def explain(self, rows: DataFrame) -> DataFrame:
-        """Add ``base_value`` and ``impacts``, and their sum as ``log_odds``."""
-        terms = (F.col("impacts")[place] for place in range(len(self.coefficients)))
+        """Add ``base_value`` and the array ``impacts``, which add up to the log-odds."""
         parts = {"base_value": F.lit(self.intercept), "impacts": F.array(*self.impacts())}
-        return rows.withColumns(parts).withColumn("log_odds", self.intercept + add_all(terms))
+        return rows.withColumns(parts)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.arrays import as_lists, as_matrix
 from riskloom.operators.running import running_totals
-from riskloom.session import materialize
+from riskloom.session import materialize, shuffle_partitions
 
 BLOCK_POINTS = 4096
 CURVES = 4
@@ -44,6 +44,7 @@ def nearest_neighbours(points: DataFrame, size: int, count: int, seed: int) -> D
 
     candidates = (
         blocked.select("curve", "block", "id", "point")
+        .repartition(min(blocks * CURVES, shuffle_partitions(points.sparkSession)), "curve", "block")
         .groupBy("curve", "block")
         .applyInArrow(within_block, "id bigint, distance array<double>, neighbour array<bigint>")
     )

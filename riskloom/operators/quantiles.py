@@ -1,67 +1,109 @@
 """Exact quantiles of groups of any size, and bins cut at them.
 
-Spark's ``percentile`` holds every distinct value of a group in one task's memory. These functions
-work from a *frequency table* instead: one row per group and distinct ``value``, with its count
-``n``. Running counts then place every value, and a plain aggregate picks the wanted ones.
+Spark's ``percentile`` holds every distinct value of a group in one task's memory, and a sort would
+shuffle them all. Here one pass counts the values in narrow ranges, which shuffles next to nothing.
+A second pass looks at single values only in the few ranges that a wanted quantile falls in.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from fractions import Fraction
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.numbers import ColumnOrName, present, ratio
-from riskloom.operators.running import running_totals
+from riskloom.functions.numbers import ColumnOrName, clip, present, ratio
+from riskloom.operators import skew
+from riskloom.operators.running import running_totals, windowed_totals
 from riskloom.session import materialize
 
-MEDIAN = (Fraction(1, 2),)
+# Values share a range if they agree in this many leading bits: 1,024 ranges per power of two.
+RANGE_BITS = 11
 
 
-def inner_cuts(parts: int) -> list[Fraction]:
-    """The fractions that divide a distribution into equal parts: 0.1 to 0.9 for ten."""
-    return [Fraction(step, parts) for step in range(1, parts)]
+@dataclass(frozen=True)
+class Distribution:
+    """Each group's non-missing values, condensed as far as its ``parts``-quantiles allow.
 
-
-def frequencies(
-    rows: DataFrame, by: Sequence[str], value: ColumnOrName = "value", **tallies: Column
-) -> DataFrame:
-    """The stored frequency table of the non-missing values, with any further aggregates."""
-    known = rows.withColumn("value", present(value)).where(F.col("value").isNotNull())
-    counts = known.groupBy(*by, "value").agg(
-        F.count("*").alias("n"), *(tally.alias(name) for name, tally in tallies.items())
-    )
-    return materialize(counts)
-
-
-def quantiles(
-    counts: DataFrame, by: Sequence[str], at: Sequence[Fraction], **summaries: Column
-) -> DataFrame:
-    """Per group of a frequency table, the linearly interpolated ``quantiles`` as an array.
-
-    ``summaries`` are further aggregates over the frequency table, computed in the same pass.
+    ``runs`` has a row per run of neighbouring values: the greatest as ``value``, their count ``n``,
+    the count ``through`` the run, the group's ``size``, and any further tallies. No quantile falls
+    inside a run, so bins cut at the quantiles can be filled from the runs instead of the rows.
     """
-    placed = running_totals(counts, by, ["value"], {"_through": "n"}, {"_size": "n"})
-    return placed.groupBy(*by).agg(
-        F.array(*map(_quantile, at)).alias("quantiles"),
-        *(summary.alias(name) for name, summary in summaries.items()),
-    )
 
-
-def describe(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Count, mean, sample deviation, extremes and exact quartiles of a frequency table's groups."""
-    value, n = F.col("value"), F.col("n")
-    placed = running_totals(
-        counts, by, ["value"], {"_through": "n"}, {"_size": "n", "_sum": value * n}
-    )
-    mean = F.col("_sum") / F.col("_size")
-    return placed.groupBy(*by).agg(
-        F.sum(n).alias("n"),
-        F.max(mean).alias("mean"),
-        F.sqrt(ratio(F.sum(n * (value - mean) ** 2), F.sum(n) - 1)).alias("std"),
-        F.min(value).alias("min_value"),
-        *(_quantile(at).alias(name) for name, at in zip(("q1", "median", "q3"), inner_cuts(4))),
-        F.max(value).alias("max_value"),
+    runs: DataFrame
+    by: list[str]
+    parts: int
+
+    @classmethod
+    def of(
+        cls, rows: DataFrame, by: Sequence[str], value: ColumnOrName, parts: int, **tallies: Column
+    ) -> Self:
+        """Condense rows with non-null keys. ``tallies`` are aggregates and may use ``value``."""
+        by, ranged = list(by), [*by, "_range"]
+        values = rows.withColumn("value", present(value)).withColumn("_range", _range_of("value"))
+        counts = [F.count("value").alias("n"), *(each.alias(name) for name, each in tallies.items())]
+        mixed = (F.min("value") < F.max("value")).alias("_mixed")
+        coarse = values.groupBy(*ranged).agg(F.max("value").alias("value"), *counts, mixed)
+        # The precision of doubles, not the number of rows, bounds how many ranges a group has.
+        ranges = materialize(
+            windowed_totals(coarse.where("n > 0"), by, ["value"], {"through": "n"}, {"size": "n"})
+        )
+        columns = [*by, "value", "n", "through", "size", *tallies]
+        undecided = F.col("_mixed") & _holds_quantile(parts)
+        largest = ranges.where(undecided).orderBy(F.desc("n")).first()
+        if largest is None:
+            return cls(ranges.select(columns), by, parts)
+
+        before = (F.col("through") - F.col("n")).alias("_before")
+        opened = skew.broadcast_if_small(ranges.where(undecided).select(*ranged, before, "size"))
+        fine = materialize(values.join(opened, ranged).groupBy(*opened.columns, "value").agg(*counts))
+        accumulate = running_totals if largest.n > skew.HEAVY_GROUP_ROWS else windowed_totals
+        placed = accumulate(fine, ranged, ["value"], {"through": "n"}, {})
+        single = placed.withColumn("through", F.col("_before") + F.col("through"))
+        return cls(ranges.where(~undecided).select(columns).union(single.select(columns)), by, parts)
+
+    def quantile(self, step: int) -> Column:
+        """Aggregate over ``runs``: the quantile at ``step / parts``, linearly interpolated."""
+        # Positions stay whole numbers, so a quantile that falls on a value is exactly that value.
+        position = f"(size - 1) * {step}"
+        below = f"min(if(through * {self.parts} > {position}, value, null))"
+        above = f"min(if((through - 1) * {self.parts} >= {position}, value, null))"
+        weight = f"(max(size) - 1) * {step} % {self.parts} / {self.parts}"
+        return F.expr(f"if({below} = {above}, {below}, {below} + ({above} - {below}) * ({weight}))")
+
+    def cuts(self) -> DataFrame:
+        """Per group: its ``least`` value, the inner quantiles as ``edges``, and its ``most``."""
+        return self.runs.groupBy(*self.by).agg(
+            F.min("value").alias("least"),
+            F.array(*map(self.quantile, range(1, self.parts))).alias("edges"),
+            F.max("value").alias("most"),
+        )
+
+
+def quantile_by(rows: DataFrame, by: Sequence[str], value: ColumnOrName, at: Fraction) -> DataFrame:
+    """One exact ``quantile`` of each group."""
+    values = Distribution.of(rows, by, value, at.denominator)
+    return values.runs.groupBy(*by).agg(values.quantile(at.numerator).alias("quantile"))
+
+
+def describe(rows: DataFrame, by: Sequence[str], value: ColumnOrName) -> DataFrame:
+    """The count, mean, sample deviation, extremes and exact quartiles of each group."""
+    values = Distribution.of(rows, by, value, 4, mean=F.avg("value"), variance=F.var_pop("value"))
+    n, mean = F.col("n"), F.col("mean")
+    means = values.runs.groupBy(*by).agg((F.sum(n * mean) / F.sum(n)).alias("group_mean"))
+    squares = F.sum(n * (F.col("variance") + (mean - F.col("group_mean")) ** 2))
+    return (
+        values.runs.join(means, list(by))
+        .groupBy(*by)
+        .agg(
+            F.sum(n).alias("n"),
+            F.max("group_mean").alias("mean"),
+            F.sqrt(ratio(squares, F.sum(n) - 1)).alias("std"),
+            F.min("value").alias("min_value"),
+            *(values.quantile(step).alias(name) for step, name in enumerate(("q1", "median", "q3"), 1)),
+            F.max("value").alias("max_value"),
+        )
     )
 
 
@@ -75,16 +117,25 @@ def edges_reached(value: str, edges: str, most: int) -> Column:
     return _count_edges(value, edges, most, "<=")
 
 
+def distinct_edges() -> Column:
+    """From ``Distribution.cuts``: all edges, the outer ones included, without repeats."""
+    return F.array_distinct(F.concat(F.array("least"), "edges", F.array("most"))).alias("edges")
+
+
 def _count_edges(value: str, edges: str, most: int, comparison: str) -> Column:
     # Spelled out term by term, because higher-order functions fall out of generated code.
     terms = (f"if(get(`{edges}`, {place}) {comparison} `{value}`, 1, 0)" for place in range(most))
     return F.expr(" + ".join(terms))
 
 
-def _quantile(at: Fraction) -> Column:
-    # Positions stay whole numbers, so a quantile that falls on a value is exactly that value.
-    position, parts = f"(_size - 1) * {at.numerator}", at.denominator
-    below = f"min(if(_through * {parts} > {position}, value, null))"
-    above = f"min(if((_through - 1) * {parts} >= {position}, value, null))"
-    weight = f"(max(_size) - 1) * {at.numerator} % {parts} / {parts}"
-    return F.expr(f"if({below} = {above}, {below}, {below} + ({above} - {below}) * ({weight}))")
+def _range_of(value: str) -> Column:
+    """The value rounded to its leading bits, which keeps the order (Veltkamp's splitting)."""
+    bounded = clip(value, -1e290, 1e290)
+    scaled = bounded * float(2 ** (53 - RANGE_BITS) + 1)
+    return scaled - (scaled - bounded)
+
+
+def _holds_quantile(parts: int) -> Column:
+    """Whether a run holds the extremes or a value that one of the quantiles is taken from."""
+    last_step = f"least((through * {parts} - 1) div greatest(size - 1, 1), {parts})"
+    return F.expr(f"(size - 1) * {last_step} > (through - n - 1) * {parts}")

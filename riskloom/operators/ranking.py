@@ -10,16 +10,18 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.numbers import ColumnOrName, column, exact_product, ratio
-from riskloom.operators.quantiles import frequencies
+from riskloom.functions.numbers import ColumnOrName, column, exact_product, present, ratio
 from riskloom.operators.running import running_totals
+from riskloom.session import materialize
 
 
 def score_counts(
     rows: DataFrame, by: Sequence[str], score: ColumnOrName, label: ColumnOrName
 ) -> DataFrame:
-    """The frequency table of the scores, with the number of ``bads`` (label 1) at each."""
-    return frequencies(rows, by, score, bads=F.count_if(column(label) == 1))
+    """Per distinct score, as ``value``: its rows ``n`` and their ``bads`` (label 1). Stored."""
+    scores = rows.withColumn("value", present(score)).groupBy(*by, "value")
+    counts = scores.agg(F.count("value").alias("n"), F.count_if(column(label) == 1).alias("bads"))
+    return materialize(counts.where(F.col("n") > 0))
 
 
 def cumulate(counts: DataFrame, by: Sequence[str]) -> DataFrame:

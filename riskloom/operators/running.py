@@ -31,14 +31,14 @@ def running_totals(
     overall = overall or {}
     heavy = HeavyGroups.find(rows, by) if heavy is None else heavy
     if not heavy:
-        return _windowed_totals(rows, by, order, running, overall)
+        return windowed_totals(rows, by, order, running, overall)
     light_rows, heavy_rows = heavy.split(rows)
     # Range boundaries come from a sample, so the slices are fixed before being read twice.
     sliced = materialize(
         heavy_rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
     )
     totals = sliced_totals(sliced, by, F.col("_range"), order, running, overall).drop("_range")
-    return _windowed_totals(light_rows, by, order, running, overall).unionByName(totals)
+    return windowed_totals(light_rows, by, order, running, overall).unionByName(totals)
 
 
 def sliced_totals(
@@ -65,20 +65,21 @@ def sliced_totals(
         *(F.sum(name).over(whole).alias(name) for name in overall),
     )
     joined = rows.join(offsets, ["_group", "_slice"])
-    local = _windowed_totals(joined, ["_group", "_slice"], order, running, {})
+    local = windowed_totals(joined, ["_group", "_slice"], order, running, {})
     carried = F.col("_carried")
     return local.withColumns(
         {name: F.coalesce(carried[name] + F.col(name), carried[name], name) for name in running}
     ).drop("_group", "_slice", "_carried")
 
 
-def _windowed_totals(
+def windowed_totals(
     rows: DataFrame,
     by: Sequence[str],
     order: Sequence[ColumnOrName],
     running: Mapping[str, ColumnOrName],
     overall: Mapping[str, ColumnOrName],
 ) -> DataFrame:
+    """``running_totals`` for groups that are known to fit in one task each."""
     ordered = Window.partitionBy(*by).orderBy(*order)
     so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -7,8 +7,8 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.numbers import ColumnOrName, present
-from riskloom.operators.quantiles import edges_reached, frequencies, inner_cuts, quantiles
+from riskloom.functions.numbers import ColumnOrName, array_sum, present
+from riskloom.operators.quantiles import Distribution, edges_reached
 from riskloom.operators.skew import broadcast_if_small
 
 # Keeps the logarithm finite for an empty bin; a bounded baseline raises empty shares to a floor.
@@ -40,11 +40,10 @@ class Baseline:
     ) -> Self:
         """Cut each group of the base at its quantiles."""
         by = list(by)
-        counts = frequencies(base, by, value)
-        cuts = quantiles(counts, by, inner_cuts(bins), least=F.min("value"), most=F.max("value"))
-        cuts = broadcast_if_small(cuts.withColumnRenamed("quantiles", "edges"))
+        values = Distribution.of(base, by, value, bins)
+        cuts = broadcast_if_small(values.cuts())
         shares = (
-            counts.join(cuts, by)
+            values.runs.join(cuts, by)
             .withColumn("bin", edges_reached("value", "edges", bins - 1))
             .groupBy(*by)
             .agg(_shares("n", bins).alias("base_shares"))
@@ -71,7 +70,7 @@ class Baseline:
         return (
             observed.join(self.groups, self.by)
             .select(*self.by, *per, "n", F.transform("shares", self._term).alias("bins"))
-            .withColumn("psi", F.aggregate("bins.psi_bin", F.lit(0.0), lambda a, b: a + b))
+            .withColumn("psi", array_sum("bins.psi_bin"))
         )
 
     def _term(self, actual: Column, place: Column) -> Column:

@@ -1,7 +1,6 @@
 """Cutting features into bins, and the evidence that each bin gives about default."""
 
 from collections.abc import Sequence
-from fractions import Fraction
 from itertools import pairwise
 
 import numpy as np
@@ -11,10 +10,8 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.credit import IV_STRENGTHS, is_labelled
 from riskloom.functions.numbers import band, first_match, present, ratio
-from riskloom.operators.quantiles import edges_below, inner_cuts, quantiles
-from riskloom.operators.ranking import score_counts
+from riskloom.operators.quantiles import Distribution, distinct_edges, edges_below
 from riskloom.operators.reshape import melt
-from riskloom.operators.running import running_totals
 from riskloom.plans.applicants.features import FEATURES, LABEL
 from riskloom.session import small_table
 
@@ -32,13 +29,12 @@ def woe_bins(
     Evidence is positive where bads are over-represented, unless ``goods_over_bads``; ``guard`` is
     added to both shares to keep it finite.
     """
-    counts = _label_counts(prepared, features)
-    cuts = quantiles(counts, ["feature"], [Fraction(0), *inner_cuts(bins), Fraction(1)])
+    values = _labelled_values(prepared, features, bins)
     # One row per feature.
-    edges = F.broadcast(cuts.select("feature", F.array_distinct("quantiles").alias("edges")))
+    edges = F.broadcast(values.cuts().select("feature", distinct_edges()))
     bin_no = F.col("bin")
     binned = (
-        counts.join(edges, "feature")
+        values.runs.join(edges, "feature")
         .withColumn("bin", F.greatest(edges_below("value", "edges", bins), F.lit(1)))
         .groupBy("feature", "bin")
         .agg(
@@ -97,12 +93,10 @@ def supervised_bins(
 ) -> DataFrame:
     """Bins (lo, hi] that separate goods from bads, grown like a decision tree on each feature.
 
-    Spark first merges a feature's distinct values into at most ``2 * steps + 1`` runs, which can
-    be cut on either side of every ``steps``-quantile. The tree then chooses among those cuts.
+    Spark first merges a feature's values into about ``2 * steps`` runs at most, which can be cut
+    close to every ``steps``-quantile and exactly at the deciles. The tree chooses among those cuts.
     """
-    placed = running_totals(
-        _label_counts(prepared, features), ["feature"], ["value"], {"through": "n"}, {"size": "n"}
-    )
+    placed = _labelled_values(prepared, features, parts=10).runs
 
     def quantiles_before(place: Column) -> Column:
         return F.ceil(place * steps / F.greatest(F.col("size") - 1, F.lit(1)))
@@ -119,9 +113,9 @@ def supervised_bins(
     return grown.withColumn("default_rate", ratio("events", "n"))
 
 
-def _label_counts(prepared: DataFrame, features: Sequence[str]) -> DataFrame:
+def _labelled_values(prepared: DataFrame, features: Sequence[str], parts: int) -> Distribution:
     values = melt(prepared.where(is_labelled()), features, "feature", keep=[LABEL])
-    return score_counts(values, ["feature"], "value", LABEL)
+    return Distribution.of(values, ["feature"], "value", parts, bads=F.sum(LABEL))
 
 
 def _grow_bins(runs: pd.DataFrame, max_bins: int) -> pd.DataFrame:

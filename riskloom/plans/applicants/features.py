@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import add_all, clip, holds, present, ratio
-from riskloom.operators.quantiles import frequencies, quantiles
+from riskloom.operators.quantiles import quantile_by
 from riskloom.operators.reshape import melt
 from riskloom.sources.extracts import UNREADABLE, read_extract
 from riskloom.sources.schemas import APPLICANTS
@@ -164,5 +164,4 @@ def prepared(applicants: DataFrame) -> DataFrame:
 
 
 def _quantile_of_each(rows: DataFrame, columns: Sequence[str], at: Fraction) -> dict[str, float]:
-    counts = frequencies(melt(rows, columns, "feature"), ["feature"])
-    return {name: found[0] for name, found in quantiles(counts, ["feature"], [at]).collect()}
+    return dict(quantile_by(melt(rows, columns, "feature"), ["feature"], "value", at).collect())

@@ -15,7 +15,7 @@ from riskloom.operators.distributions import (
     correlations,
     histogram,
 )
-from riskloom.operators.quantiles import MEDIAN, describe, frequencies, quantiles
+from riskloom.operators.quantiles import Distribution, describe
 from riskloom.operators.reshape import melt
 from riskloom.operators.stability import Baseline
 from riskloom.plans.applicants.features import FEATURES, LABEL, MODEL_FEATURES
@@ -29,16 +29,16 @@ COLLINEAR_WITHIN = 1e-9
 def quality_audit(applicants: DataFrame) -> DataFrame:
     """Gaps, distinct values, range, mean and median of each raw column, and the repeated rows."""
     columns = [*FEATURES, LABEL]
-    value, n = F.col("value"), F.col("n")
-    summaries = quantiles(
-        frequencies(melt(applicants, columns, "column_name"), ["column_name"]),
-        ["column_name"],
-        MEDIAN,
-        known=F.sum(n),
-        n_unique=F.count("*"),
-        min_value=F.min(value),
-        max_value=F.max(value),
-        mean=F.sum(value * n) / F.sum(n),
+    tallies = {"distinct": F.count_distinct("value"), "sum": F.sum("value")}
+    melted = melt(applicants, columns, "column_name")
+    values = Distribution.of(melted, ["column_name"], "value", 2, **tallies)
+    summaries = values.runs.groupBy("column_name").agg(
+        F.sum("n").alias("known"),
+        F.sum("distinct").alias("n_unique"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+        (F.sum("sum") / F.sum("n")).alias("mean"),
+        values.quantile(1).alias("median"),
     )
     distinct_rows = applicants.groupBy(*map(present, columns)).count()
     sizes = distinct_rows.agg(F.sum("count").alias("rows"), F.count("*").alias("distinct"))
@@ -51,8 +51,7 @@ def quality_audit(applicants: DataFrame) -> DataFrame:
             "column_name",
             missing.alias("n_missing"),
             percent(missing, "rows").alias("pct_missing"),
-            *("n_unique", "min_value", "max_value", "mean"),
-            F.col("quantiles")[0].alias("median"),
+            *("n_unique", "min_value", "max_value", "mean", "median"),
             (F.col("rows") - F.col("distinct")).alias("duplicate_rows"),
         )
     )
@@ -74,9 +73,8 @@ def class_balance(applicants: DataFrame) -> DataFrame:
 
 def summary_by_label(prepared: DataFrame) -> DataFrame:
     """Count, mean, deviation, extremes and quartiles of every feature among goods and bads."""
-    by = ["feature", LABEL]
     values = melt(prepared.where(is_labelled()), MODEL_FEATURES, "feature", keep=[LABEL])
-    return describe(frequencies(values, by), by)
+    return describe(values, ["feature", LABEL], "value")
 
 
 def histograms(prepared: DataFrame, bins: int = 30) -> DataFrame:

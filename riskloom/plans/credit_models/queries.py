@@ -14,8 +14,8 @@ from riskloom.sources.sinks import export_csv, write_table
 from riskloom.sources.tables import read_table, table_path
 
 QUICK_TRIALS = 2
-QUICK_SEARCH = boosting.SearchSpace(trees=(12, 20))
-QUICK_TREES = boosting.TreeSettings(trees=12)
+QUICK_SEARCH = boosting.SearchSpace(trees=(6, 10))
+QUICK_TREES = boosting.TreeSettings(trees=8)
 
 
 def boosted_default_training(

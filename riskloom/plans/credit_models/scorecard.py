@@ -21,9 +21,10 @@ def build_scorecard(
     points double them. The anchor and the intercept are shared equally among the features.
     """
     bins = materialize(woe_bins(prepared))
-    encoded = encode(prepared.where(is_labelled()), bins)
-    evidence = F.array(*(f"woe_{name}" for name in FEATURES))
-    coefficients, intercept = fit_coefficients(encoded, evidence, LABEL)
+    evidence = [f"woe_{name}" for name in FEATURES]
+    # Applicants in the same bins are alike to the model, so it is fitted on their counts.
+    alike = materialize(encode(prepared.where(is_labelled()), bins).groupBy(LABEL, *evidence).count())
+    coefficients, intercept = fit_coefficients(alike, F.array(*evidence), LABEL, F.col("count"))
 
     per_log_odds = doubling / math.log(2)
     base = (anchor - per_log_odds * (math.log(anchor_odds) + intercept)) / len(FEATURES)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions import credit
-from riskloom.functions.numbers import clip, sigmoid
+from riskloom.functions.numbers import array_sum, clip, sigmoid
 from riskloom.operators.logistic import LogisticModel
 from riskloom.plans.applicants.features import (
     LABEL,
@@ -50,7 +50,8 @@ class Scorer:
         """Add ``pd``, ``score``, ``risk_segment``, ``decision``, ``base_value`` and ``impacts``."""
         return (
             self.model.explain(self.preparation.apply(applicants))
-            .withColumn("pd", clip(sigmoid("log_odds"), CERTAINTY_MARGIN, 1 - CERTAINTY_MARGIN))
+            .withColumn("pd", sigmoid(F.col("base_value") + array_sum("impacts")))
+            .withColumn("pd", clip("pd", CERTAINTY_MARGIN, 1 - CERTAINTY_MARGIN))
             .withColumn("score", credit.credit_score("pd"))
             .withColumn("risk_segment", credit.risk_segment("score"))
             .withColumn("decision", credit.decision("score"))

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.credit import is_labelled
-from riskloom.functions.numbers import add_all
 from riskloom.operators import clustering
 from riskloom.operators.distributions import Standardiser, correlation_matrix
 from riskloom.plans.applicants.features import LABEL, Preparation, read_applications
@@ -20,6 +19,7 @@ from riskloom.sources.sinks import write_table
 from riskloom.sources.state import save_state
 
 SEGMENT_FEATURES = ["utilization", "debt_ratio", "total_late_payments", "monthly_income", "age"]
+COMPONENTS = ["pc1", "pc2", "pc3", "pc4", "pc5"]
 
 
 def segment_inputs(prepared: DataFrame) -> DataFrame:
@@ -54,13 +54,14 @@ class Projection:
         axes = [(axis * np.sign(axis[np.abs(axis).argmax()])).tolist() for axis in vectors.T[::-1]]
         return cls(scaling, axes, (variances[::-1] / max(variances.sum(), 1)).tolist())
 
-    def components(self, count: int) -> dict[str, Column]:
-        """The coordinates along the first axes, named ``pc1``, ``pc2`` and so on."""
-        scores = self.scaling.scores()
-        return {
-            f"pc{place}": add_all(score * loading for score, loading in zip(scores, axis))
-            for place, axis in enumerate(self.axes[:count], start=1)
+    def apply(self, inputs: DataFrame, count: int) -> DataFrame:
+        """Add the coordinates along the first axes, as the first ``count`` of ``COMPONENTS``."""
+        scores = {f"_{name}": score for name, score in zip(SEGMENT_FEATURES, self.scaling.scores())}
+        coordinates = {
+            component: F.expr(" + ".join(f"{name} * {loading!r}D" for name, loading in zip(scores, axis)))
+            for component, axis in zip(COMPONENTS, self.axes[:count])
         }
+        return inputs.withColumns(scores).withColumns(coordinates).drop(*scores)
 
     def axes_needed(self, explained: float) -> int:
         """The fewest axes that explain more than a share of the variance."""
@@ -82,27 +83,29 @@ class Segmentation:
         """Cluster on the fewest components that explain more than ``explained`` of the variance."""
         inputs = segment_inputs(prepared)
         projection = Projection.fit(inputs)
-        components = projection.components(projection.axes_needed(explained))
-        with cached(inputs.withColumns(components).select(*components)) as points:
+        count = projection.axes_needed(explained)
+        with cached(projection.apply(inputs, count).select(COMPONENTS[:count])) as points:
             [centres] = clustering.k_means(points, [clusters], seed)
         return cls(projection, centres.tolist())
 
     def assign(self, prepared: DataFrame) -> DataFrame:
         """Add each row's nearest ``cluster`` and its ``distance`` from that centre."""
-        components = self._components()
-        nearest = clustering.nearest_centre(list(components), self.centres)
-        placed = segment_inputs(prepared).withColumns(components).withColumn("nearest", nearest)
+        nearest = clustering.nearest_centre(self._components, self.centres)
+        placed = self._projected(prepared).withColumn("nearest", nearest)
         distance = F.sqrt("nearest.square").alias("distance")
         return placed.select(*prepared.columns, "nearest.cluster", distance)
 
     def silhouette(self, prepared: DataFrame) -> float:
         """How well the clusters stand apart, from -1 to 1."""
-        components = self._components()
-        points = segment_inputs(prepared).withColumns(components).select(*components)
-        return clustering.evaluate(points, [np.array(self.centres)]).first().silhouette
+        with cached(self._projected(prepared).select(self._components)) as points:
+            return clustering.evaluate(points, [np.array(self.centres)]).first().silhouette
 
-    def _components(self) -> dict[str, Column]:
-        return self.projection.components(len(self.centres[0]))
+    @property
+    def _components(self) -> list[str]:
+        return COMPONENTS[: len(self.centres[0])]
+
+    def _projected(self, prepared: DataFrame) -> DataFrame:
+        return self.projection.apply(segment_inputs(prepared), len(self._components))
 
 
 def segment_applicants(
@@ -155,5 +158,5 @@ def count_sweep(
 def project(prepared: DataFrame, components: int = 2) -> DataFrame:
     """Every applicant's coordinates on the leading principal components, for a map."""
     inputs = segment_inputs(prepared)
-    coordinates = Projection.fit(inputs).components(components)
-    return inputs.withColumns(coordinates).select("applicant_id", *coordinates)
+    projected = Projection.fit(inputs).apply(inputs, components)
+    return projected.select("applicant_id", *COMPONENTS[:components])

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.credit import is_labelled, study_points
-from riskloom.functions.numbers import clip, finite, first_match, ratio
+from riskloom.functions.numbers import clip, finite, ratio
 from riskloom.operators import ranking
 from riskloom.operators.logistic import LogisticModel, OneLabelError
+from riskloom.operators.reshape import stack
 from riskloom.operators.sampling import stratified_split
 from riskloom.operators.stability import Baseline
 from riskloom.plans.applicants.features import LABEL
@@ -100,17 +101,15 @@ def run_study(applicants: DataFrame, output_dir: str, seed: int = SEED) -> DataF
 def cross_validate(train: DataFrame) -> list[float]:
     """The held-out AUC of every fold for which it is defined."""
 
-    def without(fold: int) -> LogisticModel | None:
+    def held_out(fold: int) -> DataFrame:
         try:
-            return fit_study_model(train.where(F.col("fold") != fold), tolerance=1e-6)
+            pd = fit_study_model(train.where(F.col("fold") != fold), tolerance=1e-4).probability()
         except OneLabelError:
-            return None
+            pd = F.lit(None)
+        return train.where(F.col("fold") == fold).select("fold", LABEL, pd.alias("pd"))
 
-    models = concurrently(train.sparkSession, [partial(without, fold) for fold in FOLDS])
-    held_out = first_match(
-        *((F.col("fold") == fold, model and model.probability()) for fold, model in zip(FOLDS, models))
-    )
-    folds = ranking.discrimination(train, ["fold"], held_out, LABEL).collect()
+    scored = stack(*concurrently(train.sparkSession, [partial(held_out, fold) for fold in FOLDS]))
+    folds = ranking.discrimination(scored, ["fold"], "pd", LABEL).collect()
     return [row.auc for row in sorted(folds) if row.auc is not None]
 
 

@@ -11,11 +11,12 @@ from dataclasses import dataclass
 from typing import NamedTuple, Self
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.operators.arrays import as_lists, as_matrix
 from riskloom.plans.credit_models.boosting import BOOSTED_TREES, tree_inputs
 from riskloom.sources.sinks import inside
 
@@ -48,16 +49,15 @@ class BoostedModel:
         return cls([leaf for nodes, w in zip(trees, weights) for leaf in _leaves(nodes, 2 * w, 0, {})])
 
     def explain(self, rows: DataFrame) -> DataFrame:
-        """Add ``base_value`` and ``impacts``, and their sum as ``log_odds``."""
+        """Add ``base_value`` and the array ``impacts``, which add up to the log-odds."""
         leaves = self.leaves
         base = F.lit(sum(leaf.value * float(leaf.shares.prod()) for leaf in leaves))
 
-        @F.pandas_udf("array<double>")
-        def impacts(inputs: pd.Series) -> pd.Series:
-            return pd.Series(list(_contributions(np.stack(inputs, axis=1), leaves).T))
+        @F.arrow_udf("array<double>")
+        def impacts(inputs: pa.Array) -> pa.Array:
+            return as_lists(_contributions(as_matrix(inputs).T.copy(), leaves).T)
 
-        explained = rows.withColumns({"base_value": base, "impacts": impacts(tree_inputs())})
-        return explained.withColumn("log_odds", F.aggregate("impacts", base, lambda a, b: a + b))
+        return rows.withColumns({"base_value": base, "impacts": impacts(tree_inputs())})
 
 
 def _leaves(nodes: dict[int, Row], weight: float, at: int, path: dict[int, tuple]) -> Iterator[Leaf]:

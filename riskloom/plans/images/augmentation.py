@@ -1,5 +1,6 @@
 """Varying the training pictures, so that a classifier does not learn their exact framing."""
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -67,21 +68,20 @@ def augment(
 
 def _move(picture: np.ndarray, change: dict) -> np.ndarray:
     """Flip, zoom, turn and shift a square picture; what comes into view mirrors its edges."""
-    size = len(picture)
-    offsets = np.arange(size) - (size - 1) / 2
-    # As complex numbers, turning and zooming the plane is one division.
-    targets = (offsets - size * change["shift_x"]) + 1j * (offsets - size * change["shift_y"])[:, None]
-    sources = targets / (change["zoom"] * np.exp(1j * np.radians(change["rotation_degrees"])))
-
-    def neighbours(offset: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        at = size - 1 - np.abs((offset + (size - 1) / 2) % (2 * size - 2) - (size - 1))
-        before = np.minimum(at.astype(int), size - 2)
-        return before, at - before
-
-    (left, across), (top, down) = neighbours(sources.real), neighbours(sources.imag)
-    levels = (picture[:, ::-1] if change["flipped"] else picture).ravel()
-    upper, lower = (
-        levels[corner] * (1 - across) + levels[corner + 1] * across
-        for corner in (top * size + left, (top + 1) * size + left)
-    )
-    return upper * (1 - down) + lower * down
+    size, centre = len(picture), (len(picture) - 1) / 2
+    mirrored = np.pad(picture[:, ::-1] if change["flipped"] else picture, size // 2, "reflect")
+    levels, side = mirrored.astype(np.float32).ravel(), len(mirrored)
+    angle = math.radians(change["rotation_degrees"])
+    cos, sin = math.cos(angle) / change["zoom"], math.sin(angle) / change["zoom"]
+    offsets = np.arange(size, dtype=np.float32) - centre
+    x, y = offsets - size * change["shift_x"], (offsets - size * change["shift_y"])[:, None]
+
+    def between_pixels(offset: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        at = np.clip(offset + (centre + size // 2), 0, side - 2)
+        return at.astype(np.int32), at - np.floor(at)
+
+    (left, across), (top, down) = between_pixels(x * cos + y * sin), between_pixels(y * cos - x * sin)
+    corner = top * side + left
+    upper = levels.take(corner) * (1 - across) + levels[1:].take(corner) * across
+    lower = levels[side:].take(corner) * (1 - across) + levels[side + 1 :].take(corner) * across
+    return upper + (lower - upper) * down

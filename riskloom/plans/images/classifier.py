@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.numbers import first_match, ratio_or_zero, sigmoid
+from riskloom.functions.numbers import array_sum, first_match, ratio_or_zero, sigmoid
 from riskloom.operators import ranking
 from riskloom.operators.classification import FALLBACK_PERCENT, threshold_sweep
 from riskloom.operators.logistic import fit_coefficients
@@ -27,7 +27,7 @@ GRID = 8
 IMAGE_SIZE = 32
 
 # Ridge penalties, strongest first, so that the most cautious one wins a tie in validation.
-PENALTIES = (0.3, 0.03, 0.003)
+PENALTIES = (100.0, 30.0, 10.0)
 
 # A prediction's confidence as (label, probability below, probability above).
 CONFIDENCE = (("HIGH", 0.15, 0.85), ("MEDIUM", 0.30, 0.70))
@@ -45,7 +45,7 @@ class PictureModel:
     def probability(self) -> Column:
         """The chance of pneumonia, from the column ``regions``."""
         terms = F.zip_with("regions", _doubles(self.coefficients), lambda x, weight: x * weight)
-        return sigmoid(F.aggregate(terms, F.lit(self.intercept), lambda a, b: a + b))
+        return sigmoid(self.intercept + array_sum(terms))
 
     def evidence(self) -> Column:
         """What each region adds to the log-odds, against a picture midway between the classes."""
@@ -75,7 +75,8 @@ def fit_classifier(files: DataFrame, image_size: int = IMAGE_SIZE) -> tuple[Pict
     """
     examples = materialize(_examples(files, image_size, TRAIN, VALIDATION))
     train = examples.where(F.col("split") == TRAIN)
-    fit = partial(fit_coefficients, train, F.col("regions"), "label", balanced=True, tolerance=1e-4)
+    settings = {"balanced": True, "standardise": True, "tolerance": 1e-3}
+    fit = partial(fit_coefficients, train, F.col("regions"), "label", **settings)
     typical, *fits = concurrently(
         files.sparkSession,
         [partial(_between_classes, train), *(partial(fit, ridge=penalty) for penalty in PENALTIES)],

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from riskloom.operators.quantiles import describe, frequencies
+from riskloom.operators.quantiles import describe
 from riskloom.operators.reshape import melt
 from riskloom.plans.images.catalog import has_picture_name, in_class_folder, is_intact, with_folders
-from riskloom.session import spread
+from riskloom.session import materialize, spread
 from riskloom.sources.pictures import decode_grey
 
 FOLDER = ["split", "class_name"]
@@ -70,9 +70,10 @@ def measurements(files: DataFrame) -> DataFrame:
 
 def size_profile(files: DataFrame) -> DataFrame:
     """Statistics of width, height and kilobytes per split and class."""
-    sizes = measurements(files).withColumn("size_kb", F.col("length") / 1024)
-    by = [*FOLDER, "measure"]
-    return describe(frequencies(melt(sizes, ["width", "height", "size_kb"], "measure", FOLDER), by), by)
+    kilobytes = (F.col("length") / 1024).alias("size_kb")
+    sizes = materialize(measurements(files).select(*FOLDER, "width", "height", kilobytes))
+    values = melt(sizes, ["width", "height", "size_kb"], "measure", FOLDER)
+    return describe(values, [*FOLDER, "measure"], "value")
 
 
 def grey_histogram(files: DataFrame) -> DataFrame:

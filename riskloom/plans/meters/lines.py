@@ -58,20 +58,45 @@ def read_at() -> Column:
     return parse_day_first_time("reading_date", "reading_time")
 
 
-def readings(lines: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
-    """The distinct lines with a valid time, as ``meter_id``, ``read_at`` and numeric measures."""
+def fingerprint() -> Column:
+    """A 64-bit hash of a line's text. It only has to tell apart the lines of one meter and second."""
+    texts = [F.coalesce(name, F.lit("\0")) for name in ("reading_date", *MEASURES)]
+    return F.xxhash64(*texts).alias("fingerprint")
+
+
+def parse(lines: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
+    """Lines as ``meter_id``, ``read_at``, numeric measures, and the ``fingerprint`` of their text.
+
+    These rows are equal where the lines are, and far cheaper to compare and shuffle than the text.
+    """
+    numbers = [parse_number(name).alias(name) for name in measures]
+    identified = lines.where(F.col("meter_id").isNotNull())
+    return identified.select("meter_id", read_at().alias("read_at"), *numbers, fingerprint())
+
+
+def means_by(parsed: DataFrame, time_slot: Column, **further: Column) -> DataFrame:
+    """Per meter and slot, the distinct ``readings`` with a valid time and each measure's mean."""
     return (
-        lines.select(METER_READINGS.names)
-        .distinct()
-        .select("meter_id", read_at().alias("read_at"), *(parse_number(m).alias(m) for m in measures))
-        .where(F.col("read_at").isNotNull())
+        parsed.distinct()
+        .groupBy("meter_id", time_slot)
+        .agg(
+            F.count("read_at").alias("readings"),
+            *(F.avg(name).alias(name) for name in MEASURES if name in parsed.columns),
+            *(aggregate.alias(name) for name, aggregate in further.items()),
+        )
+        # A filter on the time itself would be pushed into the scan and parse every line twice.
+        .where(F.col("readings") > 0)
     )
 
 
+def clock_hour() -> Column:
+    """The slot of ``means_by`` that gives hourly rows."""
+    return hour_start("read_at").alias("hour_start")
+
+
 def hourly_means(lines: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
-    """Per meter and clock hour, the number of ``readings`` and each measure's mean."""
-    hours = readings(lines, measures).groupBy("meter_id", hour_start("read_at").alias("hour_start"))
-    return hours.agg(F.count("*").alias("readings"), *(F.avg(name).alias(name) for name in measures))
+    """Per meter and clock hour, the number of distinct ``readings`` and each measure's mean."""
+    return means_by(parse(lines, measures), clock_hour())
 
 
 def power_series(lines: DataFrame) -> DataFrame:

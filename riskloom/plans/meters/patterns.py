@@ -9,7 +9,7 @@ from riskloom.functions.dates import utc_date, utc_hour
 from riskloom.operators.distributions import correlations, pearson
 from riskloom.operators.reshape import melt
 from riskloom.plans.meters.lines import MEASURES, POWER
-from riskloom.plans.meters.series import FLAT, in_time, whole_meter
+from riskloom.plans.meters.series import FLAT, numbered, pieces, whole_meter
 
 
 def distributions(hourly: DataFrame, fence: float = 1.5) -> DataFrame:
@@ -104,14 +104,17 @@ def autocorrelation(series: DataFrame, lags: int = 72) -> DataFrame:
         F.max(POWER).over(meter) - F.min(POWER).over(meter) > FLAT
     )
     centred = series.withColumns({"x": F.col(POWER) - F.avg(POWER).over(meter), "usable": usable})
-    history = in_time()
-    lagged = centred.where("usable").select(
-        "meter_id", "x", *(F.lag("x", lag).over(history).alias(f"x{lag}") for lag in range(1, lags + 1))
-    )
-    products = ", ".join(f"sum(x * x{lag}) / sum(x * x)" for lag in range(1, lags + 1))
+    x, at, lag = F.col("x"), F.col("at"), F.col("lag")
+    sums = F.sort_array(F.collect_list(F.struct("lag", "products")))["products"]
     functions = (
-        lagged.groupBy("meter_id")
-        .agg(F.expr(f"array({products})").alias("acf"))
+        pieces(numbered(centred).where("usable"), ["meter_id"], lags + 1, ["x"])
+        .withColumn("lag", F.explode(F.sequence(F.lit(0), F.lit(lags))))
+        .withColumn("at", F.explode(F.sequence(F.lit(0), F.least("starts", F.size(x)) - 1)))
+        .groupBy("meter_id", "lag")
+        .agg(F.sum(x[at] * F.get(x, at + lag)).alias("products"))
+        .groupBy("meter_id")
+        .agg(sums.alias("sums"))
+        .withColumn("acf", F.transform(F.slice("sums", 2, lags), lambda each: each / F.col("sums")[0]))
         .withColumn("pacf", _partial_autocorrelation("acf"))
     )
     return functions.select("meter_id", F.posexplode(F.arrays_zip("acf", "pacf"))).select(

@@ -22,7 +22,7 @@ ROLLING_FEATURES = ["rolling_mean_24h", "rolling_mean_168h"]
 # Values closer than this are the same reading, told apart only by the rounding of their means.
 FLAT = 1e-9
 
-WINDOWS_PER_STRETCH = 1024
+PIECE_ROWS = 1024
 
 
 def in_time() -> WindowSpec:
@@ -100,25 +100,28 @@ def unscale(rows: DataFrame, ranges: DataFrame, measures: Sequence[str] = MEASUR
     return rows.join(ranges, "meter_id", "left").withColumns(original).select(rows.columns)
 
 
-def stretches(split: DataFrame, span: int, columns: Sequence[str] = (POWER,)) -> DataFrame:
-    """Cut each meter's splits into overlapping pieces, with ``hour_start`` and columns as arrays.
+def pieces(rows: DataFrame, by: Sequence[str], span: int, columns: Sequence[str]) -> DataFrame:
+    """Cut numbered rows into overlapping pieces, with ``hour_start`` and the columns as arrays.
 
-    Every run of ``span`` rows lies in exactly one piece, and a piece has a bounded length. So the
-    windows can be made where they are used, and are never shuffled at ``span`` times the size.
+    A piece has at most ``starts`` rows of its own, followed by up to ``span - 1`` of the next
+    piece's. So every run of ``span`` rows lies in exactly one piece, and can be formed where it is
+    used instead of being shuffled at ``span`` times the size.
     """
-    step = max(WINDOWS_PER_STRETCH, span)
-    own = F.floor((F.col("place") - 1) / step)
-    pieces = F.sequence(F.floor((F.col("place") - span) / step), own)
-    fields = ["hour_start", *columns]
+    starts, fields = max(PIECE_ROWS, span), ["hour_start", *columns]
+    first, own = (F.floor((F.col("place") - back) / starts) for back in (span, 1))
     return (
-        split.withColumn("piece", F.explode(pieces))
-        .groupBy("meter_id", "split", "piece")
+        rows.withColumn("piece", F.explode(F.sequence(F.greatest(first, F.lit(0)), own)))
+        .groupBy(*by, "piece")
         .agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("rows"))
-        .where(F.size("rows") >= span)
-        .select("meter_id", "split", *(f"rows.{name}" for name in fields))
+        .select(*by, F.lit(starts).alias("starts"), *(f"rows.{name}" for name in fields))
     )
 
 
+def stretches(split: DataFrame, span: int, columns: Sequence[str] = (POWER,)) -> DataFrame:
+    """The ``pieces`` of each meter's splits that hold at least one run of ``span`` rows."""
+    return pieces(split, ["meter_id", "split"], span, columns).where(F.size("hour_start") >= span)
+
+
 def windows(
     split: DataFrame, length: int = WEEK, horizon: int = DAY, further_inputs: Sequence[str] = ()
 ) -> DataFrame:

@@ -1,14 +1,12 @@
 """How well each model's probabilities separate and describe the outcomes."""
 
-from fractions import Fraction
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions import credit
 from riskloom.functions.numbers import exact_product, ratio, share_of
 from riskloom.operators import ranking
-from riskloom.operators.quantiles import edges_below, inner_cuts, quantiles
+from riskloom.operators.quantiles import Distribution, distinct_edges, edges_below
 from riskloom.operators.running import running_totals
 from riskloom.operators.skew import broadcast_if_small
 
@@ -69,11 +67,10 @@ def risk_deciles(scores: DataFrame) -> DataFrame:
 
     Equal probabilities share a decile, so heavy ties leave fewer than ten.
     """
-    counts = ranking.score_counts(with_outcome(scores), MODEL, "pd", "defaulted")
-    cuts = quantiles(counts, MODEL, [Fraction(0), *inner_cuts(10)])
-    edges = broadcast_if_small(cuts.select("model", F.array_distinct("quantiles").alias("edges")))
+    values = Distribution.of(with_outcome(scores), MODEL, "pd", 10, bads=F.sum("defaulted"))
+    edges = broadcast_if_small(values.cuts().select("model", distinct_edges()))
     bins = (
-        counts.join(edges, "model")
+        values.runs.join(edges, "model")
         .groupBy("model", F.greatest(edges_below("value", "edges", 10), F.lit(1)).alias("bin"))
         .agg(F.sum("n").alias("n"), F.sum("bads").alias("bads"))
     )
@@ -104,15 +101,16 @@ def risk_deciles(scores: DataFrame) -> DataFrame:
 def points_deciles(scores: DataFrame) -> DataFrame:
     """Default rate and mean points per decile of the open-ended scale; D1 is the riskiest."""
     finite_points = with_outcome(scores).where(F.col("pd") < 1)
-    counts = ranking.score_counts(finite_points, MODEL, credit.study_points("pd"), "defaulted")
+    tallies = {"bads": F.sum("defaulted"), "points": F.sum("value")}
+    values = Distribution.of(finite_points, MODEL, credit.study_points("pd"), 10, **tallies)
     n = F.sum("n")
     return (
-        counts.join(broadcast_if_small(quantiles(counts, MODEL, inner_cuts(10))), "model")
-        .groupBy("model", (edges_below("value", "quantiles", 9) + 1).alias("decile"))
+        values.runs.join(broadcast_if_small(values.cuts()), "model")
+        .groupBy("model", (edges_below("value", "edges", 9) + 1).alias("decile"))
         .agg(
             n.alias("n"),
             (F.sum("bads") / n).alias("default_rate"),
-            (F.sum(F.col("value") * F.col("n")) / n).alias("mean_score"),
+            (F.sum("points") / n).alias("mean_score"),
         )
         .withColumn("decile", F.format_string("D%d", "decile"))
     )

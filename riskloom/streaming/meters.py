@@ -4,18 +4,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from riskloom.functions.dates import SECONDS_PER_HOUR, hour_start, utc_date
-from riskloom.functions.text import parse_number
-from riskloom.plans.meters.lines import MEASURES, POWER, read_at
+from riskloom.functions.dates import SECONDS_PER_HOUR, utc_date
+from riskloom.plans.meters.lines import MEASURES, POWER, clock_hour, means_by, parse, read_at
 from riskloom.plans.meters.series import DAY
 from riskloom.session import cached, concurrently
 from riskloom.sources.schemas import DOUBLE, ID, INSTANT, METER_READINGS, table
 from riskloom.streaming.job import BATCH, SPAN, StreamJob, affected, nearby_days
 
 HOUR = ["meter_id", "hour_start"]
-TIMED_LINES = StructType([*METER_READINGS, *table(hour_start=INSTANT)])
+PARSED_LINES = table(meter_id=ID, read_at=INSTANT, **dict.fromkeys(MEASURES, DOUBLE), fingerprint=ID)
 HOURLY = table(
     meter_id=ID,
     hour_start=INSTANT,
@@ -36,38 +34,27 @@ class HourlyMeans(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, days_per_partition: int = 1) -> None:
         super().__init__(spark, folder, days_per_partition)
-        self.lines = self.journal("lines", TIMED_LINES, utc_date("hour_start"))
+        self.lines = self.journal("lines", PARSED_LINES, utc_date("read_at"))
         self.hourly = self.table("hourly", HOURLY)
         self.quarantine = self.log("quarantine", METER_READINGS)
 
-    def prepare(self, feed: DataFrame) -> DataFrame:
-        return feed.withColumn("hour_start", hour_start(read_at()))
-
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.update_hours(batch, batch_id)
 
     def update_hours(self, batch: DataFrame, batch_id: int) -> set[date]:
         """Upsert the hours that a batch changes, and return their dates."""
-        invalid = F.isnull("hour_start")
-        with cached(batch):
+        with cached(parse(batch)) as parsed:
             days, _ = concurrently(
                 self.spark,
                 [
-                    lambda: self.lines.record(batch.where(~invalid), batch_id),
-                    lambda: self.quarantine.replace(batch.where(invalid), batch_id),
+                    lambda: self.lines.record(parsed.dropna(subset="read_at"), batch_id),
+                    lambda: self.quarantine.replace(batch.where(read_at().isNull()), batch_id),
                 ],
             )
-        nearby = self.lines.on(days)
-        hours = (
-            affected(nearby.select(TIMED_LINES.names).distinct(), nearby, HOUR, batch_id)
-            .select(*HOUR, *(parse_number(name).alias(name) for name in MEASURES))
-            .groupBy(*HOUR)
-            .agg(
-                F.count("*").alias("readings"),
-                *(F.avg(name).alias(name) for name in MEASURES),
-                F.count(POWER).alias("power_readings"),
-            )
-            .withColumns({"changed_in": F.lit(batch_id).cast(ID), SPAN: self.spans.of(self.lines.day)})
+        nearby = self.lines.on(days).select("*", clock_hour())
+        changed = affected(nearby, nearby, HOUR, batch_id).select(PARSED_LINES.names)
+        hours = means_by(changed, clock_hour(), power_readings=F.count(POWER)).withColumns(
+            {"changed_in": F.lit(batch_id).cast(ID), SPAN: self.spans.of(utc_date("hour_start"))}
         )
         self.hourly.upsert(hours, HOUR, self.spans.covering(days))
         return days
