@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import add_all, sigmoid
 from riskloom.operators.distributions import Standardiser
+from riskloom.session import materialize
 
 # Every iteration is a job over all partitions, so very small ones only add scheduling time.
 ROWS_PER_TASK = 50_000
@@ -51,20 +52,19 @@ def fit_coefficients(
     balanced: bool = False,
     ridge: float = 0.0,
     standardise: bool = False,
-    tolerance: float = 1e-6,
+    tolerance: float = 1e-4,
 ) -> tuple[list[float], float]:
     """Minimise the summed weighted log loss plus ``ridge`` times the squared coefficients.
 
     ``features`` is an array column. With ``standardise`` the penalty is that of the coefficients
     per standard deviation. Returns the coefficients and the unpenalised intercept.
     """
-    totals = label_totals(rows, label, weight)
     weight = F.lit(1.0) if weight is None else weight
+    examples = rows.select(array_to_vector(features), label, weight)
+    training = materialize(examples.toDF("features", "label", "weight"))
+    totals = label_totals(training, "label", F.col("weight"))
     if balanced:
-        weight = weight * totals.balancing(label)
-    training = rows.select(
-        array_to_vector(features).alias("features"), F.col(label).alias("label"), weight.alias("weight")
-    )
+        training = training.withColumn("weight", F.col("weight") * totals.balancing("label"))
     # MLlib minimises the mean loss plus half of regParam times the squares.
     fitted = LogisticRegression(
         weightCol="weight",

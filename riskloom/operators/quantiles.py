@@ -41,7 +41,7 @@ class Distribution:
     ) -> Self:
         """Condense rows with non-null keys. ``tallies`` are aggregates and may use ``value``."""
         by, ranged = list(by), [*by, "_range"]
-        values = rows.withColumn("value", present(value)).withColumn("_range", _range_of("value"))
+        values = _with_range(rows.withColumn("value", present(value)))
         counts = [F.count("value").alias("n"), *(each.alias(name) for name, each in tallies.items())]
         mixed = (F.min("value") < F.max("value")).alias("_mixed")
         coarse = values.groupBy(*ranged).agg(F.max("value").alias("value"), *counts, mixed)
@@ -128,11 +128,12 @@ def _count_edges(value: str, edges: str, most: int, comparison: str) -> Column:
     return F.expr(" + ".join(terms))
 
 
-def _range_of(value: str) -> Column:
-    """The value rounded to its leading bits, which keeps the order (Veltkamp's splitting)."""
-    bounded = clip(value, -1e290, 1e290)
-    scaled = bounded * float(2 ** (53 - RANGE_BITS) + 1)
-    return scaled - (scaled - bounded)
+def _with_range(values: DataFrame) -> DataFrame:
+    """Add the value rounded to its leading bits (Veltkamp's splitting), which keeps the order."""
+    # The limits keep the product finite. Missing values get a range of their own below them.
+    bounded = values.withColumn("_range", F.coalesce(clip("value", -1e290, 1e290), F.lit(-1e291)))
+    scaled = F.col("_range") * float(2 ** (53 - RANGE_BITS) + 1)
+    return bounded.withColumn("_range", scaled - (scaled - F.col("_range")))
 
 
 def _holds_quantile(parts: int) -> Column:

@@ -35,9 +35,9 @@ def running_totals(
     light_rows, heavy_rows = heavy.split(rows)
     # Range boundaries come from a sample, so the slices are fixed before being read twice.
     sliced = materialize(
-        heavy_rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
+        heavy_rows.repartitionByRange(*by, *order).withColumn("_part", F.spark_partition_id())
     )
-    totals = sliced_totals(sliced, by, F.col("_range"), order, running, overall).drop("_range")
+    totals = sliced_totals(sliced, by, F.col("_part"), order, running, overall).drop("_part")
     return windowed_totals(light_rows, by, order, running, overall).unionByName(totals)
 
 

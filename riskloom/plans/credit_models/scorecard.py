@@ -23,7 +23,7 @@ def build_scorecard(
     bins = materialize(woe_bins(prepared))
     evidence = [f"woe_{name}" for name in FEATURES]
     # Applicants in the same bins are alike to the model, so it is fitted on their counts.
-    alike = materialize(encode(prepared.where(is_labelled()), bins).groupBy(LABEL, *evidence).count())
+    alike = encode(prepared.where(is_labelled()), bins).groupBy(LABEL, *evidence).count()
     coefficients, intercept = fit_coefficients(alike, F.array(*evidence), LABEL, F.col("count"))
 
     per_log_odds = doubling / math.log(2)

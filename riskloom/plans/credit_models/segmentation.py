@@ -133,10 +133,10 @@ def segment_applicants(
     )
     settings = {"clusters": clusters, "components": len(segmentation.centres[0]), "seed": seed}
     log_run(spark, model_dir, "applicant_segmentation", settings, {"silhouette": silhouette})
-    # One row per cluster.
-    rates = F.broadcast(profiles.select("cluster", "cluster_default_rate"))
-    return members.join(rates, "cluster").select(
-        "applicant_id", "cluster", "distance", "cluster_default_rate"
+    rates = dict(profiles.select("cluster", "cluster_default_rate").take(clusters))
+    rate = F.lit([rates.get(cluster) for cluster in range(clusters)])[F.col("cluster")]
+    return members.select(
+        "applicant_id", "cluster", "distance", rate.cast("double").alias("cluster_default_rate")
     )
 
 

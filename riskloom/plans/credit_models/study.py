@@ -83,7 +83,7 @@ def run_study(applicants: DataFrame, output_dir: str, seed: int = SEED) -> DataF
     model, fold_aucs = concurrently(
         spark, [partial(fit_study_model, train), partial(cross_validate, train)]
     )
-    scored = rows.select("applicant_id", LABEL, "split", model.probability().alias("pd"))
+    scored = materialize(rows.select("applicant_id", LABEL, "split", model.probability().alias("pd")))
     quality, psi = concurrently(
         spark, [partial(_quality, scored), partial(_write_stability, scored, output_dir)]
     )
@@ -103,7 +103,7 @@ def cross_validate(train: DataFrame) -> list[float]:
 
     def held_out(fold: int) -> DataFrame:
         try:
-            pd = fit_study_model(train.where(F.col("fold") != fold), tolerance=1e-4).probability()
+            pd = fit_study_model(train.where(F.col("fold") != fold), tolerance=1e-3).probability()
         except OneLabelError:
             pd = F.lit(None)
         return train.where(F.col("fold") == fold).select("fold", LABEL, pd.alias("pd"))

@@ -75,7 +75,7 @@ def fit_classifier(files: DataFrame, image_size: int = IMAGE_SIZE) -> tuple[Pict
     """
     examples = materialize(_examples(files, image_size, TRAIN, VALIDATION))
     train = examples.where(F.col("split") == TRAIN)
-    settings = {"balanced": True, "standardise": True, "tolerance": 1e-3}
+    settings = {"balanced": True, "standardise": True, "tolerance": 1e-2}
     fit = partial(fit_coefficients, train, F.col("regions"), "label", **settings)
     typical, *fits = concurrently(
         files.sparkSession,

@@ -10,7 +10,6 @@ from pyspark.sql.types import StructType
 
 from riskloom.functions.dates import period_of
 from riskloom.functions.numbers import money_total
-from riskloom.operators.dedup import first_per_key
 from riskloom.operators.reshape import stack
 from riskloom.session import concurrently
 from riskloom.sources.partitioned import PartitionedTable
@@ -44,8 +43,8 @@ class LedgerStore:
     def load(self, deliveries: Mapping[str, DataFrame]) -> None:
         """Merge a delivery into each named table. Repeating or splitting one changes nothing.
 
-        A row replaces the stored row with its key in its own month, however late it comes. Months
-        without delivered rows are neither read nor written.
+        A row replaces the stored row with its key, however late it comes. Only the months that gain,
+        change or lose a row are written.
         """
         concurrently(self.spark, [partial(self._merge, *each) for each in deliveries.items()])
 
@@ -69,12 +68,28 @@ class LedgerStore:
 
     def _merge(self, name: str, delivery: DataFrame) -> None:
         fact, stored = FACTS[name], self._table(name)
+        stored.recover()
+        months = set()
         if fact.dated_by:
             delivery = delivery.withColumn("period", period_of(fact.dated_by))
-        rows = first_per_key(delivery, fact.key, order=delivery.columns)
-        stored.upsert(rows, fact.key, stored.partitions_of(delivery))
+            months = _months_holding(stored, delivery, *fact.key)
+        # Rows of one delivery that share a key are copies.
+        rows = delivery.dropDuplicates(list(fact.key))
+        stored.upsert(rows, fact.key, months | stored.partitions_of(delivery))
 
     def _table(self, name: str) -> PartitionedTable:
         columns = [field for field in TABLES[name] if field.name != "period"]
         schema = StructType(columns).add("period", INT)
         return PartitionedTable(self.spark, inside(self.folder, name), schema, "period")
+
+
+def _months_holding(stored: PartitionedTable, delivery: DataFrame, identity: str) -> set[int]:
+    """The months in which delivered ids are stored already, perhaps under a date since corrected.
+
+    Ids are issued in order, so their range lets Parquet skip nearly all of the table.
+    """
+    if not stored.exists():
+        return set()
+    lowest, highest = delivery.agg(F.min(identity), F.max(identity)).first()
+    in_range = stored.read().where(F.col(identity).between(lowest, highest))
+    return stored.partitions_of(in_range.join(delivery.select(identity).distinct(), identity))

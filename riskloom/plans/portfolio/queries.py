@@ -32,7 +32,7 @@ def vintage_triangle(spark: SparkSession, data_dir: str, output_dir: str | None
     tables = read_tables(spark, data_dir, "monthly_balances", "loans")
     cells = materialize(vintages.triangle(*tables))
     folder = output_dir or run_folder(spark, "vintages")
-    export_csv(vintages.wide_triangle(cells), folder, "vintage_triangle")
+    export_csv(vintages.wide_triangle(cells), folder, "wide_triangle")
     return cells
 
 

@@ -4,6 +4,7 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom.session import small_table
@@ -25,10 +26,14 @@ class PartitionedTable:
     schema: StructType
     partition: str
 
+    def exists(self) -> bool:
+        """Whether anything has been written yet."""
+        return files.exists(self.spark, self.path)
+
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The whole table, or the named partitions without listing the others."""
         if partitions is None:
-            folders = [self.path] if files.exists(self.spark, self.path) else []
+            folders = [self.path] if self.exists() else []
         else:
             folders = [self._folder(value) for value in self.stored(partitions)]
         if not folders:
@@ -51,29 +56,36 @@ class PartitionedTable:
         rows.select(columns).write.mode("overwrite").parquet(self._folder(partition))
 
     def upsert(self, changes: DataFrame, key: Sequence[str], touched: Collection) -> None:
-        """Insert or replace rows by a non-null key, rewriting only the partitions they fall in.
+        """Insert or replace rows by a non-null key, rewriting only the ``touched`` partitions.
 
-        ``touched`` must include all those partitions. Replacing a partition is not atomic, so the
-        merged rows are first completed in a hidden folder. A stop at any point then leaves either
-        the old partitions or that folder whole, and the next call finishes the work.
+        These must include the partitions of all new and all replaced rows. Replacing a partition is
+        not atomic, so the merged rows are first completed in a hidden folder. A stop at any point
+        leaves either the old partitions or that folder whole, and the next call finishes the work.
         """
         self.recover()
         changes = changes.select(self.schema.names)
-        if not self.stored(touched):
+        if not (existing := self.stored(touched)):
             replace_partitions(changes, self.path, self.partition)
             return
-        unchanged = self.read(touched).join(changes, list(key), "left_anti")
-        unchanged.unionByName(changes).write.mode("overwrite").parquet(self._merged)
+        unchanged = self.read(existing).join(changes, list(key), "left_anti")
+        # A marker per rewritten partition tells ``recover`` about those that end up without rows.
+        markers = small_table(self.spark, zip(existing), StructType([self.schema[self.partition]]))
+        merged = unchanged.unionByName(changes).withColumn("_is_row", F.lit(True))
+        merged.unionByName(markers, allowMissingColumns=True).write.parquet(self._merged, "overwrite")
         self.recover()
 
     def recover(self) -> None:
         """Publish a completed merge that has not reached the table yet."""
-        published = f"{self._merged}/_PUBLISHED"
-        if files.exists(self.spark, f"{self._merged}/_SUCCESS"):
-            if not files.exists(self.spark, published):
-                merged = self.spark.read.schema(self.schema).parquet(f"{self._merged}/part-*")
-                replace_partitions(merged, self.path, self.partition)
-                files.touch(self.spark, published)
+        complete, published = f"{self._merged}/_SUCCESS", f"{self._merged}/_PUBLISHED"
+        if not files.exists(self.spark, complete) or files.exists(self.spark, published):
+            return
+        reader = self.spark.read.schema(StructType(list(self.schema)).add("_is_row", "boolean"))
+        merged = reader.parquet(f"{self._merged}/part-*")
+        replace_partitions(merged.where("_is_row").drop("_is_row"), self.path, self.partition)
+        sizes = merged.groupBy(self.partition).agg(F.count("_is_row").alias("rows"))
+        for emptied, _ in sizes.where("rows = 0").collect():
+            self.replace(self.read([]), emptied)
+        files.touch(self.spark, published)
 
     @property
     def _merged(self) -> str:

@@ -13,7 +13,6 @@ from riskloom.operators.skew import HeavyGroups, lookup
 from riskloom.plans.recovery import matching
 from riskloom.plans.recovery.matching import CREDIT_DAYS, PROMISE_DAYS
 from riskloom.session import concurrently
-from riskloom.sources import files
 from riskloom.sources.schemas import (
     AMOUNT,
     COLLECTION_CONTACTS,
@@ -82,7 +81,7 @@ class PromiseOutcomes(ContactsAndPayments):
     def start(self, *feeds: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Close the promises that have run out since the last run, then resume."""
         self.outcomes.recover()
-        if files.exists(self.spark, self.outcomes.path):
+        if self.outcomes.exists():
             expired = self.outcomes.read().where((F.col("status") == OPEN) & ~self._running())
             if spans := self.outcomes.partitions_of(expired):
                 self.outcomes.upsert(expired.withColumn("status", F.lit(BROKEN)), ["contact_id"], spans)

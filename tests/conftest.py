@@ -7,6 +7,8 @@ import pytest
 
 from riskloom.operators import skew
 from riskloom.session import build_session
+from tests.odd_data import odd_tables
+from tests.support import data_folder
 
 
 @pytest.fixture(scope="session")
@@ -16,6 +18,8 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
+        "spark.buffer.pageSize": "2m",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("riskloom-tests", "local[*]", settings)
@@ -34,6 +38,11 @@ def tiny_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> str:
+    return data_folder(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
 @pytest.fixture
 def every_group_is_heavy(spark, monkeypatch):
     """Send small data down the paths that are meant for huge groups."""

@@ -1,5 +1,7 @@
 """Building small tables, and comparing results with DuckDB or with brute force."""
 
+import codecs
+import csv
 import math
 from collections.abc import Iterable, Mapping
 from datetime import datetime
@@ -8,6 +10,7 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -78,6 +81,53 @@ def pairwise_auc(labels, scores) -> float:
     return float(np.mean((gaps > 0) + 0.5 * (gaps == 0)))
 
 
+def true_silhouette(points: np.ndarray, labels: np.ndarray) -> float:
+    """The mean silhouette from the Euclidean distance between every two points."""
+    norms, members = (points**2).sum(axis=1), np.eye(labels.max() + 1)[labels]
+    sums = np.sqrt(np.maximum(norms[:, None] + norms - 2 * points @ points.T, 0)) @ members
+    sizes = members.sum(axis=0)
+    inside = sums[members == 1] / np.maximum(sizes[labels] - 1, 1)
+    outside = np.where(members == 1, np.inf, sums / sizes).min(axis=1)
+    return float(np.mean((sizes[labels] > 1) * (outside - inside) / np.maximum(inside, outside)))
+
+
+def newton_logistic(x: np.ndarray, y: np.ndarray, weights=1.0, ridge: float = 0.0) -> np.ndarray:
+    """The coefficients, then the intercept, of least weighted log loss plus ridge penalty."""
+    design = np.column_stack([x, np.ones(len(x))])
+    penalty, fit = np.diag([2 * ridge] * (design.shape[1] - 1) + [0]), np.zeros(design.shape[1])
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-design @ fit))
+        curvature = design.T * (weights * p * (1 - p)) @ design + penalty
+        fit -= np.linalg.lstsq(curvature, design.T @ (weights * (p - y)) + penalty @ fit)[0]
+    return fit
+
+
+def read_export(folder: Path) -> list[dict]:
+    """The rows of a CSV export as another program sees them. Every file must start with a BOM."""
+    rows = []
+    for path in sorted(folder.glob("*.csv")):
+        assert path.read_bytes().startswith(codecs.BOM_UTF8)
+        with path.open(encoding="utf-8-sig", newline="") as lines:
+            rows += csv.DictReader(lines)
+    return rows
+
+
+def stored(folder: Path) -> pd.DataFrame:
+    """A Parquet table as another program sees it."""
+    return pq.read_table(folder).to_pandas()
+
+
+def logged(model_dir: Path) -> dict[str, float]:
+    """The numeric settings and metrics of the only run in a folder's log."""
+    return stored(model_dir / "run_log").set_index("name").number.to_dict()
+
+
+def by_id(result: DataFrame | pa.Table) -> pd.DataFrame:
+    """Rows about applicants, indexed and sorted by their id."""
+    table = result.toArrow() if isinstance(result, DataFrame) else result
+    return table.to_pandas().set_index("applicant_id").sort_index()
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     def kind(type_: pa.DataType) -> str:
         if pa.types.is_list(type_):
