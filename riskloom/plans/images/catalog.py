@@ -1,5 +1,7 @@
 """What is in a collection of picture files, judged by names and bytes without decoding."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,8 +26,12 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
     if path.endswith(".parquet"):
         return spark.read.schema(IMAGE_FILES).parquet(path)
     tree = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    # Spark lists empty files but reads no row for them, so they are taken from its listing.
+    listed = small_table(spark, ([_plain_path(uri)] for uri in tree.inputFiles()), "path string")
+    empty = listed.join(tree, "path", "anti").withColumns({"length": F.lit(0), "content": F.lit(b"")})
     relative = F.substr("path", F.lit(len(file_system.qualified(spark, path)) + 2))
-    return tree.select(relative, "modificationTime", "length", "content").toDF(*IMAGE_FILES.names)
+    files = stack(tree, empty).select(relative, "modificationTime", "length", "content")
+    return files.toDF(*IMAGE_FILES.names)
 
 
 def with_folders(files: DataFrame) -> DataFrame:
@@ -118,3 +124,7 @@ def review_sample(files: DataFrame, per_class: int = 200) -> DataFrame:
         .select("class_name", sample_no.alias("sample_no"), "path")
         .where(F.col("sample_no") <= per_class)
     )
+
+
+def _plain_path(uri: str) -> str:
+    return unquote(uri).replace(":///", ":/", 1)

@@ -27,7 +27,7 @@ GRID = 8
 IMAGE_SIZE = 32
 
 # Ridge penalties, strongest first, so that the most cautious one wins a tie in validation.
-PENALTIES = (100.0, 30.0, 10.0)
+PENALTIES = (0.1, 0.03, 0.01)
 
 # A prediction's confidence as (label, probability below, probability above).
 CONFIDENCE = (("HIGH", 0.15, 0.85), ("MEDIUM", 0.30, 0.70))
@@ -75,8 +75,8 @@ def fit_classifier(files: DataFrame, image_size: int = IMAGE_SIZE) -> tuple[Pict
     """
     examples = materialize(_examples(files, image_size, TRAIN, VALIDATION))
     train = examples.where(F.col("split") == TRAIN)
-    settings = {"balanced": True, "standardise": True, "tolerance": 1e-2}
-    fit = partial(fit_coefficients, train, F.col("regions"), "label", **settings)
+    # The features keep their common scale, so the penalty mutes regions that hardly ever vary.
+    fit = partial(fit_coefficients, train, F.col("regions"), "label", balanced=True, tolerance=1e-2)
     typical, *fits = concurrently(
         files.sparkSession,
         [partial(_between_classes, train), *(partial(fit, ridge=penalty) for penalty in PENALTIES)],

@@ -11,6 +11,7 @@ import pandas as pd
 import pytest
 
 from riskloom.plans.images import augmentation, catalog, classifier, pixels, queries
+from riskloom.plans.images.sql import IMAGE_FILE_VALIDATION
 from riskloom.sources.pictures import JPEG_END, JPEG_START, LUMA, PNG_END, PNG_START, decode_grey, encode_png
 from tests.support import assert_same_rows, frame, logged, pairwise_auc, rows_of, run_sql, stored
 
@@ -156,7 +157,10 @@ def test_the_classifier_ranks_unseen_pictures(spark, sample_dir, tmp_path):
     assert tested.predicted.tolist() == (tested.probability >= tested.threshold).tolist()
 
     predicted = queries.image_batch_prediction(spark, sample_dir).toPandas().set_index("path")
-    np.testing.assert_allclose(predicted.probability[tested.path], tested.probability, atol=1e-6)
+    uploads = run_sql(sample_dir, IMAGE_FILE_VALIDATION).to_pandas().query("status == 'ok'")
+    assert set(predicted.index) == set(uploads.path)
+    both = tested.merge(uploads)
+    np.testing.assert_allclose(predicted.probability[both.path], both.probability, atol=1e-6)
     sureness = pd.cut((predicted.probability - 0.5).abs(), [-1, 0.2, 0.35, 1], labels=["LOW", "MEDIUM", "HIGH"])
     assert predicted.confidence.tolist() == sureness.tolist()
 

@@ -59,7 +59,8 @@ def test_sketched_auc_keeps_its_error_bound(spark, data_dir, known):
         rows, base = mixed[row.model, row.scored_month], known[known.development & (known.model == row.model)]
         assert (row.n, row.bads) == (len(rows), rows.defaulted.sum())
         assert row.auc == pytest.approx(pairwise_auc(rows.defaulted, rows.pd), abs=0.0022)
-        assert row.dev_auc == (pytest.approx(pairwise_auc(base.defaulted, base.pd), abs=0.0022) if len(base) else None)
+        dev_auc = pairwise_auc(base.defaulted, base.pd) if base.defaulted.nunique() == 2 else None
+        assert row.dev_auc == pytest.approx(dev_auc, abs=0.0022)
         assert row.alert == (row.dev_auc is not None and row.dev_auc - row.auc > 0.03)
 
 
