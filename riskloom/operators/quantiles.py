@@ -51,17 +51,18 @@ class Distribution:
         )
         columns = [*by, "value", "n", "through", "size", *tallies]
         undecided = F.col("_mixed") & _holds_quantile(parts)
-        largest = ranges.where(undecided).orderBy(F.desc("n")).first()
-        if largest is None:
+        before = (F.col("through") - F.col("n")).alias("_before")
+        opened = skew.broadcast_if_small(ranges.where(undecided).select(*ranged, before, "n", "size"))
+        if opened.isEmpty():
             return cls(ranges.select(columns), by, parts)
 
-        before = (F.col("through") - F.col("n")).alias("_before")
-        opened = skew.broadcast_if_small(ranges.where(undecided).select(*ranged, before, "size"))
-        fine = materialize(values.join(opened, ranged).groupBy(*opened.columns, "value").agg(*counts))
-        accumulate = running_totals if largest.n > skew.HEAVY_GROUP_ROWS else windowed_totals
-        placed = accumulate(fine, ranged, ["value"], {"through": "n"}, {})
-        single = placed.withColumn("through", F.col("_before") + F.col("through"))
-        return cls(ranges.where(~undecided).select(columns).union(single.select(columns)), by, parts)
+        fine = values.join(opened, ranged).groupBy(*ranged, "_before", "size", "value").agg(*counts)
+        if opened.where(F.col("n") > skew.HEAVY_GROUP_ROWS).isEmpty():
+            placed = windowed_totals(fine, ranged, ["value"], {"through": "n"}, {})
+        else:
+            placed = running_totals(materialize(fine), ranged, ["value"], {"through": "n"})
+        single = placed.withColumn("through", F.col("_before") + F.col("through")).select(columns)
+        return cls(materialize(ranges.where(~undecided).select(columns).union(single)), by, parts)
 
     def quantile(self, step: int) -> Column:
         """Aggregate over ``runs``: the quantile at ``step / parts``, linearly interpolated."""

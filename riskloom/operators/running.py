@@ -1,4 +1,4 @@
-"""Exact running totals within groups of any size.
+"""Exact running totals and ranks within groups of any size.
 
 A window sorts each group in one task, which fails for a master loan with billions of payments or
 for "all scores of one model". Such groups are cut into ordered slices instead. Every slice is
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import ColumnOrName
-from riskloom.operators.skew import HeavyGroups
+from riskloom.operators.skew import HeavyGroups, lookup
 from riskloom.session import materialize
 
 
@@ -41,6 +41,25 @@ def running_totals(
     return windowed_totals(light_rows, by, order, running, overall).unionByName(totals)
 
 
+def ranks(rows: DataFrame, by: Sequence[str], value: str, descending: bool = False) -> DataFrame:
+    """Add each row's ``rank`` by a value within its group, and the ``group_size``.
+
+    As in SQL, ties share a rank and leave a gap. Null values come last.
+    """
+    order = F.desc_nulls_last(value) if descending else F.asc_nulls_last(value)
+    if not HeavyGroups.find(rows, by):
+        group = Window.partitionBy(*by)
+        return rows.withColumns(
+            {"rank": F.rank().over(group.orderBy(order)).cast("long"), "group_size": F.count("*").over(group)}
+        )
+    # A tie can itself be huge, so the distinct values are ranked and the rows look theirs up.
+    tie = F.struct(*by, value).alias("_tie")
+    counts = materialize(rows.groupBy(*by, value).count())
+    placed = running_totals(counts, by, [order], {"through": "count"}, {"group_size": "count"})
+    tied = placed.select(tie, (F.col("through") - F.col("count") + 1).alias("rank"), "group_size")
+    return lookup(rows.select("*", tie), tied, ["_tie"]).drop("_tie")
+
+
 def sliced_totals(
     rows: DataFrame,
     by: Sequence[str],

@@ -10,7 +10,10 @@ from riskloom.operators.neighbours import nearest_neighbours
 from riskloom.operators.sampling import shuffle
 from riskloom.plans.applicants.features import FEATURES, LABEL
 from riskloom.plans.policy import SEED
-from riskloom.session import materialize, small_table
+from riskloom.session import materialize, shuffle_partitions, small_table
+
+# Where bads are very rare, the copies of one are made in several tasks.
+COPIES_AT_ONCE = 1000
 
 SYNTHETIC_ROWS = """
     base_id bigint, copy_no int, neighbor_id bigint, fraction double, features array<double>
@@ -41,12 +44,18 @@ def synthetic_bads(prepared: DataFrame, neighbours: int = 5, seed: int = SEED) -
     each, left_over = divmod(wanted, size)
     identity = "id", "copy_no"
     choice = F.floor(draw("neighbour", seed, *identity) * F.size("neighbours")).cast("int")
-    copies = (
+    bases = (
         shuffle(bads.drop("point"), [LABEL], "id", seed)
         .withColumn("copies", each + (F.col("place") <= left_over).cast("int"))
         .where(F.col("copies") > 0)
         .join(nearest_neighbours(bads.select("id", "point"), size, neighbours, seed), "id")
-        .withColumn("copy_no", F.explode(F.sequence(F.lit(1), "copies")))
+        .withColumn("first", F.explode(F.sequence(F.lit(1), "copies", F.lit(COPIES_AT_ONCE))))
+    )
+    if each >= COPIES_AT_ONCE:
+        bases = bases.repartition(shuffle_partitions(prepared.sparkSession), "id", "first")
+    last = F.least(F.col("first") + (COPIES_AT_ONCE - 1), "copies")
+    copies = (
+        bases.withColumn("copy_no", F.explode(F.sequence("first", last)))
         .select(
             F.col("id").alias("base_id"),
             "copy_no",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.dates import hour_start
 from riskloom.functions.text import parse_day_first_time, parse_number
+from riskloom.session import spread
 from riskloom.sources.extracts import read_extract
 from riskloom.sources.schemas import METER_READINGS
 
@@ -70,7 +71,7 @@ def parse(lines: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     These rows are equal where the lines are, and far cheaper to compare and shuffle than the text.
     """
     numbers = [parse_number(name).alias(name) for name in measures]
-    identified = lines.where(F.col("meter_id").isNotNull())
+    identified = spread(lines, "meter_id", "reading_date").where(F.col("meter_id").isNotNull())
     return identified.select("meter_id", read_at().alias("read_at"), *numbers, fingerprint())
 
 

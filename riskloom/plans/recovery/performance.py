@@ -12,10 +12,14 @@ from riskloom.functions.numbers import (
     percent,
     positive_ratio,
     ratio,
+    ratio_or_zero,
     rounded_percent,
 )
+from riskloom.operators.running import ranks
+from riskloom.operators.skew import broadcast_if_small
 from riskloom.plans.ledger.accounts import daily_payments
 from riskloom.plans.recovery import matching
+from riskloom.session import materialize
 
 DIGITAL_CHANNELS = ("SMS", "WHATSAPP", "EMAIL")
 
@@ -23,16 +27,13 @@ DIGITAL_CHANNELS = ("SMS", "WHATSAPP", "EMAIL")
 def agent_productivity(
     contacts: DataFrame, payments: DataFrame, month: date, days: int = matching.CREDIT_DAYS
 ) -> DataFrame:
-    """Money paid after each agent's successful contacts of a month, ranked within the channel.
-
-    The ranking runs on one row per agent, so the size of the staff bounds each window.
-    """
+    """Money paid after each agent's successful contacts of a month, ranked within the channel."""
     start, end = first_of_month(month), first_of_month(month, 1) - timedelta(days=1)
     effective = contacts.where(
         (F.col("result") == matching.PAYS) & F.col("contacted_on").between(start, end)
     )
     in_reach = payments.where(F.col("paid_on").between(start, end + timedelta(days=days)))
-    agents = (
+    agents = materialize(
         matching.with_payments_after(_daily_contacts(effective), in_reach, days)
         .groupBy("channel", "agent")
         .agg(
@@ -41,11 +42,12 @@ def agent_productivity(
             F.sum(F.col("amounts") * F.col("contacts")).alias("tickets"),
         )
     )
-    best_first = Window.partitionBy("channel").orderBy(F.desc_nulls_last("recovered"))
-    return agents.withColumn("top_recovered", F.first("recovered").over(best_first)).select(
+    tops = agents.groupBy(F.col("channel").alias("of")).agg(F.max("recovered").alias("top_recovered"))
+    ranked = ranks(agents, ["channel"], "recovered", descending=True)
+    return ranked.join(broadcast_if_small(tops), F.col("channel").eqNullSafe(F.col("of"))).select(
         "channel",
         "agent",
-        F.rank().over(best_first).alias("channel_rank"),
+        F.col("rank").cast("int").alias("channel_rank"),
         "effective_contacts",
         "recovered",
         ratio("recovered", "tickets").alias("avg_ticket"),
@@ -62,7 +64,7 @@ def promise_keeping(
     promises = _daily_contacts(contacts.where(F.col("result") == matching.PROMISES))
     total = F.sum("contacts")
     kept = F.sum(F.when(F.col("payments") > 0, F.col("contacts")).otherwise(0))
-    agents = (
+    agents = materialize(
         matching.with_payments_after(promises, payments, days)
         .groupBy("agent", "channel")
         .agg(
@@ -73,8 +75,9 @@ def promise_keeping(
             rounded_percent(kept, total).alias("kept_rate"),
         )
     )
-    worst_first = Window.partitionBy("channel").orderBy("kept_rate")
-    return agents.withColumn("channel_percentile", F.percent_rank().over(worst_first))
+    percentile = ratio_or_zero(F.col("rank") - 1, F.col("group_size") - 1)
+    ranked = ranks(agents, ["channel"], "kept_rate")
+    return ranked.select(*agents.columns, percentile.alias("channel_percentile"))
 
 
 def reach(contacts: DataFrame, loans: DataFrame) -> DataFrame:

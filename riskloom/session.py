@@ -78,10 +78,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, *by: str) -> DataFrame:
     """Give every core a share of a scan that has few splits, ahead of costly per-row work."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores, *by) if 2 * rows.rdd.getNumPartitions() <= cores else rows
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

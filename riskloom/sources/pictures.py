@@ -156,9 +156,11 @@ def _decode_jpeg(content: bytes) -> np.ndarray:
 
 def _code_table(counts: bytes, symbols: bytes) -> tuple[bytes, bytes]:
     """For every 16 bits that can come next, the length and the symbol of the code they start."""
-    lengths = np.repeat(np.arange(1, 17, dtype=np.uint8), list(counts))
-    spans = 2 ** (16 - lengths.astype(int))
-    return lengths.repeat(spans).tobytes(), np.frombuffer(symbols, np.uint8).repeat(spans).tobytes()
+    lengths = [length for length, count in enumerate(counts, start=1) for _ in range(count)]
+    return tuple(
+        b"".join(bytes([value]) * 2 ** (16 - length) for value, length in zip(values, lengths))
+        for values in (lengths, symbols)
+    )
 
 
 def _read_blocks(run: bytes, unit: list[tuple], units: int, kept: int) -> Iterator[list[int]]:

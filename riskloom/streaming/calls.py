@@ -15,8 +15,8 @@ CALLS = table(
     contact_key=TEXT, contacted_at=INSTANT, seller_key=TEXT, row_no=ID, **dict.fromkeys(CALL_NOTES, TEXT)
 )
 
-# Calls without a readable time are filed under this day.
-UNDATED = date(1970, 1, 1)
+# Calls are filed by their day within these limits. Those without a readable time go to the first.
+FIRST_DAY, LAST_DAY = date(1970, 1, 1), date(2199, 12, 31)
 
 
 class CleanCalls(StreamJob):
@@ -27,7 +27,8 @@ class CleanCalls(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, days_per_partition: int = 1) -> None:
         super().__init__(spark, folder, days_per_partition)
-        self.calls = self.journal("calls", CALLS, F.coalesce(utc_date("contacted_at"), F.lit(UNDATED)))
+        day = F.least(F.greatest(utc_date("contacted_at"), F.lit(FIRST_DAY)), F.lit(LAST_DAY))
+        self.calls = self.journal("calls", CALLS, day)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         # Structs compare null fields as equal.

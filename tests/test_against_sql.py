@@ -22,6 +22,8 @@ STATED = {
 SKEW_AWARE = [
     "running_balance_alerts",
     "booking_billing_reconciliation",
+    "agent_productivity",
+    "broken_promises",
     "crm_master_mart",
     "score_discrimination",
     "roc_pr_cap_curves",
