@@ -46,7 +46,12 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
 
 
 def run_query(
-    spark: SparkSession, name: str, data_dir: str, output_dir: str, csv: bool = False, **options: object
+    spark: SparkSession,
+    name: str,
+    data_dir: str,
+    output_dir: str,
+    csv: bool = False,
+    **options: object,
 ) -> None:
     """Run a named query on a data folder and write its result under that name."""
     query = named_queries()[name]
@@ -85,7 +90,9 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the named queries.")
 
-    def command(name: str, job: Callable, *paths: str, **options: Callable) -> argparse.ArgumentParser:
+    def command(
+        name: str, job: Callable, *paths: str, **options: Callable
+    ) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=_summary(job), argument_default=argparse.SUPPRESS)
         added.set_defaults(job=job)
         for path in paths:
@@ -104,7 +111,8 @@ def build_parser() -> argparse.ArgumentParser:
     crm.add_argument("--calls", dest="calls_paths", nargs="+", required=True)
     command("prepare", prepare_applications, "input_path", "output_dir")
     command("train-logistic", train_logistic, *training)
-    command("train-boosted", boosting.train_boosted_model, *training, weighting=weighting, trials=int, seed=int)
+    search = {"weighting": weighting, "trials": int, "seed": int}
+    command("train-boosted", boosting.train_boosted_model, *training, **search)
     command("segment", segment_applicants, *training, clusters=int, seed=int)
     command("score", scoring.score_applications, *training, "output_dir", kind=str, reasons=int)
     command("clean-meters", clean_feed, "input_path", "output_dir")

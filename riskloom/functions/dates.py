@@ -3,7 +3,7 @@
 A *period* is a month written as the integer yyyymm.
 """
 
-from datetime import UTC, date, datetime, time
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,6 +35,18 @@ def hour_start(instant: ColumnOrName) -> Column:
     return F.timestamp_seconds(F.floor(seconds / SECONDS_PER_HOUR) * SECONDS_PER_HOUR)
 
 
+def during(instant: ColumnOrName, first: str, last: str | None = None) -> Column:
+    """Whether an instant lies in a UTC year, month or day, or from one through another.
+
+    They are written '2024', '2024-03' or '2024-03-05'. The test is a plain range on the column, so
+    it reaches the scan.
+    """
+    start, final = (date.fromisoformat(f"{text}-01-01"[:10]) for text in (first, last or first))
+    months = {len("yyyy"): 12, len("yyyy-MM"): 1}.get(len(last or first))
+    end = first_of_month(final, months) if months else final + timedelta(days=1)
+    return (column(instant) >= midnight(start)) & (column(instant) < midnight(end))
+
+
 def whole_days(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Complete 24-hour days between two instants, rounded down. ``datediff`` counts midnights."""
     micros_per_day = F.lit(SECONDS_PER_DAY * 1_000_000)

@@ -158,5 +158,7 @@ def band(value: ColumnOrName, scale: Sequence[tuple[float | None, object]]) -> C
     Null, and values below the scale, have no label.
     """
     value = column(value)
-    rules = [(value.isNotNull() if start is None else value >= start, name) for start, name in scale]
+    rules = [
+        (value.isNotNull() if start is None else value >= start, name) for start, name in scale
+    ]
     return first_match(*reversed(rules))

@@ -54,7 +54,9 @@ def parse_day_first_time(day: ColumnOrName, clock: ColumnOrName) -> Column:
     hours, minutes, seconds = (F.substring(clock, at, 2).try_cast("int") for at in (1, 4, 7))
     # Reordering the text and casting it takes less than half the time of a date pattern.
     month = F.substring_index(F.substring_index(day, "/", 2), "/", -1)
-    year_first = F.concat_ws("-", F.substring_index(day, "/", -1), month, F.substring_index(day, "/", 1))
+    year_first = F.concat_ws(
+        "-", F.substring_index(day, "/", -1), month, F.substring_index(day, "/", 1)
+    )
     days = F.unix_date(year_first.try_cast("date")).cast("long")
     elapsed = days * SECONDS_PER_DAY + hours * SECONDS_PER_HOUR + minutes * 60 + seconds
     well_formed = matches(day, DAY_FIRST_DATE) & matches(clock, CLOCK)

@@ -91,7 +91,8 @@ def _cell_summary(axes: Sequence[str]) -> list[Column]:
 def _cell_width(points: DataFrame) -> float:
     """The finest grid on which the points occupy about ``MAX_CELLS`` cells or fewer."""
     grids = points.withColumn("width", F.explode(F.lit(CELL_WIDTHS))).groupBy("width")
-    occupied = grids.agg(F.approx_count_distinct(_cell(points.columns, F.col("width"))).alias("cells"))
+    cell = _cell(points.columns, F.col("width"))
+    occupied = grids.agg(F.approx_count_distinct(cell).alias("cells"))
     fitting = [row.width for row in occupied.take(len(CELL_WIDTHS)) if row.cells <= MAX_CELLS]
     if not fitting:
         raise ValueError("clustering needs at least one row, in standardised coordinates")

@@ -14,7 +14,7 @@ from riskloom.operators.dedup import first_per_key
 
 
 def each_day(day: str, first_offset: int, last_offset: int) -> Column:
-    """Generator: one row for every date from ``first_offset`` to ``last_offset`` days after a day."""
+    """Generator: a row per date from ``first_offset`` to ``last_offset`` days after a day."""
     return F.explode(F.array(*(F.date_add(day, n) for n in range(first_offset, last_offset + 1))))
 
 

@@ -35,16 +35,19 @@ def nearest_neighbours(points: DataFrame, size: int, count: int, seed: int) -> D
         blocked = points.withColumns({"curve": F.lit(0), "block": F.lit(0)})
     else:
         positions = F.array(*(_curve_position("point", [seed, curve]) for curve in range(CURVES)))
-        lined_up = materialize(points.select("*", F.posexplode(positions).alias("curve", "position")))
+        lined_up = materialize(
+            points.select("*", F.posexplode(positions).alias("curve", "position"))
+        )
         placed = running_totals(lined_up, ["curve"], ["position", "id"], {"place": F.lit(1)})
         blocked = placed.withColumn("block", F.floor((F.col("place") - 1) * (blocks / size)))
 
     def within_block(block: pa.Table) -> pa.Table:
         return _closest(block.sort_by("id"), count)
 
+    tasks = min(blocks * CURVES, shuffle_partitions(points.sparkSession))
     candidates = (
         blocked.select("curve", "block", "id", "point")
-        .repartition(min(blocks * CURVES, shuffle_partitions(points.sparkSession)), "curve", "block")
+        .repartition(tasks, "curve", "block")
         .groupBy("curve", "block")
         .applyInArrow(within_block, "id bigint, distance array<double>, neighbour array<bigint>")
     )
@@ -64,7 +67,8 @@ def _curve_position(point: str, seed: list[int]) -> Column:
         cells = np.clip((shifted / CURVE_REACH + 1) * 2 ** (CURVE_BITS - 1), 0, 2**CURVE_BITS - 1)
         levels = np.arange(CURVE_BITS - 1, -1, -1, dtype=np.uint16)[None, :, None]
         bits = (cells.astype(np.uint16)[:, None, :] >> levels) & 1
-        return pd.Series([row.tobytes() for row in np.packbits(bits.reshape(len(bits), -1), axis=1)])
+        interleaved = np.packbits(bits.reshape(len(bits), -1), axis=1)
+        return pd.Series([row.tobytes() for row in interleaved])
 
     return position(point)
 
@@ -80,4 +84,6 @@ def _closest(block: pa.Table, count: int) -> pa.Table:
         chosen.append(np.argpartition(remoteness, count - 1, axis=1)[:, :count].copy())
     nearest = np.concatenate(chosen)
     distances = np.linalg.norm(points[:, None] - points[nearest], axis=2)
-    return pa.table({"id": ids, "distance": as_lists(distances), "neighbour": as_lists(ids[nearest])})
+    return pa.table(
+        {"id": ids, "distance": as_lists(distances), "neighbour": as_lists(ids[nearest])}
+    )

@@ -42,7 +42,7 @@ class Distribution:
         """Condense rows with non-null keys. ``tallies`` are aggregates and may use ``value``."""
         by, ranged = list(by), [*by, "_range"]
         values = _with_range(rows.withColumn("value", present(value)))
-        counts = [F.count("value").alias("n"), *(each.alias(name) for name, each in tallies.items())]
+        counts = [tally.alias(name) for name, tally in {"n": F.count("value"), **tallies}.items()]
         mixed = (F.min("value") < F.max("value")).alias("_mixed")
         coarse = values.groupBy(*ranged).agg(F.max("value").alias("value"), *counts, mixed)
         # The precision of doubles, not the number of rows, bounds how many ranges a group has.
@@ -52,7 +52,9 @@ class Distribution:
         columns = [*by, "value", "n", "through", "size", *tallies]
         undecided = F.col("_mixed") & _holds_quantile(parts)
         before = (F.col("through") - F.col("n")).alias("_before")
-        opened = skew.broadcast_if_small(ranges.where(undecided).select(*ranged, before, "n", "size"))
+        opened = skew.broadcast_if_small(
+            ranges.where(undecided).select(*ranged, before, "n", "size")
+        )
         if opened.isEmpty():
             return cls(ranges.select(columns), by, parts)
 
@@ -102,7 +104,9 @@ def describe(rows: DataFrame, by: Sequence[str], value: ColumnOrName) -> DataFra
             F.max("group_mean").alias("mean"),
             F.sqrt(ratio(squares, F.sum(n) - 1)).alias("std"),
             F.min("value").alias("min_value"),
-            *(values.quantile(step).alias(name) for step, name in enumerate(("q1", "median", "q3"), 1)),
+            values.quantile(1).alias("q1"),
+            values.quantile(2).alias("median"),
+            values.quantile(3).alias("q3"),
             F.max("value").alias("max_value"),
         )
     )

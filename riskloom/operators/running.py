@@ -50,7 +50,10 @@ def ranks(rows: DataFrame, by: Sequence[str], value: str, descending: bool = Fal
     if not HeavyGroups.find(rows, by):
         group = Window.partitionBy(*by)
         return rows.withColumns(
-            {"rank": F.rank().over(group.orderBy(order)).cast("long"), "group_size": F.count("*").over(group)}
+            {
+                "rank": F.rank().over(group.orderBy(order)).cast("long"),
+                "group_size": F.count("*").over(group),
+            }
         )
     # A tie can itself be huge, so the distinct values are ranked and the rows look theirs up.
     tie = F.struct(*by, value).alias("_tie")
@@ -68,7 +71,7 @@ def sliced_totals(
     running: Mapping[str, ColumnOrName],
     overall: Mapping[str, ColumnOrName],
 ) -> DataFrame:
-    """``running_totals`` for rows whose slices are known: ``slice_no`` never falls along ``order``."""
+    """``running_totals`` over given slices; ``slice_no`` must never fall along ``order``."""
     # Structs compare null fields as equal, which makes the join on the group null-safe.
     rows = rows.withColumns({"_group": F.struct(*by), "_slice": slice_no})
     slice_sums = rows.groupBy("_group", "_slice").agg(

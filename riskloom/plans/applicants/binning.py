@@ -102,15 +102,21 @@ def supervised_bins(
         return F.ceil(place * steps / F.greatest(F.col("size") - 1, F.lit(1)))
 
     runs = placed.groupBy(
-        "feature", quantiles_before(F.col("through") - F.col("n")), quantiles_before(F.col("through"))
+        "feature",
+        quantiles_before(F.col("through") - F.col("n")),
+        quantiles_before(F.col("through")),
     ).agg(F.max("value").alias("hi"), F.sum("n").alias("n"), F.sum("bads").alias("events"))
 
     def grow(feature_runs: pd.DataFrame) -> pd.DataFrame:
         return _grow_bins(feature_runs.sort_values("hi"), max_bins)
 
     schema = "feature string, bin int, lo double, hi double, n bigint, events bigint"
-    grown = runs.select("feature", "hi", "n", "events").groupBy("feature").applyInPandas(grow, schema)
-    return grown.withColumn("default_rate", ratio("events", "n"))
+    return (
+        runs.select("feature", "hi", "n", "events")
+        .groupBy("feature")
+        .applyInPandas(grow, schema)
+        .withColumn("default_rate", ratio("events", "n"))
+    )
 
 
 def _labelled_values(prepared: DataFrame, features: Sequence[str], parts: int) -> Distribution:

@@ -129,7 +129,9 @@ class Preparation:
     def apply(self, applicants: DataFrame) -> DataFrame:
         """Fill, cap and derive, giving the columns ``MODEL_FEATURES``. Works on streams too."""
         types = dict(applicants.dtypes)
-        values = {name: present(name) if types[name] == "double" else F.col(name) for name in FEATURES}
+        values = {
+            name: present(name) if types[name] == "double" else F.col(name) for name in FEATURES
+        }
         for name, median in self.medians.items():
             values[name] = F.coalesce(present(name), F.lit(median))
         capped = {name: clip(name, high=cap) for name, cap in self.caps.items()}
@@ -144,7 +146,8 @@ class Preparation:
         """Per feature, the median and cap in force and how many values each of them changes."""
         lines = []
         for name in FEATURES:
-            median, cap = (F.lit(limits.get(name)).cast("double") for limits in (self.medians, self.caps))
+            median = F.lit(self.medians.get(name)).cast("double")
+            cap = F.lit(self.caps.get(name)).cast("double")
             value = present(name)
             lines.append(
                 F.struct(

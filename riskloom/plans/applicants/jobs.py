@@ -31,7 +31,7 @@ def prepare_applications(spark: SparkSession, input_path: str, output_dir: str)
 
 
 def sort_requests(requests: DataFrame, output_dir: str) -> DataFrame:
-    """Write valid requests to one table and the others, with reasons, to another; return verdicts."""
+    """Write the valid requests and, with reasons, the refused ones; return all verdicts."""
     checked = validate(requests)
     write_tables(
         output_dir,

@@ -138,7 +138,8 @@ def monthly_stability(
     """Each raw feature's stability index per month, against the applications of development."""
     values = melt(applicants, FEATURES, "feature", keep=["received_at"])
     in_development = F.col("received_at") < midnight(development_end)
-    later = values.where(~in_development).withColumn("month", F.trunc(utc_date("received_at"), "month"))
+    month = F.trunc(utc_date("received_at"), "month")
+    later = values.where(~in_development).withColumn("month", month)
     baseline = Baseline.fit(values.where(in_development), ["feature"], "value")
     return baseline.compare(later, ["month"], "value").select(
         "feature",

@@ -35,7 +35,8 @@ SELECT * EXCLUDE (defaulted), late_30_59 + late_60_89 + late_90 AS total_late_pa
     {quotient("debt_ratio", "dependents + 1")} AS debt_per_dependent, defaulted
 FROM (
     SELECT applicant_id, {_capped(_known("utilization"), 1)} AS utilization, age,
-        {_capped("late_30_59", 10)} AS late_30_59, {_capped(_known("debt_ratio"), 10)} AS debt_ratio,
+        {_capped("late_30_59", 10)} AS late_30_59,
+        {_capped(_known("debt_ratio"), 10)} AS debt_ratio,
         {_capped(_filled("monthly_income"), 30000)} AS monthly_income, open_lines,
         {_capped("late_90", 10)} AS late_90, real_estate_loans,
         {_capped("late_60_89", 10)} AS late_60_89, {_filled("dependents")} AS dependents, defaulted

@@ -23,7 +23,9 @@ def boosted_default_training(
 ) -> DataFrame:
     """Search boosted-tree settings by cross-validated AUC; refit, save and log the best."""
     path, folder = table_path(data_dir, "applicants"), output_dir or run_folder(spark, "boosting")
-    return boosting.train_boosted_model(spark, path, folder, trials=QUICK_TRIALS, space=QUICK_SEARCH)
+    return boosting.train_boosted_model(
+        spark, path, folder, trials=QUICK_TRIALS, space=QUICK_SEARCH
+    )
 
 
 def out_of_fold_ensemble(

@@ -29,7 +29,11 @@ def fuzzy_augmentation(prepared: DataFrame) -> DataFrame:
     augmented = rows.withColumn("first_pd", first.probability()).select("*", F.inline(outcomes))
     second = LogisticModel.fit(augmented, MODEL_FEATURES, "label", weight=F.col("weight"))
     return augmented.select(
-        "applicant_id", "label", inferred.alias("inferred"), "weight", second.probability().alias("pd")
+        "applicant_id",
+        "label",
+        inferred.alias("inferred"),
+        "weight",
+        second.probability().alias("pd"),
     )
 
 

@@ -30,7 +30,7 @@ CERTAINTY_MARGIN = 1e-15
 
 @dataclass(frozen=True)
 class Scorer:
-    """A default model with the preparation it was trained on. A row's result depends on it alone."""
+    """A default model with the preparation that it was trained on."""
 
     preparation: Preparation
     model: LogisticModel | BoostedModel
@@ -63,7 +63,9 @@ def fit_logistic_model(prepared: DataFrame) -> LogisticModel:
     return LogisticModel.fit(prepared.where(credit.is_labelled()), MODEL_FEATURES, LABEL, ridge=1.0)
 
 
-def train_logistic_model(applicants: DataFrame, model_dir: str, with_segments: bool = False) -> None:
+def train_logistic_model(
+    applicants: DataFrame, model_dir: str, with_segments: bool = False
+) -> None:
     """Fit and save the preparation, the logistic model and, if asked for, the segmentation."""
     spark = applicants.sparkSession
     preparation = Preparation.fit(applicants)
@@ -73,7 +75,9 @@ def train_logistic_model(applicants: DataFrame, model_dir: str, with_segments: b
         lambda: save_state(spark, fit_logistic_model(prepared), model_dir, "logistic_model"),
     ]
     if with_segments:
-        steps.append(lambda: save_state(spark, Segmentation.fit(prepared), model_dir, "segmentation"))
+        steps.append(
+            lambda: save_state(spark, Segmentation.fit(prepared), model_dir, "segmentation")
+        )
     concurrently(spark, steps)
 
 
@@ -123,7 +127,10 @@ def explain(applicants: DataFrame, scorer: Scorer) -> DataFrame:
 def importance(explained: DataFrame) -> DataFrame:
     """The features ranked by their mean absolute contribution."""
     entries = [
-        F.struct(F.avg(F.abs(F.col("impacts")[place])).alias("mean_abs_impact"), F.lit(name).alias("feature"))
+        F.struct(
+            F.avg(F.abs(F.col("impacts")[place])).alias("mean_abs_impact"),
+            F.lit(name).alias("feature"),
+        )
         for place, name in enumerate(MODEL_FEATURES)
     ]
     ranked = explained.agg(F.sort_array(F.array(*entries), asc=False).alias("largest_first"))

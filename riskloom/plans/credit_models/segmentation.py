@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.credit import is_labelled
@@ -58,7 +58,9 @@ class Projection:
         """Add the coordinates along the first axes, as the first ``count`` of ``COMPONENTS``."""
         scores = {f"_{name}": score for name, score in zip(SEGMENT_FEATURES, self.scaling.scores())}
         coordinates = {
-            component: F.expr(" + ".join(f"{name} * {loading!r}D" for name, loading in zip(scores, axis)))
+            component: F.expr(
+                " + ".join(f"{name} * {loading!r}D" for name, loading in zip(scores, axis))
+            )
             for component, axis in zip(COMPONENTS, self.axes[:count])
         }
         return inputs.withColumns(scores).withColumns(coordinates).drop(*scores)

@@ -50,7 +50,9 @@ def study_rows(applicants: DataFrame) -> DataFrame:
 
 def fit_study_model(rows: DataFrame, tolerance: float = 1e-12) -> LogisticModel:
     """A ridge-penalised logistic model in which goods and bads weigh the same in total."""
-    return LogisticModel.fit(rows, STUDY_FEATURES, LABEL, balanced=True, ridge=1.0, tolerance=tolerance)
+    return LogisticModel.fit(
+        rows, STUDY_FEATURES, LABEL, balanced=True, ridge=1.0, tolerance=tolerance
+    )
 
 
 def odds_ratios(applicants: DataFrame, standard_error: float = 0.05) -> DataFrame:
@@ -67,7 +69,9 @@ def odds_ratios(applicants: DataFrame, standard_error: float = 0.05) -> DataFram
         (name, value, math.exp(value), math.exp(value - margin), math.exp(value + margin))
         for name, value in zip(STUDY_FEATURES, coefficients)
     ]
-    schema = "feature string, coefficient double, odds_ratio double, odds_low double, odds_high double"
+    schema = (
+        "feature string, coefficient double, odds_ratio double, odds_low double, odds_high double"
+    )
     return small_table(applicants.sparkSession, rows, schema)
 
 
@@ -83,7 +87,9 @@ def run_study(applicants: DataFrame, output_dir: str, seed: int = SEED) -> DataF
     model, fold_aucs = concurrently(
         spark, [partial(fit_study_model, train), partial(cross_validate, train)]
     )
-    scored = materialize(rows.select("applicant_id", LABEL, "split", model.probability().alias("pd")))
+    scored = materialize(
+        rows.select("applicant_id", LABEL, "split", model.probability().alias("pd"))
+    )
     quality, psi = concurrently(
         spark, [partial(_quality, scored), partial(_write_stability, scored, output_dir)]
     )

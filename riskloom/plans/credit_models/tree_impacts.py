@@ -45,8 +45,11 @@ class BoostedModel:
         trees: list[dict[int, Row]] = [{} for _ in weights]
         for tree, node in spark.read.parquet(f"{path}/data").select("treeID", "nodeData").collect():
             trees[tree][node.id] = node
-        # MLlib's margin is half the log-odds.
-        return cls([leaf for nodes, w in zip(trees, weights) for leaf in _leaves(nodes, 2 * w, 0, {})])
+        leaves = []
+        for nodes, weight in zip(trees, weights):
+            # MLlib's margin is half the log-odds.
+            leaves += _leaves(nodes, 2 * weight, at=0, path={})
+        return cls(leaves)
 
     def explain(self, rows: DataFrame) -> DataFrame:
         """Add ``base_value`` and the array ``impacts``, which add up to the log-odds."""
@@ -60,7 +63,9 @@ class BoostedModel:
         return rows.withColumns({"base_value": base, "impacts": impacts(tree_inputs())})
 
 
-def _leaves(nodes: dict[int, Row], weight: float, at: int, path: dict[int, tuple]) -> Iterator[Leaf]:
+def _leaves(
+    nodes: dict[int, Row], weight: float, at: int, path: dict[int, tuple]
+) -> Iterator[Leaf]:
     node = nodes[at]
     if node.leftChild < 0:
         lows, highs, shares = np.array(list(path.values())).reshape(-1, 3).T
@@ -68,16 +73,20 @@ def _leaves(nodes: dict[int, Row], weight: float, at: int, path: dict[int, tuple
         return
     feature, threshold = node.split.featureIndex, node.split.leftCategoriesOrThreshold[0]
     low, high, share = path.get(feature, (-np.inf, np.inf, 1.0))
-    left, right = (node.leftChild, low, min(high, threshold)), (node.rightChild, max(low, threshold), high)
-    rows = nodes[node.leftChild].impurityStats[0] + nodes[node.rightChild].impurityStats[0]
-    for child, *bounds in (left, right):
+    branches = {
+        node.leftChild: (low, min(high, threshold)),
+        node.rightChild: (max(low, threshold), high),
+    }
+    rows = sum(nodes[child].impurityStats[0] for child in branches)
+    for child, bounds in branches.items():
         reached = share * nodes[child].impurityStats[0] / rows
         yield from _leaves(nodes, weight, child, path | {feature: (*bounds, reached)})
 
 
 def _contributions(columns: np.ndarray, leaves: list[Leaf]) -> np.ndarray:
     """The contributions for a batch, both with one row per feature and one column per applicant."""
-    nodes, weights = np.polynomial.legendre.leggauss(max(len(leaf.features) for leaf in leaves) // 2 + 1)
+    degree = max(len(leaf.features) for leaf in leaves)
+    nodes, weights = np.polynomial.legendre.leggauss(degree // 2 + 1)
     total = np.zeros_like(columns)
     for value, features, lows, highs, shares in leaves:
         # A leaf only tells apart which of its conditions a row meets, so each pattern is done once.
@@ -87,5 +96,6 @@ def _contributions(columns: np.ndarray, leaves: list[Leaf]) -> np.ndarray:
         others = factors.prod(axis=2, keepdims=True) / factors
         by_pattern = value * surprise * np.tensordot(weights / 2, others, 1)
         values = columns[features]
-        total[features] += by_pattern.T[:, bits @ ((values > lows[:, None]) & (values <= highs[:, None]))]
+        met = (values > lows[:, None]) & (values <= highs[:, None])
+        total[features] += by_pattern.T[:, bits @ met]
     return total

@@ -1 +1 @@
-"""Debt-settlement campaigns: cleaning the CRM's extracts, conversion reports and dashboard marts."""
+"""Debt-settlement campaigns: cleaning CRM extracts, conversion reports and dashboard marts."""

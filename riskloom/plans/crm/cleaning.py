@@ -63,7 +63,10 @@ def audit(offers: DataFrame, calls: DataFrame, sellers: DataFrame) -> DataFrame:
 
 
 def _audit(
-    name: str, extract: DataFrame, key: Sequence[str], parsers: Mapping[str, Callable[[str], Column]]
+    name: str,
+    extract: DataFrame,
+    key: Sequence[str],
+    parsers: Mapping[str, Callable[[str], Column]],
 ) -> DataFrame:
     texts = [column for column, kind in extract.dtypes if kind == "string"]
     parsed = {column: parse(column) for column, parse in parsers.items()}

@@ -87,7 +87,9 @@ def funnel(offers: DataFrame, calls: DataFrame) -> DataFrame:
     )
 
 
-def refusal_reasons(calls: DataFrame, top: int = 8, outcomes: Sequence[str] = REFUSALS) -> DataFrame:
+def refusal_reasons(
+    calls: DataFrame, top: int = 8, outcomes: Sequence[str] = REFUSALS
+) -> DataFrame:
     """The most frequent explanations for refusing, with their share of all explained refusals."""
     reasons = (
         calls.where(F.col("outcome").isin(*outcomes) & F.col("explanation").isNotNull())
@@ -119,7 +121,9 @@ def conversion_by_outcome(offers: DataFrame, calls: DataFrame) -> DataFrame:
             F.sum("count").alias("calls"),
             F.sum(F.col("count") * F.col("converted")).alias("converted_calls"),
         )
-        .withColumn("conversion_pct", rounded_percent("converted_calls", "calls", 1, half_even=True))
+        .withColumn(
+            "conversion_pct", rounded_percent("converted_calls", "calls", 1, half_even=True)
+        )
     )
 
 

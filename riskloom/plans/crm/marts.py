@@ -95,5 +95,7 @@ def build_marts(
         "sellers": sellers,
         "extract_audit": audit(raw_offers, raw_calls, raw_sellers),
     }
-    concurrently(spark, [partial(export_csv, rows, output_dir, name) for name, rows in marts.items()])
+    concurrently(
+        spark, [partial(export_csv, rows, output_dir, name) for name, rows in marts.items()]
+    )
     return marts["enriched_offers"]

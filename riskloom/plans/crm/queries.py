@@ -22,7 +22,9 @@ def crm_master_mart(
     return marts.build_marts(spark, offers, [calls], sellers, folder, as_of)
 
 
-def crm_contacts_mart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def crm_contacts_mart(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write and return the call history in UTC, trimmed and without repeated calls."""
     return _exported(_calls(spark, data_dir), output_dir, "clean_calls")
 

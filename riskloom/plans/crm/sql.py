@@ -70,7 +70,8 @@ FROM offer LEFT JOIN history USING (contact_key) LEFT JOIN ({CRM_SELLERS_MART})
 def _audit(table: str, key: str, **readers: str) -> str:
     return " UNION ALL ".join(
         f"""SELECT '{table}' AS source_table, '{column}' AS column_name, count(*) AS row_count,
-            count(*) - (SELECT count(*) FROM (SELECT DISTINCT {key} FROM {table})) AS duplicate_rows,
+            count(*) - (SELECT count(*) FROM (SELECT DISTINCT {key} FROM {table}))
+                AS duplicate_rows,
             count(*) - count({column}) AS null_count, count({column}) - count({value}) AS unreadable
         FROM {table}"""
         for column, value in readers.items()
@@ -95,7 +96,9 @@ CRM_EXTRACT_AUDIT = " UNION ALL ".join(
             **_as_they_are("contact_key", "outcome", "outcome_detail", "explanation", "seller_key"),
             contacted_at=_instant("contacted_at"),
         ),
-        _audit("crm_sellers", "seller_key", seller_key="seller_key", created_at=_instant("created_at")),
+        _audit(
+            "crm_sellers", "seller_key", seller_key="seller_key", created_at=_instant("created_at")
+        ),
     ]
 )
 

@@ -80,7 +80,8 @@ def _move(picture: np.ndarray, change: dict) -> np.ndarray:
         at = np.clip(offset + (centre + size // 2), 0, side - 2)
         return at.astype(np.int32), at - np.floor(at)
 
-    (left, across), (top, down) = between_pixels(x * cos + y * sin), between_pixels(y * cos - x * sin)
+    left, across = between_pixels(x * cos + y * sin)
+    top, down = between_pixels(y * cos - x * sin)
     corner = top * side + left
     upper = levels.take(corner) * (1 - across) + levels[1:].take(corner) * across
     lower = levels[side:].take(corner) * (1 - across) + levels[side + 1 :].take(corner) * across

@@ -28,7 +28,8 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
     tree = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     # Spark lists empty files but reads no row for them, so they are taken from its listing.
     listed = small_table(spark, ([_plain_path(uri)] for uri in tree.inputFiles()), "path string")
-    empty = listed.join(tree, "path", "anti").withColumns({"length": F.lit(0), "content": F.lit(b"")})
+    no_bytes = {"length": F.lit(0), "content": F.lit(b"")}
+    empty = listed.join(tree, "path", "anti").withColumns(no_bytes)
     relative = F.substr("path", F.lit(len(file_system.qualified(spark, path)) + 2))
     files = stack(tree, empty).select(relative, "modificationTime", "length", "content")
     return files.toDF(*IMAGE_FILES.names)
@@ -62,7 +63,9 @@ def is_intact() -> Column:
 
 def screen(files: DataFrame) -> DataFrame:
     """Add the content's ``file_format`` and the upload ``status``: 'ok' or why it is refused."""
-    formats = [(F.startswith("content", F.lit(start)), name) for name, (start, _) in FORMATS.items()]
+    formats = [
+        (F.startswith("content", F.lit(start)), name) for name, (start, _) in FORMATS.items()
+    ]
     status = first_match(
         (~has_picture_name(), "bad_type"),
         (F.col("length") > MAX_UPLOAD_BYTES, "too_large"),
@@ -90,7 +93,7 @@ def inventory(files: DataFrame) -> DataFrame:
         *("split", "class_name", "images", "split_images"),
         rounded_percent("images", "split_images", places=1, half_even=True).alias("class_pct"),
         "all_files",
-        ratio(F.sum("all_files").over(split), len(CLASSES) * F.col("all_files")).alias("class_weight"),
+        ratio(F.avg("all_files").over(split), "all_files").alias("class_weight"),
     )
 
 

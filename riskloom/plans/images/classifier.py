@@ -82,9 +82,7 @@ def fit_classifier(files: DataFrame, image_size: int = IMAGE_SIZE) -> tuple[Pict
         [partial(_between_classes, train), *(partial(fit, ridge=penalty) for penalty in PENALTIES)],
     )
     models = [PictureModel(image_size, *fitted, typical) for fitted in fits]
-    candidates = F.posexplode(F.array(*(model.probability() for model in models))).alias("model", "p")
-    validated = examples.where(F.col("split") == VALIDATION).select("label", candidates)
-    aucs = dict(ranking.discrimination(validated, ["model"], "p", "label").select("model", "auc").collect())
+    aucs = _aucs(examples.where(F.col("split") == VALIDATION), models)
     best = max(range(len(models)), key=lambda place: aucs.get(place) or 0.0)
     return models[best], {"penalty": PENALTIES[best], "validation_auc": aucs.get(best)}
 
@@ -96,7 +94,9 @@ def train_classifier(
     files = catalog.read_files(spark, data_path)
     model, choice = fit_classifier(files, image_size)
     tested = materialize(
-        _examples(files, image_size, TEST).withColumn("probability", model.probability()).drop("regions")
+        _examples(files, image_size, TEST)
+        .withColumn("probability", model.probability())
+        .drop("regions")
     )
     by, judged = ["split"], ("probability", "label")
     best, ranked, _ = concurrently(
@@ -130,16 +130,23 @@ def predict(files: DataFrame, model_dir: str, output_dir: str, threshold: float
     """Classify the accepted uploads with the saved model, and quarantine the rest with reasons."""
     model = load_model(files.sparkSession, model_dir)
     accepted, probability = F.col("status") == "ok", F.col("probability")
-    uploads = catalog.screen(files).select("path", "status", F.when(accepted, F.col("content")).alias("content"))
+    uploads = catalog.screen(files).select(
+        "path", "status", F.when(accepted, F.col("content")).alias("content")
+    )
     judged = materialize(
-        with_regions(uploads, model.image_size).withColumn("probability", model.probability()).drop("regions")
+        with_regions(uploads, model.image_size)
+        .withColumn("probability", model.probability())
+        .drop("regions")
     )
     confidence = first_match(
         *(((probability < low) | (probability > high), label) for label, low, high in CONFIDENCE),
         otherwise="LOW",
     )
     predictions = judged.dropna().select(
-        "path", probability, _class_at(threshold).alias("prediction"), confidence.alias("confidence")
+        "path",
+        probability,
+        _class_at(threshold).alias("prediction"),
+        confidence.alias("confidence"),
     )
     reason = F.when(accepted, "undecodable").otherwise(F.col("status"))
     refused = judged.where(probability.isNull()).select("path", reason.alias("reason"))
@@ -155,6 +162,7 @@ def activation_maps(files: DataFrame, model: PictureModel, threshold: float = 0.
     toward = F.when(F.col("prediction") == PNEUMONIA, 1).otherwise(-1)
     support = F.transform(model.evidence(), lambda value: F.greatest(value * toward, F.lit(0.0)))
     peak = (F.array_position("support", F.col("strongest")) - 1).cast("int")
+    rows = [F.slice("heat", row * GRID + 1, GRID) for row in range(GRID)]
     return (
         with_regions(pictures, model.image_size)
         .dropna()
@@ -167,7 +175,7 @@ def activation_maps(files: DataFrame, model: PictureModel, threshold: float = 0.
             *("path", "probability", "prediction"),
             F.floor(peak / GRID).cast("int").alias("peak_row"),
             (peak % GRID).alias("peak_column"),
-            F.array(*(F.slice("heat", row * GRID + 1, GRID) for row in range(GRID))).alias("heat_map"),
+            F.array(*rows).alias("heat_map"),
         )
     )
 
@@ -178,6 +186,13 @@ def _examples(files: DataFrame, image_size: int, *splits: str) -> DataFrame:
     return with_regions(pictures.select("path", "split", label, "content"), image_size).dropna()
 
 
+def _aucs(examples: DataFrame, models: list[PictureModel]) -> dict[int, float | None]:
+    probabilities = F.array(*(model.probability() for model in models))
+    scored = examples.select("label", F.posexplode(probabilities).alias("model", "probability"))
+    ranked = ranking.discrimination(scored, ["model"], "probability", "label")
+    return dict(ranked.select("model", "auc").collect())
+
+
 def _between_classes(train: DataFrame) -> list[float]:
     """The region features midway between the two classes' means."""
     values = train.select("label", F.posexplode("regions").alias("place", "value"))

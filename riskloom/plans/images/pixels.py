@@ -26,8 +26,10 @@ def labelled_pictures(files: DataFrame) -> DataFrame:
     return with_folders(files.where(in_class_folder() & has_picture_name() & is_intact()))
 
 
-def map_pictures(files: DataFrame, measure: Callable[[np.ndarray, dict], tuple], schema: str) -> DataFrame:
-    """Replace ``content`` by the columns of ``schema``, as ``measure(grey levels, row)`` gives them.
+def map_pictures(
+    files: DataFrame, measure: Callable[[np.ndarray, dict], tuple], schema: str
+) -> DataFrame:
+    """Replace ``content`` by the columns of ``schema``, taken from ``measure(picture, row)``.
 
     They are null for a file that cannot be decoded, so a bad file never stops a job.
     """
@@ -62,7 +64,7 @@ def resize(picture: np.ndarray, size: int) -> np.ndarray:
 
 
 def measurements(files: DataFrame) -> DataFrame:
-    """The byte ``length``, ``width``, ``height`` and ``mean_intensity`` of every labelled picture."""
+    """The ``length``, ``width``, ``height`` and ``mean_intensity`` of every labelled picture."""
     pictures = labelled_pictures(files).select("path", *FOLDER, "length", "content")
     schema = "width int, height int, mean_intensity double"
     return map_pictures(pictures, lambda grey, _: (*grey.shape[::-1], grey.mean()), schema).dropna()

@@ -11,7 +11,8 @@ def with_borrowers(loans: DataFrame, borrowers: DataFrame, how: str = "inner") -
 
     Both sides are plain scans, so adaptive execution splits the join if one client dominates.
     """
-    return loans.join(borrowers, "client_id", how).withColumn("vintage", month_label("disbursed_on"))
+    vintage = month_label("disbursed_on")
+    return loans.join(borrowers, "client_id", how).withColumn("vintage", vintage)
 
 
 def with_previous_close(balances: DataFrame, *columns: str) -> DataFrame:

@@ -50,7 +50,11 @@ def installment_calendar(loans: DataFrame) -> DataFrame:
 
 
 def days_past_due(
-    loans: DataFrame, payments: DataFrame, borrowers: DataFrame, as_of: date, by_amount: bool = False
+    loans: DataFrame,
+    payments: DataFrame,
+    borrowers: DataFrame,
+    as_of: date,
+    by_amount: bool = False,
 ) -> DataFrame:
     """Loans with an unpaid instalment due before ``as_of``, and how late the oldest one is.
 
@@ -58,7 +62,9 @@ def days_past_due(
     shares of the principal instead. Either way only the first unpaid date is needed, so the
     calendar is never expanded.
     """
-    paid = payments.groupBy("loan_id").agg(F.count("*").alias("rows"), F.sum("amount").alias("paid"))
+    paid = payments.groupBy("loan_id").agg(
+        F.count("*").alias("rows"), F.sum("amount").alias("paid")
+    )
     if by_amount:
         shares = F.col("paid") * F.col("term_months")
         settled = F.call_function("div", shares, F.nullif("principal", F.lit(0)))

@@ -43,8 +43,8 @@ class LedgerStore:
     def load(self, deliveries: Mapping[str, DataFrame]) -> None:
         """Merge a delivery into each named table. Repeating or splitting one changes nothing.
 
-        A row replaces the stored row with its key, however late it comes. Only the months that gain,
-        change or lose a row are written.
+        A row replaces the stored row with its key, however late it comes. Only the months that
+        gain, change or lose a row are written.
         """
         concurrently(self.spark, [partial(self._merge, *each) for each in deliveries.items()])
 

@@ -13,7 +13,9 @@ NAIVE, MOVING_AVERAGE = "naive", "ma_24h"
 SIGNIFICANT_Z = 1.96
 
 
-def baseline_forecasts(split: DataFrame, part: str, length: int = WEEK, horizon: int = DAY) -> DataFrame:
+def baseline_forecasts(
+    split: DataFrame, part: str, length: int = WEEK, horizon: int = DAY
+) -> DataFrame:
     """Per window of one split: its ``targets``, its last input and the mean of its last day."""
     day = range(max(length - DAY, 0), length)
     return windows(split.where(F.col("split") == part), length, horizon).select(
@@ -24,11 +26,12 @@ def baseline_forecasts(split: DataFrame, part: str, length: int = WEEK, horizon:
 
 
 def by_step(forecasts: DataFrame) -> DataFrame:
-    """Baseline forecasts as one row per ``model`` and ``step``, with ``actual`` and ``forecast``."""
+    """The forecasts as one row per ``model`` and ``step``, with ``actual`` and ``forecast``."""
+    window = ["meter_id", "origin"]
     return (
-        forecasts.unpivot(["meter_id", "origin", "targets"], [NAIVE, MOVING_AVERAGE], "model", "forecast")
-        .select("*", F.posexplode("targets").alias("step", "actual"))
-        .select("meter_id", "origin", "model", (F.col("step") + 1).alias("step"), "actual", "forecast")
+        forecasts.unpivot([*window, "targets"], [NAIVE, MOVING_AVERAGE], "model", "forecast")
+        .select("*", F.posexplode("targets").alias("place", "actual"))
+        .select(*window, "model", (F.col("place") + 1).alias("step"), "actual", "forecast")
     )
 
 

@@ -40,7 +40,8 @@ PENALTIES = (1000.0, 100.0, 10.0, 1.0)
 
 def training_stretches(hourly: DataFrame, window: int, horizon: int) -> DataFrame:
     """Hourly rows with their features, split by time and cut up for the forecaster."""
-    rows = with_split(with_rolling_means(with_calendar(hourly.select("meter_id", "hour_start", POWER))))
+    power = hourly.select("meter_id", "hour_start", POWER)
+    rows = with_calendar(with_split(with_rolling_means(power)))
     return stretches(rows, window + horizon, [POWER, *ROLLING_FEATURES, *CALENDAR_FEATURES])
 
 
@@ -68,7 +69,9 @@ class Forecaster:
         size = len(prior)
 
         def products(batch: pa.RecordBatch) -> np.ndarray:
-            return sum(x.T @ np.hstack([x, untrained._scaled(y)]) for _, x, y in untrained._windows(batch))
+            return sum(
+                x.T @ np.hstack([x, untrained._scaled(y)]) for _, x, y in untrained._windows(batch)
+            )
 
         gram, moments = np.hsplit(sum_over_batches(train, products, (size, size + horizon)), [size])
         # The penalty pulls toward the mean daily profile, which is all there is without windows.
@@ -129,7 +132,9 @@ class Forecaster:
     def _windows(self, batch: pa.RecordBatch) -> Iterator[tuple[dict, np.ndarray, np.ndarray]]:
         """Per piece: the last input hours of its windows, their design matrix and their targets."""
         for row in range(len(batch)):
-            runs = sliding_window_view(batch[POWER][row].values.to_numpy(), self.window + self.horizon)
+            power = batch[POWER][row].values.to_numpy()
+            runs = sliding_window_view(power, self.window + self.horizon)
+            inputs, targets = np.hsplit(runs, [self.window])
 
             def at_origin(name: str) -> pa.Array:
                 return batch[name][row].values.slice(self.window - 1, len(runs))
@@ -141,7 +146,7 @@ class Forecaster:
             last_hours = {"meter_id": pa.repeat(batch["meter_id"][row], len(runs))} | {
                 name: at_origin(name) for name in ("hour_start", POWER, "rolling_mean_24h")
             }
-            yield last_hours, self._design(runs[:, : self.window], means, calendar), runs[:, self.window :]
+            yield last_hours, self._design(inputs, means, calendar), targets
 
     def _design(self, inputs: np.ndarray, means: np.ndarray, calendar: np.ndarray) -> np.ndarray:
         means = self._scaled(means)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.dates import SECONDS_PER_HOUR
 from riskloom.functions.numbers import first_match
+from riskloom.operators.reshape import stack
 from riskloom.plans.meters.baselines import MOVING_AVERAGE, NAIVE, errors_by_step
 from riskloom.plans.meters.cleaning import hourly_load
 from riskloom.plans.meters.forecaster import PLAUSIBLE_POWER, Forecaster, training_stretches
@@ -61,7 +62,7 @@ def train_on_series(series: DataFrame, model_dir: str) -> None:
 
 
 def requests_of(series: DataFrame, history: int = SHORTEST_REQUEST) -> DataFrame:
-    """Each meter's last year as a request: its ``status``, last hour and last ``history`` values."""
+    """Each meter's last year as a request: ``status``, last hour and last ``history`` values."""
     age = F.col("length") - F.col("place")
     recent = F.when(age < history, F.struct("hour_start", POWER))
     status = first_match(
@@ -82,7 +83,9 @@ def requests_of(series: DataFrame, history: int = SHORTEST_REQUEST) -> DataFrame
     )
 
 
-def serve_forecasts(series: DataFrame, model_dir: str, output_dir: str, hours: int = DAY) -> DataFrame:
+def serve_forecasts(
+    series: DataFrame, model_dir: str, output_dir: str, hours: int = DAY
+) -> DataFrame:
     """Forecast every valid request with the saved model, and quarantine the others."""
     if hours not in HORIZONS:
         raise ValueError(f"the horizon must be {HORIZONS[0]} to {HORIZONS[-1]} hours, not {hours}")
@@ -94,13 +97,19 @@ def serve_forecasts(series: DataFrame, model_dir: str, output_dir: str, hours: i
     )
     calendars = F.array(*(value for at in origins for value in calendar_features(at).values()))
     accepted = F.col("status") == "ok"
-    forecasts = requests.where(accepted).withColumn("forecast", model.forecast("history", calendars, hours))
+    forecasts = requests.where(accepted).withColumn(
+        "forecast", model.forecast("history", calendars, hours)
+    )
     stored = write_tables(
-        output_dir, forecasts=forecasts.drop("history"), quarantine=requests.where(~accepted).drop("history")
+        output_dir,
+        forecasts=forecasts.drop("history"),
+        quarantine=requests.where(~accepted).drop("history"),
     )
-    return stored["forecasts"].unionByName(stored["quarantine"], allowMissingColumns=True).drop("origin")
+    return stack(*stored.values()).drop("origin")
 
 
 def _errors_by_model(points: DataFrame) -> DataFrame:
-    forecasts = points.unpivot(["step", "actual"], ["ridge", NAIVE, MOVING_AVERAGE], "model", "forecast")
+    forecasts = points.unpivot(
+        ["step", "actual"], ["ridge", NAIVE, MOVING_AVERAGE], "model", "forecast"
+    )
     return errors_by_step(forecasts, ["model"])

@@ -60,7 +60,7 @@ def read_at() -> Column:
 
 
 def fingerprint() -> Column:
-    """A 64-bit hash of a line's text. It only has to tell apart the lines of one meter and second."""
+    """A 64-bit hash of a line's text, to tell apart the lines of one meter and second."""
     texts = [F.coalesce(name, F.lit("\0")) for name in ("reading_date", *MEASURES)]
     return F.xxhash64(*texts).alias("fingerprint")
 

@@ -73,7 +73,9 @@ def load_profiles(series: DataFrame) -> DataFrame:
 def daily_load(series: DataFrame) -> DataFrame:
     """Per meter and day, the number of hourly values, their mean and their peak."""
     return series.groupBy("meter_id", utc_date("hour_start").alias("reading_day")).agg(
-        F.count("*").alias("hours"), F.avg(POWER).alias("mean_power"), F.max(POWER).alias("peak_power")
+        F.count("*").alias("hours"),
+        F.avg(POWER).alias("mean_power"),
+        F.max(POWER).alias("peak_power"),
     )
 
 
@@ -114,7 +116,9 @@ def autocorrelation(series: DataFrame, lags: int = 72) -> DataFrame:
         .agg(F.sum(x[at] * F.get(x, at + lag)).alias("products"))
         .groupBy("meter_id")
         .agg(sums.alias("sums"))
-        .withColumn("acf", F.transform(F.slice("sums", 2, lags), lambda each: each / F.col("sums")[0]))
+        .withColumn(
+            "acf", F.transform(F.slice("sums", 2, lags), lambda each: each / F.col("sums")[0])
+        )
         .withColumn("pacf", _partial_autocorrelation("acf"))
     )
     return functions.select("meter_id", F.posexplode(F.arrays_zip("acf", "pacf"))).select(

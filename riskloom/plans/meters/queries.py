@@ -10,7 +10,9 @@ from riskloom.sources.sinks import write_table
 from riskloom.sources.tables import read_table, table_path
 
 
-def meter_hourly_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def meter_hourly_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Clean the lines, bridge short gaps minute by minute, and write the hourly means."""
     folder = output_dir or run_folder(spark, "meters")
     return cleaning.clean_feed(spark, table_path(data_dir, "meter_readings"), folder)
@@ -23,7 +25,7 @@ def meter_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def meter_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar terms, lags and rolling means for every meter hour."""
-    return series.with_rolling_means(series.with_lags(series.with_calendar(_series(spark, data_dir))))
+    return series.feature_table(_series(spark, data_dir))
 
 
 def meter_split_scaling(
@@ -93,7 +95,9 @@ def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return baselines.forecast_with_intervals(_series(spark, data_dir))
 
 
-def forecast_training(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def forecast_training(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Train and save the day-ahead forecaster; return its forecasts for the test hours."""
     folder = output_dir or run_folder(spark, "forecaster")
     return forecasting.train_forecaster(spark, table_path(data_dir, "meter_readings"), folder)
@@ -103,7 +107,8 @@ def forecast_serving(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, hours: int = series.DAY
 ) -> DataFrame:
     """Train a forecaster, then check each meter's history and forecast its next hours."""
-    hourly, folder = materialize(_series(spark, data_dir)), output_dir or run_folder(spark, "forecasts")
+    folder = output_dir or run_folder(spark, "forecasts")
+    hourly = materialize(_series(spark, data_dir))
     forecasting.train_on_series(hourly, folder)
     return forecasting.serve_forecasts(hourly, folder, folder, hours)
 

@@ -16,7 +16,15 @@ from riskloom.plans.meters.lines import MEASURES, POWER
 TRAIN, VALIDATION, TEST = "train", "val", "test"
 DAY, WEEK = 24, 168
 
-CALENDAR_FEATURES = ["hour_sin", "hour_cos", "dow_sin", "dow_cos", "month_sin", "month_cos", "is_weekend"]
+CALENDAR_FEATURES = [
+    "hour_sin",
+    "hour_cos",
+    "dow_sin",
+    "dow_cos",
+    "month_sin",
+    "month_cos",
+    "is_weekend",
+]
 ROLLING_FEATURES = ["rolling_mean_24h", "rolling_mean_168h"]
 
 # Values closer than this are the same reading, told apart only by the rounding of their means.
@@ -65,6 +73,13 @@ def with_rolling_means(hourly: DataFrame) -> DataFrame:
     return daily.withColumns(dict(zip(ROLLING_FEATURES, means))).drop("_day")
 
 
+def feature_table(hourly: DataFrame) -> DataFrame:
+    """The rows with calendar terms, lags and rolling means, none of which looks at a later hour."""
+    history = with_rolling_means(with_lags(hourly))
+    from_the_past = history.drop(*hourly.columns).columns
+    return with_calendar(history).select(*hourly.columns, *CALENDAR_FEATURES, *from_the_past)
+
+
 def numbered(hourly: DataFrame) -> DataFrame:
     """Add each row's ``place`` in its meter's series, from 1, and that series' ``length``."""
     return hourly.withColumns(
@@ -84,8 +99,9 @@ def with_split(hourly: DataFrame, test_share: float = 0.15, val_share: float = 0
 
 def train_ranges(split: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """Each meter's ``<measure>_min`` and ``<measure>_max`` over its train hours."""
-    ends = [end(name).alias(f"{name}_{end.__name__}") for name in measures for end in (F.min, F.max)]
-    return split.where(F.col("split") == TRAIN).groupBy("meter_id").agg(*ends)
+    lows = [F.min(name).alias(f"{name}_min") for name in measures]
+    highs = [F.max(name).alias(f"{name}_max") for name in measures]
+    return split.where(F.col("split") == TRAIN).groupBy("meter_id").agg(*lows, *highs)
 
 
 def scale(rows: DataFrame, ranges: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:

@@ -10,7 +10,8 @@ def per_measure(template: str, separator: str = ", ") -> str:
 
 
 READINGS = rf"""reading AS (
-    SELECT meter_id, try_strptime(reading_date || ' ' || reading_time, '%d/%m/%Y %H:%M:%S') AS read_at,
+    SELECT meter_id,
+        try_strptime(reading_date || ' ' || reading_time, '%d/%m/%Y %H:%M:%S') AS read_at,
         {per_measure(number("@") + " AS @")}
     FROM (SELECT DISTINCT * FROM meter_readings)
     WHERE regexp_full_match(reading_date, '\d\d?/\d\d?/\d\d\d\d')
@@ -193,7 +194,8 @@ WITH {_BASELINES}, misses AS (
     FROM baseline WHERE split = 'test'
 )
 SELECT meter_id, model, coalesce(ahead, 0) AS step, count(*) AS points, avg(abs(miss)) AS mae,
-    sqrt(avg(miss * miss)) AS rmse, 100 * avg(abs(miss / target)) FILTER (abs(target) > 1e-9) AS mape,
+    sqrt(avg(miss * miss)) AS rmse,
+    100 * avg(abs(miss / target)) FILTER (abs(target) > 1e-9) AS mape,
     if(max(target) - min(target) > 1e-9, 1 - avg(miss * miss) / var_pop(target), NULL) AS r2
 FROM misses GROUP BY meter_id, model, ROLLUP (ahead)
 """
@@ -217,7 +219,8 @@ FROM losses JOIN spreads USING (meter_id) GROUP BY meter_id, products HAVING win
 
 FORECAST_INTERVALS = f"""
 WITH {_SERIES}, {_BASELINES}, forecasts AS (
-    SELECT meter_id, unnest(range(1, 25))::INTEGER AS ahead, greatest(avg(active_power), 0) AS forecast
+    SELECT meter_id, unnest(range(1, 25))::INTEGER AS ahead,
+        greatest(avg(active_power), 0) AS forecast
     FROM series WHERE size >= 168 AND place > size - 24 GROUP BY meter_id
 ), residuals AS (
     SELECT meter_id, ahead, quantile_cont(target - ma_24h, 0.05) AS low,

@@ -56,7 +56,9 @@ def expected_loss(
         ((F.col("dpd") > 30) | (pd > 2 * at_signing), 2),
         otherwise=1,
     )
-    months_left = F.greatest(F.col("term_months") - months_since("disbursed_on", "period"), F.lit(12))
+    months_left = F.greatest(
+        F.col("term_months") - months_since("disbursed_on", "period"), F.lit(12)
+    )
     stage_pd = first_match(
         (F.col("stage") == 1, pd),
         (F.col("stage") == 2, 1 - F.pow(1 - pd, months_left / 12)),
@@ -69,7 +71,9 @@ def expected_loss(
         .withColumn("pd", F.coalesce(pd, at_signing))
         .withColumn("stage", stage)
         .withColumn("ead", owed.cast("double") + unused_limit.cast("double") * conversion_factor)
-        .select("loan_id", "pd", "stage", "ead", policy_lgd().alias("lgd"), stage_pd.alias("stage_pd"))
+        .select(
+            "loan_id", "pd", "stage", "ead", policy_lgd().alias("lgd"), stage_pd.alias("stage_pd")
+        )
         .withColumn("expected_loss", F.col("stage_pd") * F.col("lgd") * F.col("ead"))
     )
 

@@ -27,7 +27,9 @@ def portfolio_rollup_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.rollup(*read_tables(spark, data_dir, "monthly_balances", "loans", "borrowers"))
 
 
-def vintage_triangle(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def vintage_triangle(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Delinquency per vintage and age; also exported with one column per age."""
     tables = read_tables(spark, data_dir, "monthly_balances", "loans")
     cells = materialize(vintages.triangle(*tables))

@@ -25,7 +25,8 @@ TRIANGLE_DPD = (30, 60, 90)
 def triangle(balances: DataFrame, loans: DataFrame, alert_points: float = 2) -> DataFrame:
     """Delinquency per vintage and month on book, against earlier vintages at the same age."""
     cells = _aged_cells(balances, loans, by=[])
-    earlier = Window.partitionBy("age").orderBy("vintage").rowsBetween(Window.unboundedPreceding, -1)
+    same_age = Window.partitionBy("age").orderBy("vintage")
+    earlier = same_age.rowsBetween(Window.unboundedPreceding, -1)
     return cells.withColumn("earlier_pct_30", F.avg("pct_30").over(earlier)).withColumn(
         "alert", holds(F.col("pct_30") - F.col("earlier_pct_30") > alert_points)
     )

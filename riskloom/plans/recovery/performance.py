@@ -42,7 +42,9 @@ def agent_productivity(
             F.sum(F.col("amounts") * F.col("contacts")).alias("tickets"),
         )
     )
-    tops = agents.groupBy(F.col("channel").alias("of")).agg(F.max("recovered").alias("top_recovered"))
+    tops = agents.groupBy(F.col("channel").alias("of")).agg(
+        F.max("recovered").alias("top_recovered")
+    )
     ranked = ranks(agents, ["channel"], "recovered", descending=True)
     return ranked.join(broadcast_if_small(tops), F.col("channel").eqNullSafe(F.col("of"))).select(
         "channel",
@@ -87,7 +89,8 @@ def reach(contacts: DataFrame, loans: DataFrame) -> DataFrame:
     client counts exact without a distinct aggregate.
     """
     holder = F.col("result").isin(matching.PAYS, matching.PROMISES, matching.HOLDER_REACHED)
-    per_loan = contacts.groupBy("loan_id", period_of("contacted_on").alias("period"), "channel").agg(
+    period = period_of("contacted_on").alias("period")
+    per_loan = contacts.groupBy("loan_id", period, "channel").agg(
         F.count("*").alias("attempts"),
         F.count_if(holder).alias("holder_contacts"),
         F.count_if(holder | (F.col("result") == matching.THIRD_PARTY)).alias("answered"),
@@ -111,7 +114,7 @@ def reach(contacts: DataFrame, loans: DataFrame) -> DataFrame:
 
 
 def channel_economics(contacts: DataFrame, payments: DataFrame) -> DataFrame:
-    """Cost to collect, recovery per agent and the digital share, with each payment credited once."""
+    """Cost to collect, recovery per agent and the digital share; each payment counts once."""
     cell = [period_of("contacted_on").alias("period"), "channel"]
     credits = matching.credited_contacts(contacts).join(
         daily_payments(payments), ["loan_id", "paid_on"]

@@ -17,7 +17,8 @@ def last_contact_priority(spark: SparkSession, data_dir: str, as_of: date = AS_O
 
 def collection_stage_options(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Stage, channel, restructuring options and write-off flag of every overdue loan."""
-    return worklists.stage_options(*read_tables(spark, data_dir, "monthly_balances", "loans"), as_of)
+    tables = read_tables(spark, data_dir, "monthly_balances", "loans")
+    return worklists.stage_options(*tables, as_of)
 
 
 def collection_strategy_segments(spark: SparkSession, data_dir: str) -> DataFrame:

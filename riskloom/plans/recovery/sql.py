@@ -33,8 +33,8 @@ SELECT loan_id, dpd,
     ['written_off', 'early', 'middle', 'serious', 'advanced', 'pre_writeoff'][place] AS stage,
     ['legal_or_sale', 'digital', 'call_center', 'adviser', 'agency', 'legal'][place] AS channel,
     concat_ws(',', if(dpd <= 30, 'agreement', NULL), if(dpd BETWEEN 30 AND 60, 'refinance', NULL),
-        if(dpd BETWEEN 60 AND 90, 'restructure', NULL), if(dpd BETWEEN 91 AND 180, 'novation', NULL),
-        if(dpd >= 90, 'haircut', NULL)) AS options,
+        if(dpd BETWEEN 60 AND 90, 'restructure', NULL),
+        if(dpd BETWEEN 91 AND 180, 'novation', NULL), if(dpd >= 90, 'haircut', NULL)) AS options,
     place > 1 AND dpd >= if(product = 'HIPOTECARIO', 360, 180) AS writeoff_candidate
 FROM (
     SELECT *, CASE WHEN written_off_on < DATE '2025-07-01' THEN 1 WHEN dpd <= 30 THEN 2
@@ -75,7 +75,8 @@ WITH agents AS (
     GROUP BY 1, 2
 )
 SELECT channel, agent,
-    (rank() OVER (PARTITION BY channel ORDER BY recovered DESC NULLS LAST))::INTEGER AS channel_rank,
+    (rank() OVER (PARTITION BY channel ORDER BY recovered DESC NULLS LAST))::INTEGER
+        AS channel_rank,
     effective_contacts, recovered, avg_ticket, top_recovered,
     (top_recovered - recovered)::{MONEY} AS gap_to_top,
     {rounded("100 * recovered", "top_recovered", 1)} AS pct_of_top

@@ -9,6 +9,7 @@ from riskloom.functions.credit import BEHAVIOUR_BANDS, is_probability, points
 from riskloom.functions.dates import first_of_month, last_closed_period, period_of, utc_date
 from riskloom.functions.numbers import band, first_match, holds
 from riskloom.operators.dedup import first_per_key
+from riskloom.operators.reshape import stack
 from riskloom.plans.ledger.accounts import with_borrowers
 from riskloom.plans.policy import MORTGAGE
 
@@ -103,9 +104,11 @@ def strategies(balances: DataFrame, scores: DataFrame) -> DataFrame:
     monthly = scores.where(is_probability("pd") & F.col("loan_id").isNotNull()).withColumn(
         "period", period_of(utc_date("scored_at"))
     )
-    closing = first_per_key(monthly, ["loan_id", "period"], [F.desc("scored_at"), F.desc("score_id")])
+    closing = first_per_key(
+        monthly, ["loan_id", "period"], [F.desc("scored_at"), F.desc("score_id")]
+    )
     overdue = balances.where(F.col("dpd") > 0).select("loan_id", "period", "dpd")
-    timeline = overdue.unionByName(closing.select("loan_id", "period", "pd"), allowMissingColumns=True)
+    timeline = stack(overdue, closing.select("loan_id", "period", "pd"))
     so_far = (
         Window.partitionBy("loan_id")
         .orderBy("period", F.asc_nulls_first("dpd"))

@@ -105,7 +105,9 @@ def write_off_tranches(
     price_share: Decimal = Decimal("0.10"),
 ) -> DataFrame:
     """Per write-off month and product, the first year's net recovery against an offered price."""
-    written_off = loans.where(F.col("written_off_on").isNotNull() & (F.col("written_off_amount") > 0))
+    written_off = loans.where(
+        F.col("written_off_on").isNotNull() & (F.col("written_off_amount") > 0)
+    )
     entries = stack(
         payments.select("loan_id", F.col("paid_on").alias("day"), "amount"),
         contacts.select("loan_id", F.col("contacted_on").alias("day"), "cost"),

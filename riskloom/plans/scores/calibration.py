@@ -33,7 +33,9 @@ def fit_sigmoids(scores: DataFrame, development_end: date = SCORE_DEVELOPMENT_EN
         for model, n, bads, _ in sizes.where(F.col("distinct") > 1).collect()
     }
     for _ in range(MAX_PASSES):
-        trials = [(model, *fit.trial.tolist(), *fit.targets) for model, fit in fits.items() if fit.open]
+        trials = [
+            (model, *fit.trial.tolist(), *fit.targets) for model, fit in fits.items() if fit.open
+        ]
         if not trials:
             break
         for terms in _loss_terms(counts, trials).collect():

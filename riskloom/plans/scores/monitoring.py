@@ -141,7 +141,9 @@ def compare_arms(
         ]
 
     pooled = ratio(F.sum("approved_bads"), F.sum("approved"))
-    sides = models.agg(*side(CHAMPION), *side(CHALLENGER), (pooled * (1 - pooled)).alias("variance"))
+    sides = models.agg(
+        *side(CHAMPION), *side(CHALLENGER), (pooled * (1 - pooled)).alias("variance")
+    )
     scarcity = ratio(F.lit(1), "champion_approved") + ratio(F.lit(1), "challenger_approved")
     lead = F.col("champion_bad_rate") - F.col("challenger_bad_rate")
     ranks_better = F.col("challenger_auc") > F.col("champion_auc")

@@ -52,7 +52,9 @@ def calibration_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return classification.calibration(_outcomes(spark, data_dir), MODEL, "pd", "defaulted")
 
 
-def platt_calibration(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def platt_calibration(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Fit and save each model's calibrating sigmoid, and measure its effect on later scores."""
     scores = _scores(spark, data_dir)
     sigmoids = calibration.fit_sigmoids(scores)

@@ -171,7 +171,8 @@ WITH {USABLE}, scored AS (
     FROM usable
 )
 SELECT model, risk_segment, count(score) AS n, count(*) FILTER (score >= 600) AS approved,
-    count(*) FILTER (score BETWEEN 550 AND 599) AS reviewed, count(*) FILTER (score < 550) AS refused,
+    count(*) FILTER (score BETWEEN 550 AND 599) AS reviewed,
+    count(*) FILTER (score < 550) AS refused,
     avg(score) AS mean_score, count(outcome) AS known, avg(outcome) AS default_rate
 FROM (
     SELECT DISTINCT model, unnest(['BAJO', 'NEAR_PRIME', 'SUBPRIME', 'ALTO']) AS risk_segment
@@ -235,7 +236,8 @@ WITH {_KNOWN}, trial AS (
     FROM trial
 )
 SELECT * EXCLUDE (p), (champion_bad_rate - challenger_bad_rate) / nullif(sqrt(
-        p * (1 - p) * ({quotient("1", "champion_approved")} + {quotient("1", "challenger_approved")})
+        p * (1 - p)
+        * ({quotient("1", "champion_approved")} + {quotient("1", "challenger_approved")})
     ), 0) AS z,
     coalesce(z > 1.96 AND challenger_auc > champion_auc, false) AS promote
 FROM sides

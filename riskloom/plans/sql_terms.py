@@ -41,7 +41,8 @@ def utc(instant: str) -> str:
 
 def number(text: str) -> str:
     """Text that is a plain decimal number, as a double."""
-    return f"if(regexp_full_match({text}, ' *-?[0-9]+([.][0-9]+)? *'), try_cast({text} AS DOUBLE), NULL)"
+    plain = f"regexp_full_match({text}, ' *-?[0-9]+([.][0-9]+)? *')"
+    return f"if({plain}, try_cast({text} AS DOUBLE), NULL)"
 
 
 def probability(value: str) -> str:
@@ -58,7 +59,9 @@ def tenths(values: str, first: int, last: int) -> str:
     """The interpolated quantiles of a sorted list at some tenths, placed by whole numbers."""
     place = f"tenth * (len({values}) - 1)"
     low, high = f"{values}[{place} // 10 + 1]", f"{values}[({place} + 9) // 10 + 1]"
-    return f"[{low} + ({high} - {low}) * ({place} % 10 / 10) FOR tenth IN range({first}, {last + 1})]"
+    return (
+        f"[{low} + ({high} - {low}) * ({place} % 10 / 10) FOR tenth IN range({first}, {last + 1})]"
+    )
 
 
 def described(value: str) -> str:

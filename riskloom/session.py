@@ -85,11 +85,13 @@ def spread(rows: DataFrame, *by: str) -> DataFrame:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's shuffle width. Asking for it outright keeps small but costly work spread out."""
+    """The session's shuffle width, for small but costly work that must not be coalesced."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+def small_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """A table of a few known rows, which Spark plans as a constant of known size."""
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)

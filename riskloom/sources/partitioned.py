@@ -71,7 +71,8 @@ class PartitionedTable:
         # A marker per rewritten partition tells ``recover`` about those that end up without rows.
         markers = small_table(self.spark, zip(existing), StructType([self.schema[self.partition]]))
         merged = unchanged.unionByName(changes).withColumn("_is_row", F.lit(True))
-        merged.unionByName(markers, allowMissingColumns=True).write.parquet(self._merged, "overwrite")
+        merged = merged.unionByName(markers, allowMissingColumns=True)
+        merged.write.mode("overwrite").parquet(self._merged)
         self.recover()
 
     def recover(self) -> None:

@@ -4,6 +4,7 @@ Spark's image source only decodes whole files, not a binary column. Only the for
 deliver are covered: baseline JPEG, and PNG with 8 or 16 bits per sample.
 """
 
+import math
 import re
 import struct
 import zlib
@@ -55,9 +56,18 @@ def _check_size(width: int, height: int) -> None:
         raise ValueError("impossible picture size")
 
 
-# Samples per pixel by PNG colour type, and the interlace passes as (top, left, row and column step).
+# Samples per pixel by PNG colour type, and interlace passes as (top, left, row step, column step).
 _PNG_SAMPLES = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
-_PNG_PASSES = [(0, 0, 8, 8), (0, 4, 8, 8), (4, 0, 8, 4), (0, 2, 4, 4), (2, 0, 4, 2), (0, 1, 2, 2), (1, 0, 2, 1)]
+_PNG_PALETTE = 3
+_PNG_PASSES = [
+    (0, 0, 8, 8),
+    (0, 4, 8, 8),
+    (4, 0, 8, 4),
+    (0, 2, 4, 4),
+    (2, 0, 4, 2),
+    (0, 1, 2, 2),
+    (1, 0, 2, 1),
+]
 
 
 def _decode_png(content: bytes) -> np.ndarray:
@@ -69,26 +79,33 @@ def _decode_png(content: bytes) -> np.ndarray:
         at += size + 12
     width, height, depth, colour, _, _, interlaced = struct.unpack(">IIBBBBB", chunks[b"IHDR"])
     _check_size(width, height)
+
     sample = np.dtype({8: "u1", 16: ">u2"}[depth])
     picture = np.empty((height, width, _PNG_SAMPLES[colour] * sample.itemsize), np.uint8)
+    _fill_rows(picture, chunks[b"IDAT"], _PNG_PASSES if interlaced else [(0, 0, 1, 1)])
+    levels = picture.view(sample)
+    if colour == _PNG_PALETTE:
+        levels = np.frombuffer(chunks[b"PLTE"], np.uint8).reshape(-1, 3)[levels[..., 0]]
+    grey = levels[..., :3] @ LUMA if levels.shape[2] > 2 else levels[..., 0]
+    return grey / (2**depth - 1)
+
+
+def _fill_rows(picture: np.ndarray, compressed: bytes, passes: list[tuple]) -> None:
     stream = zlib.decompressobj()
-    data, at = stream.decompress(chunks[b"IDAT"], 2 * picture.size + 8), 0
+    data, at = stream.decompress(compressed, 2 * picture.size + 8), 0
     if not stream.eof:
         raise ValueError("the picture data is cut off or too long")
-    for top, left, down, across in _PNG_PASSES if interlaced else [(0, 0, 1, 1)]:
+    for top, left, down, across in passes:
         part = picture[top::down, left::across]
         above = np.zeros(part.shape[1:], np.uint8)
         for row in part if part.size else []:
             stored = np.frombuffer(data, np.uint8, row.size, at + 1).reshape(row.shape)
             row[:] = above = _unfilter(data[at], stored, above)
             at += row.size + 1
-    levels = picture.view(sample)
-    if colour == 3:
-        levels = np.frombuffer(chunks[b"PLTE"], np.uint8).reshape(-1, 3)[levels[..., 0]]
-    return (levels[..., :3] @ LUMA if levels.shape[2] > 2 else levels[..., 0]) / (2**depth - 1)
 
 
 def _unfilter(method: int, stored: np.ndarray, above: np.ndarray) -> np.ndarray:
+    """Add back to a row what its filter predicted: nothing, left, above, their mean, or Paeth."""
     if method == 0:
         return stored
     if method == 1:
@@ -107,7 +124,8 @@ def _unfilter(method: int, stored: np.ndarray, above: np.ndarray) -> np.ndarray:
     return np.array(row[step:], np.uint8).reshape(stored.shape)
 
 
-_FRAMES, _HUFFMAN, _SCAN, _QUANTISER, _RESTARTS = (0xC0, 0xC1), 0xC4, 0xDA, 0xDB, 0xDD
+# JPEG segment markers, and the pixel pattern of each of a block's 64 coefficients in file order.
+_FRAME, _HUFFMAN, _SCAN, _QUANTISER, _RESTARTS = 0xC0, 0xC4, 0xDA, 0xDB, 0xDD
 _ZIGZAG = sorted(product(range(8), repeat=2), key=lambda at: (sum(at), at[1 - sum(at) % 2]))
 _WAVES = np.cos(np.outer(range(8), np.arange(8) + 0.5) * np.pi / 8) / np.sqrt([[8]] + [[4]] * 7)
 _BLOCK_PATTERNS = np.array([np.outer(_WAVES[down], _WAVES[across]) for down, across in _ZIGZAG])
@@ -115,48 +133,57 @@ _BLOCK_PATTERNS = np.array([np.outer(_WAVES[down], _WAVES[across]) for down, acr
 
 def _decode_jpeg(content: bytes) -> np.ndarray:
     """Decode the first component, which in a colour picture is its grey level."""
+    segments, quantisers, codes, data = _read_segments(content)
+    frame, scan = segments[_FRAME], segments[_SCAN]
+    depth, height, width, components = struct.unpack_from(">BHHB", frame)
+    _check_size(width, height)
+    if depth != 8 or scan[0] != components:
+        raise ValueError("not a single 8-bit scan")
+
+    # A coding unit holds some blocks across and down of each component, each with two code tables.
+    shapes = [divmod(each, 16) for each in frame[7::3]] if components > 1 else [(1, 1)]
+    unit = []
+    for (across, down), tables in zip(shapes, scan[2::2]):
+        unit += [(codes[tables // 16], codes[16 + tables % 16])] * (across * down)
+    across, down = shapes[0]
+    rows, columns = math.ceil(height / (8 * down)), math.ceil(width / (8 * across))
+    units = rows * columns
+    interval = int.from_bytes(segments.get(_RESTARTS, b"")) or units
+    runs, blocks = re.split(rb"\xff[\xd0-\xd9]", data), []
+    for run, start in enumerate(range(0, units, interval)):
+        blocks += _read_blocks(runs[run], unit, min(interval, units - start), across * down)
+
+    tiles = np.tensordot(np.array(blocks) * quantisers[frame[8]], _BLOCK_PATTERNS, 1)
+    tiles = tiles.reshape(rows, columns, down, across, 8, 8).transpose(0, 2, 4, 1, 3, 5)
+    levels = tiles.reshape(rows * down * 8, -1)[:height, :width]
+    return np.clip(np.rint(levels) + 128, 0, 255) / 255
+
+
+def _read_segments(content: bytes) -> tuple[dict, dict, dict, bytes]:
+    """The segments by marker, the quantisers and code tables by number, and the coded data."""
     segments, quantisers, codes, at = {}, {}, {}, 2
     while _SCAN not in segments:
         while content[at + 1] == 0xFF:
             at += 1
         marker, size = struct.unpack_from(">BH", content, at + 1)
-        body = content[at + 4 : at + 2 + size]
-        segments[_FRAMES if marker in _FRAMES else marker] = body
+        segments[marker] = body = content[at + 4 : at + 2 + size]
         at += size + 2
         while marker == _QUANTISER and body:
-            steps = np.frombuffer(body, ">u2" if body[0] >> 4 else "u1", 64, 1)
-            quantisers[body[0] & 15], body = steps, body[1 + steps.nbytes :]
+            wide, number = divmod(body[0], 16)
+            quantisers[number] = np.frombuffer(body, ">u2" if wide else "u1", count=64, offset=1)
+            body = body[1 + quantisers[number].nbytes :]
         while marker == _HUFFMAN and body:
             end = 17 + sum(body[1:17])
-            codes[body[0]], body = _code_table(body[1:17], body[17:end]), body[end:]
-    frame, scan = segments[_FRAMES], segments[_SCAN]
-    depth, height, width, components = struct.unpack_from(">BHHB", frame)
-    _check_size(width, height)
-    if depth != 8 or scan[0] != components:
-        raise ValueError("not a single 8-bit scan")
-    shapes = [divmod(each, 16) for each in frame[7::3]] if components > 1 else [(1, 1)]
-    unit = [
-        (codes[tables >> 4], codes[16 + tables % 16])
-        for (across, down), tables in zip(shapes, scan[2::2])
-        for _ in range(across * down)
-    ]
-    across, down = shapes[0]
-    rows, columns = -(-height // (8 * down)), -(-width // (8 * across))
-    interval = int.from_bytes(segments.get(_RESTARTS, b"")) or rows * columns
-    runs = re.split(rb"\xff[\xd0-\xd9]", content[at:])
-    blocks = [
-        block
-        for run, start in enumerate(range(0, rows * columns, interval))
-        for block in _read_blocks(runs[run], unit, min(interval, rows * columns - start), across * down)
-    ]
-    tiles = np.tensordot(np.array(blocks) * quantisers[frame[8]], _BLOCK_PATTERNS, 1)
-    levels = tiles.reshape(rows, columns, down, across, 8, 8).transpose(0, 2, 4, 1, 3, 5)
-    return np.clip(np.rint(levels.reshape(rows * down * 8, -1)[:height, :width]) + 128, 0, 255) / 255
+            codes[body[0]] = _code_table(body[1:17], body[17:end])
+            body = body[end:]
+    return segments, quantisers, codes, content[at:]
 
 
 def _code_table(counts: bytes, symbols: bytes) -> tuple[bytes, bytes]:
     """For every 16 bits that can come next, the length and the symbol of the code they start."""
     lengths = [length for length, count in enumerate(counts, start=1) for _ in range(count)]
+    if sum(0.5**length for length in lengths) > 1:
+        raise ValueError("more codes than their lengths allow")
     return tuple(
         b"".join(bytes([value]) * 2 ** (16 - length) for value, length in zip(values, lengths))
         for values in (lengths, symbols)
@@ -169,6 +196,7 @@ def _read_blocks(run: bytes, unit: list[tuple], units: int, kept: int) -> Iterat
     available, data = 8 * len(data), data + bytes(5)
 
     def read(lengths: bytes, symbols: bytes) -> tuple[int, int]:
+        """The next code's count of skipped zeros, and the signed value that follows it."""
         nonlocal at
         bits = int.from_bytes(data[at >> 3 : (at >> 3) + 5]) >> (8 - at % 8) & 0xFFFFFFFF
         length, (zeros, size) = lengths[bits >> 16], divmod(symbols[bits >> 16], 16)

@@ -12,7 +12,11 @@ from riskloom.sources.schemas import ID, INSTANT, TEXT, table
 from riskloom.streaming.job import BATCH, StreamJob
 
 CALLS = table(
-    contact_key=TEXT, contacted_at=INSTANT, seller_key=TEXT, row_no=ID, **dict.fromkeys(CALL_NOTES, TEXT)
+    contact_key=TEXT,
+    contacted_at=INSTANT,
+    seller_key=TEXT,
+    row_no=ID,
+    **dict.fromkeys(CALL_NOTES, TEXT),
 )
 
 # Calls are filed by their day within these limits. Those without a readable time go to the first.
@@ -35,7 +39,8 @@ class CleanCalls(StreamJob):
         call = F.struct(*CALL_KEY).alias("call")
         arrived = materialize(clean_calls(batch))
         known = self.calls.on(self.calls.days_of(arrived)).where(F.col(BATCH) < batch_id)
-        self.calls.write(arrived.select("*", call).join(known.select(call), "call", "anti"), batch_id)
+        new = arrived.select("*", call).join(known.select(call), "call", "anti")
+        self.calls.write(new, batch_id)
 
     def result(self) -> DataFrame:
         return self.calls.stored.read().select(CALLS.names)

@@ -38,12 +38,22 @@ OUTCOMES = table(
     status=TEXT,
 )
 CREDITS = table(
-    payment_id=ID, loan_id=ID, amount=AMOUNT, contact_id=ID, agent=TEXT, channel=TEXT, days_after=INT
+    payment_id=ID,
+    loan_id=ID,
+    amount=AMOUNT,
+    contact_id=ID,
+    agent=TEXT,
+    channel=TEXT,
+    days_after=INT,
 )
 
 
 class ContactsAndPayments(StreamJob):
-    """A job that journals the payments, and the contacts that ended in ``contact_result``."""
+    """A job that journals the payments, and the contacts that ended in ``contact_result``.
+
+    A batch recomputes only the loans it brings news of, on the dates within reach of that news.
+    A row that is delivered again counts once.
+    """
 
     contact_result: str
 
@@ -81,26 +91,29 @@ class PromiseOutcomes(ContactsAndPayments):
     def start(self, *feeds: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Close the promises that have run out since the last run, then resume."""
         self.outcomes.recover()
-        if self.outcomes.exists():
-            expired = self.outcomes.read().where((F.col("status") == OPEN) & ~self._running())
-            if spans := self.outcomes.partitions_of(expired):
-                self.outcomes.upsert(expired.withColumn("status", F.lit(BROKEN)), ["contact_id"], spans)
+        expired = self.outcomes.read().where((F.col("status") == OPEN) & ~self._running())
+        if spans := self.outcomes.partitions_of(expired):
+            self.outcomes.upsert(expired.withColumn("status", F.lit(BROKEN)), ["contact_id"], spans)
         return super().start(*feeds, interval=interval)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         contact_days, payment_days = self.record(batch, batch_id)
         days = contact_days | nearby_days(payment_days, before=PROMISE_DAYS)
-        contacts, payments = self.contacts.on(days), self.payments.on(nearby_days(days, after=PROMISE_DAYS))
-        arrivals, key = stack(contacts, payments), ["loan_id", "contacted_on"]
-        promises = affected(contacts, arrivals, ["loan_id"], batch_id).dropDuplicates(["contact_id"])
+        contacts = self.contacts.on(days)
+        payments = self.payments.on(nearby_days(days, after=PROMISE_DAYS))
+        promises = affected(contacts, stack(contacts, payments), ["loan_id"], batch_id)
+
+        key = ["loan_id", "contacted_on"]
         totals = matching.with_payments_after(
             promises.select(key).distinct(), payments.dropDuplicates(["payment_id"]), PROMISE_DAYS
         )
-        status = first_match((F.col("payments") > 0, KEPT), (self._running(), OPEN), otherwise=BROKEN)
+        heavy = HeavyGroups.find(contacts, key)
+        kept = F.col("payments") > 0
+        status = first_match((kept, KEPT), (self._running(), OPEN), otherwise=BROKEN)
         changed = (
-            lookup(promises, totals, key, heavy=HeavyGroups.find(contacts, key))
-            .withColumns({"deadline": F.date_add("contacted_on", PROMISE_DAYS), "paid": money("paid")})
-            .withColumn("status", status)
+            lookup(promises.dropDuplicates(["contact_id"]), totals, key, heavy=heavy)
+            .withColumn("deadline", F.date_add("contacted_on", PROMISE_DAYS))
+            .withColumns({"paid": money("paid"), "status": status})
         )
         self.outcomes.upsert(changed, ["contact_id"], self.spans.covering(days))
 
@@ -123,15 +136,15 @@ class PaymentCredits(ContactsAndPayments):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         contact_days, payment_days = self.record(batch, batch_id)
         days = payment_days | nearby_days(contact_days, after=CREDIT_DAYS)
-        payments, contacts = self.payments.on(days), self.contacts.on(nearby_days(days, before=CREDIT_DAYS))
-        arrivals, key = stack(contacts, payments), ["loan_id", "paid_on"]
-        changed = lookup(
-            affected(payments, arrivals, ["loan_id"], batch_id).dropDuplicates(["payment_id"]),
-            matching.credited_contacts(contacts.select(COLLECTION_CONTACTS.names)),
-            key,
-            "left",
-            HeavyGroups.find(payments, key),
-        ).withColumn("days_after", F.datediff("paid_on", "contacted_on"))
+        payments = self.payments.on(days)
+        contacts = self.contacts.on(nearby_days(days, before=CREDIT_DAYS))
+        to_credit = affected(payments, stack(contacts, payments), ["loan_id"], batch_id)
+
+        key = ["loan_id", "paid_on"]
+        earners = matching.credited_contacts(contacts.select(COLLECTION_CONTACTS.names))
+        heavy = HeavyGroups.find(payments, key)
+        credited = lookup(to_credit.dropDuplicates(["payment_id"]), earners, key, "left", heavy)
+        changed = credited.withColumn("days_after", F.datediff("paid_on", "contacted_on"))
         self.credits.upsert(changed, ["payment_id"], self.spans.covering(days))
 
     def result(self) -> DataFrame:

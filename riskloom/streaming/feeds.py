@@ -28,7 +28,11 @@ def read_feed(
         # The file source takes a folder or a pattern, so a lone file is named by a pattern.
         literal = re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", path[:-1])
         path = f"{literal}[{path[-1]}]"
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BATCH_BYTES}
-    dialect = CSV_DIALECT | {"enforceSchema": "false"} if file_format == "csv" else {"timeZone": "UTC"}
-    reader = spark.readStream.format(file_format).schema(schema)
-    return reader.options(**dialect | limit | options).load(path)
+    reader = spark.readStream.format(file_format).schema(schema).option("timeZone", "UTC")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
+    if file_format == "csv":
+        reader = reader.options(**CSV_DIALECT, enforceSchema="false")
+    return reader.options(**options).load(path)

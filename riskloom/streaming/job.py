@@ -97,7 +97,8 @@ class StreamJob(ABC):
 
     def start(self, *feeds: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume. Without an ``interval`` the query ends once it has caught up."""
-        progress, layout = inside(self.folder, "progress"), f"{self.folder}/_SPANS_{self.spans.days}"
+        progress = inside(self.folder, "progress")
+        layout = f"{self.folder}/_SPANS_{self.spans.days}"
         if files.exists(self.spark, progress) and not files.exists(self.spark, layout):
             raise ValueError(f"{self.folder} was begun with other days per partition")
         files.touch(self.spark, layout)

@@ -10,10 +10,12 @@ from riskloom.plans.meters.lines import MEASURES, POWER, clock_hour, means_by, p
 from riskloom.plans.meters.series import DAY
 from riskloom.session import cached, concurrently
 from riskloom.sources.schemas import DOUBLE, ID, INSTANT, METER_READINGS, table
-from riskloom.streaming.job import BATCH, SPAN, StreamJob, affected, nearby_days
+from riskloom.streaming.job import SPAN, StreamJob, affected, nearby_days
 
 HOUR = ["meter_id", "hour_start"]
-PARSED_LINES = table(meter_id=ID, read_at=INSTANT, **dict.fromkeys(MEASURES, DOUBLE), fingerprint=ID)
+PARSED_LINES = table(
+    meter_id=ID, read_at=INSTANT, **dict.fromkeys(MEASURES, DOUBLE), fingerprint=ID
+)
 HOURLY = table(
     meter_id=ID,
     hour_start=INSTANT,

@@ -33,14 +33,19 @@ def stream_applicant_scoring(
     return job.catch_up(_feed(spark, data_dir, "applicants"))
 
 
-def stream_score_drift(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_score_drift(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each model's daily stability index against its development sample, with an alert."""
     baseline = development_baseline(read_table(spark, data_dir, "score_log"), SCORE_DEVELOPMENT_END)
-    job = ScoreDrift(spark, output_dir or run_folder(spark, "drift"), baseline, SCORE_DEVELOPMENT_END)
+    folder = output_dir or run_folder(spark, "drift")
+    job = ScoreDrift(spark, folder, baseline, SCORE_DEVELOPMENT_END)
     return job.catch_up(_feed(spark, data_dir, "score_log"))
 
 
-def stream_meter_hourly(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_meter_hourly(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Hourly means of the meter feed, late and repeated lines included."""
     job = HourlyMeans(spark, output_dir or run_folder(spark, "hourly"), REPLAY_DAYS)
     return job.catch_up(_feed(spark, data_dir, "meter_readings"))
@@ -70,10 +75,13 @@ def stream_payment_attribution(
     return job.catch_up(*_ledger_feeds(spark, data_dir))
 
 
-def stream_crm_dedup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_crm_dedup(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Every call of the CRM feed exactly once."""
     job = CleanCalls(spark, output_dir or run_folder(spark, "calls"), REPLAY_DAYS)
-    return job.catch_up(_feed(spark, data_dir, "crm_contacts")).drop("outcome_detail", "explanation")
+    calls = job.catch_up(_feed(spark, data_dir, "crm_contacts"))
+    return calls.drop("outcome_detail", "explanation")
 
 
 def _feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

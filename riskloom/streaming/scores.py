@@ -67,7 +67,9 @@ class ScoreDrift(StreamJob):
         alert_above: float = 0.25,
     ) -> None:
         super().__init__(spark, folder, days_per_partition=364)
-        self.baseline, self.development_end, self.alert_above = baseline, development_end, alert_above
+        self.baseline = baseline
+        self.development_end = development_end
+        self.alert_above = alert_above
         self.drift = self.table("drift", DRIFT)
 
     def prepare(self, feed: DataFrame) -> DataFrame:

@@ -7,7 +7,9 @@ from datetime import UTC, date, datetime, timedelta
 from riskloom.sources.pictures import JPEG_END, JPEG_START, PNG_END, PNG_START
 
 NAN = math.nan
-DPD_LIMITS = [None, -3, 0, 0, 0, 0, 1, 29, 30, 31, 45, 59, 60, 61, 89, 90, 91, 119, 120, 180, 181, 360]
+DPD_LIMITS = [
+    None, -3, 0, 0, 0, 0, 1, 29, 30, 31, 45, 59, 60, 61, 89, 90, 91, 119, 120, 180, 181, 360
+]
 AMOUNTS = [None, 0, 0.01, -40, 100, 333.33, 2500]
 
 
@@ -29,16 +31,19 @@ def _ledger(generator: random.Random) -> dict:
     anchors = date(2023, 12, 31), date(2024, 2, 29), date(2024, 7, 31), date(2025, 7, 31)
     days = [anchor + timedelta(shift) for anchor in anchors for shift in range(-7, 3)]
     days += [date(2025, 7, 15), date(2025, 7, 16), date(2025, 6, 30), date(2025, 2, 28)]
+    signings = [date(2023, 12, 31), date(2024, 1, 31), date(2024, 6, 30), date(2024, 7, 1)]
     loan_ids = [1] * 30 + list(range(1, 64))
     periods = [year * 100 + month for year in (2024, 2025) for month in range(1, 13)][:18]
     return {
-        "borrowers": _rows(generator, "client_id", 9, name=[None, " Añez "], segment=[None, "A", "B"]),
+        "borrowers": _rows(
+            generator, "client_id", 9, name=[None, " Añez "], segment=[None, "A", "B"]
+        ),
         "loans": _rows(
             generator,
             "loan_id",
             60,
             client_id=[1] * 5 + list(range(1, 12)),
-            disbursed_on=[date(2023, 12, 31), date(2024, 1, 31), date(2024, 6, 30), date(2024, 7, 1)],
+            disbursed_on=signings,
             principal=[0, 500, 10_000, 99_999.99],
             term_months=[None, -1, 0, 3, 18, 60],
             rate=[None, -0.1, 0, 0.25],
@@ -50,7 +55,9 @@ def _ledger(generator: random.Random) -> dict:
             written_off_on=[None, None, date(2024, 2, 29), date(2024, 7, 31), date(2025, 7, 1)],
             written_off_amount=[None, 0, 1000, 900_000],
         ),
-        "loan_payments": _rows(generator, "payment_id", 500, loan_id=loan_ids, paid_on=days, amount=AMOUNTS),
+        "loan_payments": _rows(
+            generator, "payment_id", 500, loan_id=loan_ids, paid_on=days, amount=AMOUNTS
+        ),
         "collection_contacts": _rows(
             generator,
             "contact_id",
@@ -123,7 +130,9 @@ def _scores(generator: random.Random) -> dict:
 
 def _applicants(generator: random.Random) -> dict:
     late = [None, 0, 0, 0, 0, 0, 1, 2, 10, 100, 101, 999]
-    ratios = [None, NAN, -0.5, 0.0, 0.7, 50.0, 500.0, 900.0] + [generator.random() for _ in range(90)]
+    ratios = [None, NAN, -0.5, 0.0, 0.7, 50.0, 500.0, 900.0] + [
+        generator.random() for _ in range(90)
+    ]
     return {
         "applicants": _rows(
             generator,
@@ -148,14 +157,25 @@ def _applicants(generator: random.Random) -> dict:
 def _crm(generator: random.Random) -> dict:
     times = [
         *(None, "", "sin fecha", "2025-02-30 10:00:00", "2025-01-01 24:00:00", "2025-01-05"),
-        *("2025-1-05 10:00:00", " 2025-01-05 10:00:00", "2025-01-05 10:00:00.5", "2025-01-05 10:00:00\n"),
+        *(
+            "2025-1-05 10:00:00",
+            " 2025-01-05 10:00:00",
+            "2025-01-05 10:00:00.5",
+            "2025-01-05 10:00:00\n",
+        ),
         *("2025-01-01T02:00:00.000Z", "2024-12-31T21:00:00-05:00", "2025-01-01 02:00:00"),
         *("2024-12-31T23:59:59.999Z", "2025-02-01 01:59:59+00:00", "2025-07-31 00:00:01"),
     ]
-    numbers = [None, "", "N/D", "310000,50", "1e5", "NaN", "+5", ".5", "5.", "\t5", " -12.50 ", "700"]
+    numbers = [
+        None, "", "N/D", "310000,50", "1e5", "NaN", "+5", ".5", "5.", "\t5", " -12.50 ", "700"
+    ]
     debtors = [None, *["hot"] * 15, *(f"D{number}" for number in range(40))]
-    outcomes = [None, "", "Localizado sin acuerdo", "\tTitular cuelga llamada\xa0", "titular", "Otro"]
-    notes = [None, " ", "\N{EM SPACE}a\x85", 'dijo "no",\r\ny colgó', "é", "z", "Z", "1", "2", "3", "4"]
+    outcomes = [
+        None, "", "Localizado sin acuerdo", "\tTitular cuelga llamada\xa0", "titular", "Otro"
+    ]
+    notes = [
+        None, " ", "\N{EM SPACE}a\x85", 'dijo "no",\r\ny colgó', "é", "z", "Z", "1", "2", "3", "4"
+    ]
     sellers = [None, "S1", "S2", "S3", "s1"]
     return {
         "crm_offers": _rows(
@@ -197,13 +217,19 @@ def _meter_lines(generator: random.Random) -> dict:
             "sub_metering_2": str(generator.randrange(3)),
             "sub_metering_3": str(at.hour),
         }
-        dirty = {name: generator.choice([None, "?", "", "1e3"]) for name in values if generator.random() < dirt}
+        dirty = {
+            name: generator.choice([None, "?", "", "1e3"])
+            for name in values
+            if generator.random() < dirt
+        }
         stamp = {"reading_date": f"{at.day}/{at.month}/{at.year}", "reading_time": f"{at:%H:%M:%S}"}
         return {"meter_id": meter_id} | stamp | values | dirty
 
     start, lines = datetime(2023, 12, 20), []
     for hour in range(2200):
-        power = generator.choice([1 + math.sin(hour / 24 * 2 * math.pi) + generator.random()] * 60 + [0, -1, 55])
+        power = generator.choice(
+            [1 + math.sin(hour / 24 * 2 * math.pi) + generator.random()] * 60 + [0, -1, 55]
+        )
         if generator.random() < 0.97:
             lines.append(line(1, start + timedelta(hours=hour), power, dirt=0.01))
     at = start
@@ -222,14 +248,26 @@ def _meter_lines(generator: random.Random) -> dict:
 
 
 def _files(generator: random.Random) -> dict:
-    folders = ["train/NORMAL/", "train/PNEUMONIA/", "test/NORMAL/", "train/normal/", "train/NORMAL/x/", "val/", ""]
+    folders = [
+        "train/NORMAL/",
+        "train/PNEUMONIA/",
+        "test/NORMAL/",
+        "train/normal/",
+        "train/NORMAL/x/",
+        "val/",
+        "",
+    ]
     suffixes = [".jpeg", ".jpeg", ".jpg", ".png", ".PNG", ".txt", ".jpeg.bak", "jpeg"]
     # These only look like pictures at both ends.
-    contents = [b"", b"text", JPEG_START, JPEG_START + JPEG_END, PNG_START + PNG_END, PNG_START + JPEG_END]
+    contents = [
+        b"", b"text", JPEG_START, JPEG_START + JPEG_END, PNG_START + PNG_END, PNG_START + JPEG_END
+    ]
     files = []
     for number in range(150):
         content = generator.choice([*contents, JPEG_START + bytes([number]) + JPEG_END])
         path = f"{generator.choice(folders)}é {number}{generator.choice(suffixes)}"
         written = datetime(2025, 1, 1, tzinfo=UTC)
-        files.append({"path": path, "modification_time": written, "length": len(content), "content": content})
+        files.append(
+            {"path": path, "modification_time": written, "length": len(content), "content": content}
+        )
     return {"image_files": files}

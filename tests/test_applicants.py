@@ -29,16 +29,26 @@ def labelled(data_dir) -> pd.DataFrame:
 def test_the_preparation_is_saved_and_reported(spark, odd_dir, tmp_path):
     queries.applicant_preparation(spark, odd_dir, str(tmp_path))
     income = by_id(run_sql(odd_dir, "FROM applicants")).monthly_income
-    assert load_state(spark, Preparation, tmp_path, "preparation").medians["monthly_income"] == income.median()
+    assert (
+        load_state(spark, Preparation, tmp_path, "preparation").medians["monthly_income"]
+        == income.median()
+    )
     line = stored(tmp_path / "preparation_report").set_index("feature").loc["monthly_income"]
     assert (line.filled, line.capped) == (income.isna().sum(), (income > 30_000).sum())
 
 
 def test_caps_at_a_quantile_and_columns_without_values(spark):
-    applicants = frame(spark, "applicants", "applicant_id debt_ratio", *((n, float(n)) for n in range(101)))
+    applicants = frame(
+        spark, "applicants", "applicant_id debt_ratio", *((n, float(n)) for n in range(101))
+    )
     preparation = Preparation.fit(applicants, cap_quantile=Fraction(99, 100))
-    assert preparation == Preparation({"monthly_income": None, "dependents": None}, {"debt_ratio": 99})
-    assert preparation.apply(applicants).agg(F.max("debt_ratio"), F.max("dependents")).first() == (99, None)
+    assert preparation == Preparation(
+        {"monthly_income": None, "dependents": None}, {"debt_ratio": 99}
+    )
+    assert (
+        preparation.apply(applicants).agg(F.max("debt_ratio"), F.max("dependents")).first()
+        == (99, None)
+    )
 
 
 def test_new_values_take_end_bins_and_empty_bins_give_nothing(spark):
@@ -47,10 +57,14 @@ def test_new_values_take_end_bins_and_empty_bins_give_nothing(spark):
     assert rows_of(bins.select("bin", "lo", "hi")) == [(1, 20, 25), (4, 35, 40)]
     new = frame(spark, "applicants", "age", (None,), (5,), (25,), (30,), (35,), (99,))
     strong = np.log(1e9 + 1)
-    encoded = [woe for _, woe in rows_of(binning.encode(new, bins, ["age"]).select("age", "woe_age"))]
+    encoded = [
+        woe for _, woe in rows_of(binning.encode(new, bins, ["age"]).select("age", "woe_age"))
+    ]
     assert encoded == pytest.approx([0, -strong, -strong, 0, 0, strong])
     ranking = binning.iv_ranking(bins, ["age", "dependents"], IV_STRENGTHS_FIVE_LEVELS)
-    assert rows_of(ranking.select("feature", "strength")) == [("age", "Muy fuerte"), ("dependents", "Sin poder")]
+    assert rows_of(ranking.select("feature", "strength")) == [
+        ("age", "Muy fuerte"), ("dependents", "Sin poder")
+    ]
 
 
 def test_inflation_factors_are_those_of_the_regressions(spark, data_dir):
@@ -63,7 +77,9 @@ def test_inflation_factors_are_those_of_the_regressions(spark, data_dir):
 
 
 def test_collinear_features_have_no_inflation_factor(spark, tiny_dir):
-    rows = prepared(read_table(spark, tiny_dir, "applicants")).withColumn("open_lines", 2 * F.col("age") + 1)
+    rows = prepared(read_table(spark, tiny_dir, "applicants")).withColumn(
+        "open_lines", 2 * F.col("age") + 1
+    )
     undefined = profile.variance_inflation(rows).where("vif IS NULL").select("feature")
     assert rows_of(undefined) == [("age",), ("open_lines",)]
 
@@ -84,7 +100,10 @@ def test_the_split_tables_hold_every_labelled_applicant(spark, data_dir, labelle
     assert split.index.equals(labelled.index)
     assert split.fold.isna().tolist() == (split.split == "test").tolist()
     sizes = labelled.groupby("defaulted").size()
-    assert stored(tmp_path / "test").groupby("defaulted").size().tolist() == ((3 * sizes + 5) // 10).tolist()
+    assert (
+        stored(tmp_path / "test").groupby("defaulted").size().tolist()
+        == ((3 * sizes + 5) // 10).tolist()
+    )
     assert set(FEATURES) < set(stored(tmp_path / "train"))
 
 
@@ -99,9 +118,14 @@ def test_supervised_bins_beat_the_best_decile_cut(spark, data_dir, labelled):
         assert len(bins) <= 10 and bins.lo.tolist()[1:] == edges
         assert np.isnan([bins.lo.iloc[0], bins.hi.iloc[-1]]).all()
         binned = rows.defaulted.groupby(np.searchsorted(edges, rows[name]))
-        assert (bins.n.tolist(), bins.events.tolist()) == (binned.size().tolist(), binned.sum().tolist())
+        assert (bins.n.tolist(), bins.events.tolist()) == (
+            binned.size().tolist(), binned.sum().tolist()
+        )
         deciles = np.percentile(rows[name], range(0, 101, 10))
-        assert impurity(binned) <= min(impurity(rows.defaulted.groupby(rows[name] > at)) for at in deciles) + 1e-9
+        assert (
+            impurity(binned)
+            <= min(impurity(rows.defaulted.groupby(rows[name] > at)) for at in deciles) + 1e-9
+        )
 
 
 def test_synthetic_bads_lie_between_near_neighbours(spark, data_dir, labelled):
@@ -112,7 +136,9 @@ def test_synthetic_bads_lie_between_near_neighbours(spark, data_dir, labelled):
     copies = rows.groupby("base_id").copy_no
     assert np.ptp(copies.size()) <= 1 and copies.max().tolist() == copies.nunique().tolist()
     base, neighbour = bads.loc[rows.base_id].to_numpy(), bads.loc[rows.neighbor_id].to_numpy()
-    np.testing.assert_allclose(np.stack(rows.features), base + rows[["fraction"]].to_numpy() * (neighbour - base))
+    np.testing.assert_allclose(
+        np.stack(rows.features), base + rows[["fraction"]].to_numpy() * (neighbour - base)
+    )
     scale = training[FEATURES].std(ddof=0).replace(0, 1).to_numpy()
     fifth = np.sort(np.linalg.norm((base[:, None] - bads.to_numpy()) / scale, axis=2))[:, 5]
     assert (rows.base_id != rows.neighbor_id).all()
@@ -121,4 +147,6 @@ def test_synthetic_bads_lie_between_near_neighbours(spark, data_dir, labelled):
 
 def test_one_bad_has_no_neighbour(spark, tiny_dir):
     rows = prepared(read_table(spark, tiny_dir, "applicants"))
-    assert oversampling.synthetic_bads(rows.withColumn("defaulted", (F.col("applicant_id") == 9).cast("int"))).isEmpty()
+    assert oversampling.synthetic_bads(
+        rows.withColumn("defaulted", (F.col("applicant_id") == 9).cast("int"))
+    ).isEmpty()

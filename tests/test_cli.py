@@ -16,11 +16,19 @@ def test_every_query_is_listed_with_its_purpose(capsys):
 
 
 def test_a_query_is_written_under_its_name(spark, tiny_dir, tmp_path):
-    cli.main(["query", "installment_dpd", tiny_dir, str(tmp_path), "--as-of", "2040-01-01", "--csv"])
-    assert {row["bucket"] for row in read_export(tmp_path / "installment_dpd")} == {"Bucket 4 (>90)"}
+    cli.main(
+        ["query", "installment_dpd", tiny_dir, str(tmp_path), "--as-of", "2040-01-01", "--csv"]
+    )
+    assert {row["bucket"] for row in read_export(tmp_path / "installment_dpd")} == {
+        "Bucket 4 (>90)"
+    }
     cli.main(["query", "vintage_triangle", tiny_dir, str(tmp_path)])
     cells = stored(tmp_path / "vintage_triangle").query("age == 3").set_index("vintage").pct_30
-    wide = {row["vintage"]: float(row["age_3"]) for row in read_export(tmp_path / "wide_triangle") if row["age_3"]}
+    wide = {
+        row["vintage"]: float(row["age_3"])
+        for row in read_export(tmp_path / "wide_triangle")
+        if row["age_3"]
+    }
     assert wide == cells.dropna().to_dict()
     with pytest.raises(ValueError, match="does not take as_of"):
         cli.main(["query", "woe_bins", tiny_dir, str(tmp_path), "--as-of", "2024-01-01"])

@@ -40,8 +40,14 @@ def segment_points(prepared) -> np.ndarray:
 def study_inputs(sample_dir) -> pd.DataFrame:
     rows = by_id(run_sql(sample_dir, "FROM applicants")).query("monthly_income > 0")
     dti = (rows.total_debt / (12 * rows.monthly_income)).clip(0, 5)
-    logs = {"log_income": np.log1p(rows.monthly_income), "log_months": np.log1p(rows.months_on_book)}
-    return rows.assign(dti=dti, dti_clip=dti.clip(upper=3), **logs)[[*study.STUDY_FEATURES, "defaulted"]].dropna()
+    logs = {
+        "log_income": np.log1p(rows.monthly_income), "log_months": np.log1p(rows.months_on_book)
+    }
+    return (
+        rows.assign(
+            dti=dti, dti_clip=dti.clip(upper=3), **logs
+        )[[*study.STUDY_FEATURES, "defaulted"]].dropna()
+    )
 
 
 def standardised(values: pd.DataFrame, by: pd.DataFrame | None = None) -> np.ndarray:
@@ -85,13 +91,16 @@ def test_odds_ratios_are_those_of_the_optimum(spark, sample_dir, study_inputs):
     found = queries.logistic_odds_ratios(spark, sample_dir).toPandas().set_index("feature")
     optimum = study_optimum(study_inputs)[:-1]
     np.testing.assert_allclose(found.coefficient[study.STUDY_FEATURES], optimum, atol=1e-6)
-    np.testing.assert_allclose(found.odds_low[study.STUDY_FEATURES], np.exp(optimum - 0.098), atol=1e-5)
+    np.testing.assert_allclose(
+        found.odds_low[study.STUDY_FEATURES], np.exp(optimum - 0.098), atol=1e-5
+    )
 
 
 def test_odds_ratios_need_both_labels_and_ignore_constants(spark, tiny_dir):
     applicants = read_table(spark, tiny_dir, "applicants")
     assert study.odds_ratios(applicants.where("defaulted = 0")).count() == 0
-    assert study.odds_ratios(applicants.where("products = 2")).where("feature = 'products'").first().odds_ratio == 1
+    ratios = study.odds_ratios(applicants.where("products = 2"))
+    assert ratios.where("feature = 'products'").first().odds_ratio == 1
 
 
 def test_the_study_fits_on_train_rows_only(spark, sample_dir, study_inputs, tmp_path):
@@ -99,14 +108,22 @@ def test_the_study_fits_on_train_rows_only(spark, sample_dir, study_inputs, tmp_
     assert result.index.equals(study_inputs.index)
     train, test = study_inputs[result.split == "train"], result[result.split == "test"]
     features = study.STUDY_FEATURES
-    expected = sigmoid(standardised(study_inputs[features], by=train[features]), study_optimum(train))
+    expected = sigmoid(
+        standardised(study_inputs[features], by=train[features]), study_optimum(train)
+    )
     np.testing.assert_allclose(result.pd, expected, atol=1e-4)
-    np.testing.assert_allclose(result.score, 600 + 50 * np.log2(9 * (1 - result.pd) / (result.pd + 1e-9)))
-    summary = {row["metric"]: float(row["value"]) for row in read_export(tmp_path / "model_summary")}
+    np.testing.assert_allclose(
+        result.score, 600 + 50 * np.log2(9 * (1 - result.pd) / (result.pd + 1e-9))
+    )
+    summary = {
+        row["metric"]: float(row["value"]) for row in read_export(tmp_path / "model_summary")
+    }
     assert summary["test_auc"] == pytest.approx(pairwise_auc(test.defaulted, test.pd))
     assert summary["approval_rate"] == pytest.approx((test.pd < summary["threshold"]).mean())
     assert summary["cv_auc_mean"] > 0.7
-    assert summary["psi_train_test"] == pytest.approx(stored(tmp_path / "score_stability").psi_bin.sum())
+    assert summary["psi_train_test"] == pytest.approx(
+        stored(tmp_path / "score_stability").psi_bin.sum()
+    )
 
 
 def test_scorecard_points_follow_the_best_fit(spark, sample_dir, prepared, tmp_path):
@@ -115,7 +132,9 @@ def test_scorecard_points_follow_the_best_fit(spark, sample_dir, prepared, tmp_p
     evidence = by_id(run_sql(sample_dir, WOE_ENCODING)).loc[labels.index].to_numpy()
     fit = np.append(card.groupby("feature").coefficient.first()[FEATURES], card.intercept[0])
     np.testing.assert_allclose(fit, newton_logistic(evidence, labels.to_numpy()), atol=0.01)
-    points = (600 - 50 * math.log2(19)) / 10 - 50 / math.log(2) * (card.coefficient * card.woe + card.intercept / 10)
+    points = (600 - 50 * math.log2(19)) / 10 - 50 / math.log(2) * (
+        card.coefficient * card.woe + card.intercept / 10
+    )
     assert card.points.tolist() == points.round().tolist()
     assert len(read_export(tmp_path / "scorecard")) == len(card)
 
@@ -150,7 +169,9 @@ def test_the_blend_is_weighted_by_held_out_auc(spark, sample_dir, tmp_path):
     aucs = {name: pairwise_auc(rows.defaulted, rows[name]) for name in rows.columns[2:]}
     assert min(aucs.values()) >= 0.66
     parts = ["pd_weighted", "pd_balanced"]
-    np.testing.assert_allclose(rows.pd_ensemble, np.average(rows[parts], 1, [aucs[name] for name in parts]))
+    np.testing.assert_allclose(
+        rows.pd_ensemble, np.average(rows[parts], 1, [aucs[name] for name in parts])
+    )
     report = stored(tmp_path / "ensemble_report")
     assert len(report) == 18
     assert report[report.fold.isna()].set_index("model").auc.to_dict() == pytest.approx(aucs)
@@ -161,7 +182,9 @@ def test_tree_impacts_are_shapley_values(spark, tiny_dir, tmp_path):
     model = GBTClassificationModel.load(str(tmp_path / "boosted_trees"))
     scorer = scoring.Scorer.load(spark, str(tmp_path), scoring.BOOSTED)
     inputs = scorer.preparation.apply(read_table(spark, tiny_dir, "applicants")).select(
-        "applicant_id", boosting.tree_inputs().alias("x"), array_to_vector(boosting.tree_inputs()).alias("features")
+        "applicant_id",
+        boosting.tree_inputs().alias("x"),
+        array_to_vector(boosting.tree_inputs()).alias("features"),
     )
     direct = by_id(boosting.predict(inputs, model, "pd").drop("features"))
     np.testing.assert_allclose(explained.pd, direct.pd)
@@ -174,7 +197,9 @@ def test_tree_impacts_are_shapley_values(spark, tiny_dir, tmp_path):
             for size in range(len(used)):
                 weight = 2 * model.treeWeights[tree] / (len(used) * math.comb(len(used) - 1, size))
                 for known in combinations(used - {feature}, size):
-                    gain = tree_value(nodes, 0, x, {*known, feature}) - tree_value(nodes, 0, x, set(known))
+                    gain = tree_value(nodes, 0, x, {*known, feature}) - tree_value(
+                        nodes, 0, x, set(known)
+                    )
                     expected[feature] += weight * gain
     np.testing.assert_allclose(explained.impacts.iloc[0], expected, atol=1e-12)
 
@@ -186,7 +211,12 @@ def tree_value(nodes: dict, at: int, x: np.ndarray, known: set) -> float:
     if feature < 0:
         return node["prediction"]
     if feature in known:
-        return tree_value(nodes, children[int(x[feature] > node["split"]["leftCategoriesOrThreshold"][0])], x, known)
+        return tree_value(
+            nodes,
+            children[int(x[feature] > node["split"]["leftCategoriesOrThreshold"][0])],
+            x,
+            known,
+        )
     sizes = [nodes[child]["impurityStats"][0] for child in children]
     return np.average([tree_value(nodes, child, x, known) for child in children], weights=sizes)
 
@@ -194,11 +224,17 @@ def tree_value(nodes: dict, at: int, x: np.ndarray, known: set) -> float:
 def test_impacts_add_up_to_the_log_odds(spark, sample_dir, prepared, tmp_path):
     rows = by_id(queries.score_explanations(spark, sample_dir, str(tmp_path)))
     impacts = np.stack(rows.impacts)
-    np.testing.assert_allclose(rows.base_value + impacts.sum(axis=1), np.log(rows.pd / (1 - rows.pd)), atol=1e-6)
-    assert rows.top_feature.tolist() == [MODEL_FEATURES[at] for at in np.abs(impacts).argmax(axis=1)]
+    np.testing.assert_allclose(
+        rows.base_value + impacts.sum(axis=1), np.log(rows.pd / (1 - rows.pd)), atol=1e-6
+    )
+    assert rows.top_feature.tolist() == [
+        MODEL_FEATURES[at] for at in np.abs(impacts).argmax(axis=1)
+    ]
     assert labelled_auc(prepared, rows.pd) >= 0.72
     ranked = stored(tmp_path / "feature_importance").sort_values("feature_rank")
-    np.testing.assert_allclose(ranked.mean_abs_impact, sorted(np.abs(impacts).mean(axis=0), reverse=True))
+    np.testing.assert_allclose(
+        ranked.mean_abs_impact, sorted(np.abs(impacts).mean(axis=0), reverse=True)
+    )
 
 
 def test_a_request_scores_the_same_alone_as_in_a_batch(spark, sample_dir, prepared, tmp_path):
@@ -214,7 +250,9 @@ def test_a_request_scores_the_same_alone_as_in_a_batch(spark, sample_dir, prepar
     raw = by_id(read_table(spark, sample_dir, "applicants")).loc[rows.index]
     request = raw[raw.monthly_income.isna()][FEATURES].head(1).convert_dtypes()
     request.reset_index().to_json(tmp_path / "request.json", orient="records", lines=True)
-    alone = by_id(scoring.score_applications(spark, tmp_path / "request.json", tmp_path, tmp_path / "alone"))
+    alone = by_id(
+        scoring.score_applications(spark, tmp_path / "request.json", tmp_path, tmp_path / "alone")
+    )
     pd.testing.assert_frame_equal(alone, rows.loc[request.index])
 
 
@@ -228,13 +266,21 @@ def test_projection_is_that_of_the_principal_axes(spark, sample_dir, segment_poi
 def test_segments_are_tight_and_settled(spark, sample_dir, prepared, segment_points, tmp_path):
     rows = by_id(queries.applicant_segmentation(spark, sample_dir, str(tmp_path)))
     _, spreads, axes = np.linalg.svd(segment_points, full_matrices=False)
-    points = segment_points @ axes[: np.argmax(np.cumsum(spreads**2) > 0.95 * np.sum(spreads**2)) + 1].T
-    squares = squares_to(points, [points[rows.cluster == cluster].mean(axis=0) for cluster in range(4)])
+    points = (
+        segment_points @ axes[: np.argmax(np.cumsum(spreads**2) > 0.95 * np.sum(spreads**2)) + 1].T
+    )
+    squares = squares_to(
+        points, [points[rows.cluster == cluster].mean(axis=0) for cluster in range(4)]
+    )
     assert np.mean(squares.argmin(axis=1) == rows.cluster) >= 0.99
     np.testing.assert_allclose(rows.distance, np.sqrt(squares.min(axis=1)), atol=0.02)
     assert np.sum(rows.distance**2) <= 1.02 * best_inertia(points, 4, runs=10)
-    np.testing.assert_allclose(rows.cluster_default_rate, prepared.defaulted.groupby(rows.cluster).transform("mean"))
-    assert logged(tmp_path)["silhouette"] == pytest.approx(true_silhouette(points, rows.cluster.to_numpy()), abs=0.01)
+    np.testing.assert_allclose(
+        rows.cluster_default_rate, prepared.defaulted.groupby(rows.cluster).transform("mean")
+    )
+    assert logged(tmp_path)["silhouette"] == pytest.approx(
+        true_silhouette(points, rows.cluster.to_numpy()), abs=0.01
+    )
 
 
 def test_the_sweep_reports_each_clustering_truly(spark, sample_dir, segment_points):
@@ -245,4 +291,6 @@ def test_the_sweep_reports_each_clustering_truly(spark, sample_dir, segment_poin
         assert row.sizes == np.bincount(squares.argmin(axis=1)).tolist() and min(row.sizes) > 0
         assert row.inertia == pytest.approx(squares.min(axis=1).sum())
         assert row.inertia <= 1.03 * best_inertia(segment_points, row.k, runs=5)
-        assert row.silhouette == pytest.approx(true_silhouette(segment_points, squares.argmin(axis=1)), abs=0.01)
+        assert row.silhouette == pytest.approx(
+            true_silhouette(segment_points, squares.argmin(axis=1)), abs=0.01
+        )

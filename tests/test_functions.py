@@ -22,7 +22,10 @@ def evaluate(spark, expression, schema: str, *rows) -> list:
 @pytest.mark.parametrize("rounding", [ROUND_HALF_UP, ROUND_HALF_EVEN])
 def test_percentages_are_rounded_once(spark, rounding):
     generator = random.Random(1)
-    pairs = [(generator.randint(-900, 900), generator.choice([-800, 3, 32, 800, 1600])) for _ in range(300)]
+    pairs = [
+        (generator.randint(-900, 900), generator.choice([-800, 3, 32, 800, 1600]))
+        for _ in range(300)
+    ]
     # Rounded to six places first, this one would end up at 0.01.
     pairs += [(49_999_999_999, 10**15), (10**25, 3 * 10**24)]
     cents = [(Decimal(part) / 100, Decimal(whole) / 100) for part, whole in pairs]
@@ -34,7 +37,9 @@ def test_percentages_are_rounded_once(spark, rounding):
 
 def test_ratios_of_nothing_are_null(spark):
     both = F.array(numbers.ratio("a", "b"), numbers.rounded_percent("a", "b"))
-    assert evaluate(spark, both, "a long, b long", (1, 0), (None, 1), (1, None)) == [[None, None]] * 3
+    assert (
+        evaluate(spark, both, "a long, b long", (1, 0), (None, 1), (1, None)) == [[None, None]] * 3
+    )
 
 
 def test_clip_keeps_null(spark):
@@ -44,7 +49,9 @@ def test_clip_keeps_null(spark):
 def test_shares_of_counts_have_no_rounding_error(spark):
     assert math.floor(0.29 * 100) == 28
     assert evaluate(spark, numbers.share_of("n", 0.29), "n long", 100, 10**12) == [29, 29 * 10**10]
-    assert evaluate(spark, numbers.share_of("n", 0.3, nearest=True), "n long", 4, 5, 15) == [1, 2, 5]
+    assert (
+        evaluate(spark, numbers.share_of("n", 0.3, nearest=True), "n long", 4, 5, 15) == [1, 2, 5]
+    )
 
 
 def test_draws_are_uniform_and_independent(spark):
@@ -74,6 +81,20 @@ def test_day_first_times(spark):
     assert read == [datetime(2024, 2, 29, 23, 59, 59), datetime(2024, 2, 1), None]
 
 
+@pytest.mark.parametrize(
+    "span, expected",
+    [
+        (["2024"], [True, True, False]),
+        (["2024-02"], [True, False, False]),
+        (["2024-03-01", "2025-01-01"], [False, True, True]),
+    ],
+)
+def test_slices_by_partial_dates(spark, span, expected):
+    times = "2024-02-29 23:59:59", "2024-03-01 00:00:00", "2025-01-01 00:00:00"
+    inside = dates.during(text.parse_iso_time("x"), *span)
+    assert evaluate(spark, inside, "x string", *times) == expected
+
+
 def test_periods_cross_the_year(spark):
     assert evaluate(spark, dates.shift_period("p", 1), "p int", 202412, 202501) == [202501, 202502]
     assert evaluate(spark, dates.period_end("p"), "p int", 202402) == [date(2024, 2, 29)]
@@ -102,4 +123,6 @@ def test_the_top_quality_bands_exclude_their_limits(spark):
         "very good",
         "excellent",
     ]
-    assert evaluate(spark, credit.gini_band("x"), "x double", 0.29, 0.75) == ["unacceptable", "good"]
+    assert evaluate(spark, credit.gini_band("x"), "x double", 0.29, 0.75) == [
+        "unacceptable", "good"
+    ]

@@ -12,7 +12,15 @@ import pytest
 
 from riskloom.plans.images import augmentation, catalog, classifier, pixels, queries
 from riskloom.plans.images.sql import IMAGE_FILE_VALIDATION
-from riskloom.sources.pictures import JPEG_END, JPEG_START, LUMA, PNG_END, PNG_START, decode_grey, encode_png
+from riskloom.sources.pictures import (
+    JPEG_END,
+    JPEG_START,
+    LUMA,
+    PNG_END,
+    PNG_START,
+    decode_grey,
+    encode_png,
+)
 from tests.support import assert_same_rows, frame, logged, pairwise_auc, rows_of, run_sql, stored
 
 
@@ -23,7 +31,9 @@ def files_of(spark, contents: dict[str, bytes]):
 
 def gradient(*channels: int) -> np.ndarray:
     noise = np.random.default_rng(1).random((21, 37, *channels))
-    return np.rint((np.linspace(0.2, 0.7, 37).reshape(1, 37, *[1] * len(channels)) + noise / 10) * 255) / 255
+    return np.rint(
+        (np.linspace(0.2, 0.7, 37).reshape(1, 37, *[1] * len(channels)) + noise / 10) * 255
+    ) / 255
 
 
 def rewritten_by_jvm(spark, picture: np.ndarray, file_format: str) -> bytes:
@@ -35,15 +45,21 @@ def rewritten_by_jvm(spark, picture: np.ndarray, file_format: str) -> bytes:
 
 
 def png_of(header: tuple, data: bytes, palette: bytes = b"") -> bytes:
-    chunks = {b"IHDR": struct.pack(">IIBBxxB", *header), b"PLTE": palette, b"IDAT": zlib.compress(data)}
-    body = b"".join(len(part).to_bytes(4) + kind + part + zlib.crc32(kind + part).to_bytes(4) for kind, part in chunks.items() if part)
+    chunks = {
+        b"IHDR": struct.pack(">IIBBxxB", *header), b"PLTE": palette, b"IDAT": zlib.compress(data)
+    }
+    body = b"".join(
+        len(part).to_bytes(4) + kind + part + zlib.crc32(kind + part).to_bytes(4)
+        for kind, part in chunks.items()
+        if part
+    )
     return PNG_START + body + bytes(4) + PNG_END
 
 
 def decoded_by_jvm(spark, folder: Path) -> dict[str, np.ndarray]:
-    images = spark.read.format("image").options(dropInvalid=True, recursiveFileLookup=True).load(str(folder))
+    reader = spark.read.format("image").options(dropInvalid=True, recursiveFileLookup=True)
     pictures = {}
-    for (image,) in images.collect():
+    for (image,) in reader.load(str(folder)).collect():
         levels = np.frombuffer(image.data, np.uint8).reshape(image.height, image.width, -1) / 255
         name = unquote(image.origin).split(f"{folder.name}/")[1]
         pictures[name] = levels[..., 0] if image.nChannels == 1 else levels[..., 2::-1] @ LUMA
@@ -65,14 +81,17 @@ def test_pictures_survive_both_formats(spark, channels):
     grey = picture @ LUMA if channels else picture
     np.testing.assert_allclose(decode_grey(rewritten_by_jvm(spark, picture, "png")), grey)
     lossy = decode_grey(rewritten_by_jvm(spark, picture, "jpeg"))
-    assert np.abs(lossy - grey).mean() < 0.025 and lossy.mean() == pytest.approx(grey.mean(), abs=0.002)
+    assert np.abs(lossy - grey).mean() < 0.025
+    assert lossy.mean() == pytest.approx(grey.mean(), abs=0.002)
 
 
 def test_png_filters_palettes_and_interlacing(spark, tmp_path):
     generator = random.Random(1)
 
     def filtered_rows(*widths: int) -> bytes:
-        return b"".join(bytes([row % 5]) + generator.randbytes(width) for row, width in enumerate(widths))
+        return b"".join(
+            bytes([row % 5]) + generator.randbytes(width) for row, width in enumerate(widths)
+        )
 
     contents = {
         "filters.png": png_of((9, 10, 8, 2, 0), filtered_rows(*[27] * 10)),
@@ -106,39 +125,54 @@ def test_measurements_agree_with_the_jvm_decoder(spark, sample_dir, sample_tree)
     intact = pixels.labelled_pictures(catalog.read_files(spark, sample_tree))
     assert set(measured.path) == {row.path for row in intact.select("path").collect()}
     for row in measured.itertuples():
-        np.testing.assert_allclose(decode_grey((sample_tree / row.path).read_bytes()), expected[row.path], atol=1.01 / 255)
+        np.testing.assert_allclose(
+            decode_grey((sample_tree / row.path).read_bytes()), expected[row.path], atol=1.01 / 255
+        )
         assert (row.height, row.width) == expected[row.path].shape
         assert row.mean_intensity == pytest.approx(expected[row.path].mean(), abs=0.001)
 
     measured["size_kb"] = [(sample_tree / path).stat().st_size / 1024 for path in measured.path]
     values = measured.melt(["split", "class_name"], ["width", "height", "size_kb"])
     profile = [row[3:] for row in rows_of(queries.image_size_profile(spark, sample_dir))]
-    np.testing.assert_allclose(profile, values.groupby(["split", "class_name", "variable"]).value.describe())
+    np.testing.assert_allclose(
+        profile, values.groupby(["split", "class_name", "variable"]).value.describe()
+    )
 
     levels = queries.image_grey_histogram(spark, sample_dir).toPandas()
     areas = measured.width * measured.height
     assert levels.pixels.sum() == areas.sum()
-    assert levels.pixels @ levels.grey_level / 255 == pytest.approx(areas @ measured.mean_intensity, rel=0.002)
+    assert levels.pixels @ levels.grey_level / 255 == pytest.approx(
+        areas @ measured.mean_intensity, rel=0.002
+    )
 
 
 def test_a_folder_tree_has_the_inventory_of_its_table(spark, sample_dir, sample_tree):
-    assert_same_rows(catalog.inventory(catalog.read_files(spark, sample_tree)), queries.image_inventory(spark, sample_dir))
+    assert_same_rows(
+        catalog.inventory(catalog.read_files(spark, sample_tree)),
+        queries.image_inventory(spark, sample_dir),
+    )
 
 
 def test_augmentation_applies_the_changes_it_reports(spark):
     spot = np.full((40, 40), 0.3)
     spot[11:15, 25:29] = 0.8
-    files = files_of(spark, {"train/NORMAL/a.png": encode_png(spot), "test/NORMAL/b.png": encode_png(spot)})
+    files = files_of(
+        spark, {"train/NORMAL/a.png": encode_png(spot), "test/NORMAL/b.png": encode_png(spot)}
+    )
     varied = augmentation.augment(files, copies=12)
     assert_same_rows(augmentation.augment(files.repartition(3), copies=12), varied)
     rows = varied.collect()
-    assert len({row.content for row in rows}) == 12 and {row.flipped for row in rows} == {False, True}
+    assert (
+        len({row.content for row in rows}) == 12 and {row.flipped for row in rows} == {False, True}
+    )
     for row in rows:
         picture = decode_grey(row.content)
         assert picture.shape == (224, 224)
         assert np.median(picture) == pytest.approx(0.3 + row.brightness, abs=0.005)
         start = complex(-7 if row.flipped else 7, -7) / 40
-        end = start * row.zoom * np.exp(1j * np.radians(row.rotation_degrees)) + complex(row.shift_x, row.shift_y)
+        end = start * row.zoom * np.exp(1j * np.radians(row.rotation_degrees)) + complex(
+            row.shift_x, row.shift_y
+        )
         centre = np.argwhere(picture > 0.55 + row.brightness).mean(axis=0)
         assert centre == pytest.approx([111.5 + 224 * end.imag, 111.5 + 224 * end.real], abs=1)
 
@@ -161,7 +195,9 @@ def test_the_classifier_ranks_unseen_pictures(spark, sample_dir, tmp_path):
     assert set(predicted.index) == set(uploads.path)
     both = tested.merge(uploads)
     np.testing.assert_allclose(predicted.probability[both.path], both.probability, atol=1e-6)
-    sureness = pd.cut((predicted.probability - 0.5).abs(), [-1, 0.2, 0.35, 1], labels=["LOW", "MEDIUM", "HIGH"])
+    sureness = pd.cut(
+        (predicted.probability - 0.5).abs(), [-1, 0.2, 0.35, 1], labels=["LOW", "MEDIUM", "HIGH"]
+    )
     assert predicted.confidence.tolist() == sureness.tolist()
 
 
@@ -173,9 +209,15 @@ def test_heat_maps_point_at_the_opacity_and_bad_uploads_are_set_aside(spark, tmp
         picture[8:12, 20:24] += 0.4 * ill
         return encode_png(picture)
 
-    scans = {f"train/{name}/{n}.png": scan(name == "PNEUMONIA") for name in catalog.CLASSES for n in range(15)}
+    scans = {
+        f"train/{name}/{n}.png": scan(name == "PNEUMONIA")
+        for name in catalog.CLASSES
+        for n in range(15)
+    }
     # Made-up files that must be refused.
-    refused = {"a.txt": scan(True), "b.png": b"", "c.JPG": JPEG_START + JPEG_END, "d.png": bytes(5_242_881)}
+    refused = {
+        "a.txt": scan(True), "b.png": b"", "c.JPG": JPEG_START + JPEG_END, "d.png": bytes(5_242_881)
+    }
     files = files_of(spark, scans | refused)
     model, _ = classifier.fit_classifier(files)
     maps = classifier.activation_maps(files, model).collect()

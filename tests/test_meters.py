@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from riskloom.operators import interpolation
 from riskloom.plans.meters import cleaning, forecasting, queries, series, sql
 from riskloom.plans.meters.forecaster import Forecaster, training_stretches
 from riskloom.plans.meters.lines import MEASURES, hourly_means
@@ -53,7 +54,7 @@ def test_gaps_are_filled_for_an_hour(spark, values, expected):
 
 
 def test_the_block_length_does_not_change_the_hourly_load(spark, odd_dir, monkeypatch, tmp_path):
-    monkeypatch.setattr(cleaning, "BLOCK_MINUTES", 7)
+    monkeypatch.setattr(interpolation, "BLOCK_STEPS", 7)
     hourly = queries.meter_hourly_load(spark, odd_dir, str(tmp_path))
     assert_same_rows(hourly, run_sql(odd_dir, sql.METER_HOURLY_LOAD))
     assert spark.read.parquet(str(tmp_path / "invalid_lines")).count() == 9
@@ -61,22 +62,28 @@ def test_the_block_length_does_not_change_the_hourly_load(spark, odd_dir, monkey
 
 def test_empty_hours_can_be_put_back(spark):
     hourly = cleaning.with_empty_hours(hourly_means(lines_at(spark, {0: "1", 185: "2"})))
-    assert [value for _, value in rows_of(hourly.select("hour_start", "voltage"))] == [1, None, None, 2]
+    assert [value for _, value in rows_of(hourly.select("hour_start", "voltage"))] == [
+        1, None, None, 2
+    ]
 
 
 def test_scaling_is_undone_by_the_saved_ranges(spark, odd_dir, tmp_path):
     scaled = queries.meter_split_scaling(spark, odd_dir, str(tmp_path)).drop("split").dropna()
     restored = series.unscale(scaled, spark.read.parquet(str(tmp_path / "train_ranges")))
-    original = hourly_means(read_table(spark, odd_dir, "meter_readings")).dropna().where("meter_id < 4")
+    with_train_hours = read_table(spark, odd_dir, "meter_readings").where("meter_id < 4")
+    original = hourly_means(with_train_hours).dropna()
     assert_same_rows(restored, original.select("meter_id", "hour_start", *MEASURES))
 
 
 def test_windows_of_any_shape_with_further_inputs(spark, monkeypatch):
     monkeypatch.setattr(series, "PIECE_ROWS", 4)
-    split = series.with_split(series_of(spark, rising=range(40)).withColumn("twice", 2 * F.col("active_power")))
+    split = series.with_split(
+        series_of(spark, rising=range(40)).withColumn("twice", 2 * F.col("active_power"))
+    )
     windows = series.windows(split, length=3, horizon=2, further_inputs=["twice"])
     assert rows_of(windows.select("inputs", "targets", "twice_inputs")) == [
-        ([at, at + 1, at + 2], [at + 3, at + 4], [2 * at, 2 * at + 2, 2 * at + 4]) for at in [*range(26), 34, 35]
+        ([at, at + 1, at + 2], [at + 3, at + 4], [2 * at, 2 * at + 2, 2 * at + 4])
+        for at in [*range(26), 34, 35]
     ]
 
 
@@ -91,8 +98,12 @@ def test_autocorrelation_solves_the_yule_walker_equations(spark, request, folder
             r = np.array([x[lag:] @ x[: len(x) - lag] for lag in range(73)]) / (x @ x)
             for lag in range(1, 73):
                 equations = r[np.abs(np.subtract.outer(range(lag), range(lag)))]
-                expected.append((meter, lag, r[lag], np.linalg.solve(equations, r[1 : lag + 1])[-1]))
-    np.testing.assert_allclose(rows_of(queries.meter_autocorrelation(spark, data_dir)), expected, atol=1e-10)
+                expected.append(
+                    (meter, lag, r[lag], np.linalg.solve(equations, r[1 : lag + 1])[-1])
+                )
+    np.testing.assert_allclose(
+        rows_of(queries.meter_autocorrelation(spark, data_dir)), expected, atol=1e-10
+    )
 
 
 @pytest.mark.parametrize("folder", ["odd_dir", "sample_dir"])
@@ -104,7 +115,9 @@ def test_the_forecaster_beats_both_baselines_on_test_hours(spark, request, folde
         test = hours.iloc[85 * len(hours) // 100 :]
         power, times = test.active_power.tolist(), test.hour_start.tolist()
         for origin in range(167, len(test) - 24):
-            expected += [(meter, times[origin], step, power[origin + step]) for step in range(1, 25)]
+            expected += [
+                (meter, times[origin], step, power[origin + step]) for step in range(1, 25)
+            ]
             naive_errors += [abs(row[3] - power[origin]) for row in expected[-24:]]
     found = rows_of(queries.forecast_training(spark, data_dir, str(tmp_path)))
     assert [row[:3] for row in found] == [row[:3] for row in expected]
@@ -136,7 +149,9 @@ def test_requests_are_checked_and_forecast_beyond_the_trained_horizon(spark, tmp
         absurd_long_ago=[-1, *daily_wave(range(8760))],
     )
     served = rows_of(forecasting.serve_forecasts(requests, tmp_path, tmp_path, hours=60))
-    assert [row[1:3] for row in served] == [(168, "ok"), (167, "too_short"), (201, "out_of_range"), (8760, "ok")]
+    assert [row[1:3] for row in served] == [
+        (168, "ok"), (167, "too_short"), (201, "out_of_range"), (8760, "ok")
+    ]
     assert served[0][3] == pytest.approx(daily_wave(range(168, 228)), abs=0.01)
     assert served[1][3] is served[2][3] is None
     for hours in 0, 97:

@@ -27,7 +27,9 @@ def either_path(request):
 def skewed_rows(spark):
     generator = random.Random(3)
     keys = [None] * 20 + [1] * 40 + list(range(2, 60))
-    rows = [(generator.choice(keys), at, generator.choice([None, None, -2, 5])) for at in range(400)]
+    rows = [
+        (generator.choice(keys), at, generator.choice([None, None, -2, 5])) for at in range(400)
+    ]
     rows += [(1, -at, None) for at in range(1, 80)]
     return rows, small_table(spark, rows, "key int, at int, amount int").repartition(5)
 
@@ -40,13 +42,17 @@ def test_running_totals(spark, either_path):
         sums = list(accumulate(amounts, lambda a, b: a if b is None else (a or 0) + b))
         expected |= {at: (so_far, sums[-1]) for at, so_far in zip(places, sums)}
     totals = running_totals(table, ["key"], ["at"], {"so_far": "amount"}, {"all": "amount"})
-    assert rows_of(totals.select("at", "so_far", "all")) == [(at, *expected[at]) for at in sorted(expected)]
+    assert rows_of(totals.select("at", "so_far", "all")) == [
+        (at, *expected[at]) for at in sorted(expected)
+    ]
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_lookup_is_a_join(spark, every_group_is_heavy, how):
     _, facts = skewed_rows(spark)
-    names = small_table(spark, [(key, str(key)) for key in (None, *range(1, 40))], "key int, name string")
+    names = small_table(
+        spark, [(key, str(key)) for key in (None, *range(1, 40))], "key int, name string"
+    )
     assert_same_rows(skew.lookup(facts, names, ["key"], how), facts.join(names, "key", how))
 
 
@@ -74,13 +80,17 @@ def test_quantiles_are_exact(spark, either_path):
         "single": np.array([-0.0]),
         "extreme": np.array([-1e300, -1e295, -5e-324, 0, 5e-324, 1e295, 1e300]),
     }
-    rows = [(name, x) for name, values in groups.items() for x in [*values.tolist(), None, math.nan]]
+    rows = [
+        (name, x) for name, values in groups.items() for x in [*values.tolist(), None, math.nan]
+    ]
     table = small_table(spark, [*rows, ("empty", None)], "name string, x double")
     cuts = {row.name: row for row in Distribution.of(table, ["name"], "x", 10).cuts().collect()}
     assert set(cuts) == set(groups)
     for name, values in groups.items():
         found = [cuts[name].least, *cuts[name].edges, cuts[name].most]
-        np.testing.assert_allclose(found, np.percentile(values, range(0, 101, 10)), rtol=1e-14, atol=1e-320)
+        np.testing.assert_allclose(
+            found, np.percentile(values, range(0, 101, 10)), rtol=1e-14, atol=1e-320
+        )
     caps = dict(quantile_by(table, ["name"], "x", Fraction(99, 100)).collect())
     assert caps["spread"] == pytest.approx(np.percentile(groups["spread"], 99))
 
@@ -90,11 +100,19 @@ def test_auc_and_ks_count_ties(spark, either_path):
     labels = generator.integers(0, 2, 300)
     scores = np.round(generator.random(300) + 0.3 * labels, 1)
     rows = [("mixed", *row) for row in zip(scores.tolist(), labels.tolist())]
-    rows += [("perfect", 0.1, 0), ("perfect", 0.9, 1), ("tie", 0.5, 0), ("tie", 0.5, 1), ("one", 0.2, 1)]
+    rows += [
+        ("perfect", 0.1, 0), ("perfect", 0.9, 1), ("tie", 0.5, 0), ("tie", 0.5, 1), ("one", 0.2, 1)
+    ]
     table = small_table(spark, rows, "model string, p double, y int")
-    found = {row.model: (row.auc, row.gini, row.ks) for row in ranking.discrimination(table, ["model"], "p", "y").collect()}
+    found = {
+        row.model: (row.auc, row.gini, row.ks)
+        for row in ranking.discrimination(table, ["model"], "p", "y").collect()
+    }
     auc = pairwise_auc(labels, scores)
-    ks = max(abs(np.mean(scores[labels == 1] <= at) - np.mean(scores[labels == 0] <= at)) for at in scores)
+    ks = max(
+        abs(np.mean(scores[labels == 1] <= at) - np.mean(scores[labels == 0] <= at))
+        for at in scores
+    )
     assert found.pop("mixed") == pytest.approx((auc, 2 * auc - 1, ks))
     assert found == {"perfect": (1, 1, 1), "tie": (0.5, 0, 0), "one": (None, None, None)}
 
@@ -102,11 +120,15 @@ def test_auc_and_ks_count_ties(spark, either_path):
 def test_stability_of_values_beyond_the_base(spark):
     base = spark.range(100).select(F.lit("x").alias("name"), "id")
     moved = base.withColumn("id", F.when(F.col("id") < 10, 500).otherwise(F.col("id")))
-    open_ended, bounded = (Baseline.fit(base, ["name"], "id", bounded=each) for each in (False, True))
+    open_ended, bounded = (
+        Baseline.fit(base, ["name"], "id", bounded=each) for each in (False, True)
+    )
     assert open_ended.compare(base, [], "id").first().psi == 0
     for baseline, last_share in (open_ended, 0.2), (bounded, 0.1):
         result = baseline.compare(moved, [], "id").first()
-        assert [each.actual_share for each in result.bins] == pytest.approx([0] + [0.1] * 8 + [last_share], abs=1e-8)
+        assert [each.actual_share for each in result.bins] == pytest.approx(
+            [0] + [0.1] * 8 + [last_share], abs=1e-8
+        )
     assert result.psi == pytest.approx((1e-9 - 0.1) * math.log(1e-9 / 0.1))
 
 
@@ -114,7 +136,10 @@ def test_a_stratified_split_has_exact_sizes_whatever_the_layout(spark):
     rows = spark.range(1000).withColumn("label", (F.col("id") < 75).cast("int"))
     split = stratified_split(rows, "label", "id", seed=42)
     assert rows_of(split.groupBy("label", "fold").count()) == [
-        *((0, fold, size) for fold, size in zip([None, 1, 2, 3, 4, 5], [278, 130, 130, 129, 129, 129])),
+        *(
+            (0, fold, size)
+            for fold, size in zip([None, 1, 2, 3, 4, 5], [278, 130, 130, 129, 129, 129])
+        ),
         *((1, fold, size) for fold, size in zip([None, 1, 2, 3, 4, 5], [23, 11, 11, 10, 10, 10])),
     ]
     assert_same_rows(stratified_split(rows.repartition(7), "label", "id", seed=42), split)
@@ -134,7 +159,9 @@ def test_neighbours_are_among_the_nearest(spark, monkeypatch, block_points, leas
     points = np.random.default_rng(2).normal(size=(900, 4))
     points[:300] = points[0]
     table = small_table(spark, enumerate(points.tolist()), "id long, point array<double>")
-    found = np.array([near for _, near in rows_of(neighbours.nearest_neighbours(table, 900, 5, seed=1))])
+    found = np.array(
+        [near for _, near in rows_of(neighbours.nearest_neighbours(table, 900, 5, seed=1))]
+    )
     distances = np.linalg.norm(points[:, None] - points, axis=2) + np.diag([np.inf] * 900)
     assert all(len({at, *near}) == 6 for at, near in enumerate(found))
     close = np.take_along_axis(distances, found, axis=1) <= np.sort(distances)[:, [4]] + 1e-12
@@ -144,12 +171,16 @@ def test_neighbours_are_among_the_nearest(spark, monkeypatch, block_points, leas
 def test_k_means_finds_blobs_from_a_coarse_grid(spark, monkeypatch):
     monkeypatch.setattr(clustering, "MAX_CELLS", 200)
     blobs = np.array([[-2.0, 0.0], [0.5, 2.0], [1.0, -1.0]])
-    points = np.repeat(blobs, [900, 500, 100], axis=0) + np.random.default_rng(4).normal(0, 0.4, (1500, 2))
+    points = np.random.default_rng(4).normal(np.repeat(blobs, [900, 500, 100], axis=0), 0.4)
     table = small_table(spark, points.tolist(), "x double, y double")
     clusterings = clustering.k_means(table, [3, 5], seed=1)
     np.testing.assert_allclose(clusterings[0], blobs, atol=0.1)
-    for centres, (_, sizes, inertia, silhouette) in zip(clusterings, rows_of(clustering.evaluate(table, clusterings))):
+    for centres, (_, sizes, inertia, silhouette) in zip(
+        clusterings, rows_of(clustering.evaluate(table, clusterings))
+    ):
         squares = ((points[:, None] - centres) ** 2).sum(axis=2)
         assert sizes == np.bincount(squares.argmin(axis=1)).tolist()
         assert inertia == pytest.approx(squares.min(axis=1).sum())
-        assert silhouette == pytest.approx(true_silhouette(points, squares.argmin(axis=1)), abs=0.03)
+        assert silhouette == pytest.approx(
+            true_silhouette(points, squares.argmin(axis=1)), abs=0.03
+        )

@@ -49,7 +49,9 @@ def test_reports_on_names_do_not_read_the_pictures(spark, tiny_dir, name):
     assert "ReadSchema: struct<path:string>" in plan_of(named_queries()[name](spark, tiny_dir))
 
 
-@pytest.mark.parametrize("name", ["last_contact_priority", "crm_activity_pivot", "image_class_sample"])
+@pytest.mark.parametrize(
+    "name", ["last_contact_priority", "crm_activity_pivot", "image_class_sample"]
+)
 def test_first_rows_are_chosen_before_the_shuffle(spark, tiny_dir, name):
     lines = plan_of(named_queries()[name](spark, tiny_dir)).splitlines()
     assert any("WindowGroupLimit" in line and "Partial" in line for line in lines)
@@ -65,6 +67,8 @@ def test_ordinary_loans_are_shuffled_once_for_the_running_balance(
 
 
 def test_meter_lines_are_read_once(spark, tiny_dir):
-    results = [named_queries()[name](spark, tiny_dir) for name in ("meter_gaps", "forecast_intervals")]
+    results = [
+        named_queries()[name](spark, tiny_dir) for name in ("meter_gaps", "forecast_intervals")
+    ]
     for rows in *results, cleaning.hourly_load(read_table(spark, tiny_dir, "meter_readings")):
         assert final_plan_of(rows).count("FileScan") == 1

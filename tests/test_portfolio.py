@@ -5,7 +5,6 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from riskloom.plans.ledger import arrears, reconciliation
 from riskloom.plans.portfolio import migration, provisions
@@ -27,7 +26,9 @@ def one_loan(spark):
 
 
 def test_roll_forward_across_a_missing_month(spark, one_loan):
-    balances = frame(spark, "monthly_balances", "loan_id period dpd", (1, 202401, 0), (1, 202403, 20))
+    balances = frame(
+        spark, "monthly_balances", "loan_id period dpd", (1, 202401, 0), (1, 202403, 20)
+    )
     assert arrears.roll_forward(balances, *one_loan).count() == 1
     assert arrears.roll_forward(balances, *one_loan, contiguous=True).count() == 0
 
@@ -49,28 +50,36 @@ def test_instalments_are_settled_by_rows_or_by_money(spark, one_loan, as_of, by_
 
 def test_bookings_can_be_numbered_in_the_whole_history(spark):
     booked = [(number, 7, date(2024, 1, number), Decimal(300_000)) for number in (1, 2)]
-    bookings = small_table(spark, booked, "booking_id long, client_id long, check_in date, booked decimal(28,2)")
+    bookings = small_table(
+        spark, booked, "booking_id long, client_id long, check_in date, booked decimal(28,2)"
+    )
     billing = small_table(spark, [(1, Decimal(299_000))], "booking_id long, billed decimal(28,2)")
     for number_all, booking_no in (False, 1), (True, 2):
         result = reconciliation.reconcile(bookings, billing, number_all=number_all)
-        assert rows_of(result.select("booking_no", "running_abs_gap", "kind")) == [(booking_no, 300_000, "SIN FACTURA")]
+        assert rows_of(result.select("booking_no", "running_abs_gap", "kind")) == [
+            (booking_no, 300_000, "SIN FACTURA")
+        ]
 
 
 def test_agents_who_tie_share_a_rank_in_the_chosen_month(spark):
     calls = [(n, n, date(2024, 2, 29), "PAGO", agent) for n, agent in enumerate("ABC")]
-    contacts = frame(spark, "collection_contacts", "contact_id loan_id contacted_on result agent", *calls)
+    contacts = frame(
+        spark, "collection_contacts", "contact_id loan_id contacted_on result agent", *calls
+    )
     paid = [(n, n, date(2024, 3, 3), amount) for n, amount in enumerate([100, 100, 50])]
     payments = frame(spark, "loan_payments", PAYMENT, *paid, (9, 2, date(2024, 3, 4), 500))
     ranking = performance.agent_productivity(contacts, payments, month=date(2024, 2, 1))
-    assert rows_of(ranking.select("agent", "channel_rank", "gap_to_top")) == [("A", 1, 0), ("B", 1, 0), ("C", 3, 50)]
+    assert rows_of(ranking.select("agent", "channel_rank", "gap_to_top")) == [
+        ("A", 1, 0), ("B", 1, 0), ("C", 3, 50)
+    ]
 
 
 @pytest.mark.parametrize("folder", ["odd_dir", "sample_dir"])
 def test_the_rollup_is_exact_but_for_its_borrower_counts(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     exact = """
-        SELECT 3 - bit_count(grouping(period, segment, vintage)), period, segment, vintage, count(*),
-            coalesce(sum(principal_balance), 0), count(DISTINCT client_id),
+        SELECT 3 - bit_count(grouping(period, segment, vintage)), period, segment, vintage,
+            count(*), coalesce(sum(principal_balance), 0), count(DISTINCT client_id),
             count(DISTINCT client_id) FILTER (dpd > 30)
         FROM monthly_balances
         JOIN (SELECT *, strftime(disbursed_on, '%Y-%m') AS vintage FROM loans) USING (loan_id)
@@ -86,7 +95,9 @@ def test_long_run_shares_are_stationary(spark, odd_dir):
     states = migration.STATES[:5]
     cells = run_sql(odd_dir, TRANSITION_MATRIX).to_pandas()
     moves = cells.pivot(index="from_state", columns="to_state", values="moves").loc[states, states]
-    result = portfolio.long_run_default_share(spark, odd_dir).toPandas().set_index("state").loc[states]
+    result = (
+        portfolio.long_run_default_share(spark, odd_dir).toPandas().set_index("state").loc[states]
+    )
     assert result.moves.tolist() == moves.sum(axis=1).tolist()
     limit = np.linalg.matrix_power(moves.div(result.moves, axis=0), 500)[0]
     np.testing.assert_allclose(result.long_run_share, limit, atol=1e-12)
@@ -102,7 +113,11 @@ def test_long_run_shares_are_stationary(spark, odd_dir):
     ids=["no moves", "periodic", "two ends"],
 )
 def test_long_run_shares_of_chains_without_one_steady_state(spark, histories, expected):
-    rows = [(loan, 202401 + month, 5, 0, dpd) for loan, history in enumerate(histories) for month, dpd in enumerate(history)]
+    rows = [
+        (loan, 202401 + month, 5, 0, dpd)
+        for loan, history in enumerate(histories)
+        for month, dpd in enumerate(history)
+    ]
     shares = migration.long_run_shares(frame(spark, "monthly_balances", BALANCE, *rows))
     assert [row.long_run_share for row in shares.collect()] == pytest.approx(expected, abs=1e-12)
 
@@ -112,7 +127,9 @@ def test_the_fund_fills_to_its_ceiling_and_empties_under_stress(spark):
     rows = [(1, 202401 + month, 1000, overdue, dpd) for month, (overdue, dpd) in enumerate(months)]
     policy = provisions.CyclePolicy(Decimal("0.01"), Decimal("0.025"), lookback_months=2)
     history = provisions.countercyclical(frame(spark, "monthly_balances", BALANCE, *rows), policy)
-    assert rows_of(history.select("period", "stressed", "added", "released", "fund", "net_charge")) == [
+    assert rows_of(
+        history.select("period", "stressed", "added", "released", "fund", "net_charge")
+    ) == [
         (202401, False, 10, 0, 10, 20),
         (202402, False, 10, 0, 20, 10),
         (202403, False, 5, 0, 25, 5),

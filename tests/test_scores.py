@@ -28,7 +28,8 @@ def test_sigmoids_are_the_optimum(spark, data_dir, known, tmp_path):
     known = known.assign(x=np.log(clipped / (1 - clipped)))
     fitted = queries.platt_calibration(spark, data_dir, str(tmp_path)).collect()
     varied = known[known.development].groupby("model").x.nunique() > 1
-    assert {row.model for row in fitted} == set(varied[varied].index) == set(stored(tmp_path / "sigmoids").model)
+    assert {row.model for row in fitted} == set(varied[varied].index)
+    assert {row.slope for row in fitted} == set(stored(tmp_path / "sigmoids").slope)
     for row in fitted:
         own = known[known.model == row.model]
         base, later = own[own.development], own[~own.development]
@@ -47,7 +48,9 @@ def test_perfectly_separated_scores_get_a_finite_sigmoid(spark):
     sigmoids = calibration.fit_sigmoids(scores)
     calibrated = calibration.calibrate(scores, sigmoids).orderBy("pd").collect()
     assert [row.calibrated_pd for row in calibrated] == pytest.approx([1 / 4, 1 / 4, 2 / 3])
-    assert calibration.effect(scores, sigmoids).select("n_later", "brier_after").first() == (0, None)
+    assert (
+        calibration.effect(scores, sigmoids).select("n_later", "brier_after").first() == (0, None)
+    )
 
 
 def test_sketched_auc_keeps_its_error_bound(spark, data_dir, known):
@@ -56,7 +59,10 @@ def test_sketched_auc_keeps_its_error_bound(spark, data_dir, known):
     result = queries.monthly_auc_approx(spark, data_dir).collect()
     assert {(row.model, row.scored_month) for row in result} == set(mixed)
     for row in result:
-        rows, base = mixed[row.model, row.scored_month], known[known.development & (known.model == row.model)]
+        rows, base = (
+            mixed[row.model, row.scored_month],
+            known[known.development & (known.model == row.model)],
+        )
         assert (row.n, row.bads) == (len(rows), rows.defaulted.sum())
         assert row.auc == pytest.approx(pairwise_auc(rows.defaulted, rows.pd), abs=0.0022)
         dev_auc = pairwise_auc(base.defaulted, base.pd) if base.defaulted.nunique() == 2 else None

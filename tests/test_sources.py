@@ -25,7 +25,10 @@ PAYMENT = "payment_id loan_id paid_on amount"
 def test_runs_go_to_the_folder_that_the_cluster_names(spark):
     assert run_folder(spark, "job").startswith(shared_folder(spark) + "/job-")
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=print)
-    assert shared_folder(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "/nfs/"})) == "/nfs"
+    assert (
+        shared_folder(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "/nfs/"}))
+        == "/nfs"
+    )
     with pytest.raises(ValueError, match="all executors share"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
@@ -48,7 +51,9 @@ def test_applications_in_the_bureau_layout(spark, tmp_path):
         "3,0,0.9,17,0,0.1,plenty,4,0,0,0,1\n"
     )
     checked = validate(read_applications(spark, tmp_path / "train.csv", keep_unreadable=True))
-    assert rows_of(checked.select("applicant_id", "defaulted", "monthly_income", "dependents", "errors")) == [
+    assert rows_of(
+        checked.select("applicant_id", "defaulted", "monthly_income", "dependents", "errors")
+    ) == [
         (1, 1, 9000, 2, ""),
         (2, 0, None, None, ""),
         (3, 0, None, 1, "age,unreadable_record"),
@@ -65,7 +70,9 @@ def test_household_files_are_one_meter_each(spark, tmp_path):
     header = "Date;Time;Global_active_power;Global_reactive_power;Voltage;Global_intensity;"
     header += "Sub_metering_1;Sub_metering_2;Sub_metering_3\n"
     for meter in 7, 12:
-        (tmp_path / f"house_{meter}.txt").write_text(header + "3/2/2024;17:24:00;1.5;?;234;6;0;1;\n")
+        (tmp_path / f"house_{meter}.txt").write_text(
+            header + "3/2/2024;17:24:00;1.5;?;234;6;0;1;\n"
+        )
     values = "3/2/2024", "17:24:00", "1.5", None, "234", "6", "0", "1", None
     assert rows_of(read_lines(spark, tmp_path / "*.txt")) == [(7, *values), (12, *values)]
 
@@ -82,10 +89,12 @@ def test_the_calls_mart_survives_reading_back(spark, odd_dir, tmp_path):
 def test_marts_from_yearly_csv_extracts(spark, tmp_path):
     # Made-up extracts. The yearly ones order their columns differently and have no line numbers.
     extracts = {
-        "offers": "offer_month,debtor,product_key,capital,monthly_fee,agreement_total,agreement_id\n"
+        "offers": "offer_month,debtor,product_key,capital,monthly_fee,"
+        "agreement_total,agreement_id\n"
         "2024-12,D1,P, 100 ,N/D,90,A1\n2024-12,D1,P,5,,,\n2025-01,D2,P,7,,,\n",
         "calls_2024": "debtor,contacted_at,outcome,outcome_detail,explanation,seller_key\n"
-        'D1,2024-12-30 10:00:00,Buzón,,,S1\nD1,2025-01-01T10:00:00Z,Acepta ,,"dijo ""sí"",\nhoy",\n',
+        "D1,2024-12-30 10:00:00,Buzón,,,S1\n"
+        'D1,2025-01-01T10:00:00Z,Acepta ,,"dijo ""sí"",\nhoy",\n',
         "calls_2025": "seller_key,debtor,outcome,outcome_detail,explanation,contacted_at\n"
         ",D1,Repetida,,,2025-01-01T05:00:00-05:00\n",
         "sellers": "seller_key,created_at\nS1,2023-07-31 00:00:00\n",
@@ -98,20 +107,38 @@ def test_marts_from_yearly_csv_extracts(spark, tmp_path):
     (output / "notes.txt").write_text("not the job's")
     for _ in range(2):
         calls = [paths["calls_2024"], paths["calls_2025"]]
-        offers = build_marts(spark, paths["offers"], calls, paths["sellers"], output, headers={"debtor": "contact_key"})
+        offers = build_marts(
+            spark,
+            paths["offers"],
+            calls,
+            paths["sellers"],
+            output,
+            headers={"debtor": "contact_key"},
+        )
     assert rows_of(offers.drop("offer_month", "product_key", "last_detail")) == [
         (1, "D1", 100, None, 90, 1, 2, "Acepta", 'dijo "sí",\nhoy', 2, 2),
         (3, "D2", 7, None, None, 0, None, None, None, None, None),
     ]
     sizes = {path.name: len(read_export(path)) for path in output.iterdir() if path.is_dir()}
-    assert sizes == {"enriched_offers": 2, "monthly_summary": 2, "clean_calls": 2, "sellers": 1, "extract_audit": 15}
+    assert sizes == {
+        "enriched_offers": 2,
+        "monthly_summary": 2,
+        "clean_calls": 2,
+        "sellers": 1,
+        "extract_audit": 15,
+    }
     assert read_export(output / "sellers")[0]["created_at"] == "2023-07-31 00:00:00.000"
     assert (output / "notes.txt").exists()
 
 
 def test_the_run_log_only_grows(spark, tmp_path):
-    runs = [log_run(spark, tmp_path, "job", {"weighting": "balanced"}, {"auc": auc}) for auc in (0.7, None)]
-    assert rows_of(read_run_log(spark, tmp_path).where("kind = 'metric'").select("number", "run_id")) == [
+    runs = [
+        log_run(spark, tmp_path, "job", {"weighting": "balanced"}, {"auc": auc})
+        for auc in (0.7, None)
+    ]
+    assert rows_of(
+        read_run_log(spark, tmp_path).where("kind = 'metric'").select("number", "run_id")
+    ) == [
         (None, runs[1]),
         (0.7, runs[0]),
     ]
@@ -143,9 +170,16 @@ def test_a_late_delivery_leaves_other_months_untouched(spark, tmp_path):
 
 def test_a_corrected_date_moves_a_payment_to_its_new_month(spark, tmp_path):
     store = LedgerStore(spark, str(tmp_path))
-    deliver(store, (1, 1, date(2025, 1, 5), 10), (2, 1, date(2025, 2, 5), 20), (3, 1, date(2025, 2, 6), 5))
+    deliver(
+        store,
+        (1, 1, date(2025, 1, 5), 10),
+        (2, 1, date(2025, 2, 5), 20),
+        (3, 1, date(2025, 2, 6), 5),
+    )
     deliver(store, (1, 1, date(2025, 3, 5), 10), (2, 1, date(2025, 3, 5), 20))
-    assert rows_of(store.read("loan_payments").select("payment_id", "period")) == [(1, 202503), (2, 202503), (3, 202502)]
+    assert rows_of(store.read("loan_payments").select("payment_id", "period")) == [
+        (1, 202503), (2, 202503), (3, 202502)
+    ]
 
 
 def test_a_stop_while_a_month_is_replaced_loses_nothing(spark, tmp_path, monkeypatch):
@@ -153,7 +187,9 @@ def test_a_stop_while_a_month_is_replaced_loses_nothing(spark, tmp_path, monkeyp
     deliver(store, (1, 1, date(2025, 1, 5), 10))
 
     def stop_halfway(rows, path, *_):
-        rows.where(F.lit(False)).drop("period").write.mode("overwrite").parquet(f"{path}/period=202501")
+        rows.where(F.lit(False)).drop("period").write.mode("overwrite").parquet(
+            f"{path}/period=202501"
+        )
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):

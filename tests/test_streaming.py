@@ -1,4 +1,4 @@
-"""The streaming jobs end with the same rows however their input is ordered, batched or cut short."""
+"""Streams end with the same rows however their input is ordered, batched or cut short."""
 
 import random
 from datetime import date
@@ -32,7 +32,9 @@ def replay_with_a_stop(spark, job, data_dir: str, inbox: Path, *names: str):
         table = pq.read_table(table_path(data_dir, name))
         order = random.Random(name).sample(range(len(table)), len(table))
         (inbox / name).mkdir(parents=True)
-        for number, part in enumerate([order[::2], order[1:-10:2], order[1::2][len(order[1:-10:2]) :]]):
+        for number, part in enumerate(
+            [order[::2], order[1:-10:2], order[1::2][len(order[1:-10:2]) :]]
+        ):
             pq.write_table(table.take(part), inbox / name / f"{number}.parquet")
     feeds = [read_feed(spark, inbox / name, TABLES[name], files_per_batch=1) for name in names]
     process, batches = job.process, []
@@ -83,12 +85,16 @@ def test_every_call_is_appended_once(spark, odd_dir, tmp_path):
     calls = replay_with_a_stop(spark, job, odd_dir, tmp_path, "crm_contacts")
     extract = read_table(spark, odd_dir, "crm_contacts")
     assert_same_rows(calls.select(*CALL_KEY), clean_calls(extract).select(*CALL_KEY))
-    assert_same_rows(calls, clean_calls(extract.join(calls, "row_no", "semi")).select(calls.columns))
+    assert_same_rows(
+        calls, clean_calls(extract.join(calls, "row_no", "semi")).select(calls.columns)
+    )
 
 
 def test_the_call_replay_equals_the_batch_result(spark, sample_dir):
     calls = queries.stream_crm_dedup(spark, sample_dir)
-    assert_same_rows(calls, clean_calls(read_table(spark, sample_dir, "crm_contacts")).select(calls.columns))
+    assert_same_rows(
+        calls, clean_calls(read_table(spark, sample_dir, "crm_contacts")).select(calls.columns)
+    )
 
 
 def test_live_scores_equal_batch_scores(spark, tiny_dir, tmp_path):
@@ -99,7 +105,9 @@ def test_live_scores_equal_batch_scores(spark, tiny_dir, tmp_path):
     live = replay_with_a_stop(spark, job, tiny_dir, tmp_path, "applicants")
     checked = validate(applicants)
     scored = scorer.score(checked.where("valid")).select("applicant_id", "pd", "score", "decision")
-    assert_same_rows(live, checked.select("applicant_id", "valid").join(scored, "applicant_id", "left"))
+    assert_same_rows(
+        live, checked.select("applicant_id", "valid").join(scored, "applicant_id", "left")
+    )
     assert_same_rows(queries.stream_applicant_scoring(spark, tiny_dir), live)
     assert 0 < job.refused.read().where("errors != ''").count() == live.where("NOT valid").count()
 
@@ -108,11 +116,15 @@ def test_a_promise_runs_out_and_is_then_kept_by_a_late_posting(spark, tmp_path):
     def status_after(as_of: date, name: str, *rows: dict) -> list[tuple]:
         pq.write_table(arrow_table(name, rows), tmp_path / name / f"{as_of}.parquet")
         feeds = [read_feed(spark, tmp_path / each, TABLES[each]) for each in LEDGER]
-        return rows_of(PromiseOutcomes(spark, tmp_path / "job", as_of).catch_up(*feeds).select("status"))
+        return rows_of(
+            PromiseOutcomes(spark, tmp_path / "job", as_of).catch_up(*feeds).select("status")
+        )
 
     for name in LEDGER:
         (tmp_path / name).mkdir()
-    promise = {"contact_id": 1, "loan_id": 1, "contacted_on": date(2025, 1, 30), "result": "PROMESA"}
+    promise = {
+        "contact_id": 1, "loan_id": 1, "contacted_on": date(2025, 1, 30), "result": "PROMESA"
+    }
     payment = {"payment_id": 1, "loan_id": 1, "paid_on": date(2025, 2, 4)}
     assert status_after(date(2025, 2, 3), "collection_contacts", promise) == [("open",)]
     assert status_after(date(2025, 2, 4), "loan_payments") == [("broken",)]
