@@ -22,7 +22,7 @@ YEAR = r"(?!0000)[0-9]{4}"
 CLOCK = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 ZONE = r"(?:Z|[+-][0-9]{2}:[0-9]{2})"
 DAY_FIRST_DATE = rf"[0-9]{{1,2}}/[0-9]{{1,2}}/{YEAR}"
-ISO_TIME = rf"{YEAR}-[0-9]{{2}}-[0-9]{{2}}[T ]{CLOCK}(?:\.[0-9]{{3}})?"
+ISO_TIME = rf"{YEAR}-[0-9]{{2}}-[0-9]{{2}}[T ]{CLOCK}(?:\.[0-9]{{3}})?{ZONE}?"
 
 
 def matches(text: ColumnOrName, pattern: str) -> Column:
@@ -43,10 +43,9 @@ def parse_number(text: ColumnOrName) -> Column:
 def parse_iso_time(text: ColumnOrName) -> Column:
     """The instant of ``yyyy-MM-dd HH:mm:ss[.SSS][zone]``. Without a zone the time is UTC."""
     text = column(text)
-    zoned = F.when(matches(text, ISO_TIME + ZONE), text).when(
-        matches(text, ISO_TIME), F.concat(text, F.lit("Z"))
-    )
-    return zoned.try_cast("timestamp")
+    zoneless = F.length(text).isin(len("yyyy-MM-dd HH:mm:ss"), len("yyyy-MM-dd HH:mm:ss.SSS"))
+    zoned = F.when(zoneless, F.concat(text, F.lit("Z"))).otherwise(text)
+    return F.when(matches(text, ISO_TIME), zoned.try_cast("timestamp"))
 
 
 def parse_day_first_time(day: ColumnOrName, clock: ColumnOrName) -> Column:

@@ -6,7 +6,7 @@ short here, for a quick look; the jobs' own defaults are those of a full trainin
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.plans.applicants.features import Preparation, prepared
+from riskloom.plans.applicants.features import FEATURES, Preparation, prepared
 from riskloom.plans.credit_models import boosting, rejects, scoring, segmentation, study
 from riskloom.plans.credit_models.scorecard import build_scorecard
 from riskloom.session import run_folder
@@ -61,6 +61,11 @@ def reject_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejects.fuzzy_augmentation(_prepared(spark, data_dir))
 
 
+def reject_pilot_sample(spark: SparkSession, data_dir: str, share: float = 0.05) -> DataFrame:
+    """A repeatable share of the turned-down applicants, to approve anyway and learn from."""
+    return rejects.pilot_approvals(_raw(spark, data_dir), share).select("applicant_id", *FEATURES)
+
+
 def applicant_segmentation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -44,7 +44,7 @@ class Scorer:
             model = BoostedModel.load(spark, model_dir)
         else:
             raise ValueError(f"a model is {LOGISTIC!r} or {BOOSTED!r}, not {kind!r}")
-        return cls(load_state(spark, Preparation, model_dir, "preparation"), model)
+        return cls(load_state(spark, Preparation, model_dir, f"{kind}_preparation"), model)
 
     def score(self, applicants: DataFrame) -> DataFrame:
         """Add ``pd``, ``score``, ``risk_segment``, ``decision``, ``base_value`` and ``impacts``."""
@@ -71,7 +71,7 @@ def train_logistic_model(
     preparation = Preparation.fit(applicants)
     prepared = preparation.apply(applicants)
     steps = [
-        lambda: save_state(spark, preparation, model_dir, "preparation"),
+        lambda: save_state(spark, preparation, model_dir, "logistic_preparation"),
         lambda: save_state(spark, fit_logistic_model(prepared), model_dir, "logistic_model"),
     ]
     if with_segments:

@@ -129,7 +129,7 @@ def segment_applicants(
         [
             lambda: write_table(profiles, model_dir, "cluster_profiles"),
             lambda: segmentation.silhouette(prepared),
-            lambda: save_state(spark, preparation, model_dir, "preparation"),
+            lambda: save_state(spark, preparation, model_dir, "segment_preparation"),
             lambda: save_state(spark, segmentation, model_dir, "segmentation"),
         ],
     )

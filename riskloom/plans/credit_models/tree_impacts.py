@@ -6,13 +6,13 @@ ensembles", 2018). Each leaf is then a product of one factor per feature on its
 values are integrals of low-degree polynomials and so exact under Gaussian quadrature.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,16 +39,15 @@ class BoostedModel:
 
     @classmethod
     def load(cls, spark: SparkSession, model_dir: str) -> Self:
-        """Read the trees from the node table that MLlib saved."""
+        """Read the trees from the tables that MLlib saved."""
         path = inside(model_dir, BOOSTED_TREES)
-        weights = GBTClassificationModel.load(path).treeWeights
-        trees: list[dict[int, Row]] = [{} for _ in weights]
+        trees: dict[int, dict[int, Row]] = defaultdict(dict)
         for tree, node in spark.read.parquet(f"{path}/data").select("treeID", "nodeData").collect():
             trees[tree][node.id] = node
         leaves = []
-        for nodes, weight in zip(trees, weights):
+        for tree, _, weight in sorted(spark.read.parquet(f"{path}/treesMetadata").collect()):
             # MLlib's margin is half the log-odds.
-            leaves += _leaves(nodes, 2 * weight, at=0, path={})
+            leaves += _leaves(trees[tree], 2 * weight, at=0, path={})
         return cls(leaves)
 
     def explain(self, rows: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """The jobs that train the load forecaster and serve its forecasts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.dates import SECONDS_PER_HOUR
@@ -26,7 +26,8 @@ def train_forecaster(
 ) -> DataFrame:
     """Clean the lines, then fit, save and log the forecaster; return its test forecasts.
 
-    Writes ``test_errors``: the errors of the model and of both baselines per step, 0 for all steps.
+    Writes ``test_errors``: the errors of the model and of both baselines per step, 0 for all steps,
+    with the measures that each is ``best_on``.
     """
     hourly = hourly_load(read_lines(spark, input_path))
     pieces = materialize(training_stretches(hourly, window, horizon))
@@ -112,4 +113,8 @@ def _errors_by_model(points: DataFrame) -> DataFrame:
     forecasts = points.unpivot(
         ["step", "actual"], ["ridge", NAIVE, MOVING_AVERAGE], "model", "forecast"
     )
-    return errors_by_step(forecasts, ["model"])
+    rivals = Window.partitionBy("step")
+    leads = [
+        F.when(F.col(name) == F.min(name).over(rivals), name) for name in ("mae", "rmse", "mape")
+    ]
+    return errors_by_step(forecasts, ["model"]).withColumn("best_on", F.concat_ws(",", *leads))

@@ -6,7 +6,7 @@ from riskloom.operators.distributions import histogram
 from riskloom.plans.meters import baselines, cleaning, forecasting, patterns, series
 from riskloom.plans.meters.lines import MEASURES, POWER, hourly_means, power_series
 from riskloom.session import materialize, run_folder
-from riskloom.sources.sinks import write_table
+from riskloom.sources.sinks import inside, write_table
 from riskloom.sources.tables import read_table, table_path
 
 
@@ -103,6 +103,15 @@ def forecast_training(
     return forecasting.train_forecaster(spark, table_path(data_dir, "meter_readings"), folder)
 
 
+def forecast_model_comparison(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The forecaster's test errors beside both baselines' per step, marking the best of each."""
+    folder = output_dir or run_folder(spark, "forecaster")
+    forecast_training(spark, data_dir, folder)
+    return spark.read.parquet(inside(folder, "test_errors"))
+
+
 def forecast_serving(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, hours: int = series.DAY
 ) -> DataFrame:

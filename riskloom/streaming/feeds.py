@@ -11,6 +11,9 @@ from riskloom.sources.extracts import CSV_DIALECT, format_of
 # A backlog is worked off in batches of this size, which bounds what a stop has to repeat.
 BATCH_BYTES = 256 * 2**30
 
+# By default Spark ignores a file that arrives with a modification time more than a week old.
+OLDEST_FILE = "36500d"
+
 
 def read_feed(
     spark: SparkSession,
@@ -28,7 +31,8 @@ def read_feed(
         # The file source takes a folder or a pattern, so a lone file is named by a pattern.
         literal = re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", path[:-1])
         path = f"{literal}[{path[-1]}]"
-    reader = spark.readStream.format(file_format).schema(schema).option("timeZone", "UTC")
+    reader = spark.readStream.format(file_format).schema(schema)
+    reader = reader.options(timeZone="UTC", maxFileAge=OLDEST_FILE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:

@@ -11,7 +11,7 @@ from pyspark.ml.functions import array_to_vector
 
 from riskloom.plans.applicants.features import FEATURES, MODEL_FEATURES
 from riskloom.plans.applicants.sql import APPLICANT_PREPARATION, APPLICANT_VALIDATION, WOE_ENCODING
-from riskloom.plans.credit_models import boosting, queries, rejects, scoring, study
+from riskloom.plans.credit_models import boosting, queries, scoring, study
 from riskloom.plans.credit_models.segmentation import SEGMENT_FEATURES
 from riskloom.sources.tables import read_table
 from tests.support import (
@@ -145,7 +145,7 @@ def test_rejects_enter_with_weights_that_sum_to_one(spark, sample_dir, prepared)
     np.testing.assert_allclose(rows.groupby(level=0).weight.sum(), 1)
     assert np.average(rows.pd - rows.label, weights=rows.weight) == pytest.approx(0, abs=0.001)
     assert labelled_auc(prepared, rows[~rows.inferred].pd) >= 0.72
-    pilot = rejects.pilot_approvals(read_table(spark, sample_dir, "applicants"), share=0.5)
+    pilot = queries.reject_pilot_sample(spark, sample_dir, share=0.5)
     assert prepared.defaulted[by_id(pilot).index].isna().all()
     assert pilot.count() == pytest.approx(prepared.defaulted.isna().sum() / 2, rel=0.2)
 

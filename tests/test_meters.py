@@ -130,6 +130,13 @@ def test_the_forecaster_beats_both_baselines_on_test_hours(spark, request, folde
     assert metrics["ridge_mae"] < min(metrics["naive_mae"], metrics["ma_24h_mae"])
 
 
+def test_the_comparison_marks_the_least_error_of_each_step(spark, tiny_dir):
+    errors = queries.forecast_model_comparison(spark, tiny_dir).toPandas()
+    assert errors.groupby("model").size().to_dict() == {"ridge": 25, "naive": 25, "ma_24h": 25}
+    least = errors.rmse == errors.groupby("step").rmse.transform("min")
+    assert errors.best_on.str.contains("rmse").tolist() == least.tolist()
+
+
 def test_test_hours_do_not_reach_the_fit(spark):
     history = daily_wave(range(400))
     fits = [

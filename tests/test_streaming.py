@@ -1,5 +1,6 @@
 """Streams end with the same rows however their input is ordered, batched or cut short."""
 
+import os
 import random
 from datetime import date
 from pathlib import Path
@@ -114,7 +115,11 @@ def test_live_scores_equal_batch_scores(spark, tiny_dir, tmp_path):
 
 def test_a_promise_runs_out_and_is_then_kept_by_a_late_posting(spark, tmp_path):
     def status_after(as_of: date, name: str, *rows: dict) -> list[tuple]:
-        pq.write_table(arrow_table(name, rows), tmp_path / name / f"{as_of}.parquet")
+        delivery = tmp_path / name / f"{as_of}.parquet"
+        pq.write_table(arrow_table(name, rows), delivery)
+        if rows:
+            # Copied in with its original, much older, modification time.
+            os.utime(delivery, (1e9, 1e9))
         feeds = [read_feed(spark, tmp_path / each, TABLES[each]) for each in LEDGER]
         return rows_of(
             PromiseOutcomes(spark, tmp_path / "job", as_of).catch_up(*feeds).select("status")
