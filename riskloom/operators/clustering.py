@@ -25,18 +25,18 @@ MAX_ITERATIONS = 100
 # Refinement stops once at most this share of the rows changes cluster in a pass.
 SETTLED_SHARE = 0.003
 
+# Rows of a distance matrix that are held at a time.
 DISTANCE_ROWS = 512
 
 
 def k_means(points: DataFrame, counts: Sequence[int], seed: int) -> list[np.ndarray]:
     """The centres for each cluster count. ``points`` is read several times, so cache it."""
-    centres = _seed_centres(points, counts, seed)
-    previous, measured = centres, False
-    for _ in range(MAX_ITERATIONS):
+    previous = centres = _seed_centres(points, counts, seed)
+    for step in range(MAX_ITERATIONS):
         means, moved_share = _refine(points, centres, previous)
-        if measured and moved_share <= SETTLED_SHARE:
-            return means
-        previous, centres, measured = centres, means, True
+        previous, centres = centres, means
+        if step > 0 and moved_share <= SETTLED_SHARE:
+            break
     return centres
 
 
@@ -152,6 +152,7 @@ def _refine(
     width = len(points.columns)
 
     def tally(batch: pa.RecordBatch) -> np.ndarray:
+        """Per centre: the coordinate sums of its rows, their count, and how many are new to it."""
         rows = np.column_stack(batch.columns)
         tallies = []
         for centres, before in zip(clusterings, previous):
@@ -168,25 +169,35 @@ def _refine(
 
 
 def _evaluate_cells(cells: pd.DataFrame, centres: np.ndarray) -> pd.DataFrame:
-    k, means, spreads = len(centres), np.stack(cells["mean"]), cells["spread"].to_numpy()
-    weights, own = cells["size"].to_numpy(), np.eye(k, dtype=bool)[cells["cluster"]]
-    members = own * weights[:, None]
-    sizes = members.sum(axis=0)
-    distance_sums = np.vstack(
-        [
-            np.sqrt(_squares(means[part], means) + spreads[part, None] + spreads) @ members
-            for part in np.array_split(np.arange(len(means)), len(means) // DISTANCE_ROWS + 1)
-        ]
-    )
-    peers = sizes[cells["cluster"]] - 1
+    means, spreads = np.stack(cells["mean"]), cells["spread"].to_numpy()
+    weights, labels = cells["size"].to_numpy(), cells["cluster"].to_numpy()
+    members = np.eye(len(centres), dtype=int)[labels] * weights[:, None]
+    figures = {
+        "k": len(centres),
+        "sizes": members.sum(axis=0).tolist(),
+        "inertia": weights @ (spreads + ((means - centres[labels]) ** 2).sum(axis=1)),
+        "silhouette": _silhouette(means, spreads, members),
+    }
+    return pd.DataFrame([figures])
+
+
+def _silhouette(means: np.ndarray, spreads: np.ndarray, members: np.ndarray) -> float:
+    """The mean silhouette, with the rows of two cells taken to be their root mean square apart.
+
+    ``members`` has a row per cell, with the cell's size in the column of its cluster.
+    """
+    sizes, weights, own = members.sum(axis=0), members.sum(axis=1), members > 0
+    distance_sums = np.zeros(members.shape)
+    for start in range(0, len(means), DISTANCE_ROWS):
+        part = slice(start, start + DISTANCE_ROWS)
+        distances = np.sqrt(_squares(means[part], means) + spreads[part, None] + spreads)
+        distance_sums[part] = distances @ members
+    peers = own @ sizes - 1
     inside = distance_sums[own] / np.maximum(peers, 1)
     outside = np.where(own | (sizes == 0), np.inf, distance_sums / np.maximum(sizes, 1)).min(axis=1)
     defined = (peers > 0) & np.isfinite(outside)
     scores = (outside[defined] - inside[defined]) / np.maximum(outside, inside)[defined]
-    silhouette = weights[defined] @ scores / weights.sum()
-    inertia = weights @ (spreads + ((means - centres[cells["cluster"]]) ** 2).sum(axis=1))
-    row = k, sizes.tolist(), inertia, silhouette
-    return pd.DataFrame([row], columns=["k", "sizes", "inertia", "silhouette"])
+    return weights[defined] @ scores / weights.sum()
 
 
 def _squares(points: np.ndarray, centres: np.ndarray) -> np.ndarray:

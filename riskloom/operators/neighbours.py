@@ -22,6 +22,7 @@ CURVES = 4
 # Each axis of a curve spans this many units either side of 0, in 2^CURVE_BITS steps.
 CURVE_REACH, CURVE_BITS = 64, 16
 
+# Rows of a distance matrix that are held at a time.
 DISTANCE_ROWS = 256
 
 

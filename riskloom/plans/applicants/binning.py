@@ -74,6 +74,7 @@ def encode(prepared: DataFrame, bins: DataFrame, features: Sequence[str] = FEATU
 
     Values beyond the outer edges take the end bins. Missing values and empty bins give 0.
     """
+    # The bin table is the fitted model: a handful of rows per feature.
     known = sorted(bins.select("feature", "bin", "lo", "hi", "woe").dropna().collect())
 
     def evidence(name: str) -> Column:

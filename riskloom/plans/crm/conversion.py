@@ -32,6 +32,7 @@ def effort_trend(offers: DataFrame, calls: DataFrame, recent_months: int = 5) ->
     months = monthly_calls.join(monthly_conversion(offers), "offer_month").select(
         "offer_month", "calls", "agreements", effort.alias("calls_per_agreement")
     )
+    # The join leaves only real calendar months, so all of them fit in one row.
     series = months.agg(
         F.sort_array(F.collect_list(F.struct("*")), asc=False).alias("latest_first"),
         F.avg(F.col("calls_per_agreement").cast("double")).alias("mean_effort"),

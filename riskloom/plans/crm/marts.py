@@ -89,7 +89,7 @@ def build_marts(
     cleaned = clean_offers(raw_offers), clean_calls(raw_calls), clean_sellers(raw_sellers, as_of)
     offers, calls, sellers = concurrently(spark, [partial(materialize, rows) for rows in cleaned])
     marts = {
-        "enriched_offers": enrich_offers(offers, calls, sellers),
+        "enriched_offers": materialize(enrich_offers(offers, calls, sellers)),
         "monthly_summary": monthly_conversion(offers),
         "clean_calls": calls,
         "sellers": sellers,

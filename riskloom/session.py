@@ -78,6 +78,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Change a session setting for the length of a block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def spread(rows: DataFrame, *by: str) -> DataFrame:
     """Give every core a share of a scan that has few splits, ahead of costly per-row work."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

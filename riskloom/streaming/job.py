@@ -61,7 +61,7 @@ class Journal:
         replace_partitions(filed.select(self.stored.schema.names), self.stored.path, SPAN, BATCH)
 
     def days_of(self, rows: DataFrame) -> set[date]:
-        """The distinct dates of some rows."""
+        """The distinct dates of some rows, as many as the calendar allows at most."""
         return {row[0] for row in rows.select(self.day).distinct().collect()}
 
     def on(self, days: Collection[date]) -> DataFrame:

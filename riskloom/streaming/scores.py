@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from riskloom.operators.reshape import stack
@@ -12,7 +13,7 @@ from riskloom.operators.stability import Baseline
 from riskloom.plans.applicants.features import validate
 from riskloom.plans.credit_models.scoring import Scorer
 from riskloom.plans.scores.monitoring import live
-from riskloom.session import concurrently, materialize
+from riskloom.session import concurrently, materialize, setting
 from riskloom.sources.schemas import APPLICANTS, DATE, DOUBLE, FLAG, ID, INT, TEXT, table
 from riskloom.streaming.job import SPAN, StreamJob
 
@@ -20,6 +21,8 @@ SCORED = table(applicant_id=ID, pd=DOUBLE, score=INT, decision=TEXT)
 REFUSED = StructType([*APPLICANTS, *table(errors=TEXT)])
 DRIFT = table(model=TEXT, scored_on=DATE, n=ID, psi=DOUBLE, alert=FLAG)
 
+STATE_PARTITIONS = 4
+
 
 class ApplicantScoring(StreamJob):
     """Appends valid applications to ``scored`` and the others, with reasons, to ``quarantine``."""
@@ -72,6 +75,11 @@ class ScoreDrift(StreamJob):
         self.alert_above = alert_above
         self.drift = self.table("drift", DRIFT)
 
+    def start(self, *feeds: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start with few state partitions, because every batch commits a file for each of them."""
+        with setting(self.spark, "spark.sql.shuffle.partitions", STATE_PARTITIONS):
+            return super().start(*feeds, interval=interval)
+
     def prepare(self, feed: DataFrame) -> DataFrame:
         days = self.baseline.compare(live(feed, self.development_end), ["scored_on"], "pd")
         return days.drop("bins").withColumns(

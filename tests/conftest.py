@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from riskloom.operators import skew
-from riskloom.session import build_session
+from riskloom.session import build_session, setting
 from tests.odd_data import odd_tables
 from tests.support import data_folder
 
@@ -49,6 +49,5 @@ def every_group_is_heavy(spark, monkeypatch):
     monkeypatch.setattr(skew, "HEAVY_GROUP_ROWS", 3)
     monkeypatch.setattr(skew, "MAX_HEAVY_GROUPS", 40)
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 1)
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        yield

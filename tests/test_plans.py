@@ -8,6 +8,7 @@ import pytest
 from riskloom.cli import named_queries
 from riskloom.operators import skew
 from riskloom.plans.meters import cleaning
+from riskloom.session import setting
 from riskloom.sources.tables import read_table
 
 
@@ -25,9 +26,8 @@ def final_plan_of(rows) -> str:
 @pytest.fixture
 def nothing_is_small(spark):
     """Plan as for tables that are all too large to broadcast."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        yield
 
 
 @pytest.mark.parametrize(
