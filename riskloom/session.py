@@ -1,6 +1,7 @@
 """Sessions, the cluster's shared folder, and ways to hold on to intermediate results."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -28,6 +29,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_CHANGING_SETTINGS = threading.RLock()
+
 
 def build_session(
     app_name: str = "riskloom",
@@ -80,13 +83,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
-    """Change a session setting for the length of a block."""
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
+    """Change a session setting for the length of a block. Threads take turns at this."""
+    with _CHANGING_SETTINGS:
+        before = spark.conf.get(name)
+        spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            spark.conf.set(name, before)
 
 
 def spread(rows: DataFrame, *by: str) -> DataFrame:

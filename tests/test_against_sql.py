@@ -1,5 +1,6 @@
 """Every query that SQL can state gives the rows of that SQL, on sample data and on odd data."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -42,16 +43,27 @@ def check(spark, data_dir: str, name: str) -> None:
     assert_same_rows(query(spark, data_dir), expected)
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, odd_dir, sample_dir) -> dict[tuple[str, str], Future]:
+    """The selected comparisons, run side by side, since one small query leaves most cores idle."""
+    folders = {"odd": odd_dir, "sample": sample_dir}
+    selected = [
+        (item.callspec.params["data"], item.callspec.params["name"])
+        for item in request.session.items
+        if "comparisons" in item.fixturenames
+    ]
+    with ThreadPoolExecutor(5) as pool:
+        return {
+            (data, name): pool.submit(check, spark, folders[data], name) for data, name in selected
+        }
+
+
+@pytest.mark.parametrize("data", ["odd", "sample"])
 @pytest.mark.parametrize("name", STATED)
-def test_on_odd_rows(spark, odd_dir, name):
-    check(spark, odd_dir, name)
+def test_same_rows_as_sql(comparisons, data, name):
+    comparisons[data, name].result()
 
 
 @pytest.mark.parametrize("name", SKEW_AWARE)
 def test_with_every_group_treated_as_huge(spark, odd_dir, every_group_is_heavy, name):
     check(spark, odd_dir, name)
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_tables(spark, sample_dir, name):
-    check(spark, sample_dir, name)

@@ -8,6 +8,7 @@ import pytest
 from riskloom.cli import named_queries
 from riskloom.operators import skew
 from riskloom.plans.meters import cleaning
+from riskloom.plans.recovery import performance
 from riskloom.session import setting
 from riskloom.sources.tables import read_table
 
@@ -40,7 +41,9 @@ def nothing_is_small(spark):
         ("vintage_backtest", "GreaterThanOrEqual(dpd,90)"),
     ],
 )
-def test_filters_reach_the_scan(spark, tiny_dir, name, pushed):
+def test_filters_reach_the_scan(spark, tiny_dir, monkeypatch, name, pushed):
+    # A checkpoint would hide the scans that fed it.
+    monkeypatch.setattr(performance, "materialize", lambda rows: rows)
     assert pushed in plan_of(named_queries()[name](spark, tiny_dir), "formatted")
 
 
