@@ -128,8 +128,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     name = options.pop("command")
     if name == "list":
-        for query_name, query in named_queries().items():
-            print(f"{query_name:32}{_summary(query)}")
+        print("\n".join(f"{each:32}{_summary(query)}" for each, query in named_queries().items()))
     else:
         spark = SparkSession.getActiveSession() or build_session(f"riskloom {name}")
         options.pop("job")(spark, **options)

@@ -4,18 +4,23 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import add_all, sigmoid
+from riskloom.operators.arrays import as_matrix, sum_over_batches
 from riskloom.operators.distributions import Standardiser
 from riskloom.session import materialize
 
 # Every iteration is a job over all partitions, so very small ones only add scheduling time.
 ROWS_PER_TASK = 50_000
 
+MAX_NEWTON_STEPS = 8
+
 
 class OneLabelError(ValueError):
     """The training rows do not hold both labels."""
@@ -52,10 +57,13 @@ def fit_coefficients(
     balanced: bool = False,
     ridge: float = 0.0,
     tolerance: float = 1e-4,
+    polish: bool = False,
 ) -> tuple[list[float], float]:
     """Minimise the summed weighted log loss plus ``ridge`` times the squared coefficients.
 
-    ``features`` is an array column. Returns the coefficients and the unpenalised intercept.
+    ``features`` is an array column. Returns the coefficients and the unpenalised intercept. Where
+    features are nearly collinear, probabilities settle long before coefficients do; ``polish``
+    takes those all the way to the optimum.
     """
     weight = F.lit(1.0) if weight is None else weight
     examples = rows.select(array_to_vector(features), label, weight)
@@ -71,7 +79,38 @@ def fit_coefficients(
         tol=tolerance,
         maxIter=300,
     ).fit(training.coalesce(totals.rows // ROWS_PER_TASK + 1))
-    return fitted.coefficients.toArray().tolist(), fitted.intercept
+    fit = np.append(fitted.coefficients.toArray(), fitted.intercept)
+    *coefficients, intercept = (_polished(training, fit, ridge) if polish else fit).tolist()
+    return coefficients, intercept
+
+
+def _polished(training: DataFrame, fit: np.ndarray, ridge: float) -> np.ndarray:
+    """Newton steps from close to the optimum, for as long as they lower the loss."""
+    rows = training.withColumn("features", F.array_append(vector_to_array("features"), 1.0))
+    size = len(fit)
+    penalty = np.diag([2 * ridge] * (size - 1) + [0.0])
+
+    def loss_terms(batch: pa.RecordBatch) -> np.ndarray:
+        x, label, weight = as_matrix(batch["features"]), batch["label"], batch["weight"]
+        log_odds = x @ fit
+        p = (1 + np.tanh(log_odds / 2)) / 2
+        loss = (np.logaddexp(0, log_odds) - log_odds * label) @ weight
+        curvature = (x.T * (p * (1 - p) * weight)) @ x
+        return np.hstack([loss, x.T @ ((p - label) * weight), curvature.ravel()])
+
+    best, least = fit, np.inf
+    for _ in range(MAX_NEWTON_STEPS):
+        sums = sum_over_batches(rows, loss_terms, (1 + size + size**2,))
+        [loss], slope, curvature = np.split(sums, [1, 1 + size])
+        loss += fit @ penalty @ fit / 2
+        if loss > least * (1 + 1e-12):
+            break
+        best, least = fit, loss
+        step = np.linalg.lstsq(curvature.reshape(size, size) + penalty, slope + penalty @ fit)[0]
+        fit = fit - step
+        if np.abs(step).max() < 1e-6:
+            return fit
+    return best
 
 
 @dataclass(frozen=True)

@@ -5,6 +5,7 @@ from riskloom.plans.sql_terms import (
     correlation,
     described,
     histogram,
+    known,
     quotient,
     stability_bins,
     tenths,
@@ -12,20 +13,16 @@ from riskloom.plans.sql_terms import (
 )
 
 
-def _known(name: str) -> str:
-    return f"if(isnan({name}::DOUBLE), NULL, {name})"
-
-
 def _capped(value: str, cap: int) -> str:
     return f"if({value} > {cap}, {cap}, {value})"
 
 
 def _filled(name: str) -> str:
-    return f"coalesce({_known(name)}, (SELECT median({_known(name)}::DOUBLE) FROM applicants))"
+    return f"coalesce({known(name)}, (SELECT median({known(name)}::DOUBLE) FROM applicants))"
 
 
 def _melted(source: str, columns: list[str], keep: str) -> str:
-    values = ", ".join(f"{_known(name)}::DOUBLE" for name in columns)
+    values = ", ".join(f"{known(name)}::DOUBLE" for name in columns)
     return f"SELECT {keep}, unnest({columns}) AS feature, unnest([{values}]) AS x FROM {source}"
 
 
@@ -34,9 +31,9 @@ SELECT * EXCLUDE (defaulted), late_30_59 + late_60_89 + late_90 AS total_late_pa
     if(utilization > 0.7, 1, 0) AS high_utilization,
     {quotient("debt_ratio", "dependents + 1")} AS debt_per_dependent, defaulted
 FROM (
-    SELECT applicant_id, {_capped(_known("utilization"), 1)} AS utilization, age,
+    SELECT applicant_id, {_capped(known("utilization"), 1)} AS utilization, age,
         {_capped("late_30_59", 10)} AS late_30_59,
-        {_capped(_known("debt_ratio"), 10)} AS debt_ratio,
+        {_capped(known("debt_ratio"), 10)} AS debt_ratio,
         {_capped(_filled("monthly_income"), 30000)} AS monthly_income, open_lines,
         {_capped("late_90", 10)} AS late_90, real_estate_loans,
         {_capped("late_60_89", 10)} AS late_60_89, {_filled("dependents")} AS dependents, defaulted
@@ -75,7 +72,7 @@ SELECT feature AS column_name, count(*) - count(x) AS n_missing,
     100 * n_missing / count(*) AS pct_missing, count(DISTINCT x) AS n_unique, min(x) AS min_value,
     max(x) AS max_value, avg(x) AS mean, median(x) AS median,
     count(*) - (
-        SELECT count(*) FROM (SELECT DISTINCT {", ".join(map(_known, _AUDITED))} FROM applicants)
+        SELECT count(*) FROM (SELECT DISTINCT {", ".join(map(known, _AUDITED))} FROM applicants)
     ) AS duplicate_rows
 FROM ({_melted("applicants", _AUDITED, "applicant_id")}) GROUP BY 1
 """

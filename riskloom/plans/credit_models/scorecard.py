@@ -24,7 +24,9 @@ def build_scorecard(
     evidence = [f"woe_{name}" for name in FEATURES]
     # Applicants in the same bins are alike to the model, so it is fitted on their counts.
     alike = encode(prepared.where(is_labelled()), bins).groupBy(LABEL, *evidence).count()
-    coefficients, intercept = fit_coefficients(alike, F.array(*evidence), LABEL, F.col("count"))
+    coefficients, intercept = fit_coefficients(
+        alike, F.array(*evidence), LABEL, weight=F.col("count"), polish=True
+    )
 
     per_log_odds = doubling / math.log(2)
     base = (anchor - per_log_odds * (math.log(anchor_odds) + intercept)) / len(FEATURES)

@@ -48,11 +48,10 @@ def study_rows(applicants: DataFrame) -> DataFrame:
     return earning.select("applicant_id", LABEL, *STUDY_FEATURES).dropna()
 
 
-def fit_study_model(rows: DataFrame, tolerance: float = 1e-12) -> LogisticModel:
+def fit_study_model(rows: DataFrame, precise: bool = True) -> LogisticModel:
     """A ridge-penalised logistic model in which goods and bads weigh the same in total."""
-    return LogisticModel.fit(
-        rows, STUDY_FEATURES, LABEL, balanced=True, ridge=1.0, tolerance=tolerance
-    )
+    settings = {"tolerance": 1e-6, "polish": True} if precise else {"tolerance": 1e-3}
+    return LogisticModel.fit(rows, STUDY_FEATURES, LABEL, balanced=True, ridge=1.0, **settings)
 
 
 def odds_ratios(applicants: DataFrame, standard_error: float = 0.05) -> DataFrame:
@@ -109,7 +108,7 @@ def cross_validate(train: DataFrame) -> list[float]:
 
     def held_out(fold: int) -> DataFrame:
         try:
-            pd = fit_study_model(train.where(F.col("fold") != fold), tolerance=1e-3).probability()
+            pd = fit_study_model(train.where(F.col("fold") != fold), precise=False).probability()
         except OneLabelError:
             pd = F.lit(None)
         return train.where(F.col("fold") == fold).select("fold", LABEL, pd.alias("pd"))

@@ -2,6 +2,7 @@
 
 from riskloom.plans.sql_terms import (
     MONEY,
+    known,
     month_of,
     period_of,
     probability,
@@ -187,7 +188,7 @@ WITH latest AS (
     WHERE {probability("pd")} AND {utc("scored_at")} < DATE '2025-07-01'
     QUALIFY row_number() OVER (PARTITION BY loan_id ORDER BY scored_at DESC, score_id DESC) = 1
 ), staged AS (
-    SELECT loan_id, if(isnan(origination_pd), NULL, origination_pd) AS at_signing,
+    SELECT loan_id, {known("origination_pd")} AS at_signing,
         coalesce(scored, at_signing) AS pd,
         CASE WHEN dpd >= 90 THEN 3 WHEN dpd > 30 OR pd > 2 * at_signing THEN 2 ELSE 1 END AS stage,
         principal_balance::DOUBLE + greatest(credit_limit - principal_balance, 0) / 2 AS ead,

@@ -45,9 +45,17 @@ def number(text: str) -> str:
     return f"if({plain}, try_cast({text} AS DOUBLE), NULL)"
 
 
+def known(value: str) -> str:
+    """A number with NaN turned into null.
+
+    The test is on its text, because DuckDB may answer ``isnan`` from file statistics that omit NaN.
+    """
+    return f"if({value}::VARCHAR LIKE '%nan', NULL, {value})"
+
+
 def probability(value: str) -> str:
-    """Whether a value lies from 0 to 1. File statistics ignore NaN, so it needs its own test."""
-    return f"({value} BETWEEN 0 AND 1 AND NOT isnan({value}))"
+    """Whether a value lies from 0 to 1."""
+    return f"({value} BETWEEN 0 AND 1 AND {known(value)} IS NOT NULL)"
 
 
 def points(pd: str) -> str:

@@ -20,6 +20,39 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
     return {name: rows for build in builders for name, rows in build(generator).items()}
 
 
+def learnable_applicants(seed: int = 7) -> list[dict]:
+    """Applicants whose features do predict default, with odd rows and repeats mixed in."""
+    generator, rows = random.Random(seed), []
+    for _ in range(1500):
+        risk = generator.gauss()
+        signs = [risk + generator.gauss() for _ in range(7)]
+        income = round(generator.lognormvariate(8.5, 0.6))
+        rows.append(
+            {
+                "utilization": 1 / (1 + math.exp(1 - signs[0])),
+                "age": round(48 - 6 * signs[1]),
+                "late_30_59": max(0, round(signs[2])),
+                "debt_ratio": generator.expovariate(2),
+                "monthly_income": generator.choice([None, income, income, income]),
+                "open_lines": generator.randrange(20),
+                "late_90": max(0, round(signs[3] - 1)),
+                "real_estate_loans": generator.randrange(3),
+                "late_60_89": max(0, round(signs[4] - 1)),
+                "dependents": generator.randrange(4),
+                "months_on_book": generator.randrange(-1, 80),
+                "products": generator.randrange(1, 4),
+                "total_debt": income * generator.expovariate(1 / 12),
+                "worst_dpd": 30 * max(0, round(signs[5])),
+                "inquiries": generator.randrange(6),
+                "bureau_score": generator.choice([NAN, *[700 - 40 * signs[6]] * 40]),
+                "defaulted": generator.choice([None, *[int(risk + generator.gauss() > 1.6)] * 9]),
+            }
+        )
+    odd = _applicants(generator)["applicants"]
+    rows += [generator.choice(rows) | values for values in odd[:40]] + generator.choices(rows, k=20)
+    return [row | {"applicant_id": number} for number, row in enumerate(rows)]
+
+
 def _rows(generator: random.Random, key: str, count: int, **choices: list) -> list[dict]:
     return [
         {key: number} | {name: generator.choice(values) for name, values in choices.items()}

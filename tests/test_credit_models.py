@@ -14,8 +14,10 @@ from riskloom.plans.applicants.sql import APPLICANT_PREPARATION, APPLICANT_VALID
 from riskloom.plans.credit_models import boosting, queries, scoring, study
 from riskloom.plans.credit_models.segmentation import SEGMENT_FEATURES
 from riskloom.sources.tables import read_table
+from tests.odd_data import learnable_applicants
 from tests.support import (
     by_id,
+    data_folder,
     logged,
     newton_logistic,
     pairwise_auc,
@@ -26,9 +28,19 @@ from tests.support import (
 )
 
 
+@pytest.fixture(scope="module", params=["built", "sample"])
+def data_dir(request, tmp_path_factory, sample_dir) -> str:
+    if request.param == "sample":
+        return sample_dir
+    return data_folder(tmp_path_factory.mktemp("applicants"), applicants=learnable_applicants())
+
+
 @pytest.fixture(scope="module")
-def prepared(sample_dir) -> pd.DataFrame:
-    return by_id(run_sql(sample_dir, APPLICANT_PREPARATION))
+def prepared(data_dir) -> pd.DataFrame:
+    """The model features, with ``turned_down`` and only the labels 0 and 1."""
+    rows = by_id(run_sql(data_dir, APPLICANT_PREPARATION))
+    label = rows.defaulted
+    return rows.assign(turned_down=label.isna(), defaulted=label.where(label.isin([0, 1])))
 
 
 @pytest.fixture(scope="module")
@@ -37,8 +49,9 @@ def segment_points(prepared) -> np.ndarray:
 
 
 @pytest.fixture(scope="module")
-def study_inputs(sample_dir) -> pd.DataFrame:
-    rows = by_id(run_sql(sample_dir, "FROM applicants")).query("monthly_income > 0")
+def study_inputs(data_dir) -> pd.DataFrame:
+    rows = by_id(run_sql(data_dir, "FROM applicants"))
+    rows = rows.query("monthly_income > 0 and months_on_book >= 0 and defaulted in (0, 1)")
     dti = (rows.total_debt / (12 * rows.monthly_income)).clip(0, 5)
     logs = {
         "log_income": np.log1p(rows.monthly_income), "log_months": np.log1p(rows.months_on_book)
@@ -87,24 +100,24 @@ def best_inertia(points: np.ndarray, k: int, runs: int) -> float:
     return min(costs)
 
 
-def test_odds_ratios_are_those_of_the_optimum(spark, sample_dir, study_inputs):
-    found = queries.logistic_odds_ratios(spark, sample_dir).toPandas().set_index("feature")
+def test_odds_ratios_are_those_of_the_optimum(spark, data_dir, study_inputs):
+    found = queries.logistic_odds_ratios(spark, data_dir).toPandas().set_index("feature")
     optimum = study_optimum(study_inputs)[:-1]
-    np.testing.assert_allclose(found.coefficient[study.STUDY_FEATURES], optimum, atol=1e-6)
+    np.testing.assert_allclose(found.coefficient[study.STUDY_FEATURES], optimum, atol=1e-10)
     np.testing.assert_allclose(
         found.odds_low[study.STUDY_FEATURES], np.exp(optimum - 0.098), atol=1e-5
     )
 
 
-def test_odds_ratios_need_both_labels_and_ignore_constants(spark, tiny_dir):
-    applicants = read_table(spark, tiny_dir, "applicants")
+def test_odds_ratios_need_both_labels_and_ignore_constants(spark, data_dir):
+    applicants = read_table(spark, data_dir, "applicants")
     assert study.odds_ratios(applicants.where("defaulted = 0")).count() == 0
     ratios = study.odds_ratios(applicants.where("products = 2"))
     assert ratios.where("feature = 'products'").first().odds_ratio == 1
 
 
-def test_the_study_fits_on_train_rows_only(spark, sample_dir, study_inputs, tmp_path):
-    result = by_id(queries.logistic_default_model(spark, sample_dir, str(tmp_path)))
+def test_the_study_fits_on_train_rows_only(spark, data_dir, study_inputs, tmp_path):
+    result = by_id(queries.logistic_default_model(spark, data_dir, str(tmp_path)))
     assert result.index.equals(study_inputs.index)
     train, test = study_inputs[result.split == "train"], result[result.split == "test"]
     features = study.STUDY_FEATURES
@@ -126,12 +139,12 @@ def test_the_study_fits_on_train_rows_only(spark, sample_dir, study_inputs, tmp_
     )
 
 
-def test_scorecard_points_follow_the_best_fit(spark, sample_dir, prepared, tmp_path):
-    card = queries.woe_scorecard(spark, sample_dir, str(tmp_path)).toPandas()
+def test_scorecard_points_follow_the_best_fit(spark, data_dir, prepared, tmp_path):
+    card = queries.woe_scorecard(spark, data_dir, str(tmp_path)).toPandas()
     labels = prepared.defaulted.dropna()
-    evidence = by_id(run_sql(sample_dir, WOE_ENCODING)).loc[labels.index].to_numpy()
+    evidence = by_id(run_sql(data_dir, WOE_ENCODING)).loc[labels.index].to_numpy()
     fit = np.append(card.groupby("feature").coefficient.first()[FEATURES], card.intercept[0])
-    np.testing.assert_allclose(fit, newton_logistic(evidence, labels.to_numpy()), atol=0.01)
+    np.testing.assert_allclose(fit, newton_logistic(evidence, labels.to_numpy()), atol=1e-8)
     points = (600 - 50 * math.log2(19)) / 10 - 50 / math.log(2) * (
         card.coefficient * card.woe + card.intercept / 10
     )
@@ -139,19 +152,20 @@ def test_scorecard_points_follow_the_best_fit(spark, sample_dir, prepared, tmp_p
     assert len(read_export(tmp_path / "scorecard")) == len(card)
 
 
-def test_rejects_enter_with_weights_that_sum_to_one(spark, sample_dir, prepared):
-    rows = by_id(queries.reject_inference(spark, sample_dir))
-    assert rows.groupby(level=0).size().tolist() == (1 + prepared.defaulted.isna()).tolist()
+def test_rejects_enter_with_weights_that_sum_to_one(spark, data_dir, prepared):
+    rows = by_id(queries.reject_inference(spark, data_dir))
+    copies = prepared.defaulted.notna() + 2 * prepared.turned_down
+    assert rows.groupby(level=0).size().to_dict() == copies[copies > 0].to_dict()
     np.testing.assert_allclose(rows.groupby(level=0).weight.sum(), 1)
     assert np.average(rows.pd - rows.label, weights=rows.weight) == pytest.approx(0, abs=0.001)
     assert labelled_auc(prepared, rows[~rows.inferred].pd) >= 0.72
-    pilot = queries.reject_pilot_sample(spark, sample_dir, share=0.5)
-    assert prepared.defaulted[by_id(pilot).index].isna().all()
-    assert pilot.count() == pytest.approx(prepared.defaulted.isna().sum() / 2, rel=0.2)
+    pilot = queries.reject_pilot_sample(spark, data_dir, share=0.5)
+    assert prepared.turned_down[by_id(pilot).index].all()
+    assert pilot.count() == pytest.approx(prepared.turned_down.sum() / 2, rel=0.2)
 
 
-def test_the_search_saves_and_logs_its_best_trial(spark, sample_dir, prepared, tmp_path):
-    trials = queries.boosted_default_training(spark, sample_dir, str(tmp_path)).toPandas()
+def test_the_search_saves_and_logs_its_best_trial(spark, data_dir, prepared, tmp_path):
+    trials = queries.boosted_default_training(spark, data_dir, str(tmp_path)).toPandas()
     [best] = trials[trials.is_best].itertuples()
     assert trials.learning_rate.nunique() == len(trials) >= 2
     assert trials.cv_auc.tolist() == pytest.approx([sum(aucs) / 5 for aucs in trials.fold_aucs])
@@ -159,12 +173,12 @@ def test_the_search_saves_and_logs_its_best_trial(spark, sample_dir, prepared, t
     assert (best.n, trials.gini.count()) == (prepared.defaulted.count(), 1)
     assert logged(tmp_path)["cv_auc"] == best.cv_auc
     saved = scoring.Scorer.load(spark, str(tmp_path), scoring.BOOSTED)
-    rescored = by_id(saved.score(read_table(spark, sample_dir, "applicants")))
+    rescored = by_id(saved.score(read_table(spark, data_dir, "applicants")))
     assert 2 * labelled_auc(prepared, rescored.pd.round(12)) - 1 == pytest.approx(best.gini)
 
 
-def test_the_blend_is_weighted_by_held_out_auc(spark, sample_dir, tmp_path):
-    rows = by_id(queries.out_of_fold_ensemble(spark, sample_dir, str(tmp_path)))
+def test_the_blend_is_weighted_by_held_out_auc(spark, data_dir, tmp_path):
+    rows = by_id(queries.out_of_fold_ensemble(spark, data_dir, str(tmp_path)))
     assert rows.groupby(["defaulted", "fold"]).size().groupby("defaulted").agg(np.ptp).max() <= 1
     aucs = {name: pairwise_auc(rows.defaulted, rows[name]) for name in rows.columns[2:]}
     assert min(aucs.values()) >= 0.66
@@ -177,11 +191,11 @@ def test_the_blend_is_weighted_by_held_out_auc(spark, sample_dir, tmp_path):
     assert report[report.fold.isna()].set_index("model").auc.to_dict() == pytest.approx(aucs)
 
 
-def test_tree_impacts_are_shapley_values(spark, tiny_dir, tmp_path):
-    explained = by_id(queries.boosted_score_explanations(spark, tiny_dir, str(tmp_path)))
+def test_tree_impacts_are_shapley_values(spark, data_dir, tmp_path):
+    explained = by_id(queries.boosted_score_explanations(spark, data_dir, str(tmp_path)))
     model = GBTClassificationModel.load(str(tmp_path / "boosted_trees"))
     scorer = scoring.Scorer.load(spark, str(tmp_path), scoring.BOOSTED)
-    inputs = scorer.preparation.apply(read_table(spark, tiny_dir, "applicants")).select(
+    inputs = scorer.preparation.apply(read_table(spark, data_dir, "applicants")).select(
         "applicant_id",
         boosting.tree_inputs().alias("x"),
         array_to_vector(boosting.tree_inputs()).alias("features"),
@@ -221,8 +235,8 @@ def tree_value(nodes: dict, at: int, x: np.ndarray, known: set) -> float:
     return np.average([tree_value(nodes, child, x, known) for child in children], weights=sizes)
 
 
-def test_impacts_add_up_to_the_log_odds(spark, sample_dir, prepared, tmp_path):
-    rows = by_id(queries.score_explanations(spark, sample_dir, str(tmp_path)))
+def test_impacts_add_up_to_the_log_odds(spark, data_dir, prepared, tmp_path):
+    rows = by_id(queries.score_explanations(spark, data_dir, str(tmp_path)))
     impacts = np.stack(rows.impacts)
     np.testing.assert_allclose(
         rows.base_value + impacts.sum(axis=1), np.log(rows.pd / (1 - rows.pd)), atol=1e-6
@@ -237,9 +251,9 @@ def test_impacts_add_up_to_the_log_odds(spark, sample_dir, prepared, tmp_path):
     )
 
 
-def test_a_request_scores_the_same_alone_as_in_a_batch(spark, sample_dir, prepared, tmp_path):
-    rows = by_id(queries.applicant_batch_scoring(spark, sample_dir, str(tmp_path)))
-    verdicts = by_id(run_sql(sample_dir, APPLICANT_VALIDATION))
+def test_a_request_scores_the_same_alone_as_in_a_batch(spark, data_dir, prepared, tmp_path):
+    rows = by_id(queries.applicant_batch_scoring(spark, data_dir, str(tmp_path)))
+    verdicts = by_id(run_sql(data_dir, APPLICANT_VALIDATION))
     assert rows.index.equals(verdicts[verdicts.valid].index)
     assert len(stored(tmp_path / "quarantine")) == (~verdicts.valid).sum()
     assert labelled_auc(prepared, rows.pd) >= 0.72
@@ -247,7 +261,7 @@ def test_a_request_scores_the_same_alone_as_in_a_batch(spark, sample_dir, prepar
     sizes = np.array([[abs(each["impact"]) for each in top] for top in rows.top_features])
     assert sizes.shape[1] == 5 and (np.diff(sizes) <= 0).all()
 
-    raw = by_id(read_table(spark, sample_dir, "applicants")).loc[rows.index]
+    raw = by_id(read_table(spark, data_dir, "applicants")).loc[rows.index]
     request = raw[raw.monthly_income.isna()][FEATURES].head(1).convert_dtypes()
     request.reset_index().to_json(tmp_path / "request.json", orient="records", lines=True)
     alone = by_id(
@@ -256,15 +270,15 @@ def test_a_request_scores_the_same_alone_as_in_a_batch(spark, sample_dir, prepar
     pd.testing.assert_frame_equal(alone, rows.loc[request.index])
 
 
-def test_projection_is_that_of_the_principal_axes(spark, sample_dir, segment_points):
+def test_projection_is_that_of_the_principal_axes(spark, data_dir, segment_points):
     axes = np.linalg.svd(segment_points, full_matrices=False).Vh[:2]
     axes *= np.sign([[axis[np.abs(axis).argmax()]] for axis in axes])
-    projected = by_id(queries.applicant_projection(spark, sample_dir))
+    projected = by_id(queries.applicant_projection(spark, data_dir))
     np.testing.assert_allclose(projected, segment_points @ axes.T, atol=1e-8)
 
 
-def test_segments_are_tight_and_settled(spark, sample_dir, prepared, segment_points, tmp_path):
-    rows = by_id(queries.applicant_segmentation(spark, sample_dir, str(tmp_path)))
+def test_segments_are_tight_and_settled(spark, data_dir, prepared, segment_points, tmp_path):
+    rows = by_id(queries.applicant_segmentation(spark, data_dir, str(tmp_path)))
     _, spreads, axes = np.linalg.svd(segment_points, full_matrices=False)
     points = (
         segment_points @ axes[: np.argmax(np.cumsum(spreads**2) > 0.95 * np.sum(spreads**2)) + 1].T
@@ -283,8 +297,8 @@ def test_segments_are_tight_and_settled(spark, sample_dir, prepared, segment_poi
     )
 
 
-def test_the_sweep_reports_each_clustering_truly(spark, sample_dir, segment_points):
-    sweep = queries.cluster_count_sweep(spark, sample_dir).collect()
+def test_the_sweep_reports_each_clustering_truly(spark, data_dir, segment_points):
+    sweep = queries.cluster_count_sweep(spark, data_dir).collect()
     assert [row.k for row in sweep] == list(range(2, 9))
     for row in sweep:
         squares = squares_to(segment_points, row.centers)

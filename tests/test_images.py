@@ -146,6 +146,24 @@ def test_measurements_agree_with_the_jvm_decoder(spark, sample_dir, sample_tree)
     )
 
 
+def test_only_decodable_pictures_in_class_folders_are_measured(spark):
+    grey, red = encode_png(np.full((2, 3), 0.2)), encode_png(np.tile([1.0, 0, 0], (4, 5, 1)))
+    pictures = {"val/NORMAL/a.JPG": grey, "val/NORMAL/b.png": red, "test/NORMAL/c.png": grey}
+    # Made-up files: hollow, cut off, misnamed and misplaced.
+    others = {"val/NORMAL/d.png": PNG_START + PNG_END, "val/NORMAL/e.png": grey[:-1]}
+    others |= {"val/NORMAL/f.txt": grey, "val/other/g.png": grey, "val/NORMAL/h/i.png": grey}
+    files = files_of(spark, pictures | others)
+    assert rows_of(pixels.measurements(files).select("width", "height", "mean_intensity")) == [
+        (3, 2, pytest.approx(0.2)),
+        (3, 2, pytest.approx(0.2)),
+        (5, 4, pytest.approx(0.299)),
+    ]
+    widths = pixels.size_profile(files).where("measure = 'width'").select("n", "std", "q1")
+    assert rows_of(widths) == [(1, None, 3), (2, pytest.approx(2**0.5), 3.5)]
+    levels = pixels.grey_histogram(files).where("split = 'val' AND pixels > 0")
+    assert rows_of(levels.select("grey_level", "pixels")) == [(51, 6), (76, 20)]
+
+
 def test_a_folder_tree_has_the_inventory_of_its_table(spark, sample_dir, sample_tree):
     assert_same_rows(
         catalog.inventory(catalog.read_files(spark, sample_tree)),

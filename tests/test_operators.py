@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.operators import clustering, neighbours, ranking, skew
+from riskloom.operators.logistic import fit_coefficients
 from riskloom.operators.quantiles import Distribution, quantile_by
 from riskloom.operators.running import running_totals
 from riskloom.operators.sampling import random_sample, stratified_split
@@ -147,6 +148,16 @@ def test_a_stratified_split_has_exact_sizes_whatever_the_layout(spark):
     assert split.where("split = 'test'").agg(F.avg("id")).first()[0] == pytest.approx(500, abs=50)
 
 
+def test_a_logistic_fit_survives_separable_and_repeated_features(spark):
+    rows = spark.range(40).select(
+        F.array("id", "id", F.lit(1)).cast("array<double>").alias("x"),
+        (F.col("id") >= 30).cast("int").alias("y"),
+    )
+    (first, second, constant), intercept = fit_coefficients(rows, F.col("x"), "y", polish=True)
+    log_odds = (first + second) * np.array([29, 30]) + constant + intercept
+    assert log_odds[0] < -3 and log_odds[1] > 3
+
+
 def test_a_random_sample_is_repeatable(spark):
     sample = random_sample(spark.range(500), "id", 20, seed=1)
     assert sample.count() == 20

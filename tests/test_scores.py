@@ -70,12 +70,12 @@ def test_sketched_auc_keeps_its_error_bound(spark, data_dir, known):
         assert row.alert == (row.dev_auc is not None and row.dev_auc - row.auc > 0.03)
 
 
-def test_a_larger_share_keeps_the_challengers_loans(spark, sample_dir):
+def test_a_larger_share_keeps_the_challengers_loans(spark, data_dir):
     tenth, fifth = (
-        queries.challenger_assignment(spark, sample_dir, share).where(F.col("arm") == "challenger")
+        queries.challenger_assignment(spark, data_dir, share).where(F.col("arm") == "challenger")
         for share in (0.1, 0.2)
     )
-    loans = queries.challenger_assignment(spark, sample_dir).count()
+    loans = queries.challenger_assignment(spark, data_dir).count()
     assert tenth.count() == pytest.approx(loans / 10, abs=loans**0.5)
     assert tenth.subtract(fifth).isEmpty()
     with pytest.raises(ValueError, match="share"):
