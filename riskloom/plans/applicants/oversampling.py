@@ -8,6 +8,7 @@ from riskloom.functions.numbers import draw
 from riskloom.operators.distributions import Standardiser
 from riskloom.operators.neighbours import nearest_neighbours
 from riskloom.operators.sampling import shuffle
+from riskloom.operators.skew import broadcast_if_small
 from riskloom.plans.applicants.features import FEATURES, LABEL
 from riskloom.plans.policy import SEED
 from riskloom.session import materialize, shuffle_partitions, small_table
@@ -66,6 +67,6 @@ def synthetic_bads(prepared: DataFrame, neighbours: int = 5, seed: int = SEED) -
     )
     ends = bads.select(F.col("id").alias("neighbor_id"), F.col("features").alias("end"))
     between = F.zip_with("start", "end", lambda a, b: a + F.col("fraction") * (b - a))
-    return copies.join(ends, "neighbor_id").select(
+    return copies.join(broadcast_if_small(ends), "neighbor_id").select(
         "base_id", "copy_no", "neighbor_id", "fraction", between.alias("features")
     )

@@ -4,15 +4,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.dates import month_label, month_number
+from riskloom.operators.skew import lookup
 
 
 def with_borrowers(loans: DataFrame, borrowers: DataFrame, how: str = "inner") -> DataFrame:
-    """Loans with their borrower's columns and their ``vintage``, the month they were paid out.
-
-    Both sides are plain scans, so adaptive execution splits the join if one client dominates.
-    """
+    """Loans with their borrower's columns and their ``vintage``, the month they were paid out."""
     vintage = month_label("disbursed_on")
-    return loans.join(borrowers, "client_id", how).withColumn("vintage", vintage)
+    return lookup(loans, borrowers, ["client_id"], how).withColumn("vintage", vintage)
 
 
 def with_previous_close(balances: DataFrame, *columns: str) -> DataFrame:

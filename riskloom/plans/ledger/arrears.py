@@ -74,13 +74,12 @@ def days_past_due(
     first_unpaid_due = F.when(
         settled < F.col("term_months"), F.add_months("disbursed_on", (settled + 1).cast("int"))
     )
-    overdue = (
-        loans.join(paid, "loan_id", "left")
+    return (
+        with_borrowers(loans, borrowers)
+        .join(paid, "loan_id", "left")
         .withColumn("first_unpaid_due", first_unpaid_due)
         .where(F.col("first_unpaid_due") < as_of)
+        .select("loan_id", "client_id", "name", "segment", "first_unpaid_due")
         .withColumn("dpd", F.datediff(F.lit(as_of), "first_unpaid_due"))
         .withColumn("bucket", band("dpd", INSTALLMENT_BUCKETS))
     )
-    return with_borrowers(overdue, borrowers).select(
-        "loan_id", "client_id", "name", "segment", "first_unpaid_due", "dpd", "bucket"
-    )

@@ -10,6 +10,7 @@ from riskloom.functions.dates import midnight
 from riskloom.functions.numbers import clip, logit, sigmoid
 from riskloom.operators.classification import brier
 from riskloom.operators.ranking import score_counts
+from riskloom.operators.skew import broadcast_if_small
 from riskloom.plans.policy import SCORE_DEVELOPMENT_END
 from riskloom.plans.scores.validation import MODEL, with_outcome
 from riskloom.session import small_table
@@ -47,7 +48,7 @@ def fit_sigmoids(scores: DataFrame, development_end: date = SCORE_DEVELOPMENT_EN
 def calibrate(scores: DataFrame, sigmoids: DataFrame) -> DataFrame:
     """Add ``calibrated_pd``; it is null for models without a sigmoid."""
     calibrated = sigmoid(F.col("slope") * _margin() + F.col("intercept"))
-    joined = scores.join(sigmoids, "model", "left")
+    joined = scores.join(broadcast_if_small(sigmoids), "model", "left")
     return joined.select(*scores.columns, calibrated.alias("calibrated_pd"))
 
 
@@ -101,7 +102,7 @@ def _loss_terms(counts: DataFrame, trials: list[tuple]) -> DataFrame:
     target = F.col("bads") * F.col("high") + (n - F.col("bads")) * F.col("low")
     softplus = F.greatest(z, F.lit(0.0)) + F.log1p(F.exp(-F.abs(z)))
     return (
-        counts.join(small_table(counts.sparkSession, trials, schema), "model")
+        counts.join(broadcast_if_small(small_table(counts.sparkSession, trials, schema)), "model")
         .withColumn("z", F.col("slope") * x + F.col("intercept"))
         .groupBy("model")
         .agg(

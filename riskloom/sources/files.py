@@ -27,7 +27,17 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file."""
+def set_flag(spark: SparkSession, path: str, raised: bool) -> None:
+    """Keep a yes or no in a file of one byte or none, so that a write cut short reads as no."""
     system, location = _locate(spark, path)
-    system.createNewFile(location)
+    stream = system.create(location, True)
+    try:
+        stream.writeBytes("1" if raised else "")
+    finally:
+        stream.close()
+
+
+def flag(spark: SparkSession, path: str) -> bool:
+    """What ``set_flag`` last wrote; no if it never did."""
+    system, location = _locate(spark, path)
+    return system.exists(location) and system.getFileStatus(location).getLen() > 0

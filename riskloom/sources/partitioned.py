@@ -73,12 +73,12 @@ class PartitionedTable:
         merged = unchanged.unionByName(changes).withColumn("_is_row", F.lit(True))
         merged = merged.unionByName(markers, allowMissingColumns=True)
         merged.write.mode("overwrite").parquet(self._merged)
+        files.set_flag(self.spark, self._pending, True)
         self.recover()
 
     def recover(self) -> None:
         """Publish a completed merge that has not reached the table yet."""
-        complete, published = f"{self._merged}/_SUCCESS", f"{self._merged}/_PUBLISHED"
-        if not files.exists(self.spark, complete) or files.exists(self.spark, published):
+        if not files.flag(self.spark, self._pending):
             return
         reader = self.spark.read.schema(StructType(list(self.schema)).add("_is_row", "boolean"))
         merged = reader.parquet(f"{self._merged}/part-*")
@@ -86,11 +86,15 @@ class PartitionedTable:
         sizes = merged.groupBy(self.partition).agg(F.count("_is_row").alias("rows"))
         for emptied, _ in sizes.where("rows = 0").collect():
             self.replace(self.read([]), emptied)
-        files.touch(self.spark, published)
+        files.set_flag(self.spark, self._pending, False)
 
     @property
     def _merged(self) -> str:
         return f"{self.path}/_merged"
 
+    @property
+    def _pending(self) -> str:
+        return f"{self.path}/_MERGE_PENDING"
+
     def _folder(self, value: object) -> str:
         return f"{self.path}/{self.partition}={value}"

@@ -15,7 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from riskloom.functions.numbers import ColumnOrName, column
-from riskloom.session import concurrently, materialize
+from riskloom.operators.skew import lookup
+from riskloom.session import concurrently
 from riskloom.sources import files
 from riskloom.sources.partitioned import PartitionedTable, replace_partitions
 from riskloom.sources.schemas import DATE, ID, table
@@ -99,9 +100,10 @@ class StreamJob(ABC):
         """Start or resume. Without an ``interval`` the query ends once it has caught up."""
         progress = inside(self.folder, "progress")
         layout = f"{self.folder}/_SPANS_{self.spans.days}"
-        if files.exists(self.spark, progress) and not files.exists(self.spark, layout):
+        if not files.exists(self.spark, progress):
+            files.set_flag(self.spark, layout, True)
+        elif not files.flag(self.spark, layout):
             raise ValueError(f"{self.folder} was begun with other days per partition")
-        files.touch(self.spark, layout)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.prepare(*feeds).writeStream.outputMode(self.output_mode).trigger(**trigger)
         return writer.option("checkpointLocation", progress).foreachBatch(self.process).start()
@@ -137,6 +139,4 @@ def affected(rows: DataFrame, arrivals: DataFrame, key: Sequence[str], batch_id:
     """The rows that share their key with one of this batch's journal rows in ``arrivals``."""
     if batch_id == 0:
         return rows
-    # Stored keys join like a plain table, which lets adaptive execution split a hot one.
-    keys = materialize(arrivals.where(F.col(BATCH) == batch_id).select(*key).distinct())
-    return rows.join(keys, list(key), "semi")
+    return lookup(rows, arrivals.where(F.col(BATCH) == batch_id).select(*key).distinct(), key)

@@ -23,6 +23,8 @@ STATED = {
 SKEW_AWARE = [
     "running_balance_alerts",
     "booking_billing_reconciliation",
+    "par30_by_vintage",
+    "vintage_backtest",
     "agent_productivity",
     "broken_promises",
     "crm_master_mart",

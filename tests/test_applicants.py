@@ -128,7 +128,11 @@ def test_supervised_bins_beat_the_best_decile_cut(spark, data_dir, labelled):
         )
 
 
-def test_synthetic_bads_lie_between_near_neighbours(spark, data_dir, labelled):
+@pytest.mark.parametrize("copies_at_once", [1, 1000])
+def test_synthetic_bads_lie_between_near_neighbours(
+    spark, data_dir, labelled, monkeypatch, copies_at_once
+):
+    monkeypatch.setattr(oversampling, "COPIES_AT_ONCE", copies_at_once)
     training = labelled.dropna(subset=FEATURES)
     bads = training[training.defaulted == 1][FEATURES]
     rows = queries.minority_oversampling(spark, data_dir).toPandas()
