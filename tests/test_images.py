@@ -85,6 +85,15 @@ def test_pictures_survive_both_formats(spark, channels):
     assert lossy.mean() == pytest.approx(grey.mean(), abs=0.002)
 
 
+def test_jpeg_restart_markers(spark):
+    block = rewritten_by_jvm(spark, gradient()[:8, :8], "jpeg")
+    width_at, scan_at = block.index(b"\xff\xc0") + 7, block.index(b"\xff\xda")
+    header = block[:width_at] + (16).to_bytes(2) + block[width_at + 2 : scan_at]
+    restart_every_block, restart = bytes.fromhex("FFDD00040001"), bytes.fromhex("FFD0")
+    twice = header + restart_every_block + block[scan_at:-2] + restart + block[scan_at + 10 :]
+    np.testing.assert_array_equal(decode_grey(twice), np.tile(decode_grey(block), 2))
+
+
 def test_png_filters_palettes_and_interlacing(spark, tmp_path):
     generator = random.Random(1)
 
