@@ -90,7 +90,10 @@ def fit_classifier(files: DataFrame, image_size: int = IMAGE_SIZE) -> tuple[Pict
 def train_classifier(
     spark: SparkSession, data_path: str, model_dir: str, image_size: int = IMAGE_SIZE
 ) -> DataFrame:
-    """Fit, save and log the classifier; return the test pictures at the threshold of best F1."""
+    """Fit, save and log the classifier; return the test pictures at the threshold of best F1.
+
+    The threshold is chosen on those same pictures, so of the logged figures only AUC is unbiased.
+    """
     files = catalog.read_files(spark, data_path)
     model, choice = fit_classifier(files, image_size)
     tested = materialize(

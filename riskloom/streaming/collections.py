@@ -78,7 +78,10 @@ class ContactsAndPayments(StreamJob):
 
 
 class PromiseOutcomes(ContactsAndPayments):
-    """Keeps the table ``outcomes``: whether each promise to pay is kept, broken or still open."""
+    """Keeps the table ``outcomes``: whether each promise to pay is kept, broken or still open.
+
+    Deadlines are judged against ``as_of``, so start the job anew for each day.
+    """
 
     contact_result = matching.PROMISES
 
