@@ -21,23 +21,23 @@ from riskloom.session import small_table
 
 THRESHOLD = 0.5
 SENTENCE_ENDS = ".!?\n。！？"
-STEM_LETTERS = 4, 6
+STEM_LETTERS = range(3, 9)
 
 # The log-odds of a sentence before its cues are added. A cue starts at even odds.
 BIAS = -6.0
 
 # A cue is at least this much more common in toxic documents, with at least this G statistic.
 MIN_LIFT = 2.0
-MIN_EVIDENCE = 10.0
+MIN_EVIDENCE = 6.0
 
 STEPS = 300
 STEP_SIZE = 0.1
-SPARSITY = 0.02
+SPARSITY = 0.2
 
 # However the labels fall, a text without a cue is not rejected.
 MAX_LEAK = 0.25
 
-VERDICT = "struct<score: double, offending: array<struct<start: bigint, end: bigint, score: double>>>"
+VERDICT = "score double, offending array<struct<start: bigint, end: bigint, score: double>>"
 
 
 class Sentences(NamedTuple):
@@ -161,16 +161,17 @@ def _select_cues(sample: DataFrame, max_cues: int) -> np.ndarray:
         for chunk in text_chunks(batches):
             words = Words(chunk["text"])
             word, feature = _features(words)
-            seen = pa.table({"row": words.row[word], "feature": feature})
-            seen = seen.group_by(["row", "feature"], use_threads=False).aggregate([])
-            seen = seen.append_column("toxic", chunk["toxic"].take(seen["row"].combine_chunks()))
-            yield from seen.select(["feature", "toxic"]).to_batches()
+            code, distinct = pd.factorize(feature)
+            code, row = np.divmod(pd.unique(code * len(chunk) + words.row[word]), len(chunk))
+            toxic_code = code[chunk["toxic"].to_numpy()[row] == 1]
+            seen, bad = (np.bincount(each, minlength=len(distinct)) for each in (code, toxic_code))
+            yield pa.record_batch({"feature": distinct, "seen": seen, "bad": bad})
 
     documents, toxic = sample.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
     if toxic in (0, documents):
         return np.zeros(0, np.int64)
-    counts = sample.mapInArrow(present, "feature bigint, toxic int").groupBy("feature")
-    counts = counts.agg(F.count("*").alias("seen"), F.sum("toxic").alias("bad"))
+    counts = sample.mapInArrow(present, "feature bigint, seen bigint, bad bigint")
+    counts = counts.groupBy("feature").agg(F.sum("seen").alias("seen"), F.sum("bad").alias("bad"))
     seen, bad = F.col("seen"), F.col("bad")
 
     def surprise(observed: Column, among: Column, share: float) -> Column:
