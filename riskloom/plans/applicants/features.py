@@ -74,8 +74,13 @@ BUREAU_HEADERS = {
     "NumberOfDependents": "dependents",
 }
 
+# How CSV files of applications write a value that was left out.
+CSV_MISSING = "NA"
 
-def read_applications(spark: SparkSession, path: str, keep_unreadable: bool = False) -> DataFrame:
+
+def read_applications(
+    spark: SparkSession, path: str, keep_unreadable: bool = False, file_format: str | None = None
+) -> DataFrame:
     """Applications from CSV, JSON lines or Parquet. Only the id and the features must be there."""
     others = [name for name in APPLICANTS.names if name not in ("applicant_id", *FEATURES)]
     return read_extract(
@@ -85,7 +90,8 @@ def read_applications(spark: SparkSession, path: str, keep_unreadable: bool = Fa
         headers=BUREAU_HEADERS,
         absent=dict.fromkeys(others, F.lit(None)),
         keep_unreadable=keep_unreadable,
-        nullValue="NA",
+        file_format=file_format,
+        nullValue=CSV_MISSING,
     )
 
 

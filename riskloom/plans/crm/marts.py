@@ -29,13 +29,17 @@ def read_extracts(
     schema: StructType,
     headers: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Unite extracts of one kind by column name, earlier ones first. Notes may span lines."""
-    extracts = []
+    """Unite extracts of one kind by column name, earlier ones first.
+
+    Each is a file or a folder of parts. Only the notes of calls may span lines; Spark cannot split
+    such a file, so large call extracts should come in parts.
+    """
+    extracts, spanning = [], str("explanation" in schema.names)
     for place, path in enumerate(paths):
         row_no = F.monotonically_increasing_id() + (place * LINE_NUMBERS_PER_EXTRACT + 1)
         absent = {"row_no": row_no, "extract_year": F.lit(None)}
         extracts.append(
-            read_extract(spark, path, schema, headers=headers, absent=absent, multiLine="true")
+            read_extract(spark, path, schema, headers=headers, absent=absent, multiLine=spanning)
         )
     return stack(*extracts)
 

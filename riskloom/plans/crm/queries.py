@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.plans.crm import cleaning, conversion, marts
 from riskloom.plans.policy import AS_OF
-from riskloom.session import run_folder
+from riskloom.session import materialize, run_folder
 from riskloom.sources.sinks import export_csv
 from riskloom.sources.tables import read_table, read_tables, table_path
 
@@ -85,5 +85,6 @@ def _calls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _exported(mart: DataFrame, output_dir: str | None, name: str) -> DataFrame:
+    mart = materialize(mart)
     export_csv(mart, output_dir or run_folder(mart.sparkSession, "crm"), name)
     return mart

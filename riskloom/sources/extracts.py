@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from riskloom.sources import files
+
 UNREADABLE = "unreadable_record"
 
 FORMAT_BY_SUFFIX = {
@@ -27,10 +29,14 @@ CSV_DIALECT = {
 }
 
 
-def format_of(path: str) -> str:
-    """The format that a path's suffix stands for; Parquet if it has no known suffix."""
-    suffixes = PurePosixPath(str(path).lower()).suffixes
-    known = [FORMAT_BY_SUFFIX[suffix] for suffix in suffixes if suffix in FORMAT_BY_SUFFIX]
+def format_of(spark: SparkSession, path: str) -> str:
+    """The format that a path's suffix stands for, or that of a folder's files; else Parquet."""
+
+    def named_by(name: str) -> list[str]:
+        suffixes = PurePosixPath(name.lower()).suffixes
+        return [FORMAT_BY_SUFFIX[suffix] for suffix in suffixes if suffix in FORMAT_BY_SUFFIX]
+
+    known = named_by(str(path)) or named_by(files.first_data_file(spark, path) or "")
     return known[-1] if known else "parquet"
 
 
@@ -42,15 +48,18 @@ def read_extract(
     headers: Mapping[str, str] | None = None,
     absent: Mapping[str, Column] | None = None,
     keep_unreadable: bool = False,
+    file_format: str | None = None,
     **csv_options: str,
 ) -> DataFrame:
     """Read a file, folder or glob into exactly the declared columns.
 
+    ``file_format`` is "csv", "json" or "parquet"; by default the names of the files decide.
+
     CSV columns are matched by header, in any order, after renaming through ``headers``. A header
     may lack only the columns that ``absent`` gives a value for. A value that does not fit its type
     becomes null; ``keep_unreadable`` adds the text of such records as the column ``UNREADABLE``.
     """
-    path, file_format = str(path), format_of(path)
+    path, file_format = str(path), file_format or format_of(spark, path)
     if file_format == "parquet":
         rows = spark.read.schema(schema).parquet(path)
         rows = rows.withColumn(UNREADABLE, F.lit(None).cast("string"))

@@ -27,16 +27,33 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
-def set_flag(spark: SparkSession, path: str, raised: bool) -> None:
-    """Keep a yes or no in a file of one byte or none, so that a write cut short reads as no."""
+def first_data_file(spark: SparkSession, folder: str) -> str | None:
+    """The name of one file in a folder that Spark would read; ``None`` if it is not a folder."""
+    system, location = _locate(spark, folder)
+    if system.isDirectory(location):
+        entries = system.listStatusIterator(location)
+        while entries.hasNext():
+            entry = entries.next()
+            if not (name := entry.getPath().getName()).startswith(("_", ".")):
+                return name if entry.isFile() else first_data_file(spark, entry.getPath())
+    return None
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write one small file."""
     system, location = _locate(spark, path)
     stream = system.create(location, True)
     try:
-        stream.writeBytes("1" if raised else "")
+        stream.write(content)
     finally:
         stream.close()
 
 
+def set_flag(spark: SparkSession, path: str, raised: bool) -> None:
+    """Keep a yes or no in a file of one byte or none, so that a write cut short reads as no."""
+    write_bytes(spark, path, b"1" if raised else b"")
+
+
 def flag(spark: SparkSession, path: str) -> bool:
     """What ``set_flag`` last wrote; no if it never did."""
     system, location = _locate(spark, path)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from riskloom.sources import files
-from riskloom.sources.extracts import CSV_DIALECT, format_of
+from riskloom.sources.extracts import CSV_DIALECT, UNREADABLE, format_of, with_unreadable
 
 # A backlog is worked off in batches of this size, which bounds what a stop has to repeat.
 BATCH_BYTES = 256 * 2**30
@@ -20,18 +20,23 @@ def read_feed(
     path: str,
     schema: StructType,
     files_per_batch: int | None = None,
+    file_format: str | None = None,
     **options: str,
 ) -> DataFrame:
     """The files of a folder or glob, or one file, under a declared schema.
 
-    The path's suffix gives the format. CSV files must have the schema's columns in its order.
+    By default the names of the files give the format. CSV files must have the schema's columns in
+    its order. Text feeds add the column ``UNREADABLE``: the text of a record that does not fit.
     """
-    path, file_format = str(path), format_of(path)
+    path, file_format = str(path), file_format or format_of(spark, path)
     if files.is_file(spark, path):
         # The file source takes a folder or a pattern, so a lone file is named by a pattern.
         literal = re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", path[:-1])
         path = f"{literal}[{path[-1]}]"
     reader = spark.readStream.format(file_format).schema(schema)
+    if file_format != "parquet":
+        reader = reader.schema(with_unreadable(schema))
+        reader = reader.option("columnNameOfCorruptRecord", UNREADABLE)
     reader = reader.options(timeZone="UTC", maxFileAge=OLDEST_FILE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
