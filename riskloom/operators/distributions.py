@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.numbers import clip, finite, present, ratio
 from riskloom.operators.reshape import melt
 from riskloom.operators.skew import broadcast_if_small
+from riskloom.session import materialize
 
 # Lifts a value that belongs on a bin's lower edge over the rounding error of the division.
 EDGE_GUARD = 1e-9
@@ -25,13 +26,12 @@ def histogram(rows: DataFrame, by: Sequence[str], value: str, bins: int) -> Data
     by = list(by)
     known = rows.select(*by, present(value).alias("value")).dropna(subset="value")
     least, most = F.min("value"), F.max("value")
-    ranges = broadcast_if_small(
-        known.groupBy(*by).agg(
-            F.when(least < most, least).otherwise(least - 0.5).alias("start"),
-            F.when(least < most, most - least).otherwise(1.0).alias("span"),
-            F.count("*").alias("size"),
-        )
+    ranges = known.groupBy(*by).agg(
+        F.when(least < most, least).otherwise(least - 0.5).alias("start"),
+        F.when(least < most, most - least).otherwise(1.0).alias("span"),
+        F.count("*").alias("size"),
     )
+    ranges = broadcast_if_small(materialize(ranges))
     start, span, bin_no = F.col("start"), F.col("span"), F.col("bin")
     place = F.floor(bins * (F.col("value") - start) / span + EDGE_GUARD) + 1
     counts = (

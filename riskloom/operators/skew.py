@@ -4,45 +4,50 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.session import materialize
+
 HEAVY_GROUP_ROWS = 100_000
-MAX_HEAVY_GROUPS = 5_000
+MAX_LISTED_GROUPS = 5_000
 MAX_BROADCAST_ROWS = 50_000
 
 
 @dataclass(frozen=True)
 class HeavyGroups:
-    """The largest groups of a table, by hash of their key.
+    """Every group of a table with more than ``HEAVY_GROUP_ROWS`` rows, by hash of its key.
 
-    A group that is not listed holds at most ``HEAVY_GROUP_ROWS`` rows, or at most one part in
-    ``MAX_HEAVY_GROUPS`` of the table. The list only chooses between two exact ways to process a
-    row, so it never changes a result.
+    A few are held as a list, so that telling their rows apart is a plain filter; many stay in a
+    stored table. They only choose between two exact ways to process a row, never its result.
     """
 
     by: tuple[str, ...]
-    hashes: tuple[int, ...]
+    hashes: tuple[int, ...] | DataFrame
 
     @classmethod
     def find(cls, rows: DataFrame, by: Sequence[str]) -> Self:
-        """Count the groups in one pass over the key columns."""
-        sizes = rows.groupBy(F.xxhash64(*by).alias("hash")).count()
-        heavy = sizes.where(F.col("count") > HEAVY_GROUP_ROWS).orderBy(F.desc("count"), "hash")
-        return cls(tuple(by), tuple(row.hash for row in heavy.take(MAX_HEAVY_GROUPS)))
+        """Count the groups by their key columns."""
+        sizes = rows.groupBy(F.xxhash64(*by).alias("_hash")).count()
+        heavy = sizes.where(F.col("count") > HEAVY_GROUP_ROWS).select("_hash")
+        listed = tuple(row[0] for row in heavy.take(MAX_LISTED_GROUPS + 1))
+        return cls(tuple(by), listed if len(listed) <= MAX_LISTED_GROUPS else materialize(heavy))
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return not self.are_few or bool(self.hashes)
 
     @property
-    def member(self) -> Column:
-        """True on the rows of heavy groups."""
-        return F.xxhash64(*self.by).isin(*self.hashes)
+    def are_few(self) -> bool:
+        """Whether there are at most ``MAX_LISTED_GROUPS``."""
+        return isinstance(self.hashes, tuple)
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of light groups and the rows of heavy groups."""
-        member = self.member
-        return rows.where(~member), rows.where(member)
+        if self.are_few:
+            member = F.xxhash64(*self.by).isin(*self.hashes)
+            return rows.where(~member), rows.where(member)
+        member = F.xxhash64(*self.by) == F.col("_hash")
+        return rows.join(self.hashes, member, "anti"), rows.join(self.hashes, member, "semi")
 
 
 def lookup(
@@ -55,8 +60,9 @@ def lookup(
     """Inner- or left-join facts to a table that has one row per key, however skewed the facts.
 
     Adaptive execution cannot split a skewed join whose other side is an aggregate. Here the facts
-    of heavy keys are not shuffled at all: their dimension rows, at most ``MAX_HEAVY_GROUPS``, are
-    broadcast. Pass ``heavy`` if the groups are known already or cheaper to count upstream.
+    of a few heavy keys are not shuffled at all: their dimension rows are broadcast. With many such
+    keys the dimension is stored, which makes the join one that can be split. Pass ``heavy`` if the
+    groups are known already or cheaper to count upstream.
     """
     on = list(on)
     if how not in ("inner", "left"):
@@ -66,8 +72,11 @@ def lookup(
     heavy = HeavyGroups.find(facts, on) if heavy is None else heavy
     if not heavy:
         return facts.join(dimension, on, how)
+    if not heavy.are_few:
+        return facts.join(materialize(dimension), on, how)
     light_facts, heavy_facts = heavy.split(facts)
-    heavy_matches = heavy_facts.join(F.broadcast(dimension.where(heavy.member)), on, how)
+    _, their_rows = heavy.split(dimension)
+    heavy_matches = heavy_facts.join(F.broadcast(their_rows), on, how)
     return light_facts.join(dimension, on, how).unionByName(heavy_matches)
 
 

@@ -11,6 +11,12 @@ from tests.odd_data import odd_tables
 from tests.support import data_folder
 
 
+def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def spark():
     # A zone with a half-hour offset exposes any result that leans on the session's time zone.
@@ -30,12 +36,12 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Tables large enough for the models to learn from."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
@@ -47,7 +53,7 @@ def odd_dir(tmp_path_factory) -> str:
 def every_group_is_heavy(spark, monkeypatch):
     """Send small data down the paths that are meant for huge groups."""
     monkeypatch.setattr(skew, "HEAVY_GROUP_ROWS", 3)
-    monkeypatch.setattr(skew, "MAX_HEAVY_GROUPS", 40)
+    monkeypatch.setattr(skew, "MAX_LISTED_GROUPS", 40)
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 1)
     with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
         yield
