@@ -1,43 +1,61 @@
-"""K-means with restarts for several cluster counts at once, and the Euclidean silhouette.
+"""K-means with restarts, and the silhouette by plain Euclidean distance.
 
-MLlib's ``KMeans`` has no restarts and scans the data for every cluster count and iteration, and
-its silhouette uses squared distances. Here Spark first condenses all rows into a bounded number of
-grid cells. The restarts compete on those cells, and the winners are then refined together in a few
-passes over the rows themselves. Every function takes a table whose columns are all coordinates.
+MLlib fits every restart on all rows. Its own silhouette uses squared distances, so that is
+estimated here, on a grid whose width does not depend on the number of rows. Every function takes a
+table whose columns are all coordinates, in units of about one standard deviation.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.numbers import add_all
-from riskloom.operators.arrays import as_lists, as_matrix, sum_over_batches
+from riskloom.functions.numbers import add_all, ratio_or_zero
+from riskloom.operators.arrays import as_lists, as_matrix
+from riskloom.session import cached, concurrently, materialize, shuffle_partitions
 
-MAX_CELLS = 4096
-CELL_WIDTHS = [2.0**power for power in (-16, -8, -4, -3, -2, -1.5, -1, -0.5, 0, 1, 3, 16)]
-RESTARTS = 10
+RESTARTS = 8
 MAX_ITERATIONS = 100
 
-# Refinement stops once at most this share of the rows changes cluster in a pass.
-SETTLED_SHARE = 0.003
+# A run has settled when no centre moves further than this in an iteration.
+SETTLED_WITHIN = 0.004
 
-# Rows of a distance matrix that are held at a time.
-DISTANCE_ROWS = 512
+# Every iteration is a job over all partitions, so very small ones only add scheduling time.
+ROWS_PER_TASK = 250_000
+
+# Cells of this width keep the silhouette within about 0.01 of its true value.
+CELL_WIDTH = 0.5
+CELLS_PER_TILE = 1024
 
 
 def k_means(points: DataFrame, counts: Sequence[int], seed: int) -> list[np.ndarray]:
-    """The centres for each cluster count. ``points`` is read several times, so cache it."""
-    previous = centres = _seed_centres(points, counts, seed)
-    for step in range(MAX_ITERATIONS):
-        means, moved_share = _refine(points, centres, previous)
-        previous, centres = centres, means
-        if step > 0 and moved_share <= SETTLED_SHARE:
-            break
-    return centres
+    """For each cluster count, the centres of the restart with the least inertia, in order.
+
+    MLlib draws its starting centres per partition, so the layout is fixed by the coordinates.
+    Equal rows become one weighted point, which keeps that layout even.
+    """
+    if not (size := points.count()):
+        raise ValueError("clustering needs at least one row")
+    axes = points.columns
+    laid_out = points.groupBy(*axes).count().repartition(size // ROWS_PER_TASK + 1, *axes)
+    features = array_to_vector(F.array(*axes)).alias("features")
+    search = KMeans(weightCol="count", tol=SETTLED_WITHIN, maxIter=MAX_ITERATIONS)
+
+    def restart(rows: DataFrame, k: int, number: int) -> tuple[float, list]:
+        run = search.fit(rows, {search.k: k, search.seed: seed + number})
+        centres = sorted(centre.tolist() for centre in run.clusterCenters())
+        # With fewer distinct points than clusters, the spare centres repeat the last.
+        return run.summary.trainingCost, centres + centres[-1:] * (k - len(centres))
+
+    with cached(laid_out.sortWithinPartitions(*axes).select(features, "count")) as rows:
+        runs = [partial(restart, rows, k, number) for k in counts for number in range(RESTARTS)]
+        runs = concurrently(points.sparkSession, runs)
+    return [np.array(min(runs[at : at + RESTARTS])[1]) for at in range(0, len(runs), RESTARTS)]
 
 
 def nearest_centre(coordinates: Sequence[str], centres: Sequence[Sequence[float]]) -> Column:
@@ -57,153 +75,98 @@ def evaluate(points: DataFrame, clusterings: Sequence[np.ndarray]) -> DataFrame:
     The silhouette needs the distance between every two rows. It is estimated from the count, mean
     and spread of the rows in each grid cell and cluster, which leaves no row out.
     """
-    axes = points.columns
-
-    # As one expression, the distances to all centres would outgrow Spark's generated code.
-    @F.arrow_udf("array<bigint>")
-    def clusters_of(coordinates: pa.Array) -> pa.Array:
-        rows = as_matrix(coordinates)
-        return as_lists(np.column_stack([_squares(rows, c).argmin(axis=1) for c in clusterings]))
-
-    cells = (
-        points.withColumn("cell", _cell(axes, _cell_width(points)))
-        .withColumn("clusters", clusters_of(F.array(*axes)))
-        .select("*", F.posexplode("clusters").alias("clustering", "cluster"))
-        .groupBy("clustering", "cluster", "cell")
-        .agg(*_cell_summary(axes), add_all(map(F.var_pop, axes)).alias("spread"))
+    cells, size, cluster = materialize(_cells(points, clusterings)), F.col("size"), F.col("cluster")
+    own = F.col("other") == cluster
+    inside = F.max(F.when(own, F.try_divide("distances", F.col("rows") - 1)))
+    outside = F.min(F.when(~own, F.try_divide("distances", "rows")))
+    width = ratio_or_zero(outside - inside, F.greatest(outside, inside))
+    clusters = (
+        _distance_sums(cells)
+        .groupBy("k", "cluster", "cell")
+        .agg(width.alias("width"))
+        .join(cells, ["k", "cluster", "cell"])
+        .groupBy("k", "cluster")
+        .agg(
+            F.sum(size).alias("size"),
+            F.sum("inertia").alias("inertia"),
+            F.sum(size * F.col("width")).alias("widths"),
+        )
+    )
+    return (
+        clusters.groupBy("k")
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct(cluster, size))).alias("found"),
+            F.sum("inertia").alias("inertia"),
+            (F.sum("widths") / F.sum(size)).alias("silhouette"),
+        )
+        .selectExpr(
+            "k",
+            "transform(sequence(0, k - 1), no -> coalesce(found[no], 0)) AS sizes",
+            *("inertia", "silhouette"),
+        )
     )
-
-    def judge(key: tuple[int], group: pd.DataFrame) -> pd.DataFrame:
-        return _evaluate_cells(group, clusterings[key[0]])
-
-    schema = "k int, sizes array<bigint>, inertia double, silhouette double"
-    return _one_task_each(cells, "clustering", len(clusterings)).applyInPandas(judge, schema)
-
-
-def _cell(axes: Sequence[str], width: Column | float) -> Column:
-    return F.xxhash64(*(F.floor(F.col(axis) / width) for axis in axes))
-
-
-def _cell_summary(axes: Sequence[str]) -> list[Column]:
-    return [F.count("*").alias("size"), F.array(*map(F.avg, axes)).alias("mean")]
 
 
-def _cell_width(points: DataFrame) -> float:
-    """The finest grid on which the points occupy about ``MAX_CELLS`` cells or fewer."""
-    grids = points.withColumn("width", F.explode(F.lit(CELL_WIDTHS))).groupBy("width")
-    cell = _cell(points.columns, F.col("width"))
-    occupied = grids.agg(F.approx_count_distinct(cell).alias("cells"))
-    fitting = [row.width for row in occupied.take(len(CELL_WIDTHS)) if row.cells <= MAX_CELLS]
-    if not fitting:
-        raise ValueError("clustering needs at least one row, in standardised coordinates")
-    return min(fitting)
+def _cells(points: DataFrame, clusterings: Sequence[np.ndarray]) -> DataFrame:
+    axes = points.columns
 
+    # As one expression, the distances to all centres would outgrow Spark's generated code.
+    @F.arrow_udf("cluster array<bigint>, square array<double>")
+    def nearest(coordinates: pa.Array) -> pa.Array:
+        squares = [_squares(as_matrix(coordinates), centres) for centres in clusterings]
+        found = ([pick(each, axis=1) for each in squares] for pick in (np.argmin, np.min))
+        lists = [as_lists(np.column_stack(columns)) for columns in found]
+        return pa.StructArray.from_arrays(lists, ["cluster", "square"])
+
+    counts = F.lit([len(centres) for centres in clusterings]).alias("k")
+    cell = F.xxhash64(*(F.floor(F.col(axis) / CELL_WIDTH) for axis in axes))
+    return (
+        points.withColumn("nearest", nearest(F.array(*axes)))
+        .select(*axes, F.inline(F.arrays_zip(counts, "nearest.cluster", "nearest.square")))
+        .groupBy("k", "cluster", cell.alias("cell"))
+        .agg(
+            F.count("*").alias("size"),
+            F.array(*map(F.avg, axes)).alias("mean"),
+            add_all(map(F.var_pop, axes)).alias("spread"),
+            F.sum("square").alias("inertia"),
+        )
+    )
 
-def _one_task_each(cells: DataFrame, by: str, groups: int) -> GroupedData:
-    """Group so that adaptive execution does not merge the small but costly groups into one task."""
-    return cells.repartitionById(groups, by).groupBy(by)
 
+def _distance_sums(cells: DataFrame) -> DataFrame:
+    """From a row of each cell to the ``rows`` of each ``other`` cluster: the summed ``distances``.
 
-def _seed_centres(points: DataFrame, counts: Sequence[int], seed: int) -> list[np.ndarray]:
-    axes = points.columns
-    cells = points.groupBy(_cell(axes, _cell_width(points)).alias("cell")).agg(*_cell_summary(axes))
-
-    def best_restart(key: tuple[int], group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("cell")
-        means, sizes = np.stack(group["mean"]), group["size"].to_numpy(float)
-        random = np.random.default_rng(seed)
-        restarts = [_weighted_k_means(means, sizes, key[0], random) for _ in range(RESTARTS)]
-        _, centres = min(restarts, key=lambda restart: restart[0])
-        return pd.DataFrame({"k": [key[0]], "centres": [sorted(centres.tolist())]})
-
-    per_count = cells.withColumn("k", F.explode(F.lit(list(counts))))
-    schema = "k int, centres array<array<double>>"
-    best = _one_task_each(per_count, "k", len(counts)).applyInPandas(best_restart, schema)
-    centres = dict(best.take(len(counts)))
-    return [np.array(centres[k]) for k in counts]
-
-
-def _weighted_k_means(
-    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """One run from a greedy k-means++ start: its cost and its centres."""
-    centres = points[random.choice(len(points), size=1, p=weights / weights.sum())]
-    while len(centres) < k:
-        gaps = _squares(points, centres).min(axis=1)
-        odds = weights * gaps if gaps.any() else weights
-        picks = points[random.choice(len(points), size=4, p=odds / odds.sum())]
-        costs = weights @ np.minimum(_squares(points, picks), gaps[:, None])
-        centres = np.vstack([centres, picks[costs.argmin()]])
-    cost = np.inf
-    for _ in range(MAX_ITERATIONS):
-        squares = _squares(points, centres)
-        members = np.eye(k)[squares.argmin(axis=1)] * weights[:, None]
-        centres = _means(members.T @ points, members.sum(axis=0), centres)
-        earlier, cost = cost, float((members * squares).sum())
-        if cost >= earlier * (1 - 1e-6):
-            break
-    return cost, centres
-
-
-def _refine(
-    points: DataFrame, clusterings: list[np.ndarray], previous: list[np.ndarray]
-) -> tuple[list[np.ndarray], float]:
-    """One Lloyd step for all clusterings, and the largest share of rows that changed cluster."""
-    width = len(points.columns)
-
-    def tally(batch: pa.RecordBatch) -> np.ndarray:
-        """Per centre: the coordinate sums of its rows, their count, and how many are new to it."""
-        rows = np.column_stack(batch.columns)
-        tallies = []
-        for centres, before in zip(clusterings, previous):
-            labels = _squares(rows, centres).argmin(axis=1)
-            moved = labels != _squares(rows, before).argmin(axis=1)
-            members = np.eye(len(centres))[labels]
-            tallies.append(members.T @ np.column_stack([rows, np.ones(len(rows)), moved]))
-        return np.vstack(tallies)
-
-    ends = np.cumsum([len(centres) for centres in clusterings])
-    totals = np.split(sum_over_batches(points, tally, (int(ends[-1]), width + 2)), ends[:-1])
-    means = [_means(t[:, :width], t[:, width], centres) for t, centres in zip(totals, clusterings)]
-    return means, max(t[:, width + 1].sum() / t[:, width].sum() for t in totals)
-
-
-def _evaluate_cells(cells: pd.DataFrame, centres: np.ndarray) -> pd.DataFrame:
-    means, spreads = np.stack(cells["mean"]), cells["spread"].to_numpy()
-    weights, labels = cells["size"].to_numpy(), cells["cluster"].to_numpy()
-    members = np.eye(len(centres), dtype=int)[labels] * weights[:, None]
-    figures = {
-        "k": len(centres),
-        "sizes": members.sum(axis=0).tolist(),
-        "inertia": weights @ (spreads + ((means - centres[labels]) ** 2).sum(axis=1)),
-        "silhouette": _silhouette(means, spreads, members),
-    }
-    return pd.DataFrame([figures])
-
-
-def _silhouette(means: np.ndarray, spreads: np.ndarray, members: np.ndarray) -> float:
-    """The mean silhouette, with the rows of two cells taken to be their root mean square apart.
-
-    ``members`` has a row per cell, with the cell's size in the column of its cluster.
+    Cells meet in tiles of bounded size. The rows of two are taken to be their root mean square
+    apart.
     """
-    sizes, weights, own = members.sum(axis=0), members.sum(axis=1), members > 0
-    distance_sums = np.zeros(members.shape)
-    for start in range(0, len(means), DISTANCE_ROWS):
-        part = slice(start, start + DISTANCE_ROWS)
-        distances = np.sqrt(_squares(means[part], means) + spreads[part, None] + spreads)
-        distance_sums[part] = distances @ members
-    peers = own @ sizes - 1
-    inside = distance_sums[own] / np.maximum(peers, 1)
-    outside = np.where(own | (sizes == 0), np.inf, distance_sums / np.maximum(sizes, 1)).min(axis=1)
-    defined = (peers > 0) & np.isfinite(outside)
-    scores = (outside[defined] - inside[defined]) / np.maximum(outside, inside)[defined]
-    return weights[defined] @ scores / weights.sum()
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k, near, far in zip(batch["k"].to_pylist(), batch["near"], batch["far"]):
+                near, far = near.values, far.values
+                squares = _squares(as_matrix(near.field("mean")), as_matrix(far.field("mean")))
+                squares += np.add.outer(near.field("spread"), far.field("spread"))
+                members = np.eye(k)[far.field("cluster")] * far.field("size").to_numpy()[:, None]
+                columns = {name: near.field(name) for name in ("k", "cluster", "cell")}
+                columns["distances"] = as_lists(np.sqrt(squares, out=squares) @ members)
+                columns["rows"] = as_lists(np.tile(members.sum(axis=0), (len(near), 1)))
+                yield pa.record_batch(columns)
+
+    tiles = cells.groupBy("k").count().agg(F.max("count")).first()[0] // CELLS_PER_TILE + 1
+    tiled = cells.groupBy("k", F.pmod("cell", F.lit(tiles)).alias("tile"))
+    tiled = tiled.agg(F.collect_list(F.struct(*cells.columns)).alias("near"))
+    schema = "k int, cluster bigint, cell bigint, distances array<double>, rows array<double>"
+    return (
+        tiled.withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))
+        .join(tiled.toDF("k", "partner", "far"), ["k", "partner"])
+        .repartition(shuffle_partitions(cells.sparkSession), "k", "tile", "partner")
+        .mapInArrow(measure, schema)
+        .select("*", F.posexplode(F.arrays_zip("distances", "rows")).alias("other", "to"))
+        .groupBy("k", "cluster", "cell", "other")
+        .agg(F.sum("to.distances").alias("distances"), F.sum("to.rows").alias("rows"))
+    )
 
 
 def _squares(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     squares = (points**2).sum(axis=1)[:, None] - 2 * points @ centres.T + (centres**2).sum(axis=1)
     return np.maximum(squares, 0)
-
-
-def _means(sums: np.ndarray, sizes: np.ndarray, if_empty: np.ndarray) -> np.ndarray:
-    return np.divide(sums, sizes[:, None], out=if_empty.copy(), where=sizes[:, None] > 0)

@@ -3,7 +3,9 @@
 Points are lined up along a space-filling curve and cut into blocks of a fixed size, and each looks
 for neighbours in its own block. Several differently placed curves make up for neighbours that one
 curve separates (after Zhang, Li and Jestes, "Efficient parallel kNN joins for large data in
-MapReduce", 2012). The work per point is constant, also among many identical points.
+MapReduce", 2012). Each point then tries its neighbours' neighbours until that stops helping (Dong,
+Charikar and Li, 2011), which keeps recall up as the table grows. The work per point and round is
+constant, also among many identical points.
 """
 
 import numpy as np
@@ -19,6 +21,12 @@ from riskloom.session import materialize, shuffle_partitions
 BLOCK_POINTS = 4096
 CURVES = 4
 
+# For each neighbour asked for, this many are tracked, to give the refinement more leads.
+TRACKED_PER_NEIGHBOUR = 3
+
+# Refinement ends with the round that improves at most this share of the neighbours.
+SETTLED_SHARE = 0.01
+
 # Each axis of a curve spans this many units either side of 0, in 2^CURVE_BITS steps.
 CURVE_REACH, CURVE_BITS = 64, 16
 
@@ -29,32 +37,70 @@ DISTANCE_ROWS = 256
 def nearest_neighbours(points: DataFrame, size: int, count: int, seed: int) -> DataFrame:
     """For each of ``size`` rows ``(id, point)``, the ids of ``count`` near ``neighbours``.
 
-    Coordinates should be standardised. Up to ``BLOCK_POINTS`` rows the result is exact.
+    Coordinates should be standardised. Neighbours come closest first.
     """
+    tracked, axes = TRACKED_PER_NEIGHBOUR * count, len(points.first().point)
+    graph = materialize(_along_curves(points, size, tracked, seed).join(points, "id"))
+    while True:
+        graph = materialize(_refined(graph, axes, tracked))
+        found, before = (F.slice(F.col(name)["id"], 1, count) for name in ("near", "before"))
+        improved = graph.agg(F.sum(F.size(F.array_except(found, before)))).first()[0]
+        if (improved or 0) <= SETTLED_SHARE * size * count:
+            return graph.select("id", found.alias("neighbours"))
+
+
+def _along_curves(points: DataFrame, size: int, count: int, seed: int) -> DataFrame:
+    """Each point's ``near`` ones, as ``distance`` and ``id``, from its block on every curve."""
     blocks = -(-size // BLOCK_POINTS)
-    if blocks == 1:
-        blocked = points.withColumns({"curve": F.lit(0), "block": F.lit(0)})
-    else:
-        positions = F.array(*(_curve_position("point", [seed, curve]) for curve in range(CURVES)))
-        lined_up = materialize(
-            points.select("*", F.posexplode(positions).alias("curve", "position"))
-        )
-        placed = running_totals(lined_up, ["curve"], ["position", "id"], {"place": F.lit(1)})
-        blocked = placed.withColumn("block", F.floor((F.col("place") - 1) * (blocks / size)))
+    positions = F.array(*(_curve_position("point", [seed, curve]) for curve in range(CURVES)))
+    lined_up = materialize(points.select("*", F.posexplode(positions).alias("curve", "position")))
+    placed = running_totals(lined_up, ["curve"], ["position", "id"], {"place": F.lit(1)})
 
     def within_block(block: pa.Table) -> pa.Table:
         return _closest(block.sort_by("id"), count)
 
+    block = F.floor((F.col("place") - 1) * (blocks / size)).alias("block")
     tasks = min(blocks * CURVES, shuffle_partitions(points.sparkSession))
     candidates = (
-        blocked.select("curve", "block", "id", "point")
+        placed.select("curve", block, "id", "point")
         .repartition(tasks, "curve", "block")
         .groupBy("curve", "block")
         .applyInArrow(within_block, "id bigint, distance array<double>, neighbour array<bigint>")
     )
-    found = F.flatten(F.collect_list(F.arrays_zip("distance", "neighbour")))
-    closest_first = F.array_distinct(F.sort_array(found)["neighbour"])
-    return candidates.groupBy("id").agg(F.slice(closest_first, 1, count).alias("neighbours"))
+    found = F.collect_list(F.arrays_zip("distance", F.col("neighbour").alias("id")))
+    return candidates.groupBy("id").agg(_nearest(F.flatten(found), count).alias("near"))
+
+
+def _refined(graph: DataFrame, axes: int, count: int) -> DataFrame:
+    """The graph after each point has tried its neighbours' neighbours, with its list ``before``."""
+    places = graph.select(F.col("id").alias("lead"), F.col("point").alias("at"))
+    leads = (
+        graph.select(F.col("id").alias("via"), F.explode("near.id").alias("lead"))
+        .join(places, "lead")
+        .groupBy("via")
+        .agg(F.collect_list(F.struct("lead", "at")).alias("leads"))
+    )
+    gaps = (f"(point[{axis}] - at[{axis}])" for axis in range(axes))
+    distance = F.sqrt(F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps)))
+    closer = (
+        graph.select("id", "point", F.col("near.id").alias("known"), F.array_max("near.distance"))
+        .toDF("id", "point", "known", "farthest")
+        .withColumn("via", F.explode("known"))
+        .join(materialize(leads), "via")
+        .select("id", "point", "known", "farthest", F.inline("leads"))
+        .withColumn("distance", distance)
+        .where((F.col("distance") < F.col("farthest")) & ~F.array_contains("known", F.col("lead")))
+        .groupBy("id")
+        .agg(F.collect_set(F.struct("distance", F.col("lead").alias("id"))).alias("closer"))
+    )
+    near = _nearest(F.concat("near", F.coalesce("closer", F.array())), count)
+    return graph.join(closer, "id", "left").select(
+        "id", "point", near.alias("near"), F.col("near").alias("before")
+    )
+
+
+def _nearest(candidates: Column, count: int) -> Column:
+    return F.slice(F.sort_array(F.array_distinct(candidates)), 1, count)
 
 
 def _curve_position(point: str, seed: list[int]) -> Column:

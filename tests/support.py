@@ -4,7 +4,7 @@ import codecs
 import csv
 import math
 from collections.abc import Iterable, Mapping
-from datetime import datetime
+from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 
@@ -16,8 +16,11 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from riskloom.session import small_table
 from riskloom.sources.schemas import TABLES
 
+START = datetime(2024, 3, 1, tzinfo=UTC)
+
 
 def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
     """Rows of an input table. Columns left out are null, and amounts may be plain numbers."""
@@ -39,6 +42,16 @@ def frame(spark: SparkSession, name: str, columns: str, *rows: tuple) -> DataFra
     return spark.createDataFrame(arrow_table(name, records), TABLES[name])
 
 
+def series_of(spark: SparkSession, **meters: Iterable[float]) -> DataFrame:
+    """Hourly power from ``START``, of meters numbered in the order given."""
+    rows = [
+        (meter, START + timedelta(hours=hour), float(value))
+        for meter, values in enumerate(meters.values())
+        for hour, value in enumerate(values)
+    ]
+    return small_table(spark, rows, "meter_id long, hour_start timestamp, active_power double")
+
+
 def data_folder(folder: Path, **tables: Iterable[Mapping]) -> str:
     """A data folder that holds the given tables."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -84,7 +97,9 @@ def pairwise_auc(labels, scores) -> float:
 def true_silhouette(points: np.ndarray, labels: np.ndarray) -> float:
     """The mean silhouette from the Euclidean distance between every two points."""
     norms, members = (points**2).sum(axis=1), np.eye(labels.max() + 1)[labels]
-    sums = np.sqrt(np.maximum(norms[:, None] + norms - 2 * points @ points.T, 0)) @ members
+    blocks = np.array_split(np.arange(len(points)), len(points) // 500 + 1)
+    squares = (norms[rows, None] + norms - 2 * points[rows] @ points.T for rows in blocks)
+    sums = np.vstack([np.sqrt(np.maximum(block, 0)) @ members for block in squares])
     sizes = members.sum(axis=0)
     inside = sums[members == 1] / np.maximum(sizes[labels] - 1, 1)
     outside = np.where(members == 1, np.inf, sums / sizes).min(axis=1)

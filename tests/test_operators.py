@@ -57,12 +57,16 @@ def test_a_lookup_is_a_join(spark, every_group_is_heavy, how):
     assert_same_rows(skew.lookup(facts, names, ["key"], how), facts.join(names, "key", how))
 
 
-def test_only_the_largest_groups_are_listed(spark, monkeypatch):
-    monkeypatch.setattr(skew, "HEAVY_GROUP_ROWS", 2)
-    monkeypatch.setattr(skew, "MAX_HEAVY_GROUPS", 2)
+@pytest.mark.parametrize("listed", [1, 5000])
+def test_every_heavy_group_is_found_however_many_there_are(spark, monkeypatch, listed):
+    monkeypatch.setattr(skew, "HEAVY_GROUP_ROWS", 4)
+    monkeypatch.setattr(skew, "MAX_LISTED_GROUPS", listed)
     _, table = skewed_rows(spark)
-    _, heavy = skew.HeavyGroups.find(table, ["key"]).split(table)
-    assert rows_of(heavy.select("key").distinct()) == [(None,), (1,)]
+    light, heavy = skew.HeavyGroups.find(table, ["key"]).split(table)
+    sizes = table.groupBy("key").count()
+    assert_same_rows(heavy.groupBy("key").count(), sizes.where("count > 4"))
+    assert_same_rows(light.groupBy("key").count(), sizes.where("count <= 4"))
+    assert_same_rows(skew.lookup(table, sizes, ["key"]), table.join(sizes, "key"))
 
 
 def test_a_long_table_is_not_broadcast(spark, monkeypatch):
@@ -179,13 +183,24 @@ def test_neighbours_are_among_the_nearest(spark, monkeypatch, block_points, leas
     assert close.mean() >= least_share
 
 
-def test_k_means_finds_blobs_from_a_coarse_grid(spark, monkeypatch):
-    monkeypatch.setattr(clustering, "MAX_CELLS", 200)
-    blobs = np.array([[-2.0, 0.0], [0.5, 2.0], [1.0, -1.0]])
-    points = np.random.default_rng(4).normal(np.repeat(blobs, [900, 500, 100], axis=0), 0.4)
-    table = small_table(spark, points.tolist(), "x double, y double")
+@pytest.mark.parametrize("size", [2000, 24_000])
+def test_neighbour_recall_holds_as_the_table_grows(spark, monkeypatch, size):
+    monkeypatch.setattr(neighbours, "BLOCK_POINTS", 256)
+    points = np.random.default_rng(3).normal(size=(size, 10))
+    table = small_table(spark, enumerate(points.tolist()), "id long, point array<double>")
+    found = rows_of(neighbours.nearest_neighbours(table, size, 5, seed=1).where("id < 300"))
+    truth = (np.argsort(np.linalg.norm(points - points[at], axis=1))[1:6] for at, _ in found)
+    assert np.mean([np.isin(near, true) for (_, near), true in zip(found, truth)]) >= 0.95
+
+
+@pytest.mark.parametrize("scale", [1, 12])
+def test_k_means_finds_blobs_and_their_silhouette_at_any_size(spark, scale):
+    blobs = np.array([[-2.0, 0.0, 0, 1], [0.5, 2.0, 0, 0], [1.0, -1.0, 2, 0]])
+    sizes = np.array([900, 500, 100]) * scale
+    points = np.random.default_rng(4).normal(np.repeat(blobs, sizes, axis=0), 0.6)
+    table = small_table(spark, points.tolist(), "w double, x double, y double, z double")
     clusterings = clustering.k_means(table, [3, 5], seed=1)
-    np.testing.assert_allclose(clusterings[0], blobs, atol=0.1)
+    np.testing.assert_allclose(clusterings[0], blobs, atol=0.15)
     for centres, (_, sizes, inertia, silhouette) in zip(
         clusterings, rows_of(clustering.evaluate(table, clusterings))
     ):
@@ -193,5 +208,5 @@ def test_k_means_finds_blobs_from_a_coarse_grid(spark, monkeypatch):
         assert sizes == np.bincount(squares.argmin(axis=1)).tolist()
         assert inertia == pytest.approx(squares.min(axis=1).sum())
         assert silhouette == pytest.approx(
-            true_silhouette(points, squares.argmin(axis=1)), abs=0.03
+            true_silhouette(points, squares.argmin(axis=1)), abs=0.015
         )
