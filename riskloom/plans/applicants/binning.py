@@ -29,6 +29,17 @@ def woe_bins(
     Evidence is positive where bads are over-represented, unless ``goods_over_bads``; ``guard`` is
     added to both shares to keep it finite.
     """
+    return woe_bins_with_edges(prepared, features, bins, guard, goods_over_bads).drop("edges")
+
+
+def woe_bins_with_edges(
+    prepared: DataFrame,
+    features: Sequence[str] = FEATURES,
+    bins: int = 10,
+    guard: float = 1e-6,
+    goods_over_bads: bool = False,
+) -> DataFrame:
+    """``woe_bins``, each with all the ``edges`` of its feature, those of empty bins included."""
     values = _labelled_values(prepared, features, bins)
     # One row per feature.
     edges = F.broadcast(values.cuts().select("feature", distinct_edges()))
@@ -40,6 +51,7 @@ def woe_bins(
         .agg(
             F.min(F.get("edges", bin_no - 1)).alias("lo"),
             F.min(F.coalesce(F.get("edges", bin_no), "value")).alias("hi"),
+            F.first("edges").alias("edges"),
             F.sum("bads").alias("events"),
             F.sum(F.col("n") - F.col("bads")).alias("non_events"),
             (F.sum("bads") / F.sum("n")).alias("default_rate"),

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.functions import credit
 from riskloom.plans.applicants import binning, features, jobs, oversampling, profile
 from riskloom.session import run_folder
 from riskloom.sources.tables import read_table, table_path
@@ -75,14 +76,18 @@ def feature_stability_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.monthly_stability(_raw(spark, data_dir))
 
 
-def woe_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+def woe_bins(
+    spark: SparkSession, data_dir: str, goods_over_bads: bool = False, guard: float = 1e-6
+) -> DataFrame:
     """Weight of evidence, information value and default rate per decile bin of each feature."""
-    return binning.woe_bins(_prepared(spark, data_dir))
+    rows = _prepared(spark, data_dir)
+    return binning.woe_bins(rows, guard=guard, goods_over_bads=goods_over_bads)
 
 
-def iv_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def iv_ranking(spark: SparkSession, data_dir: str, five_levels: bool = False) -> DataFrame:
     """The features by information value, with their strength and a shortlist of four."""
-    return binning.iv_ranking(woe_bins(spark, data_dir))
+    strengths = credit.IV_STRENGTHS_FIVE_LEVELS if five_levels else credit.IV_STRENGTHS
+    return binning.iv_ranking(woe_bins(spark, data_dir), strengths=strengths)
 
 
 def supervised_binning(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,39 +1,64 @@
 """The modelling jobs, run on the applicants of a data folder.
 
-Jobs that score need a model, so they first train one on the same table. Boosted models are kept
-short here, for a quick look; the jobs' own defaults are those of a full training run.
+Jobs that score need a model, so they first train one on the same table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.operators.sampling import random_sample
 from riskloom.plans.applicants.features import FEATURES, Preparation, prepared
-from riskloom.plans.credit_models import boosting, rejects, scoring, segmentation, study
-from riskloom.plans.credit_models.scorecard import build_scorecard
+from riskloom.plans.credit_models import boosting, rejects, scorecard, scoring, segmentation, study
+from riskloom.plans.credit_models.boosting import SearchSpace, TreeSettings
+from riskloom.plans.credit_models.comparison import compare_models
+from riskloom.plans.policy import SEED
 from riskloom.session import run_folder
-from riskloom.sources.sinks import export_csv, write_table
+from riskloom.sources.sinks import write_table
 from riskloom.sources.tables import read_table, table_path
 
-QUICK_TRIALS = 2
-QUICK_SEARCH = boosting.SearchSpace(trees=(6, 10))
-QUICK_TREES = boosting.TreeSettings(trees=8)
-
 
 def boosted_default_training(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    trials: int = 3,
+    space: SearchSpace = SearchSpace(),
 ) -> DataFrame:
     """Search boosted-tree settings by cross-validated AUC; refit, save and log the best."""
     path, folder = table_path(data_dir, "applicants"), output_dir or run_folder(spark, "boosting")
-    return boosting.train_boosted_model(
-        spark, path, folder, trials=QUICK_TRIALS, space=QUICK_SEARCH
-    )
+    return boosting.train_boosted_model(spark, path, folder, trials=trials, space=space)
 
 
 def out_of_fold_ensemble(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: TreeSettings = TreeSettings(),
 ) -> DataFrame:
     """Out-of-fold probabilities of two boosted models, and their blend weighted by AUC."""
     folder = output_dir or run_folder(spark, "ensemble")
-    return boosting.blend(_prepared(spark, data_dir), folder, QUICK_TREES)
+    return boosting.blend(_prepared(spark, data_dir), folder, settings)
+
+
+def boosted_portfolio_scoring(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: TreeSettings = TreeSettings(),
+) -> DataFrame:
+    """Every applicant's calibrated probability, score and decision under the boosted model."""
+    path, folder = table_path(data_dir, "applicants"), output_dir or run_folder(spark, "portfolio")
+    return scoring.train_and_score_portfolio(spark, path, folder, folder, settings)
+
+
+def credit_model_comparison(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: TreeSettings = TreeSettings(),
+) -> DataFrame:
+    """The scorecard, two boosted models and their ensemble on the same held-out applicants."""
+    path, folder = table_path(data_dir, "applicants"), output_dir or run_folder(spark, "comparison")
+    return compare_models(spark, path, folder, settings)
 
 
 def logistic_default_model(
@@ -50,10 +75,17 @@ def logistic_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def woe_scorecard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Whole points per feature bin; also exported for spreadsheets."""
-    card = build_scorecard(_prepared(spark, data_dir))
     folder = output_dir or run_folder(spark, "scorecard")
-    export_csv(card.orderBy("feature", "bin"), folder, "scorecard")
-    return card
+    return scorecard.train_scorecard(spark, table_path(data_dir, "applicants"), folder)
+
+
+def scorecard_scoring(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Every applicant's bins and points, added up to a score and a decision."""
+    path, folder = table_path(data_dir, "applicants"), output_dir or run_folder(spark, "scorecard")
+    scorecard.train_scorecard(spark, path, folder)
+    return scorecard.score_by_card(spark, path, folder, folder)
 
 
 def reject_inference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,6 +106,14 @@ def applicant_segmentation(
     return segmentation.segment_applicants(spark, table_path(data_dir, "applicants"), folder)
 
 
+def segment_credit_policies(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The four applicant segments named by risk, with share, profile and credit policy."""
+    folder = output_dir or run_folder(spark, "segments")
+    return segmentation.name_segments(spark, table_path(data_dir, "applicants"), folder)
+
+
 def cluster_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inertia and silhouette for two to eight clusters."""
     return segmentation.count_sweep(_prepared(spark, data_dir))
@@ -85,12 +125,16 @@ def applicant_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def applicant_batch_scoring(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    """Probability, score, segment, decision, cluster and reasons for every valid application."""
-    folder = output_dir or run_folder(spark, "scoring")
-    scoring.train_logistic_model(_raw(spark, data_dir), folder, with_segments=True)
-    return scoring.score_applications(spark, table_path(data_dir, "applicants"), folder, folder)
+    """Probability, score, segment, decision, cluster and reasons for every valid application.
+
+    With a ``model_dir``, the models saved there are used and none is trained.
+    """
+    path, folder = table_path(data_dir, "applicants"), output_dir or run_folder(spark, "scoring")
+    if not model_dir:
+        scoring.train_logistic_model(_raw(spark, data_dir), folder, with_segments=True)
+    return scoring.score_applications(spark, path, model_dir or folder, folder)
 
 
 def score_explanations(
@@ -107,13 +151,20 @@ def score_explanations(
 
 
 def boosted_score_explanations(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: TreeSettings = TreeSettings(),
+    sample_size: int | None = None,
 ) -> DataFrame:
-    """Each feature's contribution under a boosted model; also writes the overall ranking."""
+    """Each feature's contribution under the calibrated boosted model, and the overall ranking.
+
+    Every applicant is explained, unless a repeatable sample of ``sample_size`` is asked for.
+    """
     applicants, folder = _raw(spark, data_dir), output_dir or run_folder(spark, "explanations")
-    preparation = Preparation.fit(applicants)
-    trees = boosting.grow(boosting.training_rows(preparation.apply(applicants)), QUICK_TREES, 1.0)
-    boosting.save_boosted_model(spark, preparation, trees, folder)
+    boosting.train_calibrated_model(applicants, folder, settings)
+    if sample_size is not None:
+        applicants = random_sample(applicants, "applicant_id", sample_size, SEED)
     scorer = scoring.Scorer.load(spark, folder, scoring.BOOSTED)
     explained = write_table(scoring.explain(applicants, scorer), folder, "explanations")
     write_table(scoring.importance(explained), folder, "feature_importance")

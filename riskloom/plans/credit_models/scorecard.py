@@ -1,40 +1,130 @@
 """An auditable scorecard: whole points per feature bin, which add up to an applicant's score."""
 
 import math
+from dataclasses import dataclass, replace
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.credit import is_labelled
+from riskloom.functions import credit
+from riskloom.functions.numbers import add_all, clip, first_match, present, sigmoid
 from riskloom.operators.logistic import fit_coefficients
-from riskloom.plans.applicants.binning import encode, woe_bins
-from riskloom.plans.applicants.features import FEATURES, LABEL
-from riskloom.session import materialize
+from riskloom.plans.applicants.binning import woe_bins_with_edges
+from riskloom.plans.applicants.features import FEATURES, LABEL, Preparation, read_applications
+from riskloom.session import small_table
+from riskloom.sources.sinks import export_csv, write_table
+from riskloom.sources.state import load_state, save_state
 
+SAVED_SCORECARD = "scorecard_model"
 
-def build_scorecard(
-    prepared: DataFrame, doubling: float = 50, anchor: float = 600, anchor_odds: float = 19
-) -> DataFrame:
-    """Fit a logistic model on the bins' weights of evidence and turn it into points.
+CARD = """
+    feature string, bin int, lo double, hi double, woe double,
+    coefficient double, intercept double, points int
+"""
+
+
+@dataclass(frozen=True)
+class Scorecard:
+    """A logistic model on the weights of evidence of each feature's bins, read as points.
+
+    Bins (lo, hi] count from 1, and bin 0 holds missing values. ``evidence`` lists a feature's
+    weights by bin, ``None`` where no labelled row fell; such bins count as evidence 0.
 
     A score of ``anchor`` stands for good-to-bad odds of ``anchor_odds``, and every ``doubling``
     points double them. The anchor and the intercept are shared equally among the features.
     """
-    bins = materialize(woe_bins(prepared))
-    evidence = [f"woe_{name}" for name in FEATURES]
-    # Applicants in the same bins are alike to the model, so it is fitted on their counts.
-    alike = encode(prepared.where(is_labelled()), bins).groupBy(LABEL, *evidence).count()
-    coefficients, intercept = fit_coefficients(
-        alike, F.array(*evidence), LABEL, weight=F.col("count"), polish=True
-    )
-
-    per_log_odds = doubling / math.log(2)
-    base = (anchor - per_log_odds * (math.log(anchor_odds) + intercept)) / len(FEATURES)
-    coefficient = F.map_from_arrays(F.lit(FEATURES), F.lit(coefficients))[F.col("feature")]
-    points = F.round(base - per_log_odds * coefficient * F.col("woe"))
-    return bins.select(
-        *("feature", "bin", "lo", "hi", "woe"),
-        coefficient.alias("coefficient"),
-        F.lit(intercept).alias("intercept"),
-        points.cast("int").alias("points"),
-    )
+
+    preparation: Preparation
+    edges: dict[str, list[float]]
+    evidence: dict[str, list[float | None]]
+    coefficients: dict[str, float]
+    intercept: float
+    doubling: float = 50
+    anchor: float = 600
+    anchor_odds: float = 19
+
+    @classmethod
+    def fit(cls, applicants: DataFrame, preparation: Preparation | None = None) -> Self:
+        """Learn from the labelled applicants, by default prepared with the medians of all."""
+        preparation = preparation or Preparation.fit(applicants)
+        labelled = preparation.apply(applicants.where(credit.is_labelled()))
+        # A handful of rows per feature.
+        bins = woe_bins_with_edges(labelled).collect()
+        edges = {name: [] for name in FEATURES} | {row.feature: row.edges for row in bins}
+        found = {(row.feature, row.bin): row.woe or 0.0 for row in bins}
+        evidence = {
+            name: [found.get((name, number)) for number in range(max(len(edges[name]), 2))]
+            for name in FEATURES
+        }
+        binned = cls(preparation, edges, evidence, {}, 0.0)
+        # Applicants in the same bins are alike to the model, so it is fitted on their counts.
+        alike = labelled.groupBy(LABEL, *(binned._woe(name).alias(name) for name in FEATURES))
+        coefficients, intercept = fit_coefficients(
+            alike.count(), F.array(*FEATURES), LABEL, weight=F.col("count"), polish=True
+        )
+        return replace(binned, coefficients=dict(zip(FEATURES, coefficients)), intercept=intercept)
+
+    def table(self, spark: SparkSession) -> DataFrame:
+        """One row per feature and bin that holds labelled rows."""
+        rows = [
+            (name, number, edges[number - 1], edges[min(number, len(edges) - 1)], woe)
+            + (self.coefficients[name], self.intercept, self._points(name)[number])
+            for name, edges in self.edges.items()
+            for number, woe in enumerate(self.evidence[name])
+            if woe is not None
+        ]
+        return small_table(spark, rows, CARD)
+
+    def probability(self) -> Column:
+        """A prepared applicant's chance of default, before any rounding to points."""
+        terms = (self.coefficients[name] * self._woe(name) for name in FEATURES)
+        return sigmoid(self.intercept + add_all(terms))
+
+    def score(self, applicants: DataFrame) -> DataFrame:
+        """Each applicant's ``bins`` and their ``points``, the total, and the verdict on it."""
+        places = range(len(FEATURES))
+        points = (F.lit(self._points(FEATURES[at]))[F.col("bins")[at]] for at in places)
+        return (
+            self.preparation.apply(applicants)
+            .select("applicant_id", F.array(*map(self._bin, FEATURES)).alias("bins"))
+            .withColumn("points", F.array(*points))
+            .withColumn("total_points", add_all(F.col("points")[at] for at in places))
+            .withColumn("score", clip("total_points", *credit.SCORE_RANGE))
+            .withColumn("risk_segment", credit.risk_segment("score"))
+            .withColumn("decision", credit.decision("score"))
+        )
+
+    def _bin(self, name: str) -> Column:
+        """A value's bin; beyond the outer edges, the nearest one."""
+        if not self.edges[name]:
+            return F.lit(0)
+        value, inner = present(name), self.edges[name][1:-1]
+        rules = ((value <= edge, number) for number, edge in enumerate(inner, start=1))
+        return first_match((value.isNull(), 0), *rules, otherwise=len(inner) + 1)
+
+    def _woe(self, name: str) -> Column:
+        return F.lit([woe or 0.0 for woe in self.evidence[name]])[self._bin(name)]
+
+    def _points(self, name: str) -> list[int]:
+        per_log_odds = self.doubling / math.log(2)
+        shared = self.anchor - per_log_odds * (math.log(self.anchor_odds) + self.intercept)
+        slope = per_log_odds * self.coefficients[name]
+        return [round(shared / len(FEATURES) - slope * (woe or 0)) for woe in self.evidence[name]]
+
+
+def train_scorecard(spark: SparkSession, input_path: str, model_dir: str) -> DataFrame:
+    """Fit and save the scorecard, and export its table for spreadsheets."""
+    card = Scorecard.fit(read_applications(spark, input_path))
+    save_state(spark, card, model_dir, SAVED_SCORECARD)
+    table = card.table(spark)
+    export_csv(table.coalesce(1), model_dir, "scorecard")
+    return table
+
+
+def score_by_card(
+    spark: SparkSession, input_path: str, model_dir: str, output_dir: str
+) -> DataFrame:
+    """Give every applicant the points of the saved scorecard."""
+    card = load_state(spark, Scorecard, model_dir, SAVED_SCORECARD)
+    return write_table(card.score(read_applications(spark, input_path)), output_dir, "card_scores")

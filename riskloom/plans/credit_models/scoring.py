@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 from typing import Self
 
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,10 +17,11 @@ from riskloom.plans.applicants.features import (
     read_applications,
     validate,
 )
+from riskloom.plans.credit_models import boosting
 from riskloom.plans.credit_models.segmentation import Segmentation
 from riskloom.plans.credit_models.tree_impacts import BoostedModel
 from riskloom.session import concurrently
-from riskloom.sources.sinks import write_tables
+from riskloom.sources.sinks import inside, write_table, write_tables
 from riskloom.sources.state import load_state, save_state
 
 LOGISTIC, BOOSTED = "logistic", "boosted"
@@ -48,14 +50,19 @@ class Scorer:
 
     def score(self, applicants: DataFrame) -> DataFrame:
         """Add ``pd``, ``score``, ``risk_segment``, ``decision``, ``base_value`` and ``impacts``."""
-        return (
-            self.model.explain(self.preparation.apply(applicants))
-            .withColumn("pd", sigmoid(F.col("base_value") + array_sum("impacts")))
-            .withColumn("pd", clip("pd", CERTAINTY_MARGIN, 1 - CERTAINTY_MARGIN))
-            .withColumn("score", credit.credit_score("pd"))
-            .withColumn("risk_segment", credit.risk_segment("score"))
-            .withColumn("decision", credit.decision("score"))
-        )
+        explained = self.model.explain(self.preparation.apply(applicants))
+        return with_verdict(explained, sigmoid(F.col("base_value") + array_sum("impacts")))
+
+
+def with_verdict(rows: DataFrame, probability: Column) -> DataFrame:
+    """Add a probability as ``pd``, with its ``score``, ``risk_segment`` and ``decision``."""
+    return (
+        rows.withColumn("pd", probability)
+        .withColumn("pd", clip("pd", CERTAINTY_MARGIN, 1 - CERTAINTY_MARGIN))
+        .withColumn("score", credit.credit_score("pd"))
+        .withColumn("risk_segment", credit.risk_segment("score"))
+        .withColumn("decision", credit.decision("score"))
+    )
 
 
 def fit_logistic_model(prepared: DataFrame) -> LogisticModel:
@@ -114,6 +121,44 @@ def score_applications(
     return write_tables(output_dir, scored=scored, quarantine=refused)["scored"]
 
 
+def score_portfolio(
+    spark: SparkSession, input_path: str, model_dir: str, output_dir: str
+) -> DataFrame:
+    """Score every applicant with the saved boosted model and its calibration.
+
+    Writes ``portfolio_scores``, and ``risk_segments``: applicants and observed defaults in each.
+    """
+    preparation = load_state(spark, Preparation, model_dir, boosting.BOOSTED_PREPARATION)
+    calibration = load_state(spark, boosting.Calibration, model_dir, boosting.BOOSTED_CALIBRATION)
+    trees = GBTClassificationModel.load(inside(model_dir, boosting.BOOSTED_TREES))
+    rows = boosting.with_features(preparation.apply(read_applications(spark, input_path)))
+    rows = with_verdict(boosting.with_log_odds(rows, trees, "raw"), calibration.probability("raw"))
+    verdict = sigmoid("raw").alias("raw_pd"), "pd", "score", "risk_segment", "decision"
+    rows = rows.select("applicant_id", *verdict, LABEL)
+    scored = write_table(rows, output_dir, "portfolio_scores")
+    outcome = F.when(credit.is_labelled(), F.col(LABEL))
+    segments = scored.groupBy("risk_segment").agg(
+        F.count("*").alias("applicants"),
+        F.count(outcome).alias("labelled"),
+        F.avg(outcome).alias("default_rate"),
+        F.avg("pd").alias("mean_pd"),
+    )
+    write_table(segments, output_dir, "risk_segments")
+    return scored.drop(LABEL)
+
+
+def train_and_score_portfolio(
+    spark: SparkSession,
+    input_path: str,
+    model_dir: str,
+    output_dir: str,
+    settings: boosting.TreeSettings = boosting.TreeSettings(),
+) -> DataFrame:
+    """Train and save the calibrated boosted model, then score every applicant with it."""
+    boosting.train_calibrated_model(read_applications(spark, input_path), model_dir, settings)
+    return score_portfolio(spark, input_path, model_dir, output_dir)
+
+
 def explain(applicants: DataFrame, scorer: Scorer) -> DataFrame:
     """Every feature's contribution to every applicant's log-odds of default."""
     sizes = F.array(*(F.abs(F.col("impacts")[place]) for place in range(len(MODEL_FEATURES))))

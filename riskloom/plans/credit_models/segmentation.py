@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.credit import is_labelled
@@ -16,11 +16,19 @@ from riskloom.plans.policy import SEED
 from riskloom.session import cached, concurrently, small_table
 from riskloom.sources.run_log import log_run
 from riskloom.sources.sinks import write_table
-from riskloom.sources.state import save_state
+from riskloom.sources.state import load_state, save_state
 
 SEGMENT_FEATURES = ["utilization", "debt_ratio", "total_late_payments", "monthly_income", "age"]
 COMPONENTS = ["pc1", "pc2", "pc3", "pc4", "pc5"]
 
+# The names and credit policies of four segments, from the least risky to the most.
+POLICIES = (
+    ("Prime", "Aprobar — límite alto"),
+    ("Near Prime", "Aprobar — límite moderado"),
+    ("Subprime", "Revisar manualmente"),
+    ("Alto Riesgo", "Rechazar o garantías"),
+)
+
 
 def segment_inputs(prepared: DataFrame) -> DataFrame:
     """The applicants with 0 for any segment feature that is still missing."""
@@ -142,6 +150,70 @@ def segment_applicants(
     )
 
 
+@dataclass(frozen=True)
+class NamedSegments:
+    """A segmentation with its preparation, and the name and credit policy of each cluster."""
+
+    preparation: Preparation
+    segmentation: Segmentation
+    names: list[str]
+    policies: list[str]
+
+    @classmethod
+    def load(cls, spark: SparkSession, model_dir: str) -> Self:
+        """Load what ``name_segments`` saved."""
+        return load_state(spark, cls, model_dir, "named_segments")
+
+    def assign(self, applicants: DataFrame) -> DataFrame:
+        """Each applicant's ``segment_name`` and ``policy``."""
+        return self.segmentation.assign(self.preparation.apply(applicants)).select(
+            "applicant_id",
+            F.lit(self.names)[F.col("cluster")].alias("segment_name"),
+            F.lit(self.policies)[F.col("cluster")].alias("policy"),
+        )
+
+
+def name_segments(
+    spark: SparkSession, input_path: str, model_dir: str, seed: int = SEED
+) -> DataFrame:
+    """Form four segments and give each a name and a credit policy by its default rate.
+
+    Returns their profiles. Saves them for scoring, and writes ``applicant_segments``.
+    """
+    applicants = read_applications(spark, input_path)
+    preparation = Preparation.fit(applicants)
+    inputs = segment_inputs(preparation.apply(applicants))
+    segmentation = Segmentation.fit(inputs, len(POLICIES), seed=seed)
+    outcome, clusters = F.when(is_labelled(), F.col(LABEL)), range(len(POLICIES))
+    found = segmentation.assign(inputs).groupBy("cluster").agg(
+        F.count("*").alias("applicants"),
+        F.count(outcome).alias("labelled"),
+        F.count_if(outcome == 1).alias("bads"),
+        F.avg(outcome).alias("default_rate"),
+        *(F.avg(name).alias(f"mean_{name}") for name in SEGMENT_FEATURES),
+    )
+    profiles = found.take(len(POLICIES))
+
+    def risk(profile: Row) -> tuple:
+        rate = profile.default_rate
+        return rate is None, rate or 0.0, -profile.applicants, profile.cluster
+
+    safest_first = [profile.cluster for profile in sorted(profiles, key=risk)]
+    safest_first += [cluster for cluster in clusters if cluster not in safest_first]
+    ranks = [safest_first.index(cluster) for cluster in clusters]
+    names, policies = map(list, zip(*(POLICIES[rank] for rank in ranks)))
+    named = NamedSegments(preparation, segmentation, names, policies)
+    save_state(spark, named, model_dir, "named_segments")
+    write_table(named.assign(applicants), model_dir, "applicant_segments")
+    labels = {"risk_rank": ranks, "segment_name": names, "policy": policies}
+    return small_table(spark, profiles, found.schema).select(
+        *(F.lit(values)[F.col("cluster")].alias(name) for name, values in labels.items()),
+        "applicants",
+        (F.col("applicants") / sum(profile.applicants for profile in profiles)).alias("share"),
+        *found.drop("cluster", "applicants").columns,
+    )
+
+
 def count_sweep(
     prepared: DataFrame, counts: Sequence[int] = range(2, 9), seed: int = SEED
 ) -> DataFrame:

@@ -17,8 +17,14 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators.arrays import as_lists, as_matrix
-from riskloom.plans.credit_models.boosting import BOOSTED_TREES, tree_inputs
+from riskloom.plans.credit_models.boosting import (
+    BOOSTED_CALIBRATION,
+    BOOSTED_TREES,
+    Calibration,
+    tree_inputs,
+)
 from riskloom.sources.sinks import inside
+from riskloom.sources.state import load_state
 
 
 class Leaf(NamedTuple):
@@ -33,27 +39,30 @@ class Leaf(NamedTuple):
 
 @dataclass(frozen=True)
 class BoostedModel:
-    """The leaves of all trees of a boosted model."""
+    """The leaves of all trees of a boosted model, and its intercept, in calibrated log-odds."""
 
     leaves: list[Leaf]
+    intercept: float
 
     @classmethod
     def load(cls, spark: SparkSession, model_dir: str) -> Self:
         """Read the trees from the tables that MLlib saved."""
         path = inside(model_dir, BOOSTED_TREES)
+        calibration = load_state(spark, Calibration, model_dir, BOOSTED_CALIBRATION)
         trees: dict[int, dict[int, Row]] = defaultdict(dict)
         for tree, node in spark.read.parquet(f"{path}/data").select("treeID", "nodeData").collect():
             trees[tree][node.id] = node
         leaves = []
         for tree, _, weight in sorted(spark.read.parquet(f"{path}/treesMetadata").collect()):
             # MLlib's margin is half the log-odds.
-            leaves += _leaves(trees[tree], 2 * weight, at=0, path={})
-        return cls(leaves)
+            leaves += _leaves(trees[tree], 2 * weight * calibration.slope, at=0, path={})
+        return cls(leaves, calibration.intercept)
 
     def explain(self, rows: DataFrame) -> DataFrame:
         """Add ``base_value`` and the array ``impacts``, which add up to the log-odds."""
         leaves = self.leaves
-        base = F.lit(sum(leaf.value * float(leaf.shares.prod()) for leaf in leaves))
+        expected = sum(leaf.value * float(leaf.shares.prod()) for leaf in leaves)
+        base = F.lit(self.intercept + expected)
 
         @F.arrow_udf("array<double>")
         def impacts(inputs: pa.Array) -> pa.Array:

@@ -154,3 +154,14 @@ def test_one_bad_has_no_neighbour(spark, tiny_dir):
     assert oversampling.synthetic_bads(
         rows.withColumn("defaulted", (F.col("applicant_id") == 9).cast("int"))
     ).isEmpty()
+
+
+def test_evidence_can_face_the_other_way_and_be_read_on_five_levels(spark, sample_dir):
+    usual, turned = (
+        rows_of(queries.woe_bins(spark, sample_dir, flipped, 1e-9).select("feature", "bin", "woe"))
+        for flipped in (False, True)
+    )
+    assert [row[2] for row in turned] == pytest.approx([-row[2] for row in usual])
+    levels = ["Sin poder", "Débil", "Medio", "Fuerte", "Muy fuerte"]
+    for row in queries.iv_ranking(spark, sample_dir, five_levels=True).collect():
+        assert row.strength == levels[sum(row.iv >= start for start in (0.02, 0.1, 0.3, 0.5))]

@@ -7,12 +7,14 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.classification import GBTClassificationModel
-from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
 from riskloom.plans.applicants.features import FEATURES, MODEL_FEATURES
 from riskloom.plans.applicants.sql import APPLICANT_PREPARATION, APPLICANT_VALIDATION, WOE_ENCODING
-from riskloom.plans.credit_models import boosting, queries, scoring, study
-from riskloom.plans.credit_models.segmentation import SEGMENT_FEATURES
+from riskloom.plans.credit_models import boosting, queries, scorecard, scoring, study
+from riskloom.plans.credit_models.comparison import compare_models
+from riskloom.plans.credit_models.segmentation import POLICIES, SEGMENT_FEATURES, NamedSegments
+from riskloom.sources.state import load_state
 from riskloom.sources.tables import read_table
 from tests.odd_data import learnable_applicants
 from tests.support import (
@@ -152,6 +154,72 @@ def test_scorecard_points_follow_the_best_fit(spark, data_dir, prepared, tmp_pat
     assert len(read_export(tmp_path / "scorecard")) == len(card)
 
 
+def test_a_score_is_the_sum_of_the_points_of_its_bins(spark, data_dir, prepared, tmp_path):
+    rows = by_id(queries.scorecard_scoring(spark, data_dir, str(tmp_path)))
+    card = pd.DataFrame(read_export(tmp_path / "scorecard")).set_index("feature").astype(float)
+    bins, points = np.stack(rows.bins), np.stack(rows.points)
+    neutral = round((600 - 50 * math.log2(19) - 50 / math.log(2) * card.intercept.iloc[0]) / 10)
+    for place, name in enumerate(FEATURES):
+        own, values = card.loc[[name]].set_index("bin"), prepared[name].to_numpy(float)
+        assert ((bins[:, place] == 0) == np.isnan(values)).all()
+        for number, (lo, hi) in own[["lo", "hi"]].iterrows():
+            assert (bins[(values > lo) & (values <= hi), place] == number).all()
+        assert (bins[values <= own.lo.min(), place] == 1).all()
+        assert (bins[values > own.hi.max(), place] == own.index.max()).all()
+        assert (points[:, place] == own.points.reindex(bins[:, place]).fillna(neutral)).all()
+    assert rows.total_points.tolist() == points.sum(axis=1).tolist()
+    assert rows.score.equals(rows.total_points.clip(300, 850))
+    implied = 1 / (1 + 19 * 2 ** ((rows.total_points - 600) / 50))[prepared.defaulted.notna()]
+    assert labelled_auc(prepared, implied) >= 0.75
+    assert implied.mean() == pytest.approx(prepared.defaulted.mean(), abs=0.01)
+
+    raw = by_id(read_table(spark, data_dir, "applicants"))
+    request = raw[raw.monthly_income.isna()][FEATURES].head(1).convert_dtypes()
+    request.to_csv(tmp_path / "request.csv")
+    alone = scorecard.score_by_card(spark, tmp_path / "request.csv", tmp_path, tmp_path / "alone")
+    pd.testing.assert_frame_equal(by_id(alone), rows.loc[request.index])
+
+
+def test_the_boosted_portfolio_is_calibrated(spark, data_dir, prepared, tmp_path):
+    rows = by_id(queries.boosted_portfolio_scoring(spark, data_dir, str(tmp_path)))
+    assert rows.index.equals(prepared.index) and rows.notna().all(axis=None)
+    assert rows.sort_values("raw_pd").pd.is_monotonic_increasing
+    labels = prepared.defaulted.dropna()
+    chances = rows.pd[labels.index]
+    assert labelled_auc(prepared, chances) >= 0.76
+    # The calibration sees a fifth of the rows, so its sampling error is larger on a small table.
+    assert chances.mean() == pytest.approx(labels.mean(), abs=0.01 if len(labels) >= 4000 else 0.02)
+    assert ((chances - labels) ** 2).mean() < labels.var(ddof=0)
+    assert set(rows.decision) == {"APROBAR", "REVISAR", "RECHAZAR"}
+    segments = stored(tmp_path / "risk_segments").set_index("risk_segment")
+    assert segments.applicants.to_dict() == rows.risk_segment.value_counts().to_dict()
+    rates = labels.groupby(rows.risk_segment).mean()
+    assert segments.default_rate.dropna().to_dict() == pytest.approx(rates.to_dict())
+
+
+def test_models_are_compared_on_rows_that_reach_no_fit(spark, sample_dir, tmp_path):
+    few = boosting.TreeSettings(trees=12)
+    rows = by_id(queries.credit_model_comparison(spark, sample_dir, str(tmp_path), few))
+    for (_, split), own in rows.groupby(["model", "split"]):
+        assert own.auc.iloc[0] == pytest.approx(pairwise_auc(own.defaulted, own.pd))
+        assert own.brier.iloc[0] == pytest.approx(((own.pd - own.defaulted) ** 2).mean())
+        assert own.pd.mean() == pytest.approx(own.defaulted.mean(), abs=0.02)
+        assert split == "train" or 0.66 <= own.auc.iloc[0] <= 0.90
+    wide, train = rows.pivot(columns="model", values="pd"), rows[rows.split == "train"]
+    aucs = train.groupby("model").auc.first().drop("ensemble")
+    np.testing.assert_allclose(wide.ensemble, wide[aucs.index] @ aucs / aucs.sum())
+    table = stored(tmp_path / "model_comparison").set_index("model")
+    assert len(table) == 4 and logged(tmp_path)["ensemble_ks"] == table.ks["ensemble"]
+
+    tested = F.col("applicant_id").isin(rows[rows.split == "test"].index.unique().tolist())
+    garbled = {name: F.when(tested, 3).otherwise(F.col(name)) for name in FEATURES}
+    path = str(tmp_path / "garbled.parquet")
+    read_table(spark, sample_dir, "applicants").withColumns(garbled).write.parquet(path)
+    again = by_id(compare_models(spark, path, tmp_path / "again", few).where("split = 'train'"))
+    again = again.pivot(columns="model", values="pd")
+    np.testing.assert_allclose(again, wide.loc[again.index], atol=1e-6)
+
+
 def test_rejects_enter_with_weights_that_sum_to_one(spark, data_dir, prepared):
     rows = by_id(queries.reject_inference(spark, data_dir))
     copies = prepared.defaulted.notna() + 2 * prepared.turned_down
@@ -165,7 +233,7 @@ def test_rejects_enter_with_weights_that_sum_to_one(spark, data_dir, prepared):
 
 
 def test_the_search_saves_and_logs_its_best_trial(spark, data_dir, prepared, tmp_path):
-    trials = queries.boosted_default_training(spark, data_dir, str(tmp_path)).toPandas()
+    trials = queries.boosted_default_training(spark, data_dir, str(tmp_path), trials=2).toPandas()
     [best] = trials[trials.is_best].itertuples()
     assert trials.learning_rate.nunique() == len(trials) >= 2
     assert trials.cv_auc.tolist() == pytest.approx([sum(aucs) / 5 for aucs in trials.fold_aucs])
@@ -192,15 +260,19 @@ def test_the_blend_is_weighted_by_held_out_auc(spark, data_dir, tmp_path):
 
 
 def test_tree_impacts_are_shapley_values(spark, data_dir, tmp_path):
-    explained = by_id(queries.boosted_score_explanations(spark, data_dir, str(tmp_path)))
+    few = boosting.TreeSettings(trees=8)
+    explained = by_id(queries.boosted_score_explanations(spark, data_dir, str(tmp_path), few, 900))
+    calibration = load_state(spark, boosting.Calibration, tmp_path, boosting.BOOSTED_CALIBRATION)
     model = GBTClassificationModel.load(str(tmp_path / "boosted_trees"))
     scorer = scoring.Scorer.load(spark, str(tmp_path), scoring.BOOSTED)
-    inputs = scorer.preparation.apply(read_table(spark, data_dir, "applicants")).select(
+    inputs = scorer.preparation.apply(read_table(spark, data_dir, "applicants"))
+    direct = boosting.with_log_odds(boosting.with_features(inputs), model, "raw").select(
         "applicant_id",
         boosting.tree_inputs().alias("x"),
-        array_to_vector(boosting.tree_inputs()).alias("features"),
+        calibration.probability("raw").alias("pd"),
     )
-    direct = by_id(boosting.predict(inputs, model, "pd").drop("features"))
+    direct = by_id(direct).loc[explained.index]
+    assert len(explained) == 900
     np.testing.assert_allclose(explained.pd, direct.pd)
 
     x, expected = direct.x.iloc[0], np.zeros(len(MODEL_FEATURES))
@@ -215,7 +287,7 @@ def test_tree_impacts_are_shapley_values(spark, data_dir, tmp_path):
                         nodes, 0, x, set(known)
                     )
                     expected[feature] += weight * gain
-    np.testing.assert_allclose(explained.impacts.iloc[0], expected, atol=1e-12)
+    np.testing.assert_allclose(explained.impacts.iloc[0], calibration.slope * expected, atol=1e-12)
 
 
 def tree_value(nodes: dict, at: int, x: np.ndarray, known: set) -> float:
@@ -297,6 +369,20 @@ def test_segments_are_tight_and_settled(spark, data_dir, prepared, segment_point
     )
 
 
+def test_segments_are_named_by_their_default_rate(spark, data_dir, prepared, tmp_path):
+    rows = queries.segment_credit_policies(spark, data_dir, str(tmp_path)).toPandas()
+    rows = rows.sort_values("risk_rank").set_index("segment_name")
+    assert tuple(zip(rows.index, rows.policy)) == POLICIES
+    assert rows.default_rate.is_monotonic_increasing and rows.share.sum() == pytest.approx(1)
+    named = by_id(spark.read.parquet(str(tmp_path / "applicant_segments")))
+    members = prepared.fillna(dict.fromkeys(SEGMENT_FEATURES, 0)).groupby(named.segment_name)
+    assert rows.applicants.to_dict() == members.size().to_dict()
+    means = members[["defaulted", *SEGMENT_FEATURES]].mean()
+    np.testing.assert_allclose(rows.loc[:, "default_rate":], means.loc[rows.index])
+    saved = NamedSegments.load(spark, tmp_path).assign(read_table(spark, data_dir, "applicants"))
+    pd.testing.assert_frame_equal(by_id(saved), named)
+
+
 def test_the_sweep_reports_each_clustering_truly(spark, data_dir, segment_points):
     sweep = queries.cluster_count_sweep(spark, data_dir).collect()
     assert [row.k for row in sweep] == list(range(2, 9))
