@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import draw, share_of
-from riskloom.operators.running import sliced_totals
+from riskloom.operators.running import running_totals, sliced_totals
 
 # Lots are uniform, so equal ranges of them split any stratum evenly without looking at the data.
 LOT_RANGES = 2**14
@@ -48,3 +48,10 @@ def stratified_split(
 def random_sample(rows: DataFrame, identity: str, size: int, seed: int) -> DataFrame:
     """Exactly ``size`` rows, or all if there are fewer. Every task keeps only its best ``size``."""
     return rows.orderBy(draw("sample", seed, identity), identity).limit(size)
+
+
+def evenly_spaced(rows: DataFrame, by: Sequence[str], order: Sequence[str], size: int) -> DataFrame:
+    """``size`` rows of each group at equal steps from its first to its last; all, if fewer."""
+    placed = running_totals(rows, by, order, {"_place": F.lit(1)}, {"_rows": F.lit(1)})
+    chosen = (F.expr(f"(_rows - 1) * {step} div {max(size - 1, 1)} + 1") for step in range(size))
+    return placed.where(F.col("_place").isin(*chosen)).drop("_place", "_rows")

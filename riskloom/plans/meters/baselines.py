@@ -1,8 +1,8 @@
 """The two simple forecasts that any model has to beat, their errors, and intervals around one."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import add_all, clip, first_match, ratio
@@ -25,39 +25,61 @@ def baseline_forecasts(
     )
 
 
-def by_step(forecasts: DataFrame) -> DataFrame:
-    """The forecasts as one row per ``model`` and ``step``, with ``actual`` and ``forecast``."""
-    window = ["meter_id", "origin"]
-    return (
-        forecasts.unpivot([*window, "targets"], [NAIVE, MOVING_AVERAGE], "model", "forecast")
-        .select("*", F.posexplode("targets").alias("place", "actual"))
-        .select(*window, "model", (F.col("place") + 1).alias("step"), "actual", "forecast")
-    )
+def by_step(windows_ahead: DataFrame) -> DataFrame:
+    """Windows with ``targets`` as one row per ``step``, with its ``actual`` value."""
+    steps = windows_ahead.select("*", F.posexplode("targets").alias("step", "actual"))
+    return steps.withColumn("step", F.col("step") + 1)
 
 
-def errors_by_step(points: DataFrame, by: Sequence[str]) -> DataFrame:
-    """MAE, RMSE, MAPE and R² of ``forecast`` against ``actual``, per ``step``; 0 pools all steps.
+def errors_by_step(
+    windows_ahead: DataFrame, by: Sequence[str], forecasts: Mapping[str, Column]
+) -> DataFrame:
+    """MAE, RMSE, MAPE and R² per ``model`` and ``step``; step 0 pools the sums of all steps.
 
-    MAPE skips targets of zero, and R² is null for constant targets.
+    ``forecasts`` gives each model's value on the rows of ``by_step``. MAPE skips targets of zero,
+    and R² is null for constant targets.
     """
-    actual = F.col("actual")
-    error = actual - F.col("forecast")
-    mean_square = F.avg(error * error)
-    varies = F.max(actual) - F.min(actual) > FLAT
-    pooled = points.withColumn("step", F.explode(F.array("step", F.lit(0))))
-    return pooled.groupBy(*by, "step").agg(
+    actual, points, sums = F.col("actual"), F.col("points"), {}
+    counted = F.abs(actual) > FLAT
+    for model, forecast in forecasts.items():
+        error = F.abs(actual - forecast)
+        sums[model] = F.struct(
+            F.lit(model).alias("model"),
+            F.sum(error).alias("absolute"),
+            F.sum(error * error).alias("squared"),
+            F.sum(F.when(counted, ratio(error, F.abs(actual)))).alias("relative"),
+        )
+    steps = by_step(windows_ahead).groupBy(*by, "step").agg(
         F.count("*").alias("points"),
-        F.avg(F.abs(error)).alias("mae"),
-        F.sqrt(mean_square).alias("rmse"),
-        (100 * F.avg(F.when(F.abs(actual) > FLAT, F.abs(ratio(error, actual))))).alias("mape"),
-        F.when(varies, 1 - ratio(mean_square, F.var_pop(actual))).alias("r2"),
+        F.count_if(counted).alias("counted"),
+        F.min(actual).alias("least"),
+        F.max(actual).alias("most"),
+        F.avg(actual).alias("mean"),
+        F.var_pop(actual).alias("variance"),
+        F.array(*sums.values()).alias("sums"),
+    )
+    # Every step has the same number of points, so variances pool without weights.
+    variance = F.avg("variance") + F.var_pop("mean")
+    varies = F.max("most") - F.min("least") > FLAT
+    mean_square = F.sum("squared") / F.sum(points)
+    return (
+        steps.select("*", F.inline("sums"))
+        .withColumn("step", F.explode(F.array("step", F.lit(0))))
+        .groupBy(*by, "model", "step")
+        .agg(
+            F.sum(points).alias("points"),
+            (F.sum("absolute") / F.sum(points)).alias("mae"),
+            F.sqrt(mean_square).alias("rmse"),
+            (100 * ratio(F.sum("relative"), F.sum("counted"))).alias("mape"),
+            F.when(varies, 1 - ratio(mean_square, variance)).alias("r2"),
+        )
     )
 
 
 def baseline_errors(series: DataFrame) -> DataFrame:
     """Both baselines' errors on each meter's test windows."""
-    points = by_step(baseline_forecasts(with_split(series), TEST))
-    return errors_by_step(points, ["meter_id", "model"])
+    forecasts = {name: F.col(name) for name in (NAIVE, MOVING_AVERAGE)}
+    return errors_by_step(baseline_forecasts(with_split(series), TEST), ["meter_id"], forecasts)
 
 
 def diebold_mariano(series: DataFrame, horizon: int = DAY) -> DataFrame:
@@ -109,7 +131,6 @@ def forecast_with_intervals(series: DataFrame, band: float = 0.1, tail: float =
     )
     errors = (
         by_step(baseline_forecasts(split, VALIDATION))
-        .where(F.col("model") == MOVING_AVERAGE)
         .groupBy("meter_id", "step")
         .agg(F.percentile(F.col("actual") - F.col("forecast"), [tail, 1 - tail]).alias("errors"))
     )

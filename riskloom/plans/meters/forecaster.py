@@ -1,13 +1,18 @@
 """A load forecaster for all meters: one ridge regression per hour ahead.
 
-Its inputs are a window of past values, with the calendar and rolling means of the last hour. All
-steps share those inputs, so one pass that sums their products fits every step and every penalty;
+Its inputs are a window of past values, with the calendar and rolling means of the last hour. Every
+window is measured from its own median in units of its own spread, so a meter of any size is
+forecast alike and nothing is capped. The inverse hyperbolic sine of those values is what is
+fitted: errors count in full near the usual level and only by their logarithm far from it, so
+absurd readings cannot steer the model.
+
+All steps share the inputs, so one pass that sums their products fits every step and every penalty;
 MLlib would need a pass for each. A second pass chooses the penalty on the validation windows.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 import pandas as pd
@@ -17,60 +22,95 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.arrays import as_lists, sum_over_batches
+from riskloom.operators.distributions import Standardiser
 from riskloom.plans.meters.lines import POWER
 from riskloom.plans.meters.series import (
     CALENDAR_FEATURES,
     DAY,
-    FLAT,
     ROLLING_FEATURES,
     TRAIN,
     VALIDATION,
+    WEEK,
     stretches,
     with_calendar,
     with_rolling_means,
     with_split,
 )
 
-# The range, in kW, of an hour's mean power that a household can really draw.
-PLAUSIBLE_POWER = (0.0, 20.0)
-
 # Ridge penalties, strongest first, so that without validation windows the most cautious one wins.
-PENALTIES = (1000.0, 100.0, 10.0, 1.0)
+PENALTIES = (10_000.0, 1000.0, 100.0, 10.0, 1.0)
+
+# A window spreads over at least this many kW, so that a flat one can be scaled too.
+LEAST_SPREAD = 0.01
+
+# Each further measure enters as its last value and its means over the last day and the window.
+SUMMARIES = 3
+
+
+def training_stretches(
+    hourly: DataFrame, window: int, horizon: int, measures: Sequence[str] = ()
+) -> DataFrame:
+    """Hourly power and further ``measures`` with their features, split by time and cut up."""
+    rows = hourly.select("meter_id", "hour_start", POWER, *measures)
+    rows = with_calendar(with_split(with_rolling_means(rows)))
+    columns = [POWER, *measures, *ROLLING_FEATURES, *CALENDAR_FEATURES]
+    return stretches(rows, window + horizon, columns)
+
+
+class Windows(NamedTuple):
+    """The design matrix of some windows, and the level and spread that each is scaled by."""
+
+    design: np.ndarray
+    level: np.ndarray
+    spread: np.ndarray
+
+    @classmethod
+    def of(cls, power: np.ndarray, means: np.ndarray, others: np.ndarray) -> Self:
+        """From one row per window: its power, its rolling means, and inputs that need no scale."""
+        ordered, tail = np.sort(power, axis=1), power.shape[1] // 10
+        spread = np.maximum(ordered[:, [-1 - tail]] - ordered[:, [tail]], LEAST_SPREAD) / 2
+        scale = cls(others, ordered[:, [power.shape[1] // 2]], spread)
+        columns = scale.scaled(power), scale.scaled(means), others, np.ones((len(power), 1))
+        return scale._replace(design=np.hstack(columns))
 
+    def scaled(self, kw: np.ndarray) -> np.ndarray:
+        """Power on each window's own scale."""
+        return np.arcsinh((kw - self.level) / self.spread)
 
-def training_stretches(hourly: DataFrame, window: int, horizon: int) -> DataFrame:
-    """Hourly rows with their features, split by time and cut up for the forecaster."""
-    power = hourly.select("meter_id", "hour_start", POWER)
-    rows = with_calendar(with_split(with_rolling_means(power)))
-    return stretches(rows, window + horizon, [POWER, *ROLLING_FEATURES, *CALENDAR_FEATURES])
+    def forecast(self, weights: np.ndarray) -> np.ndarray:
+        """The forecasts of some weights, in kW."""
+        return np.maximum(self.level + self.spread * np.sinh(self.design @ weights), 0)
 
 
 @dataclass(frozen=True)
 class Forecaster:
-    """The scaling of power to 0-1, and a weight per input and step on that scale.
+    """The ``scaling`` of the measures on train hours, power first, and a weight per input and step.
 
-    Inputs beyond the scale are clipped to it, which keeps absurd readings from steering the fit.
+    Beside its own scale, a window's mean power enters on the train scale, so that the model can
+    tell large households from small ones.
     """
 
     window: int
     horizon: int
-    low: float
-    width: float
+    scaling: Standardiser
     weights: list[list[float]]
     penalty: float | None = None
     validation_mae: float | None = None
 
     @classmethod
-    def fit(cls, pieces: DataFrame, window: int, horizon: int) -> Self:
+    def fit(
+        cls, pieces: DataFrame, window: int, horizon: int, measures: Sequence[str] = ()
+    ) -> Self:
         """Learn from the train pieces of ``training_stretches``; test pieces are never read."""
         train, validation = (pieces.where(F.col("split") == part) for part in (TRAIN, VALIDATION))
-        prior = _daily_profile_weights(window, horizon)
-        untrained = cls(window, horizon, *_scale_of(train), prior.tolist())
+        prior = _daily_profile_weights(window, horizon, len(measures))
+        hours = train.select(F.inline(F.slice(F.arrays_zip(POWER, *measures), 1, "starts")))
+        untrained = cls(window, horizon, Standardiser.fit(hours, [POWER, *measures]), [])
         size = len(prior)
 
         def products(batch: pa.RecordBatch) -> np.ndarray:
             return sum(
-                x.T @ np.hstack([x, untrained._scaled(y)]) for _, x, y in untrained._windows(batch)
+                x.design.T @ np.hstack([x.design, x.scaled(y)]) for x, y in untrained.windows(batch)
             )
 
         gram, moments = np.hsplit(sum_over_batches(train, products, (size, size + horizon)), [size])
@@ -82,8 +122,8 @@ class Forecaster:
 
         def errors(batch: pa.RecordBatch) -> np.ndarray:
             return sum(
-                np.array([y.size, *(np.abs(untrained._kw(x @ w) - y).sum() for w in candidates)])
-                for _, x, y in untrained._windows(batch)
+                np.array([y.size, *(np.abs(x.forecast(each) - y).sum() for each in candidates)])
+                for x, y in untrained.windows(batch)
             )
 
         points, *totals = sum_over_batches(validation, errors, (1 + len(PENALTIES),)).tolist()
@@ -95,26 +135,14 @@ class Forecaster:
             validation_mae=totals[best] / points if points else None,
         )
 
-    def backtest(self, pieces: DataFrame) -> DataFrame:
-        """Per window of the pieces: ``targets``, ``forecasts``, and the last hour's own figures."""
-
-        def forecast_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            weights = np.array(self.weights)
-            for batch in batches:
-                for last_hours, x, y in self._windows(batch):
-                    ahead = {"targets": as_lists(y), "forecasts": as_lists(self._kw(x @ weights))}
-                    yield pa.record_batch(last_hours | ahead)
-
-        schema = f"""meter_id bigint, hour_start timestamp, {POWER} double, rolling_mean_24h double,
-            targets array<double>, forecasts array<double>"""
-        return pieces.mapInArrow(forecast_windows, schema).withColumnRenamed("hour_start", "origin")
-
     def forecast(self, history: str, calendars: Column, hours: int) -> Column:
-        """The next ``hours`` values in kW after an array of past values.
+        """The next ``hours`` values in kW after an array of past power.
 
         Beyond its own horizon the model continues from its forecasts. ``calendars`` holds the
         calendar features of the last known hour and of every later hour it continues from.
         """
+        if self.scaling.columns != [POWER]:
+            raise ValueError("requests bring only active power, but this model needs more measures")
 
         @F.pandas_udf("array<double>")
         def ahead(histories: pd.Series, calendar_rows: pd.Series) -> pd.Series:
@@ -122,56 +150,70 @@ class Forecaster:
             calendar = np.stack(calendar_rows).reshape(len(known), -1, len(CALENDAR_FEATURES))
             values, weights = known, np.array(self.weights)
             for leg in calendar.transpose(1, 0, 2):
-                means = np.column_stack([values[:, -span:].mean(axis=1) for span in (DAY, 7 * DAY)])
-                x = self._design(values[:, -self.window :], means, leg)
-                values = np.hstack([values, self._kw(x @ weights)])
+                means = np.column_stack([values[:, -span:].mean(axis=1) for span in (DAY, WEEK)])
+                inputs = self._inputs([values[:, -self.window :]], means, leg)
+                values = np.hstack([values, inputs.forecast(weights)])
             return pd.Series(list(values[:, known.shape[1] :][:, :hours]))
 
         return ahead(history, calendars)
 
-    def _windows(self, batch: pa.RecordBatch) -> Iterator[tuple[dict, np.ndarray, np.ndarray]]:
-        """Per piece: the last input hours of its windows, their design matrix and their targets."""
+    def windows(self, batch: pa.RecordBatch) -> Iterator[tuple[Windows, np.ndarray]]:
+        """Per piece of a batch: the inputs of its windows, and their targets in kW."""
         for row in range(len(batch)):
-            power = batch[POWER][row].values.to_numpy()
-            runs = sliding_window_view(power, self.window + self.horizon)
-            inputs, targets = np.hsplit(runs, [self.window])
-
-            def at_origin(name: str) -> pa.Array:
-                return batch[name][row].values.slice(self.window - 1, len(runs))
-
+            runs = [
+                sliding_window_view(batch[name][row].values.to_numpy(), self.window + self.horizon)
+                for name in self.scaling.columns
+            ]
             means, calendar = (
-                np.column_stack([at_origin(name) for name in names])
+                np.column_stack([self.at_origins(batch[name][row]) for name in names])
                 for names in (ROLLING_FEATURES, CALENDAR_FEATURES)
             )
-            last_hours = {"meter_id": pa.repeat(batch["meter_id"][row], len(runs))} | {
-                name: at_origin(name) for name in ("hour_start", POWER, "rolling_mean_24h")
-            }
-            yield last_hours, self._design(inputs, means, calendar), targets
+            inputs = self._inputs([each[:, : self.window] for each in runs], means, calendar)
+            yield inputs, runs[0][:, self.window :]
 
-    def _design(self, inputs: np.ndarray, means: np.ndarray, calendar: np.ndarray) -> np.ndarray:
-        means = self._scaled(means)
-        # Calendar effects are in proportion to how much the household uses.
-        rhythm = calendar * means[:, -1:]
-        return np.hstack([self._scaled(inputs), means, rhythm, np.ones((len(inputs), 1))])
-
-    def _scaled(self, kw: np.ndarray) -> np.ndarray:
-        return np.clip((kw - self.low) / self.width, 0, 1)
-
-    def _kw(self, scaled: np.ndarray) -> np.ndarray:
-        return np.maximum(self.low + scaled * self.width, 0)
+    def at_origins(self, piece: pa.ListScalar) -> pa.Array:
+        """A piece's values at the last input hour of each of its windows."""
+        return piece.values[self.window - 1 : -self.horizon]
 
+    def _inputs(self, past: list[np.ndarray], means: np.ndarray, calendar: np.ndarray) -> Windows:
+        summaries = [
+            np.column_stack([values[:, -span:].mean(axis=1) for span in (self.window, DAY, 1)])
+            for values in past
+        ]
+        size, *others = (
+            np.arcsinh((each - mean) / (deviation or np.inf))
+            for each, mean, deviation in zip(summaries, self.scaling.means, self.scaling.deviations)
+        )
+        return Windows.of(past[0], means, np.hstack([calendar, size[:, :1], *others]))
 
-def _scale_of(train: DataFrame) -> tuple[float, float]:
-    """The start and width of the plausible train values, cut off at five deviations."""
-    power = F.col("power")
-    values = train.select(F.explode(POWER).alias("power")).where(power.between(*PLAUSIBLE_POWER))
-    ceiling = F.least(F.max(power), F.avg(power) + 5 * F.stddev_pop(power))
-    low, high = values.agg(F.min(power), ceiling).first()
-    return (low or 0.0), (high - low if low is not None and high - low > FLAT else 1.0)
 
+def backtest(pieces: DataFrame, **models: Forecaster) -> DataFrame:
+    """Per window of the pieces: its last hour's figures, ``targets``, and each model's forecasts.
 
-def _daily_profile_weights(window: int, horizon: int) -> np.ndarray:
+    The models must share their window and horizon.
+    """
+    [first, *_] = models.values()
+
+    def forecast_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights = {name: np.array(model.weights) for name, model in models.items()}
+        for batch in batches:
+            for row, views in enumerate(zip(*(each.windows(batch) for each in models.values()))):
+                _, targets = views[0]
+                columns = {"meter_id": pa.repeat(batch["meter_id"][row], len(targets))}
+                for name in "hour_start", POWER, "rolling_mean_24h":
+                    columns[name] = first.at_origins(batch[name][row])
+                columns["targets"] = as_lists(targets)
+                for name, (inputs, _) in zip(models, views):
+                    columns[name] = as_lists(inputs.forecast(weights[name]))
+                yield pa.record_batch(columns)
+
+    schema = f"meter_id bigint, hour_start timestamp, {POWER} double, rolling_mean_24h double"
+    schema += "".join(f", {name} array<double>" for name in ("targets", *models))
+    return pieces.mapInArrow(forecast_windows, schema).withColumnRenamed("hour_start", "origin")
+
+
+def _daily_profile_weights(window: int, horizon: int, measures: int) -> np.ndarray:
     """Weights that predict each hour by the mean of the same hour on the window's days."""
     same_hour = (window + np.arange(horizon) - np.arange(window)[:, None]) % min(DAY, window) == 0
-    others = len(ROLLING_FEATURES) + len(CALENDAR_FEATURES) + 1
+    others = len(ROLLING_FEATURES) + len(CALENDAR_FEATURES) + SUMMARIES * measures + 2
     return np.vstack([same_hour / same_hour.sum(axis=0), np.zeros((others, horizon))])

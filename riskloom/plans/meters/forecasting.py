@@ -1,65 +1,89 @@
 """The jobs that train the load forecaster and serve its forecasts."""
 
+from collections.abc import Mapping, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.dates import SECONDS_PER_HOUR
 from riskloom.functions.numbers import first_match
 from riskloom.operators.reshape import stack
+from riskloom.operators.sampling import evenly_spaced
 from riskloom.plans.meters.baselines import MOVING_AVERAGE, NAIVE, errors_by_step
 from riskloom.plans.meters.cleaning import hourly_load
-from riskloom.plans.meters.forecaster import PLAUSIBLE_POWER, Forecaster, training_stretches
-from riskloom.plans.meters.lines import POWER, read_lines
+from riskloom.plans.meters.forecaster import Forecaster, backtest, training_stretches
+from riskloom.plans.meters.lines import MEASURES, POWER, read_lines
 from riskloom.plans.meters.series import DAY, TEST, WEEK, calendar_features, numbered
 from riskloom.session import concurrently, materialize
 from riskloom.sources.run_log import log_run
 from riskloom.sources.sinks import write_table, write_tables
 from riskloom.sources.state import load_state, save_state
 
-# What a forecast request may ask for and must bring, in hours.
+# What a forecast request may ask for and must bring, in hours, and the range of its values in kW.
 HORIZONS = range(1, 97)
 SHORTEST_REQUEST, LONGEST_REQUEST = 168, 8760
+PLAUSIBLE_POWER = (0.0, 20.0)
+
+# The forecaster on power alone and that on further measures, and the names they are saved under.
+RIDGE, MULTIVARIATE = "ridge", "multivariate"
+SAVED_AS = {RIDGE: "forecaster", MULTIVARIATE: "multivariate_forecaster"}
 
 
 def train_forecaster(
-    spark: SparkSession, input_path: str, model_dir: str, window: int = WEEK, horizon: int = DAY
+    spark: SparkSession,
+    input_path: str,
+    model_dir: str,
+    window: int = WEEK,
+    horizon: int = DAY,
+    cleaned: bool = False,
 ) -> DataFrame:
     """Clean the lines, then fit, save and log the forecaster; return its test forecasts.
 
-    Writes ``test_errors``: the errors of the model and of both baselines per step, 0 for all steps,
-    with the measures that each is ``best_on``.
+    If ``cleaned``, the input is the stored hourly table of the cleaning job. Writes
+    ``test_errors``: the errors of the model and of both baselines per step, 0 for all steps, with
+    the measures that each is ``best_on``.
     """
-    hourly = hourly_load(read_lines(spark, input_path))
-    pieces = materialize(training_stretches(hourly, window, horizon))
-    model = Forecaster.fit(pieces, window, horizon)
-    tested, _ = concurrently(
-        spark,
-        [
-            lambda: materialize(model.backtest(pieces.where(F.col("split") == TEST))),
-            lambda: save_state(spark, model, model_dir, "forecaster"),
-        ],
-    )
-    points = tested.select("*", F.posexplode("targets").alias("place", "actual")).select(
+    hourly = _hourly(spark, input_path, cleaned)
+    tested = _train_and_test(hourly, {RIDGE: []}, model_dir, "forecast_training", window, horizon)
+    return tested.select("*", F.posexplode("targets").alias("place", "actual")).select(
         *("meter_id", "origin", (F.col("place") + 1).alias("step"), "actual"),
-        F.col("forecasts")[F.col("place")].alias("ridge"),
-        F.col(POWER).alias(NAIVE),
-        F.col("rolling_mean_24h").alias(MOVING_AVERAGE),
+        F.col(RIDGE)[F.col("place")].alias("forecast"),
     )
-    errors = write_table(_errors_by_model(points), model_dir, "test_errors")
-    metrics = {"validation_mae": model.validation_mae} | {
-        f"{row.model}_{name}": row[name]
-        for row in errors.where(F.col("step") == 0).collect()
-        for name in ("mae", "rmse", "mape", "r2")
-    }
-    settings = {"window": window, "horizon": horizon, "penalty": model.penalty}
-    log_run(spark, model_dir, "forecast_training", settings, metrics)
-    return points.select("meter_id", "origin", "step", "actual", F.col("ridge").alias("forecast"))
+
+
+def train_multivariate(
+    spark: SparkSession,
+    input_path: str,
+    model_dir: str,
+    measures: Sequence[str] = MEASURES,
+    window: int = WEEK,
+    horizon: int = DAY,
+    cleaned: bool = False,
+    examples: int = 3,
+) -> DataFrame:
+    """Fit forecasters with and without further measures; return both forecasts per test window.
+
+    Writes ``test_errors`` as ``train_forecaster`` does, and ``example_windows``: some evenly spaced
+    test windows of each meter, for charts.
+    """
+    if unknown := sorted(set(measures) - set(MEASURES)):
+        raise ValueError(f"there are no measures {unknown}")
+    inputs = {MULTIVARIATE: [name for name in measures if name != POWER], RIDGE: []}
+    hourly = _hourly(spark, input_path, cleaned)
+    tested = _train_and_test(hourly, inputs, model_dir, "multivariate_forecast", window, horizon)
+    tested = tested.select("meter_id", "origin", "targets", MULTIVARIATE, RIDGE).toDF(
+        "meter_id", "origin", "actual", "forecast", "forecast_power_only"
+    )
+    shown = evenly_spaced(tested, ["meter_id"], ["origin"], examples)
+    write_table(shown, model_dir, "example_windows")
+    return tested
 
 
 def train_on_series(series: DataFrame, model_dir: str) -> None:
     """Fit and save a day-ahead forecaster on an hourly series that is already clean."""
     model = Forecaster.fit(materialize(training_stretches(series, WEEK, DAY)), WEEK, DAY)
-    save_state(series.sparkSession, model, model_dir, "forecaster")
+    save_state(series.sparkSession, model, model_dir, SAVED_AS[RIDGE])
 
 
 def requests_of(series: DataFrame, history: int = SHORTEST_REQUEST) -> DataFrame:
@@ -90,7 +114,7 @@ def serve_forecasts(
     """Forecast every valid request with the saved model, and quarantine the others."""
     if hours not in HORIZONS:
         raise ValueError(f"the horizon must be {HORIZONS[0]} to {HORIZONS[-1]} hours, not {hours}")
-    model = load_state(series.sparkSession, Forecaster, model_dir, "forecaster")
+    model = load_state(series.sparkSession, Forecaster, model_dir, SAVED_AS[RIDGE])
     requests = materialize(requests_of(series, max(SHORTEST_REQUEST, model.window)))
     origins = (
         F.timestamp_seconds(F.unix_seconds("origin") + ahead * SECONDS_PER_HOUR)
@@ -109,12 +133,46 @@ def serve_forecasts(
     return stack(*stored.values()).drop("origin")
 
 
-def _errors_by_model(points: DataFrame) -> DataFrame:
-    forecasts = points.unpivot(
-        ["step", "actual"], ["ridge", NAIVE, MOVING_AVERAGE], "model", "forecast"
-    )
+def _hourly(spark: SparkSession, path: str, cleaned: bool) -> DataFrame:
+    return spark.read.parquet(str(path)) if cleaned else hourly_load(read_lines(spark, path))
+
+
+def _train_and_test(
+    hourly: DataFrame,
+    inputs: Mapping[str, Sequence[str]],
+    model_dir: str,
+    job: str,
+    window: int,
+    horizon: int,
+) -> DataFrame:
+    """Fit, save, test and log one forecaster for each named list of further measures."""
+    spark, measures = hourly.sparkSession, sorted(set().union(*inputs.values()))
+    pieces = materialize(training_stretches(hourly, window, horizon, measures))
+    fits = [partial(Forecaster.fit, pieces, window, horizon, each) for each in inputs.values()]
+    models = dict(zip(inputs, concurrently(spark, fits)))
+    test = partial(materialize, backtest(pieces.where(F.col("split") == TEST), **models))
+    saves = [partial(save_state, spark, models[name], model_dir, SAVED_AS[name]) for name in models]
+    tested, *_ = concurrently(spark, [test, *saves])
+
+    errors = write_table(_errors_by_model(tested, list(models)), model_dir, "test_errors")
+    settings = {"window": window, "horizon": horizon, "measures": ",".join([POWER, *measures])}
+    metrics = {
+        f"{row.model}_{name}": row[name]
+        for row in errors.where(F.col("step") == 0).collect()
+        for name in ("mae", "rmse", "mape", "r2")
+    }
+    for name, model in models.items():
+        settings[f"{name}_penalty"] = model.penalty
+        metrics[f"{name}_validation_mae"] = model.validation_mae
+    log_run(spark, model_dir, job, settings, metrics)
+    return tested
+
+
+def _errors_by_model(tested: DataFrame, models: Sequence[str]) -> DataFrame:
+    forecasts = {name: F.col(name)[F.col("step") - 1] for name in models}
+    forecasts |= {NAIVE: F.col(POWER), MOVING_AVERAGE: F.col("rolling_mean_24h")}
     rivals = Window.partitionBy("step")
     leads = [
         F.when(F.col(name) == F.min(name).over(rivals), name) for name in ("mae", "rmse", "mape")
     ]
-    return errors_by_step(forecasts, ["model"]).withColumn("best_on", F.concat_ws(",", *leads))
+    return errors_by_step(tested, [], forecasts).withColumn("best_on", F.concat_ws(",", *leads))

@@ -1,13 +1,14 @@
 """Raw meter lines, and their plain hourly means."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.dates import hour_start
 from riskloom.functions.text import parse_day_first_time, parse_number
-from riskloom.session import spread
+from riskloom.session import cached, spread
 from riskloom.sources.extracts import read_extract
 from riskloom.sources.schemas import METER_READINGS
 
@@ -36,13 +37,17 @@ HOUSEHOLD_HEADERS = {
 }
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, id_pattern: str | None = None) -> DataFrame:
     """Meter lines from Parquet or from semicolon-separated text, where '?' is a missing value.
 
-    A file without a ``meter_id`` column is one meter: the number in its name, or a hash of it.
+    A file without a ``meter_id`` column is one meter, known by a hash of the file's whole path.
+    With an ``id_pattern`` such as 'house_([0-9]+)', it is the number that this finds in the path.
     """
-    name = F.col("_metadata.file_name")
-    meter = F.coalesce(F.regexp_substr(name, F.lit("[0-9]+")).try_cast("long"), F.xxhash64(name))
+    file = F.col("_metadata.file_path")
+    meter = F.xxhash64(file)
+    if id_pattern:
+        unmatched = F.raise_error(F.concat(F.lit(f"{id_pattern} finds no meter id in "), file))
+        meter = F.coalesce(F.regexp_extract(file, id_pattern, 1).try_cast("long"), unmatched)
     return read_extract(
         spark,
         path,
@@ -70,9 +75,19 @@ def parse(lines: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
 
     These rows are equal where the lines are, and far cheaper to compare and shuffle than the text.
     """
-    numbers = [parse_number(name).alias(name) for name in measures]
     identified = spread(lines, "meter_id", "reading_date").where(F.col("meter_id").isNotNull())
-    return identified.select("meter_id", read_at().alias("read_at"), *numbers, fingerprint())
+    return identified.select(_parsed_columns(measures))
+
+
+@contextmanager
+def sifted(lines: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """From one reading of the lines: the valid ones parsed, and the others as they came."""
+    valid = F.col("meter_id").isNotNull() & F.col("read_at").isNotNull()
+    both = spread(lines, "meter_id", "reading_date").select(
+        *_parsed_columns(MEASURES), F.struct(*METER_READINGS.names).alias("line")
+    )
+    with cached(both.withColumn("line", F.when(~valid, F.col("line")))) as rows:
+        yield rows.where(valid).drop("line"), rows.where(~valid).select("line.*")
 
 
 def means_by(parsed: DataFrame, time_slot: Column, **further: Column) -> DataFrame:
@@ -103,3 +118,8 @@ def hourly_means(lines: DataFrame, measures: Sequence[str] = MEASURES) -> DataFr
 def power_series(lines: DataFrame) -> DataFrame:
     """Each meter's mean active power per hour. Hours without a value are skipped."""
     return hourly_means(lines, [POWER]).drop("readings").where(F.col(POWER).isNotNull())
+
+
+def _parsed_columns(measures: Sequence[str]) -> list[Column]:
+    numbers = [parse_number(name).alias(name) for name in measures]
+    return [F.col("meter_id"), read_at().alias("read_at"), *numbers, fingerprint()]

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.functions.dates import during
 from riskloom.operators.distributions import histogram
 from riskloom.plans.meters import baselines, cleaning, forecasting, patterns, series
 from riskloom.plans.meters.lines import MEASURES, POWER, hourly_means, power_series
@@ -18,6 +19,17 @@ def meter_hourly_load(
     return cleaning.clean_feed(spark, table_path(data_dir, "meter_readings"), folder)
 
 
+def meter_minute_grid(
+    spark: SparkSession, data_dir: str, first: str | None = None, last: str | None = None
+) -> DataFrame:
+    """Each meter's minute series, every minute marked as observed, filled or missing.
+
+    ``first`` selects a year, month or day such as '2024-03', or with ``last`` a range of them.
+    """
+    grid = cleaning.minute_grid(_lines(spark, data_dir))
+    return grid.where(during("minute_start", first, last)) if first else grid
+
+
 def meter_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each meter's usual reporting interval and every longer gap in its readings."""
     return cleaning.gaps(_lines(spark, data_dir))
@@ -103,6 +115,14 @@ def forecast_training(
     return forecasting.train_forecaster(spark, table_path(data_dir, "meter_readings"), folder)
 
 
+def multivariate_forecast(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Day-ahead test forecasts from all seven measures, beside those from active power alone."""
+    folder = output_dir or run_folder(spark, "forecaster")
+    return forecasting.train_multivariate(spark, table_path(data_dir, "meter_readings"), folder)
+
+
 def forecast_model_comparison(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

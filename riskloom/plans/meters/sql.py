@@ -49,21 +49,31 @@ _FILLED = per_measure("""
     CASE WHEN t - @_since > 60 THEN NULL WHEN @_until > @_since
         THEN @_from + (@_to - @_from) * (t - @_since) / (@_until - @_since) ELSE @_from END AS @""")
 
-METER_HOURLY_LOAD = f"""
-WITH {READINGS}, observed AS (
-    SELECT meter_id, floor(epoch(read_at) / 60)::BIGINT AS t, {per_measure("avg(@) AS @")}
+_MINUTES = f"""{READINGS}, observed AS (
+    SELECT meter_id, floor(epoch(read_at) / 60)::BIGINT AS t, count(*) AS readings,
+        {per_measure("avg(@) AS @")}
     FROM reading GROUP BY 1, 2
 ), grid AS (
     SELECT meter_id, unnest(generate_series(min(t), max(t))) AS t FROM observed GROUP BY 1
 ), nearest AS (
-    SELECT meter_id, t, {_NEAREST}
+    SELECT meter_id, t, readings, {_COMPLETE} AS whole, {_NEAREST}
     FROM grid LEFT JOIN observed USING (meter_id, t)
     WINDOW past AS (PARTITION BY meter_id ORDER BY t), future AS (PARTITION BY meter_id ORDER BY -t)
-)
+), filled AS (SELECT meter_id, t, readings, whole, {_FILLED} FROM nearest)"""
+
+METER_MINUTE_GRID = f"""
+WITH {_MINUTES}
+SELECT meter_id, make_timestamp(t * 60000000) AS minute_start, coalesce(readings, 0) AS readings,
+    CASE WHEN whole THEN 'observed' WHEN {_COMPLETE} THEN 'filled' ELSE 'missing' END AS status,
+    {per_measure("@")}
+FROM filled
+"""
+
+METER_HOURLY_LOAD = f"""
+WITH {_MINUTES}
 SELECT meter_id, date_trunc('hour', make_timestamp(t * 60000000)) AS hour_start,
     count(*)::INTEGER AS minutes, {per_measure("avg(@) AS @")}
-FROM (SELECT meter_id, t, {_FILLED} FROM nearest)
-WHERE {_COMPLETE} GROUP BY 1, 2
+FROM filled WHERE {_COMPLETE} GROUP BY 1, 2
 """
 
 METER_GAPS = f"""

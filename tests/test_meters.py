@@ -1,7 +1,7 @@
 """Gap filling by hand, autocorrelation by brute force, and the forecaster on held-out hours."""
 
 import math
-from datetime import UTC, datetime, timedelta
+from datetime import timedelta
 
 import numpy as np
 import pytest
@@ -14,9 +14,7 @@ from riskloom.plans.meters.lines import MEASURES, hourly_means
 from riskloom.session import small_table
 from riskloom.sources.schemas import METER_READINGS
 from riskloom.sources.tables import read_table
-from tests.support import assert_same_rows, logged, rows_of, run_sql
-
-START = datetime(2024, 3, 1, tzinfo=UTC)
+from tests.support import START, assert_same_rows, logged, rows_of, run_sql, series_of, stored
 
 
 def lines_at(spark, values: dict[int, str]):
@@ -26,15 +24,6 @@ def lines_at(spark, values: dict[int, str]):
     return small_table(spark, rows, METER_READINGS)
 
 
-def series_of(spark, **meters: list[float]):
-    rows = [
-        (meter, START + timedelta(hours=hour), float(value))
-        for meter, values in enumerate(meters.values())
-        for hour, value in enumerate(values)
-    ]
-    return small_table(spark, rows, "meter_id long, hour_start timestamp, active_power double")
-
-
 def daily_wave(hours: range) -> list[float]:
     return [1.5 + math.sin(hour * math.pi / 12) for hour in hours]
 
@@ -43,8 +32,8 @@ def daily_wave(hours: range) -> list[float]:
     "values, expected",
     [
         ({0: "1", 4: "5"}, [1, 2, 3, 4, 5]),
-        ({0: "0", 100: "100"}, [*range(61), 100]),
-        ({0: "?", 1: "7", 3: "?"}, [7, 7, 7]),
+        ({0: "0", 100: "100"}, [*range(61), *[None] * 39, 100]),
+        ({0: "?", 1: "7", 3: "?"}, [None, 7, 7, 7]),
     ],
     ids=["short gap", "long gap", "gaps at both ends"],
 )
@@ -53,6 +42,18 @@ def test_gaps_are_filled_for_an_hour(spark, values, expected):
     assert [value for _, value in rows_of(grid)] == pytest.approx(expected)
 
 
+def test_minutes_are_marked_and_a_range_of_days_only_selects(spark, odd_dir):
+    marked = cleaning.minute_grid(lines_at(spark, {0: "?", 1: "7", 3: "?"}))
+    assert [row[2:4] for row in rows_of(marked)] == [
+        (1, "missing"), (1, "observed"), (0, "filled"), (1, "filled")
+    ]
+    first, last = "2024-01-31", "2024-02-01"
+    days = f"FROM ({sql.METER_MINUTE_GRID}) WHERE minute_start::DATE BETWEEN '{first}' AND '{last}'"
+    chosen = queries.meter_minute_grid(spark, odd_dir, first, last)
+    assert chosen.count() > 0
+    assert_same_rows(chosen, run_sql(odd_dir, days))
+
+
 def test_the_block_length_does_not_change_the_hourly_load(spark, odd_dir, monkeypatch, tmp_path):
     monkeypatch.setattr(interpolation, "BLOCK_STEPS", 7)
     hourly = queries.meter_hourly_load(spark, odd_dir, str(tmp_path))
@@ -130,6 +131,43 @@ def test_the_forecaster_beats_both_baselines_on_test_hours(spark, request, folde
     assert metrics["ridge_mae"] < min(metrics["naive_mae"], metrics["ma_24h_mae"])
 
 
+def test_further_measures_change_the_forecast_and_both_beat_the_last_value(
+    spark, sample_dir, tmp_path
+):
+    rows = queries.multivariate_forecast(spark, sample_dir, str(tmp_path)).toPandas()
+    actual, full, plain = (np.stack(rows[name]) for name in rows.columns[2:])
+    assert full.shape == plain.shape == (len(rows), 24) and min(full.min(), plain.min()) >= 0
+    assert (full != plain).any(axis=1).mean() >= 0.9
+    metrics = logged(tmp_path)
+    assert metrics["multivariate_mae"] == pytest.approx(np.abs(full - actual).mean())
+    assert metrics["ridge_r2"] == pytest.approx(1 - ((plain - actual) ** 2).mean() / actual.var())
+    assert max(metrics["multivariate_mae"], metrics["ridge_mae"]) < metrics["naive_mae"]
+    for meter, shown in stored(tmp_path / "example_windows").groupby("meter_id"):
+        own = rows[rows.meter_id == meter].sort_values("origin").actual.tolist()
+        places = sorted({0, (len(own) - 1) // 2, len(own) - 1})
+        np.testing.assert_array_equal(
+            shown.sort_values("origin").actual.tolist(), [own[place] for place in places]
+        )
+
+
+def test_the_stored_hourly_table_can_be_trained_on(spark, tiny_dir, tmp_path):
+    queries.meter_hourly_load(spark, tiny_dir, str(tmp_path))
+    assert_same_rows(
+        forecasting.train_forecaster(spark, tmp_path / "hourly", tmp_path, cleaned=True),
+        queries.forecast_training(spark, tiny_dir),
+    )
+
+
+def test_absurd_readings_do_not_steer_the_fit(spark, tmp_path):
+    # Corrupted on purpose.
+    spiked = daily_wave(range(3000))
+    spiked[700], spiked[1500] = 9999, -9999
+    forecasting.train_on_series(series_of(spark, meter=spiked), tmp_path)
+    request = series_of(spark, meter=daily_wave(range(168)))
+    [served] = forecasting.serve_forecasts(request, tmp_path, tmp_path).collect()
+    assert served.forecast == pytest.approx(daily_wave(range(168, 192)), abs=0.1)
+
+
 def test_the_comparison_marks_the_least_error_of_each_step(spark, tiny_dir):
     errors = queries.forecast_model_comparison(spark, tiny_dir).toPandas()
     assert errors.groupby("model").size().to_dict() == {"ridge": 25, "naive": 25, "ma_24h": 25}
@@ -166,11 +204,17 @@ def test_requests_are_checked_and_forecast_beyond_the_trained_horizon(spark, tmp
             forecasting.serve_forecasts(requests, tmp_path, tmp_path, hours)
 
 
-def test_served_forecasts_stay_within_each_meters_last_week(spark, sample_dir):
+def test_served_forecasts_stay_within_each_meters_last_week(spark, sample_dir, tmp_path):
     hourly = run_sql(sample_dir, sql.HOURLY_MEANS).to_pandas().dropna(subset="active_power")
     power = hourly.sort_values("hour_start").groupby("meter_id").active_power
-    served = queries.forecast_serving(spark, sample_dir).collect()
+    served = queries.forecast_serving(spark, sample_dir, str(tmp_path)).collect()
     assert {row.meter_id: row.n_values for row in served} == power.size().to_dict()
     for row in (row for row in served if row.status == "ok"):
         week = power.get_group(row.meter_id).tail(168)
         assert len(set(row.forecast)) == 24 and week.min() < np.mean(row.forecast) < week.max()
+
+    # The same model, for made-up households far larger than any it has seen.
+    weeks = [[level + value / 5 for value in daily_wave(range(168))] for level in (6, 10, 15)]
+    large = series_of(spark, **{f"meter_{place}": week for place, week in enumerate(weeks)})
+    for row, week in zip(rows_of(forecasting.serve_forecasts(large, tmp_path, tmp_path)), weeks):
+        assert row[2] == "ok" and min(week) < np.mean(row[3]) < max(week)

@@ -75,3 +75,16 @@ def test_meter_lines_are_read_once(spark, tiny_dir):
     ]
     for rows in *results, cleaning.hourly_load(read_table(spark, tiny_dir, "meter_readings")):
         assert final_plan_of(rows).count("FileScan") == 1
+
+
+def test_the_whole_cleaning_job_reads_its_lines_once(spark, tiny_dir, tmp_path, monkeypatch):
+    lines, read = read_table(spark, tiny_dir, "meter_readings"), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(cleaning, "read_lines", lambda *_: lines.mapInArrow(counted, lines.schema))
+    cleaning.clean_feed(spark, "lines", tmp_path)
+    assert read.value == lines.count()

@@ -4,6 +4,7 @@ from datetime import date
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from riskloom.plans.applicants.features import read_applications, validate
@@ -15,7 +16,7 @@ from riskloom.session import run_folder, shared_folder
 from riskloom.sources import partitioned
 from riskloom.sources.extracts import read_extract
 from riskloom.sources.run_log import log_run, read_run_log
-from riskloom.sources.sinks import write_table
+from riskloom.sources.sinks import export_csv, write_table
 from riskloom.sources.tables import read_table
 from tests.support import assert_same_rows, frame, read_export, rows_of
 
@@ -70,11 +71,24 @@ def test_household_files_are_one_meter_each(spark, tmp_path):
     header = "Date;Time;Global_active_power;Global_reactive_power;Voltage;Global_intensity;"
     header += "Sub_metering_1;Sub_metering_2;Sub_metering_3\n"
     for meter in 7, 12:
-        (tmp_path / f"house_{meter}.txt").write_text(
+        (tmp_path / f"2024_house_{meter}.txt").write_text(
             header + "3/2/2024;17:24:00;1.5;?;234;6;0;1;\n"
         )
     values = "3/2/2024", "17:24:00", "1.5", None, "234", "6", "0", "1", None
-    assert rows_of(read_lines(spark, tmp_path / "*.txt")) == [(7, *values), (12, *values)]
+    assert rows_of(read_lines(spark, tmp_path, "house_([0-9]+)")) == [(7, *values), (12, *values)]
+    assert read_lines(spark, tmp_path / "*.txt").select("meter_id").distinct().count() == 2
+    with pytest.raises(PySparkException, match="finds no meter id"):
+        read_lines(spark, tmp_path, "flat_([0-9]+)").collect()
+
+
+def test_a_folder_of_csv_parts_is_read_as_csv(spark, tiny_dir, tmp_path):
+    applicants = read_table(spark, tiny_dir, "applicants").drop("received_at")
+    applicants = applicants.replace(float("nan"), None)
+    export_csv(applicants.repartition(3), tmp_path, "parts")
+    assert_same_rows(read_applications(spark, tmp_path / "parts").drop("received_at"), applicants)
+    [part, *_] = (tmp_path / "parts").glob("*.csv")
+    (tmp_path / "unnamed").write_bytes(part.read_bytes())
+    assert read_applications(spark, tmp_path / "unnamed", file_format="csv").count() > 0
 
 
 def test_the_calls_mart_survives_reading_back(spark, odd_dir, tmp_path):
