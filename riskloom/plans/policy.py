@@ -9,6 +9,9 @@ AS_OF = date(2025, 7, 31)
 SCORE_DEVELOPMENT_END = date(2024, 1, 1)
 APPLICATION_DEVELOPMENT_END = date(2024, 7, 1)
 
+# The collection score learns from the periods before this one, and is judged on the others.
+FIRST_HELD_OUT_PERIOD = 202501
+
 # A loan is in default from this many days past due.
 DEFAULT_DPD = 90
 

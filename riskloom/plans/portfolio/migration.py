@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.dates import month_number
+from riskloom.functions.dates import month_number, period_of
 from riskloom.functions.numbers import band, exact_product, holds, money_total, percent, ratio
 from riskloom.plans.ledger.accounts import with_previous_close
 from riskloom.session import small_table
@@ -13,13 +13,13 @@ from riskloom.session import small_table
 BUCKETS = ((None, "current"), (1, "1-30"), (31, "31-60"), (61, "61-90"), (91, "90+"))
 STATES = [*(label for _, label in BUCKETS), "paid"]
 CURRENT, WATCHED, PAID = STATES.index("current"), STATES.index("31-60"), STATES.index("paid")
+PROJECTED_STATES = [*STATES, "written_off"]
 
 
 def monthly_moves(balances: DataFrame) -> DataFrame:
     """Moves of open loans between consecutive months. States are positions in ``STATES``."""
-    bucket = band("dpd", [(start, place) for place, (start, _) in enumerate(BUCKETS)])
-    state = F.when(F.col("principal_balance") == 0, PAID).otherwise(bucket)
-    pairs = with_previous_close(balances.withColumn("state", state), "state", "principal_balance")
+    states = balances.withColumn("state", _state())
+    pairs = with_previous_close(states, "state", "principal_balance")
     moved = (F.col("months_apart") == 1) & (F.col("previous_state") != PAID)
     return pairs.where(moved & F.col("state").isNotNull()).select(
         "period",
@@ -95,15 +95,55 @@ def long_run_shares(balances: DataFrame) -> DataFrame:
     return small_table(balances.sparkSession, rows, schema)
 
 
+def project_arrears(balances: DataFrame, loans: DataFrame, start: int, months: int) -> DataFrame:
+    """The loans open in period ``start`` and their balance, by state in each month ahead.
+
+    They move in proportion to all the moves observed. Paid and written-off loans stay so, and so
+    does a state without moves. Nothing is lent or repaid, so both totals are constant.
+    """
+    size = len(PROJECTED_STATES)
+    write_offs = loans.select("loan_id", period_of("written_off_on").alias("lost_in")).dropna()
+    state = F.when(F.col("lost_in") <= F.col("period"), size - 1).otherwise(_state())
+    states = balances.join(write_offs, "loan_id", "left").withColumn("state", state)
+    moved = (F.col("months_apart") == 1) & (F.col("previous_state") < PAID)
+    opening = (F.col("period") == start) & (F.col("state") < PAID)
+    cells = (
+        with_previous_close(states, "state")
+        .where(F.col("state").isNotNull())
+        .groupBy(F.when(moved, F.col("previous_state")), "state")
+        .agg(F.count("*"), F.count_if(opening), money_total("principal_balance", opening))
+    )
+    moves, held = np.zeros((size, size)), np.zeros((2, size))
+    for origin, target, count, open_loans, balance in cells.take(size * (size + 1)):
+        held[:, target] += open_loans, float(balance)
+        if origin is not None:
+            moves[origin, target] = count
+    rows = []
+    for ahead in range(months + 1):
+        rows += [(ahead, *each) for each in zip(PROJECTED_STATES, *held.tolist())]
+        held = held @ _chain(moves)
+    schema = "months_ahead int, state string, expected_loans double, expected_balance double"
+    return small_table(balances.sparkSession, rows, schema)
+
+
+def _state() -> Column:
+    bucket = band("dpd", [(start, place) for place, (start, _) in enumerate(BUCKETS)])
+    return F.when(F.col("principal_balance") == 0, PAID).otherwise(bucket)
+
+
+def _chain(moves: np.ndarray) -> np.ndarray:
+    """The chance of each move. A state without moves stays put."""
+    weights = np.where(moves.sum(axis=1, keepdims=True) > 0, moves, np.eye(len(moves)))
+    return weights / weights.sum(axis=1, keepdims=True)
+
+
 def _time_shares(moves: np.ndarray) -> np.ndarray:
     """The limit of a Markov chain's time averages, from every starting state.
 
     A chain that rests half of the time has the same limit and cannot cycle, so its powers converge
     even if the original chain is periodic or has several closed classes.
     """
-    rest = np.eye(len(moves))
-    weights = np.where(moves.sum(axis=1, keepdims=True) > 0, moves, rest)
-    chain = (weights / weights.sum(axis=1, keepdims=True) + rest) / 2
+    chain = (_chain(moves) + np.eye(len(moves))) / 2
     for _ in range(256):
         chain = chain @ chain
         chain /= chain.sum(axis=1, keepdims=True)

@@ -1,15 +1,14 @@
 """Regulatory provisions: by rating, general, and across the credit cycle."""
 
-from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 from decimal import Decimal
-from statistics import fmean
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.numbers import MONEY, ColumnOrName, band, money, money_total, percent
+from riskloom.functions.dates import month_number
+from riskloom.functions.numbers import MONEY, ColumnOrName, band, money, money_total, percent, ratio
 from riskloom.plans.portfolio.quality import overdue_where
 from riskloom.session import small_table
 
@@ -64,15 +63,20 @@ def by_rating(balances: DataFrame, general_rate: Decimal = Decimal("0.01")) -> D
 class CyclePolicy:
     """When the countercyclical fund is fed and when it is drawn on.
 
-    A month is stressed if its PAR30 exceeds ``stress_factor`` times the mean of the previous
-    ``lookback_months``; months with a shorter past are calm. A calm month adds ``monthly_rate`` of
-    the healthy balance, until the fund reaches ``ceiling_rate`` of the whole balance.
+    A month is stressed if its PAR30 exceeds ``stress_factor`` times the usual one: what its loans
+    would show at the rates that loans of the same age had in the previous ``lookback_months``. So
+    the ageing of a young book is not taken for a downturn. Months with a shorter past are calm. A
+    ``stress_calendar`` of periods, such as a supervisor declares, takes the place of this rule.
+
+    A calm month adds ``monthly_rate`` of the healthy balance, until the fund reaches
+    ``ceiling_rate`` of the whole balance.
     """
 
     monthly_rate: Decimal = Decimal("0.001")
     ceiling_rate: Decimal = Decimal("0.025")
     stress_factor: float = 1.25
     lookback_months: int = 12
+    stress_calendar: frozenset[int] | None = None
 
 
 def countercyclical(balances: DataFrame, policy: CyclePolicy = CyclePolicy()) -> DataFrame:
@@ -82,13 +86,25 @@ def countercyclical(balances: DataFrame, policy: CyclePolicy = CyclePolicy()) ->
     ``net_charge`` is the smoothed cost that remains. Spark reduces the balances to one row per
     month; only that short series is walked in order.
     """
-    total = money_total("principal_balance")
-    healthy = money_total("principal_balance", rating_of("dpd") == HEALTHY_RATING)
-    months = balances.groupBy("period").agg(
+    month = month_number("period")
+    aged = balances.withColumn("age", month - F.min(month).over(Window.partitionBy("loan_id")))
+    cohorts = aged.groupBy("period", "age").agg(
+        money_total("principal_balance").alias("balance"),
+        money_total("principal_balance", rating_of("dpd") == HEALTHY_RATING).alias("healthy"),
+        overdue_where(F.col("dpd") > 30).alias("at_risk"),
+        F.sum(F.col("principal_balance") * rate_of("dpd")).alias("required"),
+    )
+    earlier = Window.partitionBy("age").orderBy(month).rangeBetween(-policy.lookback_months, -1)
+    rate = ratio(F.sum("at_risk").over(earlier), F.sum("balance").over(earlier))
+    # An age that no loan had reached before is as usual as it is.
+    usual = F.coalesce(rate * F.col("balance"), "at_risk")
+    total = money_total("balance")
+    months = cohorts.withColumn("usual", usual).groupBy("period").agg(
         total.alias("total_balance"),
-        percent(overdue_where(F.col("dpd") > 30), total).alias("par30_pct"),
-        money_total(F.col("principal_balance") * rate_of("dpd")).alias("rating_provision"),
-        money(healthy * policy.monthly_rate).alias("instalment"),
+        percent(money_total("at_risk"), total).alias("par30_pct"),
+        percent(F.sum("usual"), total).alias("usual_par30_pct"),
+        money_total("required").alias("rating_provision"),
+        money(money_total("healthy") * policy.monthly_rate).alias("instalment"),
         money(total * policy.ceiling_rate).alias("ceiling"),
     )
     history = _fund_history(sorted(months.collect()), policy)
@@ -97,15 +113,15 @@ def countercyclical(balances: DataFrame, policy: CyclePolicy = CyclePolicy()) ->
 
 def _fund_history(months: list[Row], policy: CyclePolicy) -> Iterator[tuple]:
     nothing = fund = provided = Decimal(0)
-    recent: deque[float] = deque(maxlen=policy.lookback_months)
-    for period, balance, par30, required, instalment, ceiling in months:
-        usual = fmean(recent) if len(recent) == policy.lookback_months else None
-        stressed = None not in (par30, usual) and par30 > policy.stress_factor * usual
+    for past, (period, balance, par30, usual, required, instalment, ceiling) in enumerate(months):
+        usual = usual if past >= policy.lookback_months else None
+        if policy.stress_calendar is None:
+            stressed = None not in (par30, usual) and par30 > policy.stress_factor * usual
+        else:
+            stressed = period in policy.stress_calendar
         added = nothing if stressed else max(nothing, min(instalment, ceiling - fund))
         released = max(nothing, min(required - provided, fund)) if stressed else nothing
         fund += added - released
         charge = required - provided + added - released
         yield period, balance, par30, usual, stressed, required, added, released, fund, charge
         provided = required
-        if par30 is not None:
-            recent.append(par30)

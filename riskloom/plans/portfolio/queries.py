@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.functions.dates import last_closed_period
 from riskloom.plans.policy import AS_OF
 from riskloom.plans.portfolio import losses, migration, provisions, quality, vintages
 from riskloom.session import materialize, run_folder
@@ -69,14 +70,24 @@ def long_run_default_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return migration.long_run_shares(read_table(spark, data_dir, "monthly_balances"))
 
 
+def arrears_flow_forecast(
+    spark: SparkSession, data_dir: str, start: int = last_closed_period(AS_OF), months: int = 12
+) -> DataFrame:
+    """The open loans and their balance by arrears state, projected month by month."""
+    tables = read_tables(spark, data_dir, "monthly_balances", "loans")
+    return migration.project_arrears(*tables, start, months)
+
+
 def rating_provisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Provisions per month and rating A to E, and their coverage of overdue balances."""
     return provisions.by_rating(read_table(spark, data_dir, "monthly_balances"))
 
 
-def countercyclical_provisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def countercyclical_provisions(
+    spark: SparkSession, data_dir: str, policy: provisions.CyclePolicy = provisions.CyclePolicy()
+) -> DataFrame:
     """The monthly history of a fund that is fed in calm times and released under stress."""
-    return provisions.countercyclical(read_table(spark, data_dir, "monthly_balances"))
+    return provisions.countercyclical(read_table(spark, data_dir, "monthly_balances"), policy)
 
 
 def expected_loss_staging(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

@@ -5,14 +5,38 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.plans.policy import AS_OF
-from riskloom.plans.recovery import performance, worklists, yields
-from riskloom.sources.tables import read_tables
+from riskloom.plans.recovery import cure_score, performance, worklists, yields
+from riskloom.session import run_folder
+from riskloom.sources.sinks import write_in_order
+from riskloom.sources.tables import read_tables, table_path
 
+WORK_LIST_TABLES = "monthly_balances", "loans", "borrowers", "collection_contacts"
 
-def last_contact_priority(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+
+def last_contact_priority(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, point_in_time: bool = False
+) -> DataFrame:
     """The work list of overdue loans, marking those never contacted or long neglected."""
-    names = "monthly_balances", "loans", "borrowers", "collection_contacts"
-    return worklists.contact_priority(*read_tables(spark, data_dir, *names), as_of)
+    tables = read_tables(spark, data_dir, *WORK_LIST_TABLES)
+    return worklists.contact_priority(*tables, as_of, point_in_time=point_in_time)
+
+
+def collection_work_queue(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write and return every month's collectors' queue in working order, as it stood then."""
+    queues = worklists.work_queues(*read_tables(spark, data_dir, *WORK_LIST_TABLES))
+    folder = output_dir or run_folder(spark, "queues")
+    return write_in_order(queues, folder, "work_queues", "period", "position")
+
+
+def collection_score(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Each overdue loan's chance to cure next month, and its priority for collection."""
+    names = "monthly_balances", "loan_payments", "score_log"
+    paths = (table_path(data_dir, name) for name in names)
+    return cure_score.score_collections(spark, *paths, output_dir or run_folder(spark, "cures"))
 
 
 def collection_stage_options(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

@@ -28,6 +28,48 @@ LEFT JOIN latest USING (loan_id)
 WHERE period = 202506 AND dpd > 0
 """
 
+COLLECTION_WORK_QUEUE = """
+WITH queued AS (
+    SELECT *, last_day(make_date(period // 100, period % 100, 1) + INTERVAL 1 MONTH) AS as_of
+    FROM monthly_balances JOIN loans USING (loan_id) JOIN borrowers USING (client_id) WHERE dpd > 0
+), latest AS (
+    SELECT queued.*, made.* EXCLUDE (loan_id), (as_of - contacted_on)::INTEGER AS days_since
+    FROM queued
+    LEFT JOIN collection_contacts made ON made.loan_id = queued.loan_id AND contacted_on <= as_of
+    QUALIFY row_number() OVER (
+        PARTITION BY period, queued.loan_id ORDER BY contacted_on DESC, contact_id DESC
+    ) = 1
+)
+SELECT period, loan_id, as_of,
+    row_number() OVER (
+        PARTITION BY period ORDER BY days_since DESC NULLS FIRST, loan_id
+    ) AS position,
+    client_id, dpd, overdue_balance, contacted_on AS last_contact_on, channel AS last_channel,
+    result AS last_result, agent AS last_agent, days_since,
+    CASE WHEN days_since IS NULL THEN 'SIN GESTIÓN' WHEN days_since > 15 THEN 'PRIORITARIO'
+        ELSE 'GESTIONADO' END AS status
+FROM latest
+"""
+
+CURE_FEATURES = f"""
+WITH months AS (
+    SELECT loan_id, period, dpd, make_date(period // 100, period % 100, 1) AS opens,
+        opens + INTERVAL 1 MONTH AS closes, opens - INTERVAL 5 MONTH AS since
+    FROM monthly_balances
+)
+SELECT loan_id, period, dpd,
+    (SELECT max(dpd) FROM months WHERE loan_id = m.loan_id AND opens BETWEEN m.since AND m.opens)
+        AS worst_dpd,
+    (SELECT count(*) FROM loan_payments
+        WHERE loan_id = m.loan_id AND amount > 0 AND paid_on >= m.since AND paid_on < m.closes)
+        AS payments,
+    (SELECT first(pd ORDER BY scored_at DESC, score_id DESC) FROM score_log
+        WHERE loan_id = m.loan_id AND {probability("pd")} AND {utc("scored_at")} < m.closes)
+        AS prior_pd,
+    (SELECT (dpd <= 0)::INTEGER FROM months WHERE loan_id = m.loan_id AND opens = m.closes) AS cured
+FROM months m WHERE dpd > 0
+"""
+
 COLLECTION_STAGE_OPTIONS = """
 SELECT loan_id, dpd,
     ['written_off', 'early', 'middle', 'serious', 'advanced', 'pre_writeoff'][place] AS stage,

@@ -6,12 +6,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.credit import BEHAVIOUR_BANDS, is_probability, points
-from riskloom.functions.dates import first_of_month, last_closed_period, period_of, utc_date
+from riskloom.functions.dates import (
+    first_of_month,
+    last_closed_period,
+    period_end,
+    period_of,
+    shift_period,
+    utc_date,
+)
 from riskloom.functions.numbers import band, first_match, holds
 from riskloom.operators.dedup import first_per_key
 from riskloom.operators.reshape import stack
+from riskloom.operators.running import running_totals
 from riskloom.plans.ledger.accounts import with_borrowers
 from riskloom.plans.policy import MORTGAGE
+from riskloom.session import materialize
 
 NEVER_CONTACTED, NEGLECTED, ATTENDED = "SIN GESTIÓN", "PRIORITARIO", "GESTIONADO"
 
@@ -54,27 +63,48 @@ def contact_priority(
     contacts: DataFrame,
     as_of: date,
     neglected_after: int = 15,
+    point_in_time: bool = False,
 ) -> DataFrame:
-    """Loans overdue at the last close, with their last contact and how urgently they need one."""
-    newest_first = [F.desc("contacted_on"), F.desc("contact_id")]
-    latest = first_per_key(contacts, ["loan_id"], newest_first).select(
-        "loan_id",
-        F.col("contacted_on").alias("last_contact_on"),
-        *(F.col(name).alias(f"last_{name}") for name in ("channel", "result", "agent")),
-        F.datediff(F.lit(as_of), "contacted_on").alias("days_since"),
-    )
-    status = first_match(
-        (F.isnull("days_since"), NEVER_CONTACTED),
-        (F.col("days_since") > neglected_after, NEGLECTED),
-        otherwise=ATTENDED,
-    )
-    return (
+    """Loans overdue at the last close, with their last contact and how urgently they need one.
+
+    With ``point_in_time``, contacts after ``as_of`` are ignored, as the list stood on that day.
+    """
+    if point_in_time:
+        contacts = contacts.where(F.col("contacted_on") <= as_of)
+    overdue = (
         _overdue_at_close(balances, as_of)
         .join(with_borrowers(loans, borrowers), "loan_id")
         .select("loan_id", "client_id", "name", "segment", "dpd", "overdue_balance")
-        .join(latest, "loan_id", "left")
-        .withColumn("status", status)
+        .join(_last_contacts(contacts, "loan_id"), "loan_id", "left")
     )
+    return _with_urgency(overdue, F.lit(as_of), neglected_after)
+
+
+def work_queues(
+    balances: DataFrame,
+    loans: DataFrame,
+    borrowers: DataFrame,
+    contacts: DataFrame,
+    neglected_after: int = 15,
+) -> DataFrame:
+    """Each period's overdue loans in working order, as of the end of the month after it.
+
+    Loans never contacted take the first ``position``, then the longest neglected. Contacts are
+    reduced to the last of each loan and month, so a loan's timeline has two rows a month at most.
+    """
+    first_seen_by = shift_period(period_of("contacted_on"), -1)
+    monthly = _last_contacts(contacts.withColumn("period", first_seen_by), "loan_id", "period")
+    contact = F.struct(*monthly.drop("loan_id", "period").columns).alias("contact")
+    owners = with_borrowers(loans, borrowers).select("loan_id", "client_id")
+    overdue = balances.where(F.col("dpd") > 0).join(owners, "loan_id")
+    as_of = period_end(shift_period("period", 1)).alias("as_of")
+    queued = _with_latest(overdue, monthly.select("loan_id", "period", contact), "contact").select(
+        "period", "loan_id", as_of, "client_id", "dpd", "overdue_balance", "contact.*"
+    )
+    queued = materialize(_with_urgency(queued, F.col("as_of"), neglected_after))
+    order, key = [F.desc_nulls_first("days_since"), "loan_id"], ["period", "loan_id", "as_of"]
+    placed = running_totals(queued, ["period"], order, {"position": F.lit(1)})
+    return placed.select(*key, "position", *queued.drop(*key).columns)
 
 
 def stage_options(balances: DataFrame, loans: DataFrame, as_of: date) -> DataFrame:
@@ -101,31 +131,55 @@ def strategies(balances: DataFrame, scores: DataFrame) -> DataFrame:
     Scores are first reduced to the last one per loan and month. Each overdue month then takes the
     latest of those on the loan's timeline, which has at most two rows per month.
     """
-    monthly = scores.where(is_probability("pd") & F.col("loan_id").isNotNull()).withColumn(
-        "period", period_of(utc_date("scored_at"))
-    )
-    closing = first_per_key(
-        monthly, ["loan_id", "period"], [F.desc("scored_at"), F.desc("score_id")]
-    )
     overdue = balances.where(F.col("dpd") > 0).select("loan_id", "period", "dpd")
-    timeline = stack(overdue, closing.select("loan_id", "period", "pd"))
-    so_far = (
-        Window.partitionBy("loan_id")
-        .orderBy("period", F.asc_nulls_first("dpd"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
     rules = [
         ((F.col("score_band") == score_band) & _dpd_within(first, last), strategy)
         for strategy, score_band, first, last in STRATEGIES
     ]
     return (
-        timeline.withColumn("pd", F.last("pd", ignorenulls=True).over(so_far))
-        .where(F.col("dpd").isNotNull())
+        _with_latest(overdue, closing_scores(scores), "pd")
         .withColumn("score_band", band(points("pd"), BEHAVIOUR_BANDS))
         .withColumn("strategy", first_match(*rules))
     )
 
 
+def closing_scores(scores: DataFrame) -> DataFrame:
+    """The last valid ``pd`` of each loan in each ``period``, by any model."""
+    valid = scores.where(is_probability("pd") & F.col("loan_id").isNotNull())
+    monthly = valid.withColumn("period", period_of(utc_date("scored_at")))
+    key = "loan_id", "period"
+    return first_per_key(monthly, key, [F.desc("scored_at"), F.desc("score_id")]).select(*key, "pd")
+
+
+def _with_latest(overdue: DataFrame, monthly: DataFrame, name: str) -> DataFrame:
+    """Overdue months with the loan's latest ``monthly`` value up to and including their period."""
+    so_far = (
+        Window.partitionBy("loan_id")
+        .orderBy("period", F.asc_nulls_first("dpd"))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    timeline = stack(overdue, monthly).withColumn(name, F.last(name, ignorenulls=True).over(so_far))
+    return timeline.where(F.col("dpd").isNotNull())
+
+
+def _last_contacts(contacts: DataFrame, *key: str) -> DataFrame:
+    return first_per_key(contacts, key, [F.desc("contacted_on"), F.desc("contact_id")]).select(
+        *key,
+        F.col("contacted_on").alias("last_contact_on"),
+        *(F.col(name).alias(f"last_{name}") for name in ("channel", "result", "agent")),
+    )
+
+
+def _with_urgency(loans: DataFrame, as_of: Column, neglected_after: int) -> DataFrame:
+    status = first_match(
+        (F.isnull("days_since"), NEVER_CONTACTED),
+        (F.col("days_since") > neglected_after, NEGLECTED),
+        otherwise=ATTENDED,
+    )
+    waiting = loans.withColumn("days_since", F.datediff(as_of, "last_contact_on"))
+    return waiting.withColumn("status", status)
+
+
 def _overdue_at_close(balances: DataFrame, as_of: date) -> DataFrame:
     return balances.where((F.col("period") == last_closed_period(as_of)) & (F.col("dpd") > 0))
 

@@ -27,6 +27,15 @@ def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_in_order(rows: DataFrame, folder: str, name: str, part: str, order: str) -> DataFrame:
+    """``write_table`` with a folder per ``part``, whose files follow ``order`` by name."""
+    path = inside(folder, name)
+    lined_up = rows.repartitionByRange(part, order).sortWithinPartitions(part, order)
+    writer = lined_up.write.option("partitionOverwriteMode", "static").partitionBy(part)
+    writer.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
+
+
 def write_tables(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
     """``write_table`` for several independent tables, side by side."""
     spark = next(iter(tables.values())).sparkSession

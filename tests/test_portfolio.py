@@ -11,8 +11,10 @@ from riskloom.plans.portfolio import migration, provisions
 from riskloom.plans.portfolio import queries as portfolio
 from riskloom.plans.portfolio.sql import TRANSITION_MATRIX
 from riskloom.plans.recovery import performance
+from riskloom.plans.recovery.queries import collection_score
+from riskloom.plans.recovery.sql import CURE_FEATURES
 from riskloom.session import small_table
-from tests.support import frame, rows_of, run_sql
+from tests.support import assert_same_rows, frame, logged, pairwise_auc, rows_of, run_sql
 
 BALANCE = "loan_id period principal_balance overdue_balance dpd"
 PAYMENT = "payment_id loan_id paid_on amount"
@@ -125,7 +127,8 @@ def test_long_run_shares_of_chains_without_one_steady_state(spark, histories, ex
 def test_the_fund_fills_to_its_ceiling_and_empties_under_stress(spark):
     months = [(0, 0), (0, 0), (0, 0), (100, 45), (400, 75), (0, 0)]
     rows = [(1, 202401 + month, 1000, overdue, dpd) for month, (overdue, dpd) in enumerate(months)]
-    policy = provisions.CyclePolicy(Decimal("0.01"), Decimal("0.025"), lookback_months=2)
+    declared = frozenset([202404, 202405])
+    policy = provisions.CyclePolicy(Decimal("0.01"), Decimal("0.025"), stress_calendar=declared)
     history = provisions.countercyclical(frame(spark, "monthly_balances", BALANCE, *rows), policy)
     assert rows_of(
         history.select("period", "stressed", "added", "released", "fund", "net_charge")
@@ -139,6 +142,33 @@ def test_the_fund_fills_to_its_ceiling_and_empties_under_stress(spark):
     ]
 
 
+@pytest.mark.parametrize("downturn", [None, 202409])
+def test_stress_is_judged_at_equal_loan_age(spark, downturn):
+    def overdue(opened: int, period: int) -> int:
+        return 10 * (period - opened) * (3 if period == downturn else 1)
+
+    periods = range(202401, 202411)
+    rows = [(a, b, 1000, overdue(a, b), 45) for a in periods for b in periods if a <= b]
+    balances = frame(spark, "monthly_balances", BALANCE, *rows)
+    history = provisions.countercyclical(balances, provisions.CyclePolicy(lookback_months=3))
+    assert rows_of(history.where("stressed").select("period")) == [(downturn,)] * bool(downturn)
+
+
+@pytest.mark.parametrize("folder", ["odd_dir", "sample_dir"])
+def test_the_collection_score_ranks_by_the_chance_to_cure(spark, request, folder, tmp_path):
+    data_dir = request.getfixturevalue(folder)
+    ranked = collection_score(spark, data_dir, str(tmp_path))
+    assert_same_rows(ranked.drop("cure_probability", "priority"), run_sql(data_dir, CURE_FEATURES))
+    rows = ranked.toPandas().sort_values(["period", "cure_probability", "loan_id"])
+    assert rows.priority.equals(rows.groupby("period").cumcount() + 1)
+    known = rows.dropna(subset="cured")
+    learned, later = known[known.period < 202501], known[known.period >= 202501]
+    assert learned.cure_probability.mean() == pytest.approx(learned.cured.mean(), abs=0.005)
+    auc = pairwise_auc(later.cured, later.cure_probability)
+    assert logged(tmp_path)["auc"] == pytest.approx(auc)
+    assert folder == "odd_dir" or auc >= 0.66
+
+
 def test_the_fund_balances_on_odd_rows(spark, odd_dir):
     history = portfolio.countercyclical_provisions(spark, odd_dir).toPandas()
     assert history.fund.tolist() == (history.added - history.released).cumsum().tolist()
