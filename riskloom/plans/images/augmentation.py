@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import draw
 from riskloom.plans.images.catalog import TRAIN
-from riskloom.plans.images.pixels import labelled_pictures, map_pictures, resize
+from riskloom.plans.images.pixels import (
+    decoded,
+    labelled_pictures,
+    map_pictures,
+    resize,
+    without_faulty,
+)
 from riskloom.plans.policy import SEED
 from riskloom.sources.pictures import encode_png
 
@@ -26,6 +32,7 @@ class Variation:
 
 def augment(
     files: DataFrame,
+    output_dir: str,
     size: int = 224,
     copies: int = 1,
     variation: Variation = Variation(),
@@ -34,7 +41,7 @@ def augment(
     """Resized and randomly varied ``copies`` of every training picture, as grey PNG ``content``.
 
     The changes are drawn from the path, the copy and the seed, and are returned as columns, so
-    every picture can be reproduced and audited.
+    every picture can be reproduced and audited. Files that cannot be decoded are quarantined.
     """
 
     def chance(purpose: str) -> Column:
@@ -51,10 +58,9 @@ def augment(
         "shift_y": within("shift_y", variation.shift),
         "brightness": within("brightness", variation.brightness),
     }
+    training = labelled_pictures(files).where(F.col("split") == TRAIN)
     planned = (
-        labelled_pictures(files)
-        .where(F.col("split") == TRAIN)
-        .select("path", "class_name", "content")
+        decoded(training.select("path", "class_name", "content"))
         .withColumn("copy_no", F.explode(F.sequence(F.lit(1), F.lit(copies))))
         .withColumns(changes)
     )
@@ -63,7 +69,7 @@ def augment(
         return size, size, encode_png(_move(resize(grey, size), change) + change["brightness"])
 
     pictures = map_pictures(planned, varied, "width int, height int, png binary")
-    return pictures.dropna().withColumnRenamed("png", "content")
+    return without_faulty(pictures, output_dir).withColumnRenamed("png", "content")
 
 
 def _move(picture: np.ndarray, change: dict) -> np.ndarray:

@@ -1,13 +1,17 @@
 """What is in a collection of picture files, judged by names and bytes without decoding."""
 
-from urllib.parse import unquote
+from collections.abc import Iterator
+from urllib.parse import quote
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import first_match, ratio, rounded_percent
 from riskloom.operators.reshape import stack
-from riskloom.session import small_table
+from riskloom.operators.running import running_totals
+from riskloom.session import materialize, small_table, spread
 from riskloom.sources import files as file_system
 from riskloom.sources.pictures import JPEG_END, JPEG_START, PNG_END, PNG_START
 from riskloom.sources.schemas import IMAGE_FILES
@@ -16,23 +20,25 @@ TRAIN, VALIDATION, TEST = SPLITS = ("train", "val", "test")
 NORMAL, PNEUMONIA = CLASSES = ("NORMAL", "PNEUMONIA")
 
 PICTURE_SUFFIX = r"\.(jpeg|jpg|png)\z"
+HIDDEN_NAME = r"(\A|/)[._]"
+GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 MAX_UPLOAD_BYTES = 5 * 1024 * 1024
 FORMATS = {"jpeg": (JPEG_START, JPEG_END), "png": (PNG_START, PNG_END)}
 
 
-def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """The files of a ``split/class/name`` folder tree, or of a Parquet table of such files."""
+def read_files(spark: SparkSession, path: str, with_empty: bool = True) -> DataFrame:
+    """The files of a ``split/class/name`` folder tree, or of a Parquet table of such files.
+
+    Spark reads no row for an empty file. ``with_empty`` has tasks find those, which needs a file
+    system that pyarrow can open.
+    """
     path = str(path).rstrip("/")
     if path.endswith(".parquet"):
         return spark.read.schema(IMAGE_FILES).parquet(path)
+    root = file_system.qualified(spark, path)
     tree = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    # Spark lists empty files but reads no row for them, so they are taken from its listing.
-    listed = small_table(spark, ([_plain_path(uri)] for uri in tree.inputFiles()), "path string")
-    no_bytes = {"length": F.lit(0), "content": F.lit(b"")}
-    empty = listed.join(tree, "path", "anti").withColumns(no_bytes)
-    relative = F.substr("path", F.lit(len(file_system.qualified(spark, path)) + 2))
-    files = stack(tree, empty).select(relative, "modificationTime", "length", "content")
-    return files.toDF(*IMAGE_FILES.names)
+    files = tree.withColumn("path", F.substr("path", F.lit(len(root) + 2))).toDF(*IMAGE_FILES.names)
+    return stack(files, _empty_files(spark, root)) if with_empty else files
 
 
 def with_folders(files: DataFrame) -> DataFrame:
@@ -119,15 +125,37 @@ def duplicates(files: DataFrame) -> DataFrame:
 
 
 def review_sample(files: DataFrame, per_class: int = 200) -> DataFrame:
-    """The first training JPEGs of each class by path. Every task passes on only its first ones."""
-    candidates = with_folders(files.where(in_class_folder() & F.col("path").endswith(".jpeg")))
-    sample_no = F.row_number().over(Window.partitionBy("class_name").orderBy("path"))
-    return (
-        candidates.where(F.col("split") == TRAIN)
-        .select("class_name", sample_no.alias("sample_no"), "path")
-        .where(F.col("sample_no") <= per_class)
-    )
-
+    """The first training JPEGs of each class by path.
 
-def _plain_path(uri: str) -> str:
-    return unquote(uri).replace(":///", ":/", 1)
+    Up to Spark's threshold for that, every task passes on only its first ones. A larger sample is
+    numbered in ordered slices, so that no class is sorted in one task.
+    """
+    candidates = with_folders(files.where(in_class_folder() & F.col("path").endswith(".jpeg")))
+    candidates = candidates.where(F.col("split") == TRAIN).select("class_name", "path")
+    if per_class <= int(files.sparkSession.conf.get(GROUP_LIMIT_SETTING)):
+        by_path = Window.partitionBy("class_name").orderBy("path")
+        numbered = candidates.withColumn("sample_no", F.row_number().over(by_path))
+    else:
+        numbered = running_totals(candidates, ["class_name"], ["path"], {"sample_no": F.lit(1)})
+    chosen = numbered.where(F.col("sample_no") <= per_class)
+    return chosen.select("class_name", F.col("sample_no").cast("int"), "path")
+
+
+def _empty_files(spark: SparkSession, root: str) -> DataFrame:
+    """Walk a tree level by level; each task lists some folders and keeps no file with content."""
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, top = fs.FileSystem.from_uri(quote(root, safe=":/"))
+        for folder in (name for batch in batches for name in batch["path"].to_pylist()):
+            entries = system.get_file_info(fs.FileSelector(f"{top}/{folder}".rstrip("/")))
+            if kept := [entry for entry in entries if not entry.size]:
+                paths = [entry.path[len(top) + 1 :] for entry in kept]
+                yield pa.record_batch({"path": paths, "is_file": [each.is_file for each in kept]})
+
+    levels, folders = [], small_table(spark, [("",)], "path string")
+    while not folders.isEmpty():
+        listed = spread(folders).mapInArrow(list_folders, "path string, is_file boolean")
+        levels.append(materialize(listed))
+        folders = levels[-1].where(~F.col("is_file"))
+    visible = stack(*levels).where(F.col("is_file") & ~F.col("path").rlike(HIDDEN_NAME))
+    return visible.select("path", F.lit(0).alias("length"), F.lit(b"").alias("content"))

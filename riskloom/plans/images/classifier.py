@@ -17,7 +17,13 @@ from riskloom.operators.classification import FALLBACK_PERCENT, threshold_sweep
 from riskloom.operators.logistic import fit_coefficients
 from riskloom.plans.images import catalog
 from riskloom.plans.images.catalog import NORMAL, PNEUMONIA, TEST, TRAIN, VALIDATION
-from riskloom.plans.images.pixels import labelled_pictures, map_pictures, resize
+from riskloom.plans.images.pixels import (
+    decoded,
+    labelled_pictures,
+    map_pictures,
+    resize,
+    without_faulty,
+)
 from riskloom.session import concurrently, materialize
 from riskloom.sources.run_log import log_run
 from riskloom.sources.sinks import write_tables
@@ -65,20 +71,26 @@ def with_regions(files: DataFrame, image_size: int) -> DataFrame:
         regions = resize(grey, image_size).reshape(GRID, side, GRID, side)
         return (np.append(regions.mean(axis=(1, 3)) - regions.mean(), regions.std(axis=(1, 3))),)
 
-    return map_pictures(files, describe, "regions array<double>")
+    return map_pictures(decoded(files), describe, "regions array<double>")
 
 
-def fit_classifier(files: DataFrame, image_size: int = IMAGE_SIZE) -> tuple[PictureModel, dict]:
-    """Fit on the train pictures and keep the penalty with the best validation AUC.
+def labelled_examples(files: DataFrame, output_dir: str, image_size: int = IMAGE_SIZE) -> DataFrame:
+    """The ``split``, ``label`` and ``regions`` of labelled pictures. Bad files are quarantined."""
+    label = (F.col("class_name") == PNEUMONIA).cast("int").alias("label")
+    pictures = labelled_pictures(files).select("path", "split", label, "content")
+    return without_faulty(with_regions(pictures, image_size), output_dir)
+
+
+def fit_classifier(examples: DataFrame, image_size: int = IMAGE_SIZE) -> tuple[PictureModel, dict]:
+    """Fit on the train examples and keep the penalty with the best validation AUC.
 
     Returns the model, and that choice as ``penalty`` and ``validation_auc``.
     """
-    examples = materialize(_examples(files, image_size, TRAIN, VALIDATION))
     train = examples.where(F.col("split") == TRAIN)
     # The features keep their common scale, so the penalty mutes regions that hardly ever vary.
     fit = partial(fit_coefficients, train, F.col("regions"), "label", balanced=True, tolerance=1e-2)
     typical, *fits = concurrently(
-        files.sparkSession,
+        examples.sparkSession,
         [partial(_between_classes, train), *(partial(fit, ridge=penalty) for penalty in PENALTIES)],
     )
     models = [PictureModel(image_size, *fitted, typical) for fitted in fits]
@@ -94,13 +106,10 @@ def train_classifier(
 
     The threshold is chosen on those same pictures, so of the logged figures only AUC is unbiased.
     """
-    files = catalog.read_files(spark, data_path)
-    model, choice = fit_classifier(files, image_size)
-    tested = materialize(
-        _examples(files, image_size, TEST)
-        .withColumn("probability", model.probability())
-        .drop("regions")
-    )
+    examples = labelled_examples(catalog.read_files(spark, data_path), model_dir, image_size)
+    model, choice = fit_classifier(examples, image_size)
+    unseen = examples.where(F.col("split") == TEST)
+    tested = unseen.withColumn("probability", model.probability()).drop("regions")
     by, judged = ["split"], ("probability", "label")
     best, ranked, _ = concurrently(
         spark,
@@ -145,30 +154,32 @@ def predict(files: DataFrame, model_dir: str, output_dir: str, threshold: float
         *(((probability < low) | (probability > high), label) for label, low, high in CONFIDENCE),
         otherwise="LOW",
     )
-    predictions = judged.dropna().select(
+    predictions = judged.where(probability.isNotNull()).select(
         "path",
         probability,
         _class_at(threshold).alias("prediction"),
         confidence.alias("confidence"),
     )
-    reason = F.when(accepted, "undecodable").otherwise(F.col("status"))
+    reason = F.when(accepted, F.col("fault")).otherwise(F.col("status"))
     refused = judged.where(probability.isNull()).select("path", reason.alias("reason"))
     return write_tables(output_dir, predictions=predictions, quarantine=refused)["predictions"]
 
 
-def activation_maps(files: DataFrame, model: PictureModel, threshold: float = 0.5) -> DataFrame:
-    """For every accepted picture, a grid of how strongly each region speaks for its prediction.
+def activation_maps(
+    files: DataFrame, model: PictureModel, output_dir: str, threshold: float = 0.5
+) -> DataFrame:
+    """For every picture, a grid of how strongly each region speaks for its prediction.
 
-    Rows run from the top. The strongest region is 1, and one that speaks against it is 0.
+    Rows run from the top. The strongest region is 1, and one that speaks against it is 0. Files
+    of any size have a map; those that cannot be decoded are quarantined.
     """
-    pictures = catalog.screen(files).where(F.col("status") == "ok").select("path", "content")
+    pictures = files.where(catalog.has_picture_name()).select("path", "content")
     toward = F.when(F.col("prediction") == PNEUMONIA, 1).otherwise(-1)
     support = F.transform(model.evidence(), lambda value: F.greatest(value * toward, F.lit(0.0)))
     peak = (F.array_position("support", F.col("strongest")) - 1).cast("int")
     rows = [F.slice("heat", row * GRID + 1, GRID) for row in range(GRID)]
     return (
-        with_regions(pictures, model.image_size)
-        .dropna()
+        without_faulty(with_regions(pictures, model.image_size), output_dir)
         .withColumn("probability", model.probability())
         .withColumn("prediction", _class_at(threshold))
         .withColumn("support", support)
@@ -183,12 +194,6 @@ def activation_maps(files: DataFrame, model: PictureModel, threshold: float = 0.
     )
 
 
-def _examples(files: DataFrame, image_size: int, *splits: str) -> DataFrame:
-    label = (F.col("class_name") == PNEUMONIA).cast("int").alias("label")
-    pictures = labelled_pictures(files).where(F.col("split").isin(*splits))
-    return with_regions(pictures.select("path", "split", label, "content"), image_size).dropna()
-
-
 def _aucs(examples: DataFrame, models: list[PictureModel]) -> dict[int, float | None]:
     probabilities = F.array(*(model.probability() for model in models))
     scored = examples.select("label", F.posexplode(probabilities).alias("model", "probability"))

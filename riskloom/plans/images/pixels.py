@@ -4,50 +4,77 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from riskloom.functions.numbers import array_sum
 from riskloom.operators.quantiles import describe
 from riskloom.operators.reshape import melt
 from riskloom.plans.images.catalog import has_picture_name, in_class_folder, is_intact, with_folders
 from riskloom.session import materialize, spread
 from riskloom.sources.pictures import decode_grey
+from riskloom.sources.sinks import write_table
 
 FOLDER = ["split", "class_name"]
+GREY_LEVELS = 256
 
 # Results can be whole pictures, so they are handed back in small batches.
 PICTURES_PER_BATCH = 256
 
 
 def labelled_pictures(files: DataFrame) -> DataFrame:
-    """The intact picture files of the class folders, with their ``split`` and ``class_name``."""
-    return with_folders(files.where(in_class_folder() & has_picture_name() & is_intact()))
+    """The picture files of the class folders, with their ``split`` and ``class_name``."""
+    return with_folders(files.where(in_class_folder() & has_picture_name()))
+
+
+def decoded(files: DataFrame) -> DataFrame:
+    """Replace ``content`` by ``width``, ``height`` and ``levels``, or by the ``fault`` it has.
+
+    A fault is 'corrupt', 'undecodable' or 'too_many_pixels'. A bad file never stops a job.
+    """
+    picture = decode_grey(files.sparkSession, F.when(is_intact(), F.col("content")))
+    # As the output of a generator, the picture is decoded once, whatever later steps ask of it.
+    rows = spread(files).select("*", is_intact().alias("intact"), F.inline(F.array(picture)))
+    fault = F.when(F.col("intact"), F.col("fault")).otherwise("corrupt")
+    return rows.withColumn("fault", fault).drop("content", "intact")
+
+
+def without_faulty(pictures: DataFrame, output_dir: str) -> DataFrame:
+    """The rows without a ``fault``. The others' paths and reasons go to ``quarantine``."""
+    pictures, fault = materialize(pictures), F.col("fault")
+    refused = pictures.where(fault.isNotNull()).select("path", fault.alias("reason")).distinct()
+    write_table(refused, output_dir, "quarantine")
+    return pictures.where(fault.isNull()).drop("fault")
 
 
 def map_pictures(
-    files: DataFrame, measure: Callable[[np.ndarray, dict], tuple], schema: str
+    pictures: DataFrame, measure: Callable[[np.ndarray, dict], tuple], schema: str
 ) -> DataFrame:
-    """Replace ``content`` by the columns of ``schema``, taken from ``measure(picture, row)``.
+    """Replace decoded pictures by the columns of ``schema``, taken from ``measure(picture, row)``.
 
-    They are null for a file that cannot be decoded, so a bad file never stops a job.
+    They are null for a file with a fault.
     """
-    added = StructType.fromDDL(schema)
-    result = StructType([*files.drop("content").schema, *added])
+    added, kept = StructType.fromDDL(schema), pictures.drop("width", "height", "levels").schema
+    result = StructType([*kept, *added])
     arrow_schema = to_arrow_schema(result)
 
-    def measured(row: dict) -> dict:
-        picture = decode_grey(row.pop("content") or b"")
-        return row if picture is None else row | dict(zip(added.names, measure(picture, row)))
+    def measured(row: dict, height: pa.Scalar, levels: pa.ListScalar) -> dict:
+        if not levels.is_valid:
+            return row
+        picture = levels.values.to_numpy().reshape(height.as_py(), -1)
+        return row | dict(zip(added.names, measure(picture, row)))
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), PICTURES_PER_BATCH):
-                rows = batch.slice(start, PICTURES_PER_BATCH).to_pylist()
-                yield pa.RecordBatch.from_pylist(list(map(measured, rows)), arrow_schema)
+                part = batch.slice(start, PICTURES_PER_BATCH)
+                rows = part.select(kept.names).to_pylist()
+                rows = list(map(measured, rows, part["height"], part["levels"]))
+                yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    return spread(files).mapInArrow(per_task, result)
+    return pictures.mapInArrow(per_task, result)
 
 
 def resize(picture: np.ndarray, size: int) -> np.ndarray:
@@ -63,32 +90,38 @@ def resize(picture: np.ndarray, size: int) -> np.ndarray:
     return blend(height) @ picture @ blend(width).T
 
 
-def measurements(files: DataFrame) -> DataFrame:
+def measurements(files: DataFrame, output_dir: str) -> DataFrame:
     """The ``length``, ``width``, ``height`` and ``mean_intensity`` of every labelled picture."""
-    pictures = labelled_pictures(files).select("path", *FOLDER, "length", "content")
-    schema = "width int, height int, mean_intensity double"
-    return map_pictures(pictures, lambda grey, _: (*grey.shape[::-1], grey.mean()), schema).dropna()
+    pictures = decoded(labelled_pictures(files).select("path", *FOLDER, "length", "content"))
+    measured = pictures.withColumn("mean_intensity", array_sum("levels") / F.size("levels"))
+    return without_faulty(measured.drop("levels"), output_dir)
 
 
-def size_profile(files: DataFrame) -> DataFrame:
+def size_profile(files: DataFrame, output_dir: str) -> DataFrame:
     """Statistics of width, height and kilobytes per split and class."""
-    kilobytes = (F.col("length") / 1024).alias("size_kb")
-    sizes = materialize(measurements(files).select(*FOLDER, "width", "height", kilobytes))
+    sizes = measurements(files, output_dir).withColumn("size_kb", F.col("length") / 1024)
     values = melt(sizes, ["width", "height", "size_kb"], "measure", FOLDER)
     return describe(values, [*FOLDER, "measure"], "value")
 
 
-def grey_histogram(files: DataFrame) -> DataFrame:
+def grey_histogram(files: DataFrame, output_dir: str) -> DataFrame:
     """Per split and class, how many pixels have each of the 256 grey levels, and their share."""
-
-    def count_levels(grey: np.ndarray, _: dict) -> tuple[np.ndarray]:
-        return (np.bincount(np.rint(grey * 255).astype(int).ravel(), minlength=256),)
-
-    pictures = labelled_pictures(files).select(*FOLDER, "content")
+    level = F.rint(F.col("level") * (GREY_LEVELS - 1)).cast("int").alias("grey_level")
+    faulty_path = F.when(F.col("fault").isNotNull(), F.col("path")).alias("path")
+    counts = (
+        decoded(labelled_pictures(files).select("path", *FOLDER, "content"))
+        .withColumn("level", F.explode_outer("levels"))
+        .groupBy(*FOLDER, level, "fault", faulty_path)
+        .count()
+    )
     return (
-        map_pictures(pictures, count_levels, "counts array<bigint>")
-        .select(*FOLDER, F.posexplode("counts").alias("grey_level", "pixels"))
-        .groupBy(*FOLDER, "grey_level")
-        .agg(F.sum("pixels").alias("pixels"))
-        .withColumn("share", F.col("pixels") / F.sum("pixels").over(Window.partitionBy(*FOLDER)))
+        without_faulty(counts, output_dir)
+        .groupBy(*FOLDER)
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("grey_level", "count"))).alias("found"),
+            F.sum("count").alias("total"),
+        )
+        .withColumn("grey_level", F.explode(F.sequence(F.lit(0), F.lit(GREY_LEVELS - 1))))
+        .withColumn("pixels", F.coalesce(F.col("found")[F.col("grey_level")], F.lit(0)))
+        .select(*FOLDER, "grey_level", "pixels", (F.col("pixels") / F.col("total")).alias("share"))
     )

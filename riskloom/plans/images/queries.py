@@ -1,6 +1,7 @@
 """The picture reports and jobs, run on the files of a data folder.
 
 Jobs that classify need a model, so they first train one on the same files' train folders.
+Jobs that decode list the files that they could not, with the reason, in the table ``quarantine``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,31 +39,37 @@ def image_class_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.review_sample(_files(spark, data_dir))
 
 
-def image_size_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def image_size_profile(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Resolution and file-size statistics per split and class."""
-    return pixels.size_profile(_files(spark, data_dir))
+    return pixels.size_profile(_files(spark, data_dir), _folder(spark, output_dir))
 
 
-def image_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
+def image_intensity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The size and mean grey level of every picture."""
-    return pixels.measurements(_files(spark, data_dir)).drop("length")
+    return pixels.measurements(_files(spark, data_dir), _folder(spark, output_dir)).drop("length")
 
 
-def image_grey_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def image_grey_histogram(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The distribution of pixel grey levels per split and class."""
-    return pixels.grey_histogram(_files(spark, data_dir))
+    return pixels.grey_histogram(_files(spark, data_dir), _folder(spark, output_dir))
 
 
-def image_augmentation(spark: SparkSession, data_dir: str) -> DataFrame:
+def image_augmentation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Training pictures at 224 by 224, randomly flipped, turned, zoomed, shifted and lit."""
-    return augment(_files(spark, data_dir))
+    return augment(_files(spark, data_dir), _folder(spark, output_dir))
 
 
 def image_classifier_training(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Train and save the pneumonia classifier; return its verdicts on the test pictures."""
-    folder = output_dir or run_folder(spark, "pictures")
+    folder = _folder(spark, output_dir)
     return classifier.train_classifier(spark, table_path(data_dir, "image_files"), folder)
 
 
@@ -70,17 +77,23 @@ def image_batch_prediction(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Every accepted picture's class, with its probability and confidence."""
-    files, folder = _files(spark, data_dir), output_dir or run_folder(spark, "pictures")
-    model, _ = classifier.fit_classifier(files)
+    files, folder = _files(spark, data_dir), _folder(spark, output_dir)
+    model, _ = classifier.fit_classifier(classifier.labelled_examples(files, folder))
     classifier.save_model(spark, model, folder)
     return classifier.predict(files, folder, folder)
 
 
-def image_activation_maps(spark: SparkSession, data_dir: str) -> DataFrame:
+def image_activation_maps(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """A heat map per picture of the regions that drove its classification."""
-    files = _files(spark, data_dir)
-    model, _ = classifier.fit_classifier(files)
-    return classifier.activation_maps(files, model)
+    files, folder = _files(spark, data_dir), _folder(spark, output_dir)
+    model, _ = classifier.fit_classifier(classifier.labelled_examples(files, folder))
+    return classifier.activation_maps(files, model, folder)
+
+
+def _folder(spark: SparkSession, output_dir: str | None) -> str:
+    return output_dir or run_folder(spark, "pictures")
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:

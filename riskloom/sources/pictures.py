@@ -1,39 +1,41 @@
-"""Decoding one picture to grey levels, and encoding one, for use inside tasks.
+"""Decoding a column of pictures in the JVM, and encoding one picture as PNG.
 
-Spark's image source only decodes whole files, not a binary column. Only the formats that scanners
-deliver are covered: baseline JPEG, and PNG with 8 or 16 bits per sample.
+Spark's image source decodes only whole files, not a binary column. ``GreyLevels.java`` offers the
+same JDK codecs as a SQL function. It is compiled on first use by the compiler that comes with
+Spark, so the library needs no build step.
 """
 
-import math
-import re
+import io
 import struct
+import threading
+import zipfile
 import zlib
-from collections.abc import Iterator
-from itertools import product
+from importlib import resources
 
 import numpy as np
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+from riskloom.functions.numbers import ColumnOrName, column
+from riskloom.session import run_folder
+from riskloom.sources import files
 
 # How files of each format begin and end.
 JPEG_START, JPEG_END = bytes.fromhex("FFD8FF"), bytes.fromhex("FFD9")
 PNG_START, PNG_END = bytes.fromhex("89504E470D0A1A0A"), bytes.fromhex("49454E44AE426082")
 
-# The shares of red, green and blue in a colour's grey level.
-LUMA = np.array([0.299, 0.587, 0.114])
+DECODER = "riskloom_grey_levels"
+PICTURE = "struct<width: int, height: int, levels: array<float>, fault: string>"
 
-# A file that claims more pixels is refused before any memory is set aside for it.
-MAX_PIXELS = 2**26
+_REGISTERING = threading.Lock()
 
 
-def decode_grey(content: bytes) -> np.ndarray | None:
-    """The grey levels, 0 to 1, as rows of pixels; ``None`` if the content cannot be decoded."""
-    try:
-        if content.startswith(JPEG_START):
-            return _decode_jpeg(content)
-        if content.startswith(PNG_START):
-            return _decode_png(content)
-    except (ValueError, LookupError, ArithmeticError, struct.error, zlib.error):
-        pass
-    return None
+def decode_grey(spark: SparkSession, content: ColumnOrName) -> Column:
+    """``width``, ``height`` and grey ``levels`` from 0 to 1, row by row; or else the ``fault``."""
+    with _REGISTERING:
+        if not spark.catalog.functionExists(DECODER):
+            _register_decoder(spark)
+    return F.call_function(DECODER, column(content))
 
 
 def encode_png(pixels: np.ndarray) -> bytes:
@@ -51,167 +53,16 @@ def encode_png(pixels: np.ndarray) -> bytes:
     )
 
 
-def _check_size(width: int, height: int) -> None:
-    if not 0 < width * height <= MAX_PIXELS:
-        raise ValueError("impossible picture size")
-
-
-# Samples per pixel by PNG colour type, and interlace passes as (top, left, row step, column step).
-_PNG_SAMPLES = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
-_PNG_PALETTE = 3
-_PNG_PASSES = [
-    (0, 0, 8, 8),
-    (0, 4, 8, 8),
-    (4, 0, 8, 4),
-    (0, 2, 4, 4),
-    (2, 0, 4, 2),
-    (0, 1, 2, 2),
-    (1, 0, 2, 1),
-]
-
-
-def _decode_png(content: bytes) -> np.ndarray:
-    chunks: dict[bytes, bytearray] = {}
-    at = len(PNG_START)
-    while b"IEND" not in chunks:
-        size, kind = struct.unpack_from(">I4s", content, at)
-        chunks.setdefault(kind, bytearray()).extend(content[at + 8 : at + 8 + size])
-        at += size + 12
-    width, height, depth, colour, _, _, interlaced = struct.unpack(">IIBBBBB", chunks[b"IHDR"])
-    _check_size(width, height)
-
-    sample = np.dtype({8: "u1", 16: ">u2"}[depth])
-    picture = np.empty((height, width, _PNG_SAMPLES[colour] * sample.itemsize), np.uint8)
-    _fill_rows(picture, chunks[b"IDAT"], _PNG_PASSES if interlaced else [(0, 0, 1, 1)])
-    levels = picture.view(sample)
-    if colour == _PNG_PALETTE:
-        levels = np.frombuffer(chunks[b"PLTE"], np.uint8).reshape(-1, 3)[levels[..., 0]]
-    grey = levels[..., :3] @ LUMA if levels.shape[2] > 2 else levels[..., 0]
-    return grey / (2**depth - 1)
-
-
-def _fill_rows(picture: np.ndarray, compressed: bytes, passes: list[tuple]) -> None:
-    stream = zlib.decompressobj()
-    data, at = stream.decompress(compressed, 2 * picture.size + 8), 0
-    if not stream.eof:
-        raise ValueError("the picture data is cut off or too long")
-    for top, left, down, across in passes:
-        part = picture[top::down, left::across]
-        above = np.zeros(part.shape[1:], np.uint8)
-        for row in part if part.size else []:
-            stored = np.frombuffer(data, np.uint8, row.size, at + 1).reshape(row.shape)
-            row[:] = above = _unfilter(data[at], stored, above)
-            at += row.size + 1
-
-
-def _unfilter(method: int, stored: np.ndarray, above: np.ndarray) -> np.ndarray:
-    """Add back to a row what its filter predicted: nothing, left, above, their mean, or Paeth."""
-    if method == 0:
-        return stored
-    if method == 1:
-        return stored.cumsum(axis=0, dtype=np.uint8)
-    if method == 2:
-        return stored + above
-    if method > 4:
-        raise ValueError("unknown row filter")
-    step = stored.shape[1]
-    row, upper = [0] * step, [0] * step + above.ravel().tolist()
-    for place, value in enumerate(stored.ravel().tolist()):
-        near = left, up, corner = row[place], upper[place + step], upper[place]
-        misses = [abs(left + up - corner - each) for each in near]
-        guess = (left + up) // 2 if method == 3 else near[misses.index(min(misses))]
-        row.append((value + guess) % 256)
-    return np.array(row[step:], np.uint8).reshape(stored.shape)
-
-
-# JPEG segment markers, and the pixel pattern of each of a block's 64 coefficients in file order.
-_FRAME, _HUFFMAN, _SCAN, _QUANTISER, _RESTARTS = 0xC0, 0xC4, 0xDA, 0xDB, 0xDD
-_ZIGZAG = sorted(product(range(8), repeat=2), key=lambda at: (sum(at), at[1 - sum(at) % 2]))
-_WAVES = np.cos(np.outer(range(8), np.arange(8) + 0.5) * np.pi / 8) / np.sqrt([[8]] + [[4]] * 7)
-_BLOCK_PATTERNS = np.array([np.outer(_WAVES[down], _WAVES[across]) for down, across in _ZIGZAG])
-
-
-def _decode_jpeg(content: bytes) -> np.ndarray:
-    """Decode the first component, which in a colour picture is its grey level."""
-    segments, quantisers, codes, data = _read_segments(content)
-    frame, scan = segments[_FRAME], segments[_SCAN]
-    depth, height, width, components = struct.unpack_from(">BHHB", frame)
-    _check_size(width, height)
-    if depth != 8 or scan[0] != components:
-        raise ValueError("not a single 8-bit scan")
-
-    # A coding unit holds some blocks across and down of each component, each with two code tables.
-    shapes = [divmod(each, 16) for each in frame[7::3]] if components > 1 else [(1, 1)]
-    unit = []
-    for (across, down), tables in zip(shapes, scan[2::2]):
-        unit += [(codes[tables // 16], codes[16 + tables % 16])] * (across * down)
-    across, down = shapes[0]
-    rows, columns = math.ceil(height / (8 * down)), math.ceil(width / (8 * across))
-    units = rows * columns
-    interval = int.from_bytes(segments.get(_RESTARTS, b"")) or units
-    runs, blocks = re.split(rb"\xff[\xd0-\xd9]", data), []
-    for run, start in enumerate(range(0, units, interval)):
-        blocks += _read_blocks(runs[run], unit, min(interval, units - start), across * down)
-
-    tiles = np.tensordot(np.array(blocks) * quantisers[frame[8]], _BLOCK_PATTERNS, 1)
-    tiles = tiles.reshape(rows, columns, down, across, 8, 8).transpose(0, 2, 4, 1, 3, 5)
-    levels = tiles.reshape(rows * down * 8, -1)[:height, :width]
-    return np.clip(np.rint(levels) + 128, 0, 255) / 255
-
-
-def _read_segments(content: bytes) -> tuple[dict, dict, dict, bytes]:
-    """The segments by marker, the quantisers and code tables by number, and the coded data."""
-    segments, quantisers, codes, at = {}, {}, {}, 2
-    while _SCAN not in segments:
-        while content[at + 1] == 0xFF:
-            at += 1
-        marker, size = struct.unpack_from(">BH", content, at + 1)
-        segments[marker] = body = content[at + 4 : at + 2 + size]
-        at += size + 2
-        while marker == _QUANTISER and body:
-            wide, number = divmod(body[0], 16)
-            quantisers[number] = np.frombuffer(body, ">u2" if wide else "u1", count=64, offset=1)
-            body = body[1 + quantisers[number].nbytes :]
-        while marker == _HUFFMAN and body:
-            end = 17 + sum(body[1:17])
-            codes[body[0]] = _code_table(body[1:17], body[17:end])
-            body = body[end:]
-    return segments, quantisers, codes, content[at:]
-
-
-def _code_table(counts: bytes, symbols: bytes) -> tuple[bytes, bytes]:
-    """For every 16 bits that can come next, the length and the symbol of the code they start."""
-    lengths = [length for length, count in enumerate(counts, start=1) for _ in range(count)]
-    if sum(0.5**length for length in lengths) > 1:
-        raise ValueError("more codes than their lengths allow")
-    return tuple(
-        b"".join(bytes([value]) * 2 ** (16 - length) for value, length in zip(values, lengths))
-        for values in (lengths, symbols)
-    )
-
-
-def _read_blocks(run: bytes, unit: list[tuple], units: int, kept: int) -> Iterator[list[int]]:
-    """The coefficients of the first ``kept`` blocks of each coding unit in a run."""
-    data, at = run.replace(b"\xff\x00", b"\xff"), 0
-    available, data = 8 * len(data), data + bytes(5)
-
-    def read(lengths: bytes, symbols: bytes) -> tuple[int, int]:
-        """The next code's count of skipped zeros, and the signed value that follows it."""
-        nonlocal at
-        bits = int.from_bytes(data[at >> 3 : (at >> 3) + 5]) >> (8 - at % 8) & 0xFFFFFFFF
-        length, (zeros, size) = lengths[bits >> 16], divmod(symbols[bits >> 16], 16)
-        at += length + size
-        value = (bits >> (32 - length - size)) % (1 << size)
-        return zeros, value if 2 * value >= 1 << size else value + 1 - (1 << size)
-
-    level = 0
-    for _, (place, (first_code, other_code)) in product(range(units), enumerate(unit)):
-        block, index = [read(*first_code)[1]] + [0] * 63, 0
-        while index < 63 and (entry := read(*other_code)) != (0, 0):
-            index += entry[0] + 1
-            block[index] = entry[1]
-        if at > available:
-            raise ValueError("the scan is cut off")
-        if place < kept:
-            level = block[0] = level + block[0]
-            yield block
+def _register_decoder(spark: SparkSession) -> None:
+    """Compile the decoder, and hand it to the executors as a jar in the shared folder."""
+    compiler = spark._jvm.org.codehaus.janino.SimpleCompiler()
+    compiler.cook(resources.files(__package__).joinpath("GreyLevels.java").read_text())
+    jar, path = io.BytesIO(), f"{run_folder(spark, 'picture-decoder')}.jar"
+    with zipfile.ZipFile(jar, "w") as archive:
+        for name, code in compiler.getBytecodes().items():
+            archive.writestr(f"{name.replace('.', '/')}.class", code)
+    files.write_bytes(spark, path, jar.getvalue())
+    spark.sql(f'ADD JAR "{files.qualified(spark, path)}"')
+    decoder = compiler.getClassLoader().loadClass("riskloom.GreyLevels").newInstance()
+    returned = spark._jvm.org.apache.spark.sql.types.DataType.fromDDL(PICTURE)
+    spark._jsparkSession.udf().register(DECODER, decoder, returned)

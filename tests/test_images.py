@@ -1,4 +1,4 @@
-"""Decoding against the JVM's own codecs, and the classifier on held-out pictures."""
+"""Decoding against Spark's image source, and the classifier on held-out pictures."""
 
 import random
 import struct
@@ -12,23 +12,25 @@ import pytest
 
 from riskloom.plans.images import augmentation, catalog, classifier, pixels, queries
 from riskloom.plans.images.sql import IMAGE_FILE_VALIDATION
-from riskloom.sources.pictures import (
-    JPEG_END,
-    JPEG_START,
-    LUMA,
-    PNG_END,
-    PNG_START,
-    decode_grey,
-    encode_png,
-)
+from riskloom.sources.pictures import JPEG_END, JPEG_START, PNG_END, PNG_START, encode_png
 from tests.support import assert_same_rows, frame, logged, pairwise_auc, rows_of, run_sql, stored
 
+# The shares of red, green and blue in a colour's grey level.
+LUMA = np.array([0.299, 0.587, 0.114])
+
 
 def files_of(spark, contents: dict[str, bytes]):
     rows = [(path, len(content), content) for path, content in contents.items()]
     return frame(spark, "image_files", "path length content", *rows)
 
 
+def decode_all(spark, *contents: bytes) -> list[np.ndarray | str]:
+    """Each picture as rows of grey levels, or its fault."""
+    files = files_of(spark, {f"{n:05}": content for n, content in enumerate(contents)})
+    rows = sorted(pixels.decoded(files).collect(), key=lambda row: row.path)
+    return [row.fault or np.reshape(row.levels, (row.height, row.width)) for row in rows]
+
+
 def gradient(*channels: int) -> np.ndarray:
     noise = np.random.default_rng(1).random((21, 37, *channels))
     return np.rint(
@@ -79,8 +81,9 @@ def sample_tree(sample_dir, tmp_path_factory) -> Path:
 def test_pictures_survive_both_formats(spark, channels):
     picture = gradient(*channels)
     grey = picture @ LUMA if channels else picture
-    np.testing.assert_allclose(decode_grey(rewritten_by_jvm(spark, picture, "png")), grey)
-    lossy = decode_grey(rewritten_by_jvm(spark, picture, "jpeg"))
+    contents = (rewritten_by_jvm(spark, picture, each) for each in ("png", "jpeg"))
+    exact, lossy = decode_all(spark, *contents)
+    np.testing.assert_allclose(exact, grey)
     assert np.abs(lossy - grey).mean() < 0.025
     assert lossy.mean() == pytest.approx(grey.mean(), abs=0.002)
 
@@ -91,7 +94,8 @@ def test_jpeg_restart_markers(spark):
     header = block[:width_at] + (16).to_bytes(2) + block[width_at + 2 : scan_at]
     restart_every_block, restart = bytes.fromhex("FFDD00040001"), bytes.fromhex("FFD0")
     twice = header + restart_every_block + block[scan_at:-2] + restart + block[scan_at + 10 :]
-    np.testing.assert_array_equal(decode_grey(twice), np.tile(decode_grey(block), 2))
+    single, double = decode_all(spark, block, twice)
+    np.testing.assert_array_equal(double, np.tile(single, 2))
 
 
 def test_png_filters_palettes_and_interlacing(spark, tmp_path):
@@ -107,36 +111,39 @@ def test_png_filters_palettes_and_interlacing(spark, tmp_path):
         "alpha.png": png_of((3, 5, 8, 6, 0), filtered_rows(*[12] * 5)),
         "palette.png": png_of((4, 5, 8, 3, 0), filtered_rows(*[4] * 5), generator.randbytes(768)),
         "interlaced.png": png_of((5, 3, 8, 2, 1), filtered_rows(3, 3, 3, 9, 6, 6, 15)),
+        "four_bits.png": png_of((6, 5, 4, 0, 0), filtered_rows(*[3] * 5)),
     }
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content)
     expected = decoded_by_jvm(spark, tmp_path)
-    for name, content in contents.items():
-        np.testing.assert_allclose(decode_grey(content), expected[name])
-    assert decode_grey(png_of((1, 1, 16, 0, 0), b"\x00\x80\x00")) == [[0x8000 / 0xFFFF]]
+    for name, picture in zip(contents, decode_all(spark, *contents.values())):
+        np.testing.assert_allclose(picture, expected[name])
+    [deep] = decode_all(spark, png_of((1, 1, 16, 0, 0), b"\x00\x80\x00"))
+    np.testing.assert_allclose(deep, [[0x8000 / 0xFFFF]])
 
 
 def test_damaged_files_never_raise(spark):
     generator = random.Random(2)
     for original in encode_png(gradient()), rewritten_by_jvm(spark, gradient(3), "jpeg"):
-        assert decode_grey(original[: len(original) * 9 // 10] + original[-2:]) is None
-        for _ in range(400):
-            # Corrupted on purpose.
-            damaged = bytearray(original)
-            damaged[generator.randrange(len(damaged))] = generator.choice([0, 1, 17, 200, 255])
-            picture = decode_grey(bytes(damaged))
-            assert picture is None or 0 <= picture.min() <= picture.max() <= 1
+        # Corrupted on purpose.
+        damaged = [bytearray(original) for _ in range(400)]
+        for content in damaged:
+            content[generator.randrange(len(content))] = generator.choice([0, 1, 17, 200, 255])
+        cut_off, *pictures = decode_all(spark, original[:-9], *map(bytes, damaged))
+        assert cut_off == "corrupt"
+        assert all(isinstance(each, str) or 0 <= each.min() <= each.max() <= 1 for each in pictures)
+    assert decode_all(spark, png_of((40_000, 40_000, 8, 0, 0), b"")) == ["too_many_pixels"]
 
 
 def test_measurements_agree_with_the_jvm_decoder(spark, sample_dir, sample_tree):
     expected = decoded_by_jvm(spark, sample_tree)
     measured = queries.image_intensity(spark, sample_dir).toPandas()
-    intact = pixels.labelled_pictures(catalog.read_files(spark, sample_tree))
+    files = catalog.read_files(spark, sample_tree)
+    intact = pixels.labelled_pictures(files).where(catalog.is_intact())
     assert set(measured.path) == {row.path for row in intact.select("path").collect()}
-    for row in measured.itertuples():
-        np.testing.assert_allclose(
-            decode_grey((sample_tree / row.path).read_bytes()), expected[row.path], atol=1.01 / 255
-        )
+    contents = ((sample_tree / path).read_bytes() for path in measured.path)
+    for row, picture in zip(measured.itertuples(), decode_all(spark, *contents)):
+        np.testing.assert_allclose(picture, expected[row.path], atol=1e-6)
         assert (row.height, row.width) == expected[row.path].shape
         assert row.mean_intensity == pytest.approx(expected[row.path].mean(), abs=0.001)
 
@@ -155,21 +162,25 @@ def test_measurements_agree_with_the_jvm_decoder(spark, sample_dir, sample_tree)
     )
 
 
-def test_only_decodable_pictures_in_class_folders_are_measured(spark):
+def test_only_decodable_pictures_in_class_folders_are_measured(spark, tmp_path):
     grey, red = encode_png(np.full((2, 3), 0.2)), encode_png(np.tile([1.0, 0, 0], (4, 5, 1)))
     pictures = {"val/NORMAL/a.JPG": grey, "val/NORMAL/b.png": red, "test/NORMAL/c.png": grey}
     # Made-up files: hollow, cut off, misnamed and misplaced.
     others = {"val/NORMAL/d.png": PNG_START + PNG_END, "val/NORMAL/e.png": grey[:-1]}
     others |= {"val/NORMAL/f.txt": grey, "val/other/g.png": grey, "val/NORMAL/h/i.png": grey}
     files = files_of(spark, pictures | others)
-    assert rows_of(pixels.measurements(files).select("width", "height", "mean_intensity")) == [
+    measured = pixels.measurements(files, tmp_path)
+    assert rows_of(measured.select("width", "height", "mean_intensity")) == [
         (3, 2, pytest.approx(0.2)),
         (3, 2, pytest.approx(0.2)),
         (5, 4, pytest.approx(0.299)),
     ]
-    widths = pixels.size_profile(files).where("measure = 'width'").select("n", "std", "q1")
+    reasons = stored(tmp_path / "quarantine").set_index("path").reason.to_dict()
+    assert reasons == {"val/NORMAL/d.png": "undecodable", "val/NORMAL/e.png": "corrupt"}
+    widths = pixels.size_profile(files, tmp_path).where("measure = 'width'")
+    widths = widths.select("n", "std", "q1")
     assert rows_of(widths) == [(1, None, 3), (2, pytest.approx(2**0.5), 3.5)]
-    levels = pixels.grey_histogram(files).where("split = 'val' AND pixels > 0")
+    levels = pixels.grey_histogram(files, tmp_path).where("split = 'val' AND pixels > 0")
     assert rows_of(levels.select("grey_level", "pixels")) == [(51, 6), (76, 20)]
 
 
@@ -180,20 +191,19 @@ def test_a_folder_tree_has_the_inventory_of_its_table(spark, sample_dir, sample_
     )
 
 
-def test_augmentation_applies_the_changes_it_reports(spark):
+def test_augmentation_applies_the_changes_it_reports(spark, tmp_path):
     spot = np.full((40, 40), 0.3)
     spot[11:15, 25:29] = 0.8
     files = files_of(
         spark, {"train/NORMAL/a.png": encode_png(spot), "test/NORMAL/b.png": encode_png(spot)}
     )
-    varied = augmentation.augment(files, copies=12)
-    assert_same_rows(augmentation.augment(files.repartition(3), copies=12), varied)
+    varied = augmentation.augment(files, tmp_path, copies=12)
+    assert_same_rows(augmentation.augment(files.repartition(3), tmp_path, copies=12), varied)
     rows = varied.collect()
     assert (
         len({row.content for row in rows}) == 12 and {row.flipped for row in rows} == {False, True}
     )
-    for row in rows:
-        picture = decode_grey(row.content)
+    for row, picture in zip(rows, decode_all(spark, *(row.content for row in rows))):
         assert picture.shape == (224, 224)
         assert np.median(picture) == pytest.approx(0.3 + row.brightness, abs=0.005)
         start = complex(-7 if row.flipped else 7, -7) / 40
@@ -242,16 +252,17 @@ def test_heat_maps_point_at_the_opacity_and_bad_uploads_are_set_aside(spark, tmp
         for n in range(15)
     }
     # Made-up files that must be refused.
-    refused = {
-        "a.txt": scan(True), "b.png": b"", "c.JPG": JPEG_START + JPEG_END, "d.png": bytes(5_242_881)
-    }
+    refused = {"a.txt": scan(True), "b.png": b"", "c.JPG": JPEG_START + JPEG_END}
+    refused["large NORMAL.png"] = scan(False) + bytes(5_242_881) + PNG_END
     files = files_of(spark, scans | refused)
-    model, _ = classifier.fit_classifier(files)
-    maps = classifier.activation_maps(files, model).collect()
+    model, _ = classifier.fit_classifier(classifier.labelled_examples(files, tmp_path))
+    maps = classifier.activation_maps(files, model, tmp_path).collect()
+    assert {row.path for row in maps} == {*scans, "large NORMAL.png"}
+    assert sorted(stored(tmp_path / "quarantine").path) == ["b.png", "c.JPG"]
     assert {(row.peak_row, row.peak_column, row.heat_map[2][5]) for row in maps} == {(2, 5, 1.0)}
     assert all(row.prediction in row.path for row in maps)
 
     classifier.save_model(spark, model, tmp_path)
-    assert classifier.predict(files, tmp_path, tmp_path).count() == len(maps) == len(scans)
+    assert classifier.predict(files, tmp_path, tmp_path).count() == len(scans)
     reasons = stored(tmp_path / "quarantine").sort_values("path").reason
     assert reasons.tolist() == ["bad_type", "corrupt", "undecodable", "too_large"]
