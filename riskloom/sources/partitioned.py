@@ -55,22 +55,33 @@ class PartitionedTable:
         columns = [name for name in self.schema.names if name != self.partition]
         rows.select(columns).write.mode("overwrite").parquet(self._folder(partition))
 
+    def append(self, rows: DataFrame) -> None:
+        """Add rows in new files, leaving the stored ones as they are."""
+        filed = rows.select(self.schema.names).hint("rebalance", self.partition)
+        filed.write.partitionBy(self.partition).mode("append").parquet(self.path)
+
     def upsert(self, changes: DataFrame, key: Sequence[str], touched: Collection) -> None:
         """Insert or replace rows by a non-null key, rewriting only the ``touched`` partitions.
 
-        These must include the partitions of all new and all replaced rows. Replacing a partition is
-        not atomic, so the merged rows are first completed in a hidden folder. A stop at any point
-        leaves either the old partitions or that folder whole, and the next call finishes the work.
+        These must include the partitions of all new and all replaced rows.
         """
         self.recover()
         changes = changes.select(self.schema.names)
-        if not (existing := self.stored(touched)):
+        if existing := self.stored(touched):
+            unchanged = self.read(existing).join(changes, list(key), "left_anti")
+            self.rewrite(unchanged.unionByName(changes), existing)
+        else:
             replace_partitions(changes, self.path, self.partition)
-            return
-        unchanged = self.read(existing).join(changes, list(key), "left_anti")
+
+    def rewrite(self, rows: DataFrame, existing: Collection) -> None:
+        """Replace some partitions by rows that may be computed from them.
+
+        Replacing a partition is not atomic, so the rows are first completed in a hidden folder. A
+        stop at any point leaves the old partitions or that folder whole; ``recover`` finishes.
+        """
         # A marker per rewritten partition tells ``recover`` about those that end up without rows.
         markers = small_table(self.spark, zip(existing), StructType([self.schema[self.partition]]))
-        merged = unchanged.unionByName(changes).withColumn("_is_row", F.lit(True))
+        merged = rows.select(self.schema.names).withColumn("_is_row", F.lit(True))
         merged = merged.unionByName(markers, allowMissingColumns=True)
         merged.write.mode("overwrite").parquet(self._merged)
         files.set_flag(self.spark, self._pending, True)

@@ -9,7 +9,7 @@ from riskloom.functions.dates import utc_date
 from riskloom.plans.crm.cleaning import CALL_KEY, CALL_NOTES, clean_calls
 from riskloom.session import materialize
 from riskloom.sources.schemas import ID, INSTANT, TEXT, table
-from riskloom.streaming.job import BATCH, StreamJob
+from riskloom.streaming.job import StreamJob
 
 CALLS = table(
     contact_key=TEXT,
@@ -19,28 +19,32 @@ CALLS = table(
     **dict.fromkeys(CALL_NOTES, TEXT),
 )
 
-# Calls are filed by their day within these limits. Those without a readable time go to the first.
-FIRST_DAY, LAST_DAY = date(1970, 1, 1), date(2199, 12, 31)
+# Calls are filed by their day within these limits. The others, such as those without a readable
+# time, are dealt by their key over this many spans before the first day.
+FIRST_DAY, LAST_DAY = date(1970, 1, 2), date(2199, 12, 31)
+UNDATED_SPANS = 64
 
 
 class CleanCalls(StreamJob):
     """Appends every call to the table ``calls`` once, however late its first or a later copy is.
 
-    A repeat has the instant of the original, so only the batch's own dates are searched for it.
+    A repeat has the key of the original, so only the batch's own dates are searched for it.
     """
 
     def __init__(self, spark: SparkSession, folder: str, days_per_partition: int = 1) -> None:
         super().__init__(spark, folder, days_per_partition)
-        day = F.least(F.greatest(utc_date("contacted_at"), F.lit(FIRST_DAY)), F.lit(LAST_DAY))
-        self.calls = self.journal("calls", CALLS, day)
+        day, bucket = utc_date("contacted_at"), F.pmod(F.hash(*CALL_KEY), F.lit(UNDATED_SPANS))
+        stand_in = F.date_sub(F.lit(FIRST_DAY), (bucket + 1) * days_per_partition)
+        filed_on = F.when(day.between(FIRST_DAY, LAST_DAY), day).otherwise(stand_in)
+        self.calls = self.journal("calls", CALLS, CALL_KEY, filed_on)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        # Structs compare null fields as equal.
+        # Structs compare null fields as equal. A replay finds the calls of its first attempt.
         call = F.struct(*CALL_KEY).alias("call")
         arrived = materialize(clean_calls(batch))
-        known = self.calls.on(self.calls.days_of(arrived)).where(F.col(BATCH) < batch_id)
+        known = self.calls.on(self.calls.days_of(arrived))
         new = arrived.select("*", call).join(known.select(call), "call", "anti")
         self.calls.write(new, batch_id)
 
     def result(self) -> DataFrame:
-        return self.calls.stored.read().select(CALLS.names)
+        return self.calls.table.stored.read().select(CALLS.names)

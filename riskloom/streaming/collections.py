@@ -2,9 +2,8 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DecimalType
 
 from riskloom.functions.numbers import first_match, money
@@ -23,7 +22,7 @@ from riskloom.sources.schemas import (
     TEXT,
     table,
 )
-from riskloom.streaming.job import SPAN, StreamJob, affected, nearby_days
+from riskloom.streaming.job import StreamJob, affected, nearby_days
 
 KEPT, OPEN, BROKEN = "kept", "open", "broken"
 
@@ -59,8 +58,10 @@ class ContactsAndPayments(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, days_per_partition: int = 1) -> None:
         super().__init__(spark, folder, days_per_partition)
-        self.contacts = self.journal("contacts", COLLECTION_CONTACTS, "contacted_on")
-        self.payments = self.journal("payments", LOAN_PAYMENTS, "paid_on")
+        self.contacts = self.journal(
+            "contacts", COLLECTION_CONTACTS, ["contact_id"], "contacted_on"
+        )
+        self.payments = self.journal("payments", LOAN_PAYMENTS, ["payment_id"], "paid_on")
 
     def prepare(self, contacts: DataFrame, payments: DataFrame) -> DataFrame:
         """One stream of both feeds, so that they share one record of progress."""
@@ -80,7 +81,8 @@ class ContactsAndPayments(StreamJob):
 class PromiseOutcomes(ContactsAndPayments):
     """Keeps the table ``outcomes``: whether each promise to pay is kept, broken or still open.
 
-    Deadlines are judged against ``as_of``, so start the job anew for each day.
+    Deadlines are judged against ``as_of`` when a row is written and again when it is read, so a
+    promise runs out without being rewritten.
     """
 
     contact_result = matching.PROMISES
@@ -89,15 +91,7 @@ class PromiseOutcomes(ContactsAndPayments):
         self, spark: SparkSession, folder: str, as_of: date, days_per_partition: int = 1
     ) -> None:
         super().__init__(spark, folder, days_per_partition)
-        self.as_of, self.outcomes = as_of, self.table("outcomes", OUTCOMES)
-
-    def start(self, *feeds: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Close the promises that have run out since the last run, then resume."""
-        self.outcomes.recover()
-        expired = self.outcomes.read().where((F.col("status") == OPEN) & ~self._running())
-        if spans := self.outcomes.partitions_of(expired):
-            self.outcomes.upsert(expired.withColumn("status", F.lit(BROKEN)), ["contact_id"], spans)
-        return super().start(*feeds, interval=interval)
+        self.as_of, self.outcomes = as_of, self.table("outcomes", OUTCOMES, ["contact_id"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         contact_days, payment_days = self.record(batch, batch_id)
@@ -111,20 +105,17 @@ class PromiseOutcomes(ContactsAndPayments):
             promises.select(key).distinct(), payments.dropDuplicates(["payment_id"]), PROMISE_DAYS
         )
         heavy = HeavyGroups.find(contacts, key)
-        kept = F.col("payments") > 0
-        status = first_match((kept, KEPT), (self._running(), OPEN), otherwise=BROKEN)
-        changed = (
-            lookup(promises.dropDuplicates(["contact_id"]), totals, key, heavy=heavy)
-            .withColumn("deadline", F.date_add("contacted_on", PROMISE_DAYS))
-            .withColumns({"paid": money("paid"), "status": status})
-        )
-        self.outcomes.upsert(changed, ["contact_id"], self.spans.covering(days))
+        changed = lookup(promises.dropDuplicates(["contact_id"]), totals, key, heavy=heavy)
+        terms = {"deadline": F.date_add("contacted_on", PROMISE_DAYS), "paid": money("paid")}
+        self.outcomes.append(self._judged(changed.withColumns(terms)), batch_id)
 
     def result(self) -> DataFrame:
-        return self.outcomes.read().drop(SPAN)
+        return self._judged(self.outcomes.read()).select(OUTCOMES.names)
 
-    def _running(self) -> Column:
-        return F.col("deadline") > self.as_of
+    def _judged(self, promises: DataFrame) -> DataFrame:
+        running = F.col("deadline") > self.as_of
+        status = first_match((F.col("payments") > 0, KEPT), (running, OPEN), otherwise=BROKEN)
+        return promises.withColumn("status", status)
 
 
 class PaymentCredits(ContactsAndPayments):
@@ -134,7 +125,7 @@ class PaymentCredits(ContactsAndPayments):
 
     def __init__(self, spark: SparkSession, folder: str, days_per_partition: int = 1) -> None:
         super().__init__(spark, folder, days_per_partition)
-        self.credits = self.table("credits", CREDITS)
+        self.credits = self.table("credits", CREDITS, ["payment_id"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         contact_days, payment_days = self.record(batch, batch_id)
@@ -148,7 +139,7 @@ class PaymentCredits(ContactsAndPayments):
         heavy = HeavyGroups.find(payments, key)
         credited = lookup(to_credit.dropDuplicates(["payment_id"]), earners, key, "left", heavy)
         changed = credited.withColumn("days_after", F.datediff("paid_on", "contacted_on"))
-        self.credits.upsert(changed, ["payment_id"], self.spans.covering(days))
+        self.credits.append(changed, batch_id)
 
     def result(self) -> DataFrame:
-        return self.credits.read().drop(SPAN)
+        return self.credits.read().select(CREDITS.names)

@@ -1,13 +1,16 @@
 """What all streaming jobs share: their folder, their journals, and resuming after a stop.
 
-Spark replays a batch that was cut short, with the same rows and the same id. Every write of a job
-gives the same result when it is repeated, so no row is lost or doubled.
+A batch only appends the rows that it brings or changes, marked with its id, and readers take the
+latest version of each key. So a late row costs a small new file, not a partition. Compaction, a
+separate step, later leaves one version of each. Spark replays a batch that was cut short with the
+same rows and id, which appends equal versions again; no row is lost or doubled.
 """
 
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,10 +18,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from riskloom.functions.numbers import ColumnOrName, column
+from riskloom.operators.dedup import first_per_key
 from riskloom.operators.skew import lookup
 from riskloom.session import concurrently
 from riskloom.sources import files
-from riskloom.sources.partitioned import PartitionedTable, replace_partitions
+from riskloom.sources.partitioned import PartitionedTable
 from riskloom.sources.schemas import DATE, ID, table
 from riskloom.sources.sinks import inside
 
@@ -42,47 +46,70 @@ class Spans:
 
 
 @dataclass(frozen=True)
-class Journal:
-    """The rows that a job has received, partitioned by the span of their ``day`` and by batch."""
+class VersionedTable:
+    """Rows by a ``key`` that never changes its span, of which the latest batch's version counts."""
 
     stored: PartitionedTable
+    key: Sequence[str]
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a batch's new and changed rows, which bring their span."""
+        self.stored.append(rows.withColumn(BATCH, F.lit(batch_id).cast(ID)))
+
+    def read(self, spans: Collection[date] | None = None) -> DataFrame:
+        """The current rows of the whole table or of some spans."""
+        return first_per_key(self.stored.read(spans), self.key, [F.desc(BATCH)])
+
+    def compact(self, since_batch: int = 0) -> None:
+        """Keep only current rows, in few files, in the spans written to since some batch."""
+        self.stored.recover()
+        written = self.stored.read().where(F.col(BATCH) >= since_batch)
+        if spans := self.stored.partitions_of(written):
+            self.stored.rewrite(self.read(spans), spans)
+
+
+@dataclass(frozen=True)
+class Journal:
+    """The rows that a job has received, partitioned by the span of their ``day``."""
+
+    table: VersionedTable
     spans: Spans
     day: Column
 
     def record(self, rows: DataFrame, batch_id: int) -> set[date]:
-        """Write a batch's rows, replacing an earlier attempt at it; return their dates."""
+        """Write a batch's rows and return their dates."""
         days, _ = concurrently(
-            self.stored.spark, [lambda: self.days_of(rows), lambda: self.write(rows, batch_id)]
+            rows.sparkSession, [lambda: self.days_of(rows), lambda: self.write(rows, batch_id)]
         )
         return days
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """``record`` for rows whose dates are known already."""
-        filed = rows.withColumns({SPAN: self.spans.of(self.day), BATCH: F.lit(batch_id)})
-        replace_partitions(filed.select(self.stored.schema.names), self.stored.path, SPAN, BATCH)
+        self.table.append(rows.withColumn(SPAN, self.spans.of(self.day)), batch_id)
 
     def days_of(self, rows: DataFrame) -> set[date]:
         """The distinct dates of some rows, as many as the calendar allows at most."""
         return {row[0] for row in rows.select(self.day).distinct().collect()}
 
     def on(self, days: Collection[date]) -> DataFrame:
-        """The rows of some dates, from all batches."""
+        """The rows of some dates from all batches, as often as each was received."""
         listed = ", ".join(f"DATE '{day}'" for day in days) or "NULL"
-        rows = self.stored.read(self.spans.covering(days))
+        rows = self.table.stored.read(self.spans.covering(days))
         return rows.withColumn("_day", self.day).where(f"_day IN ({listed})").drop("_day")
 
 
 class StreamJob(ABC):
     """A streaming job whose progress, journals and results all lie in one folder.
 
-    ``days_per_partition`` trades the number of files against how much a batch reads and rewrites.
-    It is fixed when the folder is first used.
+    ``days_per_partition`` trades the number of files against how much a batch reads. It is fixed
+    when the folder is first used.
     """
 
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str, days_per_partition: int = 1) -> None:
         self.spark, self.folder, self.spans = spark, str(folder), Spans(days_per_partition)
+        self._tables: list[VersionedTable] = []
 
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -104,6 +131,8 @@ class StreamJob(ABC):
             files.set_flag(self.spark, layout, True)
         elif not files.flag(self.spark, layout):
             raise ValueError(f"{self.folder} was begun with other days per partition")
+        for each in self._tables:
+            each.stored.recover()
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.prepare(*feeds).writeStream.outputMode(self.output_mode).trigger(**trigger)
         return writer.option("checkpointLocation", progress).foreachBatch(self.process).start()
@@ -113,20 +142,30 @@ class StreamJob(ABC):
         self.start(*feeds).awaitTermination()
         return self.result()
 
-    def table(self, name: str, columns: StructType) -> PartitionedTable:
-        """A table of this job, with the partition column added to its ``columns``."""
-        schema = StructType([*columns, *table(**{SPAN: DATE})])
-        return PartitionedTable(self.spark, inside(self.folder, name), schema, SPAN)
+    def compact(self, since_batch: int = 0) -> None:
+        """Compact the journals and results that batches since the given one wrote to.
+
+        Afterwards each is a plain Parquet table with one row per key. The job must not be running.
+        """
+        concurrently(self.spark, [partial(each.compact, since_batch) for each in self._tables])
+
+    def table(self, name: str, columns: StructType, key: Sequence[str]) -> VersionedTable:
+        """A table of this job, with the batch and the span added to its ``columns``."""
+        schema = StructType([*columns, *table(**{BATCH: ID, SPAN: DATE})])
+        stored = PartitionedTable(self.spark, inside(self.folder, name), schema, SPAN)
+        self._tables.append(VersionedTable(stored, key))
+        return self._tables[-1]
 
     def log(self, name: str, columns: StructType) -> PartitionedTable:
         """A table of this job that gains one partition per batch."""
         schema = StructType([*columns, *table(**{BATCH: ID})])
         return PartitionedTable(self.spark, inside(self.folder, name), schema, BATCH)
 
-    def journal(self, name: str, columns: StructType, day: ColumnOrName) -> Journal:
-        """A journal of this job."""
-        stored = self.table(name, StructType([*columns, *table(**{BATCH: ID})]))
-        return Journal(stored, self.spans, column(day))
+    def journal(
+        self, name: str, columns: StructType, key: Sequence[str], day: ColumnOrName
+    ) -> Journal:
+        """A journal of this job, in which rows with the same ``key`` are copies."""
+        return Journal(self.table(name, columns, key), self.spans, column(day))
 
 
 def nearby_days(days: Iterable[date], before: int = 0, after: int = 0) -> set[date]:

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.dates import SECONDS_PER_HOUR, utc_date
-from riskloom.plans.meters.lines import MEASURES, POWER, clock_hour, means_by, parse, read_at
+from riskloom.plans.meters.lines import MEASURES, POWER, clock_hour, means_by, sifted
 from riskloom.plans.meters.series import DAY
-from riskloom.session import cached, concurrently
+from riskloom.session import concurrently
 from riskloom.sources.schemas import DOUBLE, ID, INSTANT, METER_READINGS, table
-from riskloom.streaming.job import SPAN, StreamJob, affected, nearby_days
+from riskloom.streaming.job import BATCH, SPAN, StreamJob, affected, nearby_days
 
 HOUR = ["meter_id", "hour_start"]
 PARSED_LINES = table(
@@ -22,7 +22,6 @@ HOURLY = table(
     readings=ID,
     **dict.fromkeys(MEASURES, DOUBLE),
     power_readings=ID,
-    changed_in=ID,
 )
 TRAILING_DAYS = table(meter_id=ID, window_end=INSTANT, readings=ID, mean_power=DOUBLE)
 
@@ -36,29 +35,27 @@ class HourlyMeans(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, days_per_partition: int = 1) -> None:
         super().__init__(spark, folder, days_per_partition)
-        self.lines = self.journal("lines", PARSED_LINES, utc_date("read_at"))
-        self.hourly = self.table("hourly", HOURLY)
+        self.lines = self.journal("lines", PARSED_LINES, PARSED_LINES.names, utc_date("read_at"))
+        self.hourly = self.table("hourly", HOURLY, HOUR)
         self.quarantine = self.log("quarantine", METER_READINGS)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.update_hours(batch, batch_id)
 
     def update_hours(self, batch: DataFrame, batch_id: int) -> set[date]:
-        """Upsert the hours that a batch changes, and return their dates."""
-        with cached(parse(batch)) as parsed:
+        """Write new versions of the hours that a batch changes, and return their dates."""
+        with sifted(batch) as (parsed, invalid):
             days, _ = concurrently(
                 self.spark,
                 [
-                    lambda: self.lines.record(parsed.dropna(subset="read_at"), batch_id),
-                    lambda: self.quarantine.replace(batch.where(read_at().isNull()), batch_id),
+                    lambda: self.lines.record(parsed, batch_id),
+                    lambda: self.quarantine.replace(invalid, batch_id),
                 ],
             )
         nearby = self.lines.on(days).select("*", clock_hour())
         changed = affected(nearby, nearby, HOUR, batch_id).select(PARSED_LINES.names)
-        hours = means_by(changed, clock_hour(), power_readings=F.count(POWER)).withColumns(
-            {"changed_in": F.lit(batch_id).cast(ID), SPAN: self.spans.of(utc_date("hour_start"))}
-        )
-        self.hourly.upsert(hours, HOUR, self.spans.covering(days))
+        hours = means_by(changed, clock_hour(), power_readings=F.count(POWER))
+        self.hourly.append(hours.withColumn(SPAN, self.spans.of(utc_date("hour_start"))), batch_id)
         return days
 
     def result(self) -> DataFrame:
@@ -73,7 +70,7 @@ class TrailingDays(HourlyMeans):
 
     def __init__(self, spark: SparkSession, folder: str, days_per_partition: int = 1) -> None:
         super().__init__(spark, folder, days_per_partition)
-        self.windows = self.table("trailing_days", TRAILING_DAYS)
+        self.windows = self.table("trailing_days", TRAILING_DAYS, ["meter_id", "window_end"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         days = self.update_hours(batch, batch_id)
@@ -88,13 +85,12 @@ class TrailingDays(HourlyMeans):
             .agg(
                 F.sum(readings).alias("readings"),
                 (F.sum(readings * F.col(POWER)) / F.sum(readings)).alias("mean_power"),
-                F.max("changed_in").alias("changed_in"),
+                F.max(BATCH).alias("changed_in"),
             )
             .where(F.col("changed_in") == batch_id)
             .withColumn(SPAN, self.spans.of(utc_date("window_end")))
         )
-        touched = self.spans.covering(nearby_days(days, after=1))
-        self.windows.upsert(changed, ["meter_id", "window_end"], touched)
+        self.windows.append(changed, batch_id)
 
     def result(self) -> DataFrame:
-        return self.windows.read().drop(SPAN)
+        return self.windows.read().select(TRAILING_DAYS.names)

@@ -10,20 +10,27 @@ from pyspark.sql.types import StructType
 
 from riskloom.operators.reshape import stack
 from riskloom.operators.stability import Baseline
-from riskloom.plans.applicants.features import validate
+from riskloom.plans.applicants.features import CSV_MISSING, validate
 from riskloom.plans.credit_models.scoring import Scorer
 from riskloom.plans.scores.monitoring import live
-from riskloom.session import concurrently, materialize, setting
+from riskloom.session import concurrently, setting
+from riskloom.sources.extracts import UNREADABLE, with_unreadable
 from riskloom.sources.schemas import APPLICANTS, DATE, DOUBLE, FLAG, ID, INT, TEXT, table
+from riskloom.streaming.feeds import read_feed
 from riskloom.streaming.job import SPAN, StreamJob
 
 SCORED = table(applicant_id=ID, pd=DOUBLE, score=INT, decision=TEXT)
-REFUSED = StructType([*APPLICANTS, *table(errors=TEXT)])
+REFUSED = StructType([*with_unreadable(APPLICANTS), *table(errors=TEXT)])
 DRIFT = table(model=TEXT, scored_on=DATE, n=ID, psi=DOUBLE, alert=FLAG)
 
 STATE_PARTITIONS = 4
 
 
+def application_feed(spark: SparkSession, path: str, **options) -> DataFrame:
+    """Arriving applications, read by the conventions of the batch job."""
+    return read_feed(spark, path, APPLICANTS, nullValue=CSV_MISSING, **options)
+
+
 class ApplicantScoring(StreamJob):
     """Appends valid applications to ``scored`` and the others, with reasons, to ``quarantine``."""
 
@@ -33,6 +40,8 @@ class ApplicantScoring(StreamJob):
         self.scored, self.refused = self.log("scored", SCORED), self.log("quarantine", REFUSED)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
+        if UNREADABLE not in feed.columns:
+            feed = feed.withColumn(UNREADABLE, F.lit(None).cast(TEXT))
         return validate(feed)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -73,7 +82,7 @@ class ScoreDrift(StreamJob):
         self.baseline = baseline
         self.development_end = development_end
         self.alert_above = alert_above
-        self.drift = self.table("drift", DRIFT)
+        self.drift = self.table("drift", DRIFT, ["model", "scored_on"])
 
     def start(self, *feeds: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start with few state partitions, because every batch commits a file for each of them."""
@@ -87,8 +96,7 @@ class ScoreDrift(StreamJob):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        changed = materialize(batch)
-        self.drift.upsert(changed, ["model", "scored_on"], self.drift.partitions_of(changed))
+        self.drift.append(batch, batch_id)
 
     def result(self) -> DataFrame:
-        return self.drift.read().drop(SPAN)
+        return self.drift.read().select(DRIFT.names)

@@ -5,11 +5,12 @@ import random
 from datetime import date
 from pathlib import Path
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from riskloom.plans.applicants.features import validate
+from riskloom.plans.applicants.features import read_applications, validate
 from riskloom.plans.credit_models.scoring import Scorer, train_logistic_model
 from riskloom.plans.crm.cleaning import CALL_KEY, clean_calls
 from riskloom.plans.policy import AS_OF, SCORE_DEVELOPMENT_END
@@ -21,14 +22,14 @@ from riskloom.streaming.calls import CleanCalls
 from riskloom.streaming.collections import PaymentCredits, PromiseOutcomes
 from riskloom.streaming.feeds import read_feed
 from riskloom.streaming.meters import HourlyMeans, TrailingDays
-from riskloom.streaming.scores import ApplicantScoring, ScoreDrift
-from tests.support import arrow_table, assert_same_rows, rows_of, run_sql
+from riskloom.streaming.scores import ApplicantScoring, ScoreDrift, application_feed
+from tests.support import arrow_table, assert_same_rows, rows_of, run_sql, stored
 
 LEDGER = "collection_contacts", "loan_payments"
 
 
 def replay_with_a_stop(spark, job, data_dir: str, inbox: Path, *names: str):
-    """Deliver the rows shuffled in three batches, and stop once after the second one's writes."""
+    """Deliver the rows shuffled in three batches; stop and compact after the second's writes."""
     for name in names:
         table = pq.read_table(table_path(data_dir, name))
         order = random.Random(name).sample(range(len(table)), len(table))
@@ -49,6 +50,7 @@ def replay_with_a_stop(spark, job, data_dir: str, inbox: Path, *names: str):
     job.process = process_then_stop
     with pytest.raises(StreamingQueryException, match="stopped for the test"):
         job.catch_up(*feeds)
+    job.compact()
     result = job.catch_up(*feeds)
     assert batches == [0, 1, 1, 2]
     return result
@@ -136,3 +138,55 @@ def test_a_promise_runs_out_and_is_then_kept_by_a_late_posting(spark, tmp_path):
     assert status_after(date(2025, 9, 1), "loan_payments", payment, payment) == [("kept",)]
     with pytest.raises(ValueError, match="other days per partition"):
         PromiseOutcomes(spark, tmp_path / "job", AS_OF, days_per_partition=7).start()
+
+
+@pytest.mark.parametrize("suffix", ["csv", "json"])
+def test_stream_and_batch_refuse_the_same_garbled_requests(spark, tiny_dir, tmp_path, suffix):
+    applicants = read_table(spark, tiny_dir, "applicants")
+    train_logistic_model(applicants, tmp_path / "model")
+    # Made-up requests, one of them corrupted on purpose.
+    request = dict.fromkeys(applicants.columns, 0) | {"age": 40, "received_at": None}
+    incomes = enumerate([5000, "12,5k", None])
+    requests = pd.DataFrame(request | {"applicant_id": n, "monthly_income": x} for n, x in incomes)
+    path = tmp_path / f"requests.{suffix}"
+    as_json = requests.to_json(orient="records", lines=True)
+    path.write_text(as_json if suffix == "json" else requests.to_csv(index=False))
+    job = ApplicantScoring(spark, tmp_path / "job", Scorer.load(spark, tmp_path / "model"))
+    live = job.catch_up(application_feed(spark, path))
+    batch = validate(read_applications(spark, path, keep_unreadable=True))
+    for verdicts in live, batch:
+        assert rows_of(verdicts.select("applicant_id", "valid")) == [(0, 1), (1, 0), (2, 1)]
+    assert rows_of(job.refused.read().select("errors")) == [("unreadable_record",)]
+
+
+def test_a_late_row_rewrites_nothing_and_compaction_leaves_one_version(spark, tmp_path):
+    def deliver(name: str, number: int, *rows: dict) -> None:
+        (tmp_path / name).mkdir(exist_ok=True)
+        pq.write_table(arrow_table(name, rows), tmp_path / name / f"{number}.parquet")
+
+    day, outcomes = date(2025, 1, 30), tmp_path / "job" / "outcomes"
+    promise, payment = {"contacted_on": day, "result": "PROMESA"}, {"payment_id": 1, "paid_on": day}
+    deliver(LEDGER[0], 0, *(promise | {"contact_id": n, "loan_id": n} for n in range(50)))
+    deliver(LEDGER[1], 0)
+    job = PromiseOutcomes(spark, tmp_path / "job", AS_OF, days_per_partition=91)
+    feeds = [read_feed(spark, tmp_path / name, TABLES[name]) for name in LEDGER]
+    job.catch_up(*feeds)
+    before = {path: path.stat().st_mtime_ns for path in outcomes.rglob("*.parquet")}
+
+    deliver(LEDGER[1], 1, *[payment | {"loan_id": 7}] * 2)
+    result = rows_of(job.catch_up(*feeds))
+    assert [row[0] for row in result if row[-1] == "kept"] == [7] and len(result) == 50
+    assert {path: path.stat().st_mtime_ns for path in before} == before
+    assert len(stored(outcomes)) == 51
+
+    job.compact()
+    assert (len(stored(outcomes)), len(stored(tmp_path / "job" / "payments"))) == (50, 1)
+    assert rows_of(job.result()) == result
+
+
+def test_calls_without_a_time_are_spread_over_partitions(spark, tmp_path):
+    calls = [{"row_no": n, "contact_key": f"D{n % 40}", "contacted_at": "?"} for n in range(80)]
+    pq.write_table(arrow_table("crm_contacts", calls), tmp_path / "calls.parquet")
+    feed = read_feed(spark, tmp_path / "calls.parquet", TABLES["crm_contacts"])
+    assert CleanCalls(spark, tmp_path / "job", days_per_partition=7).catch_up(feed).count() == 40
+    assert stored(tmp_path / "job" / "calls").span.value_counts().max() <= 5
