@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 from collections.abc import Callable, Sequence
 from datetime import date
 from importlib import import_module
@@ -10,14 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.plans.applicants.features import read_applications
 from riskloom.plans.applicants.jobs import prepare_applications
-from riskloom.plans.credit_models import boosting, scoring
-from riskloom.plans.credit_models.segmentation import segment_applicants
+from riskloom.plans.credit_models import boosting, scorecard, scoring
+from riskloom.plans.credit_models.comparison import compare_models
+from riskloom.plans.credit_models.segmentation import name_segments, segment_applicants
 from riskloom.plans.crm.marts import build_marts
 from riskloom.plans.images import classifier
 from riskloom.plans.images.catalog import read_files
 from riskloom.plans.meters import forecasting
 from riskloom.plans.meters.cleaning import clean_feed
 from riskloom.plans.meters.lines import power_series, read_lines
+from riskloom.plans.recovery.cure_score import score_collections
 from riskloom.session import build_session
 from riskloom.sources.sinks import export_csv, write_table
 
@@ -69,9 +72,11 @@ def train_logistic(spark: SparkSession, input_path: str, model_dir: str) -> None
     scoring.train_logistic_model(read_applications(spark, input_path), model_dir)
 
 
-def serve_forecasts(spark: SparkSession, input_path: str, **options: object) -> None:
+def serve_forecasts(
+    spark: SparkSession, input_path: str, id_pattern: str | None = None, **options: object
+) -> None:
     """Forecast each meter's next hours with the saved model."""
-    forecasting.serve_forecasts(power_series(read_lines(spark, input_path)), **options)
+    forecasting.serve_forecasts(power_series(read_lines(spark, input_path, id_pattern)), **options)
 
 
 def classify_pictures(spark: SparkSession, data_path: str, **options: object) -> None:
@@ -84,6 +89,11 @@ def weighting(text: str) -> float | str:
     return text if text == boosting.BALANCED else float(text)
 
 
+def tree_settings(text: str) -> boosting.TreeSettings:
+    """Tree settings as given on the command line: a JSON object of those that differ."""
+    return boosting.TreeSettings(**json.loads(text))
+
+
 def build_parser() -> argparse.ArgumentParser:
     """One command per job. Options that are left out keep the job's own defaults."""
     parser = argparse.ArgumentParser(prog="riskloom", description=__doc__)
@@ -102,7 +112,7 @@ def build_parser() -> argparse.ArgumentParser:
         return added
 
     day, training = date.fromisoformat, ("input_path", "model_dir")
-    query = command("query", run_query, as_of=day, month=day)
+    query = command("query", run_query, as_of=day, month=day, first=str, last=str, trials=int)
     query.add_argument("name", choices=named_queries(), metavar="name")
     query.add_argument("data_dir")
     query.add_argument("output_dir")
@@ -113,11 +123,25 @@ def build_parser() -> argparse.ArgumentParser:
     command("train-logistic", train_logistic, *training)
     search = {"weighting": weighting, "trials": int, "seed": int}
     command("train-boosted", boosting.train_boosted_model, *training, **search)
+    trees, paths = {"settings": tree_settings}, (*training, "output_dir")
+    command("portfolio", scoring.train_and_score_portfolio, *paths, **trees)
+    command("score-portfolio", scoring.score_portfolio, *paths)
+    command("train-scorecard", scorecard.train_scorecard, *training)
+    command("score-by-card", scorecard.score_by_card, *paths)
+    command("compare-models", compare_models, "input_path", "output_dir", seed=int, **trees)
+    command("name-segments", name_segments, *training, seed=int)
     command("segment", segment_applicants, *training, clusters=int, seed=int)
     command("score", scoring.score_applications, *training, "output_dir", kind=str, reasons=int)
-    command("clean-meters", clean_feed, "input_path", "output_dir")
-    command("train-forecaster", forecasting.train_forecaster, *training, window=int, horizon=int)
-    command("forecast", serve_forecasts, *training, "output_dir", hours=int)
+    ledger = "balances_path", "payments_path", "scores_path"
+    command("score-collections", score_collections, *ledger, "model_dir", first_held_out=int)
+    command("clean-meters", clean_feed, "input_path", "output_dir", id_pattern=str)
+    shape, multivariate = {"window": int, "horizon": int}, forecasting.train_multivariate
+    for trainer in (
+        command("train-forecaster", forecasting.train_forecaster, *training, **shape),
+        command("train-multivariate", multivariate, *training, measures=str.split, **shape),
+    ):
+        trainer.add_argument("--cleaned", action="store_true")
+    command("forecast", serve_forecasts, *paths, hours=int, id_pattern=str)
     command("train-pictures", classifier.train_classifier, "data_path", "model_dir", image_size=int)
     command("classify", classify_pictures, "data_path", "model_dir", "output_dir", threshold=float)
     return parser

@@ -43,8 +43,16 @@ def test_a_query_is_written_under_its_name(spark, tiny_dir, tmp_path):
         "train-boosted in.csv models --weighting balanced --trials 3 --seed 1",
         "segment in.csv models --clusters 5 --seed 1",
         "score in.json models out --kind boosted --reasons 3",
-        "clean-meters in.txt out",
-        "train-forecaster in.txt models --window 48 --horizon 6",
+        'portfolio in.csv models out --settings {"trees":200}',
+        "score-portfolio in.csv models out",
+        "train-scorecard in.csv models",
+        "score-by-card in.csv models out",
+        'compare-models in.csv out --seed 1 --settings {"max_depth":3}',
+        "name-segments in.csv models --seed 1",
+        "score-collections balances payments scores models --first-held-out 202501",
+        "clean-meters in.txt out --id-pattern house_([0-9]+)",
+        "train-forecaster hourly models --window 48 --horizon 6 --cleaned",
+        "train-multivariate in.txt models --measures voltage --window 48",
         "forecast in.txt models out --hours 48",
         "train-pictures scans models --image-size 224",
         "classify uploads models out --threshold 0.4",
