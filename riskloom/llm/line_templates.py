@@ -113,8 +113,8 @@ def _parse(docs: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame]:
     )
     lines = stored_and_released(lines, "lines")
     members = stored_and_released(_join_founders(_variants(lines, docs, tree), tree), "members")
-    placed = lines.join(members, "form", "left")
-    return placed.select("doc", "line_no", F.coalesce("template", "form").alias("template")), members
+    template = F.coalesce("template", "form").alias("template")
+    return lines.join(members, "form", "left").select("doc", "line_no", template), members
 
 
 def _variants(lines: DataFrame, docs: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -187,4 +187,5 @@ def _join_founders(variants: DataFrame, tree: TemplateTree) -> DataFrame:
 def _recurring(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     spread = lines.select("template", "doc.*").distinct().groupBy("template")
     spread = spread.agg(F.count("*").alias("n_documents"), F.min("doc_id").alias("first_id"))
-    return stored_and_released(spread.where(F.col("n_documents") >= tree.min_documents), "recurring")
+    recurring = spread.where(F.col("n_documents") >= tree.min_documents)
+    return stored_and_released(recurring, "recurring")

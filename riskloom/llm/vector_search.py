@@ -198,5 +198,5 @@ def _top_matches(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
             best = order[places_in_runs(query[order]) < k]
             found.append((query[best], row[best], score[best]))
     query, row, score = map(np.concatenate, zip(*found))
-    part = rows["part"].to_numpy()[row]
-    return pa.table({"query_id": query_ids[query], "vec_id": ids[row], "score": score, "part": part})
+    columns = query_ids[query], ids[row], score, rows["part"].to_numpy()[row]
+    return pa.table(list(columns), ["query_id", "vec_id", "score", "part"])

@@ -46,7 +46,8 @@ def test_substituted_passages_against_brute_force(spark, request, shuffled):
 
 def test_case_punctuation_short_items_and_unspaced_scripts(spark):
     draws = random.Random(2)
-    long, short, han = "É" + prose(draws, 15), prose(draws, 9), "".join(map(chr, range(20000, 20020)))
+    long, short = "É" + prose(draws, 15), prose(draws, 9)
+    han = "".join(map(chr, range(20000, 20020)))
     texts = [
         f"“{long.swapcase().replace(' ', ',\xa0')}”",
         f"before {short} after",

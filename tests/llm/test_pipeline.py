@@ -18,8 +18,9 @@ BENCHMARK = pa.schema({"item_id": NUMBER, "text": TEXT})
 
 def write_folder(folder, texts: list[str | None], toxic: list[int], items: list[str]) -> str:
     sizes = [None if text is None else len(text) for text in texts]
+    columns = [range(len(texts)), texts, sizes, [None] * len(texts)]
     tables = {
-        "documents": pa.table([range(len(texts)), texts, sizes, [None] * len(texts)], schema=DOCUMENTS),
+        "documents": pa.table(columns, schema=DOCUMENTS),
         "labels": pa.table([range(len(toxic)), toxic], schema=LABELS),
         "benchmark": pa.table([range(len(items)), items], schema=BENCHMARK),
     }

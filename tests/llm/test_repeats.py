@@ -80,7 +80,7 @@ def test_a_hot_passage_whose_neighbourhood_only_two_documents_share(spark):
 def test_long_and_periodic_texts(spark):
     draws = random.Random(6)
     long = prose(draws, 40_000)
-    periodic = [prose(draws, 9) + unit * n for unit, n in (("a", 150_000), ("xyz", 134), ("q", 399))]
+    periodic = [prose(draws, 9) + run for run in ("a" * 150_000, "xyz" * 134, "q" * 399)]
     assert_exact(spark, [long + long[70_000:71_000], *periodic, "yzx" * 134, long[:170] * 5], 400)
 
 

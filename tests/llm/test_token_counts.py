@@ -71,7 +71,8 @@ def test_a_crossing_token_and_sections_that_overlap_or_overshoot(spark):
 
 
 def test_fields_are_joined_and_their_separator_is_counted_apart(spark):
-    records = spark.createDataFrame([(0, "The title", None, "A body")], "doc_id int, a string, b int, c string")
+    schema = "doc_id int, a string, b int, c string"
+    records = spark.createDataFrame([(0, "The title", None, "A body")], schema)
     got = count_tokens(join_fields(records, ["a", "b", "c"]), F.col("sections")).collect()
     assert {row.section: row.n_tokens for row in got} == {"a": 2, "b": 0, "c": 2, None: 2}
 

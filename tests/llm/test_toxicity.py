@@ -43,7 +43,8 @@ def test_document_labels_teach_which_sentence_offends(spark, model):
     got = toxicity.score_toxicity(documents(spark, ["calm words", text]), model)
     calm, rude = (by_doc(got)[n] for n in range(2))
     assert calm.score < 0.05 and calm.offending == []
-    assert [text[s.start : s.end] for s in rude.offending] == ["You are a VRUSK, truly", "what a quoxy"]
+    located = [text[sentence.start : sentence.end] for sentence in rude.offending]
+    assert located == ["You are a VRUSK, truly", "what a quoxy"]
     harmless = (1 - model.leak) * np.prod([1 - sentence.score for sentence in rude.offending])
     assert rude.score == pytest.approx(1 - harmless)
 
