@@ -23,7 +23,7 @@ from xxhash import xxh64_intdigest
 from riskloom.llm.batches import Batches, offsets_of, ranges, run_starts, text_chunks, whole_groups
 from riskloom.llm.components import connected_components, merge_labels
 from riskloom.llm.tables import doc_key, packed, stored, text_bytes, unpacked
-from riskloom.session import shuffle_partitions, small_table
+from riskloom.session import shuffle_partitions
 
 HASH_SEED = 42
 TWINS = 32
@@ -133,11 +133,10 @@ def _cells(prints: DataFrame, families: int, cell_rows: int) -> DataFrame:
     """Fingerprints with every ``cell`` they are searched in. ``agreed`` marks the cell's twins."""
     crowded, masks, ready = prints.withColumn("agreed", F.lit(0).cast("long")), [0], []
     while masks:
-        steps = [(mask, wider) for mask in masks for wider in _widened(mask, families)]
-        steps = small_table(prints.sparkSession, steps, "agreed bigint, wider bigint")
+        steps = (F.lit(each) for mask in masks for each in (mask, _widened(mask, families)))
         placed = (
             crowded.withColumn("gaps", _gaps())
-            .join(F.broadcast(steps), "agreed")
+            .withColumn("wider", F.explode(F.create_map(*steps)[F.col("agreed")]))
             .select(
                 "fingerprint",
                 F.col("wider").alias("agreed"),
