@@ -9,6 +9,7 @@ import pytest
 from riskloom.llm import toxicity
 from riskloom.llm.queries import held_out, read, toxicity_model, toxicity_scores
 from riskloom.session import small_table
+from tests.conftest import sample_folder
 from tests.llm.corpora import ODD_TEXTS, by_doc, documents, prose
 from tests.support import pairwise_auc
 
@@ -69,13 +70,15 @@ def test_labels_of_one_class_or_none_reject_nothing(spark, corpus, marks):
     assert toxicity.drop_toxic(corpus[0], untaught).count() == 240
 
 
-def test_held_out_documents_of_the_sample(spark, sample_dir):
+def test_held_out_documents_of_the_sample(spark):
+    # Smaller samples hold out only a handful of toxic documents, too few to measure on.
+    sample_dir = sample_folder("sf0.1")
     labels = pq.read_table(f"{sample_dir}/labels.parquet").to_pandas()
     got = toxicity_scores(spark, sample_dir).toPandas()
     assert got.score.between(0, 1).all() and (got.predicted == (got.score >= 0.5)).all()
     unseen = got[got.held_out].merge(labels)
-    assert pairwise_auc(unseen.toxic, unseen.score) > 0.9
-    assert (unseen.predicted == unseen.toxic).mean() > 0.95
+    assert pairwise_auc(unseen.toxic, unseen.score) > 0.95
+    assert (unseen.predicted == unseen.toxic).mean() > 0.97
 
 
 def test_held_out_labels_do_not_reach_the_model(spark, tiny_dir, tmp_path):
