@@ -89,7 +89,7 @@ def _refined(graph: DataFrame, axes: int, count: int) -> DataFrame:
         .join(materialize(leads), "via")
         .select("id", "point", "known", "farthest", F.inline("leads"))
         .withColumn("distance", distance)
-        .where((F.col("distance") < F.col("farthest")) & ~F.array_contains("known", F.col("lead")))
+        .where("distance < farthest AND lead != id AND NOT array_contains(known, lead)")
         .groupBy("id")
         .agg(F.collect_set(F.struct("distance", F.col("lead").alias("id"))).alias("closer"))
     )
