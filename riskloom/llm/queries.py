@@ -39,16 +39,22 @@ def toxicity_model(docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
     return toxicity.train(docs, read(docs.sparkSession, data_dir, "labels").where(~held_out()))
 
 
-def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's token count, with digests of its ids and of the text they decode to."""
-    return pieces.encode(read(spark, data_dir), decoded=True).select(
+def encoded_with_digests(docs: DataFrame) -> DataFrame:
+    """Each document's token count, digests of its ids and of their decoding, and the ``ids``."""
+    return pieces.encode(docs, decoded=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
+        "ids",
     )
 
 
+def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's token count, with digests of its ids and of the text they decode to."""
+    return encoded_with_digests(read(spark, data_dir)).drop("ids")
+
+
 def shuffled_shards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the documents as 40 shuffled shards, and list what the written files hold."""
     path = output_dir or run_folder(spark, "shards")
