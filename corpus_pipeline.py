@@ -5,16 +5,23 @@ Each stage takes a session, the documents that the stage before kept, and the da
 empty table passes through every stage as an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm import pieces
 from riskloom.llm.decontamination import drop_contaminated
 from riskloom.llm.line_templates import drop_recurring_lines
-from riskloom.llm.queries import MAX_DIFFERING_BITS, SHINGLE_WORDS, read, toxicity_model
+from riskloom.llm.queries import (
+    MAX_DIFFERING_BITS,
+    SHINGLE_WORDS,
+    encoded_with_digests,
+    read,
+    toxicity_model,
+)
 from riskloom.llm.simhash import drop_near_duplicates
 from riskloom.llm.toxicity import drop_toxic
-from riskloom.session import run_folder
+from riskloom.session import build_session, run_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,8 +52,8 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``doc_id``, token ``ids`` and ``n_tokens``; a null text is the end id alone."""
-    return pieces.encode(docs).withColumn("n_tokens", F.size("ids").cast("long"))
+    """Token ``ids``, with digests of them and of their decoding; a null text is the end id."""
+    return encoded_with_digests(docs)
 
 
 STAGES = [
@@ -69,3 +76,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir")
+    parser.add_argument("output_dir")
+    paths = parser.parse_args()
+    run(build_session("corpus pipeline"), paths.data_dir, paths.output_dir)
