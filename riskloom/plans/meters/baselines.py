@@ -131,8 +131,9 @@ def forecast_with_intervals(series: DataFrame, band: float = 0.1, tail: float =
     )
     errors = (
         by_step(baseline_forecasts(split, VALIDATION))
+        .withColumn("error", F.col("actual") - F.col(MOVING_AVERAGE))
         .groupBy("meter_id", "step")
-        .agg(F.percentile(F.col("actual") - F.col("forecast"), [tail, 1 - tail]).alias("errors"))
+        .agg(F.percentile("error", [tail, 1 - tail]).alias("errors"))
     )
     forecast = F.col("forecast")
     return forecasts.join(errors, ["meter_id", "step"], "left").select(
