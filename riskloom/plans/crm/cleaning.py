@@ -1,6 +1,7 @@
 """Turning the CRM's text extracts into typed tables without repeats, and auditing them."""
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -19,8 +20,13 @@ CALL_NOTES = ("outcome", "outcome_detail", "explanation")
 
 
 def clean_offers(extract: DataFrame) -> DataFrame:
-    """The first line per debtor, product and month, with numeric amounts and a ``sold`` flag."""
-    return first_per_key(extract, OFFER_KEY, ["row_no"]).select(
+    """The first line per debtor, product and month, typed."""
+    return typed_offers(first_per_key(extract, OFFER_KEY, ["row_no"]))
+
+
+def typed_offers(lines: DataFrame) -> DataFrame:
+    """Lines of offers with numeric amounts and a ``sold`` flag."""
+    return lines.select(
         "row_no",
         "offer_month",
         "contact_key",
@@ -31,9 +37,13 @@ def clean_offers(extract: DataFrame) -> DataFrame:
 
 
 def clean_calls(extract: DataFrame) -> DataFrame:
-    """The first line per debtor, instant and seller, with UTC times and trimmed notes."""
-    timed = extract.withColumn("contacted_at", parse_iso_time("contacted_at"))
-    return first_per_key(timed, CALL_KEY, ["row_no"]).select(
+    """The first line per debtor, instant and seller, typed."""
+    return first_per_key(typed_calls(extract), CALL_KEY, ["row_no"])
+
+
+def typed_calls(lines: DataFrame) -> DataFrame:
+    """Lines of calls with UTC times and trimmed notes."""
+    return lines.withColumn("contacted_at", parse_iso_time("contacted_at")).select(
         "row_no",
         "contact_key",
         "contacted_at",
@@ -53,42 +63,57 @@ def clean_sellers(extract: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def audit(offers: DataFrame, calls: DataFrame, sellers: DataFrame) -> DataFrame:
-    """Rows, repeats, nulls and unreadable values for every text column of the raw extracts."""
-    return stack(
-        _audit("crm_offers", offers, OFFER_KEY, dict.fromkeys(OFFER_AMOUNTS, parse_number)),
-        _audit("crm_contacts", calls, CALL_KEY, {"contacted_at": parse_iso_time}),
-        _audit("crm_sellers", sellers, ["seller_key"], {"created_at": parse_iso_time}),
-    )
+@dataclass(frozen=True)
+class Audit:
+    """How to audit one kind of extract: what makes lines repeats, and which columns are parsed."""
 
+    name: str
+    key: Sequence[str]
+    parsers: Mapping[str, Callable[[str], Column]]
 
-def _audit(
-    name: str,
-    extract: DataFrame,
-    key: Sequence[str],
-    parsers: Mapping[str, Callable[[str], Column]],
-) -> DataFrame:
-    texts = [column for column, kind in extract.dtypes if kind == "string"]
-    parsed = {column: parse(column) for column, parse in parsers.items()}
-    counts = (
-        {"rows": F.count("*")}
-        | {f"filled_{column}": F.count(column) for column in texts}
-        | {f"read_{column}": F.count(value) for column, value in parsed.items()}
-    )
-    per_key = extract.groupBy(*(parsed.get(column, column) for column in key)).agg(
-        *(count.alias(label) for label, count in counts.items())
-    )
-    totals = {label: F.coalesce(F.sum(label), F.lit(0)) for label in counts}
-
-    def finding(column: str) -> Column:
-        filled = totals[f"filled_{column}"]
-        return F.struct(
-            F.lit(name).alias("source_table"),
-            F.lit(column).alias("column_name"),
-            totals["rows"].alias("row_count"),
-            (totals["rows"] - F.count("*")).alias("duplicate_rows"),
-            (totals["rows"] - filled).alias("null_count"),
-            (filled - totals.get(f"read_{column}", filled)).alias("unreadable"),
+    def tally(self, extract: DataFrame) -> DataFrame:
+        """Per key, the counts that ``findings`` needs and, if lines are numbered, the ``first``.
+
+        So one reading and one shuffle of an extract can both audit and clean it.
+        """
+        texts = [column for column, kind in extract.dtypes if kind == "string"]
+        parsed = {column: parse(column) for column, parse in self.parsers.items()}
+        tallies = (
+            {"rows": F.count("*")}
+            | {f"filled_{column}": F.count(column) for column in texts}
+            | {f"read_{column}": F.count(value) for column, value in parsed.items()}
         )
+        if "row_no" in extract.columns:
+            tallies["first"] = F.min_by(F.struct(*extract.columns), "row_no")
+        per_key = extract.groupBy(*(parsed.get(column, column) for column in self.key))
+        return per_key.agg(*(each.alias(label) for label, each in tallies.items())).select(*tallies)
+
+    def findings(self, tallied: DataFrame) -> DataFrame:
+        """Rows, repeats, nulls and unreadable values for every text column."""
+        totals = {label: F.coalesce(F.sum(label), F.lit(0)) for label in tallied.columns}
+        texts = [label.removeprefix("filled_") for label in totals if label.startswith("filled_")]
+
+        def finding(column: str) -> Column:
+            filled = totals[f"filled_{column}"]
+            return F.struct(
+                F.lit(self.name).alias("source_table"),
+                F.lit(column).alias("column_name"),
+                totals["rows"].alias("row_count"),
+                (totals["rows"] - F.count("*")).alias("duplicate_rows"),
+                (totals["rows"] - filled).alias("null_count"),
+                (filled - totals.get(f"read_{column}", filled)).alias("unreadable"),
+            )
+
+        found = tallied.agg(F.array(*map(finding, texts)).alias("findings"))
+        return found.select(F.inline("findings"))
 
-    return per_key.agg(F.array(*map(finding, texts)).alias("findings")).select(F.inline("findings"))
+
+OFFERS_AUDIT = Audit("crm_offers", OFFER_KEY, dict.fromkeys(OFFER_AMOUNTS, parse_number))
+CALLS_AUDIT = Audit("crm_contacts", CALL_KEY, {"contacted_at": parse_iso_time})
+SELLERS_AUDIT = Audit("crm_sellers", ["seller_key"], {"created_at": parse_iso_time})
+
+
+def audit(offers: DataFrame, calls: DataFrame, sellers: DataFrame) -> DataFrame:
+    """The findings on all three raw extracts."""
+    extracts = (OFFERS_AUDIT, offers), (CALLS_AUDIT, calls), (SELLERS_AUDIT, sellers)
+    return stack(*(kind.findings(kind.tally(lines)) for kind, lines in extracts))

@@ -11,7 +11,8 @@ from pyspark.sql.types import StructType
 from riskloom.functions.dates import whole_days
 from riskloom.operators.reshape import stack
 from riskloom.operators.skew import lookup
-from riskloom.plans.crm.cleaning import audit, clean_calls, clean_offers, clean_sellers
+from riskloom.plans.crm import cleaning
+from riskloom.plans.crm.cleaning import CALLS_AUDIT, OFFERS_AUDIT, SELLERS_AUDIT
 from riskloom.plans.crm.conversion import monthly_conversion
 from riskloom.plans.policy import AS_OF
 from riskloom.session import concurrently, materialize
@@ -90,16 +91,27 @@ def build_marts(
     raw_offers = read_extracts(spark, [offers_path], CRM_OFFERS, headers)
     raw_calls = read_extracts(spark, calls_paths, CRM_CONTACTS, headers)
     raw_sellers = read_extracts(spark, [sellers_path], CRM_SELLERS, headers)
-    cleaned = clean_offers(raw_offers), clean_calls(raw_calls), clean_sellers(raw_sellers, as_of)
-    offers, calls, sellers = concurrently(spark, [partial(materialize, rows) for rows in cleaned])
-    marts = {
-        "enriched_offers": materialize(enrich_offers(offers, calls, sellers)),
+    tallies = OFFERS_AUDIT.tally(raw_offers), CALLS_AUDIT.tally(raw_calls)
+    by_offer, by_call = concurrently(spark, [partial(materialize, rows) for rows in tallies])
+    offers = cleaning.typed_offers(by_offer.select("first.*"))
+    calls = cleaning.typed_calls(by_call.select("first.*"))
+    sellers = cleaning.clean_sellers(raw_sellers, as_of)
+    findings = stack(
+        OFFERS_AUDIT.findings(by_offer),
+        CALLS_AUDIT.findings(by_call),
+        SELLERS_AUDIT.findings(SELLERS_AUDIT.tally(raw_sellers)),
+    )
+
+    def export_enriched() -> DataFrame:
+        enriched = materialize(enrich_offers(offers, calls, sellers))
+        export_csv(enriched, output_dir, "enriched_offers")
+        return enriched
+
+    others = {
         "monthly_summary": monthly_conversion(offers),
         "clean_calls": calls,
         "sellers": sellers,
-        "extract_audit": audit(raw_offers, raw_calls, raw_sellers),
+        "extract_audit": findings,
     }
-    concurrently(
-        spark, [partial(export_csv, rows, output_dir, name) for name, rows in marts.items()]
-    )
-    return marts["enriched_offers"]
+    exports = (partial(export_csv, rows, output_dir, name) for name, rows in others.items())
+    return concurrently(spark, [export_enriched, *exports])[0]
