@@ -7,7 +7,7 @@ training seeds inside the task that reads the text; it never discards a hit.
 """
 
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -17,14 +17,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.batches import Batches, text_chunks
+from riskloom.llm.bloom import filter_array, may_hold
 from riskloom.llm.expressions import let
 from riskloom.llm.tables import doc_key, packed, stored, unpacked, whole_text
 from riskloom.llm.words import BASE, Words, mixed
 from riskloom.operators.arrays import as_lists
 from riskloom.operators.skew import broadcast_if_small
 
-FILTER_WORDS = 1 << 16, 1 << 22
-FILTER_PROBES = 4
 HITS_AT_ONCE = 1 << 15
 
 
@@ -74,7 +73,8 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, rule: Overlap = Overlap()) -
         "seed", F.col("around").alias("expected"), (F.col("word") == 0).alias("opens_item")
     )
     tested = stored(tested.agg(F.min("owner").alias("item_id")), "benchmark-seeds")
-    hits = _seeds(docs.select(doc_key().alias("owner"), whole_text()), rule, _bloom_filter(tested))
+    bloom = docs.sparkSession.sparkContext.broadcast(filter_array(tested, "seed"))
+    hits = _seeds(docs.select(doc_key().alias("owner"), whole_text()), rule, bloom)
     verified = hits.join(broadcast_if_small(tested), "seed").select(
         F.col("owner").alias("doc"), "item_id", F.inline(_matching_windows(rule))
     )
@@ -135,7 +135,7 @@ def _hash_seeds(batches: Batches, rule: Overlap, bloom: Broadcast | None) -> Bat
             seeds = mixed(sum(hashes[at : at + count] * weights[at] for at in offsets))
             wanted = words.row[:count] == words.row[offsets[-1] :]
             if bloom is not None:
-                wanted &= _may_hold(bloom.value, seeds)
+                wanted &= may_hold(bloom.value, seeds)
             hits = np.flatnonzero(wanted)
             for at in np.split(hits, range(HITS_AT_ONCE, len(hits), HITS_AT_ONCE)):
                 row, near = words.row[at], at[:, None] + np.arange(-rule.slack, rule.window)
@@ -150,23 +150,6 @@ def _hash_seeds(batches: Batches, rule: Overlap, bloom: Broadcast | None) -> Bat
                 )
 
 
-def _bloom_filter(tested: DataFrame) -> Broadcast:
-    """At most 32 MB, whatever the benchmark: a seed sets a few bits of one 64-bit word."""
-    size = int(np.clip(1 << tested.count().bit_length(), *FILTER_WORDS))
-    bits = " | ".join(f"shiftleft(1L, int(seed >> {6 * n} & 63))" for n in range(FILTER_PROBES))
-    words = tested.groupBy(F.expr(f"seed >> 32 & {size - 1}")).agg(F.bit_or(F.expr(bits)))
-    place, value = (column.to_numpy() for column in words.toArrow().columns)
-    table = np.zeros(size, np.uint64)
-    table[place] = value.view(np.uint64)
-    return tested.sparkSession.sparkContext.broadcast(table)
-
-
-def _may_hold(table: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    word = table[seeds.view(np.int64) >> 32 & len(table) - 1]
-    probes = (word >> (seeds >> 6 * n & 63) for n in range(FILTER_PROBES))
-    return (reduce(np.bitwise_and, probes) & 1).astype(bool)
-
-
 def _matching_windows(rule: Overlap) -> Column:
     """The windows around a hit in which document and item agree well enough."""
     found, expected, origin = F.col("around"), F.col("expected"), F.col("word") - rule.slack
