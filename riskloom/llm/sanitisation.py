@@ -10,16 +10,20 @@ It is 0 for a term that says nothing and 1 for one that determines the entity. p
 documents that mention c, and p(c | t) the share of documents with t in which t stands near c.
 """
 
+import operator
+import string
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.llm.bloom import possible_matches
 from riskloom.llm.expressions import let, matches, running, with_cutter
 from riskloom.llm.tables import doc_key, stored, whole_text
-from riskloom.operators.skew import broadcast_if_small
+from riskloom.operators.reshape import stack
 
 TERM = "term"
 WORD_CHARACTERS = r"\p{L}\p{M}\p{N}"
@@ -28,11 +32,11 @@ OCTET = "0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
 
 class Kind(NamedTuple):
-    """A kind of entity: its pattern, a cheap ``hint`` that all matches hold, and a final test."""
+    """A kind of entity: its pattern, ``signs`` of which every match has one, and a final test."""
 
     name: str
     pattern: str
-    hint: str
+    signs: str
     valid: Callable[[Column], Column] | None = None
 
 
@@ -64,9 +68,9 @@ def _is_phone(value: Column) -> Column:
 # Possessive quantifiers and look-behinds keep matching linear and off the stack on long runs.
 KINDS = (
     Kind("email", rf"(?:\G|(?<!{MAILBOX})){MAILBOX}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "@"),
-    Kind("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", r"[0-9]\.[0-9]", _is_address),
-    Kind("card", r"[0-9](?:[ -]?[0-9])++", "[0-9]", _is_card),
-    Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", r"\+", _is_phone),
+    Kind("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", string.digits, _is_address),
+    Kind("card", r"[0-9](?:[ -]?[0-9])++", string.digits, _is_card),
+    Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", "+", _is_phone),
 )
 
 
@@ -94,8 +98,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     terms last as kind "term". Entities of different kinds may overlap; a term within an entity has
     no span of its own. A null text is empty and has no spans.
     """
-    texts = docs.select(doc_key(), whole_text())
-    risky = broadcast_if_small(stored(revealing_terms(docs, policy), "revealing-terms"))
+    mentions, occurrences, revealing = _study(docs, policy)
     word = F.col("word")
     placeholder = (
         F.when(F.col("disclosure") >= policy.remove_at, "")
@@ -103,46 +106,62 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
         .when(word.rlike(r"^\p{Lu}"), "[NAME]")
         .otherwise("[WORD]")
     )
-    end = F.col("reach") - 1
-    span = _span(end - F.length(word), len(policy.kinds), end, TERM, placeholder)
-    term_spans = (
-        texts.select("doc", F.inline(let(_words(F.col("text")), _with_reach)))
-        .join(risky, _term(word) == F.col("term"))
+    hit = F.struct("word_no", placeholder.alias("replacement")).alias("hit")
+    hits = occurrences.join(revealing, "term").select("doc", hit)
+    findings = (
+        stack(mentions.select("doc", "span"), hits)
         .groupBy("doc")
-        .agg(F.collect_set(span).alias("terms"))
+        .agg(F.collect_set("span").alias("entities"), F.collect_set("hit").alias("hits"))
     )
-    entities = texts.withColumn("entities", _entity_spans(F.col("text"), policy))
-    both = F.sort_array(F.concat("entities", F.coalesce("terms", F.array())))
+    text, terms = F.col("text"), _term_spans(F.col("text"), F.col("hits"), len(policy.kinds))
+    both = F.sort_array(F.concat(F.coalesce("entities", F.array()), terms))
     return (
-        entities.join(stored(term_spans, "term-spans"), "doc", "left")
+        docs.select(doc_key(), whole_text())
+        .join(findings, "doc", "left")
         .withColumn("spans", let(both, _without_covered_terms))
-        .select("doc.doc_id", "spans", _redacted(F.col("text"), F.col("spans")).alias("sanitised"))
+        .select("doc.doc_id", "spans", _redacted(text, F.col("spans")).alias("sanitised"))
     )
 
 
 def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Each lower-cased ``term`` whose greatest ``disclosure`` reaches a threshold of the policy."""
-    texts = docs.select(whole_text())
-    numbered = texts.withColumn("row", F.monotonically_increasing_id())
-    mentions = stored(numbered.select("row", F.inline(_mentions(policy))), "mentions")
-    entities = mentions.groupBy("entity").agg(F.count_distinct("row").alias("with_entity"))
+    return _study(docs, policy)[2]
+
+
+def _study(docs: DataFrame, policy: Policy) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The mentions of entities, every occurrence of a suspect term, and the terms that reveal.
+
+    A term is in at least as many documents as have it near some entity. That bounds its disclosure
+    from above, and clears common words before the corpus is searched for the rest.
+    """
+    texts = docs.select(doc_key(), whole_text(), F.monotonically_increasing_id().alias("row"))
+    mentions = stored(texts.select("doc", "row", F.inline(_mentions(policy))), "mentions")
+    context, documents = F.xxhash64("near").alias("context"), F.count_distinct("row")
+    near = mentions.select("row", "entity", context, F.explode("near").alias("term"))
+    entities = mentions.groupBy("entity").agg(F.log(docs.count() / documents).alias("information"))
     pairs = (
-        mentions.select("row", "entity", F.xxhash64("near").alias("context"), F.explode("near"))
-        .groupBy("entity", F.col("col").alias("term"))
-        .agg(F.count_distinct("row").alias("together"), F.count_distinct("context").alias("places"))
-        .where(F.col("places") >= policy.min_contexts)
-    )
-    terms = texts.select(F.explode(_terms(_words(F.col("text")))).alias("term"))
-    terms = terms.groupBy("term").agg(F.count("*").alias("with_term"))
-    information = F.log(docs.count() / F.col("with_entity"))
-    left_unknown = F.log(F.col("with_term") / F.col("together"))
-    return (
-        pairs.join(stored(entities, "entities"), "entity")
-        .join(stored(terms, "terms"), "term")
-        .groupBy("term")
-        .agg(F.max(1 - F.try_divide(left_unknown, information)).alias("disclosure"))
-        .where(F.col("disclosure") >= min(policy.generalise_at, policy.remove_at))
+        near.groupBy("entity", "term")
+        .agg(documents.alias("together"), F.count_distinct("context").alias("contexts"))
+        .where(F.col("contexts") >= policy.min_contexts)
+        .join(stored(entities, "entities"), "entity")
     )
+    pairs = stored(pairs, "co-occurrences")
+
+    def disclosing(seen: DataFrame) -> DataFrame:
+        counts = stored(seen.groupBy("term").agg(documents.alias("with_term")), "term-counts")
+        left_unknown = F.log(F.col("with_term") / F.col("together"))
+        disclosure = 1 - F.try_divide(left_unknown, "information")
+        judged = pairs.join(counts, "term").select("term", disclosure.alias("disclosure"))
+        risky = judged.where(F.col("disclosure") >= min(policy.generalise_at, policy.remove_at))
+        terms = stored(risky, "disclosures").groupBy("term")
+        return stored(terms.agg(F.max("disclosure").alias("disclosure")), "terms")
+
+    suspects = disclosing(near).select("term")
+    words = texts.select("doc", "row", F.posexplode(_words(F.col("text"))).alias("word_no", "word"))
+    words = words.where(F.col("word") != "").withColumn("term", _term(F.col("word")))
+    occurrences = possible_matches(words, suspects, "term").join(suspects, "term")
+    occurrences = stored(occurrences, "occurrences")
+    return mentions, occurrences, disclosing(occurrences)
 
 
 def _words(text: Column) -> Column:
@@ -158,9 +177,19 @@ def _terms(words: Column) -> Column:
     return F.array_distinct(F.transform(F.array_remove(words, ""), _term))
 
 
-def _with_reach(words: Column) -> Column:
-    reach = running(F.transform(words, lambda word: F.length(word) + 1))
-    return F.arrays_zip(words.alias("word"), reach.alias("reach"))
+def _term_spans(text: Column, hits: Column, order: int) -> Column:
+    """The spans of the words that ``hits`` names by number."""
+
+    def located(starts: Column) -> Column:
+        def span(hit: Column) -> Column:
+            start, following = starts[hit["word_no"]], starts[hit["word_no"] + 1]
+            return _span(start, order, following - 1, TERM, hit["replacement"])
+
+        return F.transform(hits, span)
+
+    steps = F.transform(_words(text), lambda word: F.length(word) + 1)
+    spans = let(F.array_prepend(running(steps), 0), located)
+    return F.when(F.size(hits) > 0, spans).otherwise(F.array())
 
 
 def _span(start: Column, order: int, end: Column, kind: str, replacement: Column) -> Column:
@@ -179,13 +208,19 @@ def _entity_spans(text: Column, policy: Policy) -> Column:
         if kind.valid:
             found = F.filter(found, lambda match: kind.valid(match["value"]))
         spans = F.transform(found, lambda m: _span(m["start"], order, m["end"], kind.name, label))
-        return F.when(text.rlike(kind.hint), spans).otherwise(F.array())
+        return if_any(kind.signs, spans)
+
+    def if_any(signs: str, spans: Column) -> Column:
+        # Looking for a few bytes is far cheaper than running a pattern, and clears most texts.
+        present = reduce(operator.or_, map(text.contains, sorted(set(signs))))
+        return F.when(present, spans).otherwise(F.array())
 
-    return F.concat(*(of_kind(order, kind) for order, kind in enumerate(policy.kinds)))
+    every_kind = F.concat(*(of_kind(order, kind) for order, kind in enumerate(policy.kinds)))
+    return if_any("".join(kind.signs for kind in policy.kinds), every_kind)
 
 
 def _mentions(policy: Policy) -> Column:
-    """Each mention's ``entity``, as a hash that ignores case and spacing, and the terms near it."""
+    """Each ``span``, its ``entity`` as a hash blind to case and spacing, and the terms near it."""
     text, reach = F.col("text"), policy.context_chars + 1
 
     def describe(span: Column, cut: Callable[..., Column]) -> Column:
@@ -195,6 +230,7 @@ def _mentions(policy: Policy) -> Column:
         after = F.filter(F.reverse(_words(cut(end, end + reach))), lambda _, i: i > 0)
         value = F.lower(F.regexp_replace(cut(start, end), "[ ()-]", ""))
         return F.struct(
+            span.alias("span"),
             F.xxhash64(span["kind"], value).alias("entity"),
             _terms(F.concat(before, after)).alias("near"),
         )
