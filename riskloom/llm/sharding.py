@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from riskloom.llm.tables import stored, text_bytes, unpacked
 from riskloom.operators.running import sliced_totals
 from riskloom.operators.skew import HeavyGroups
+from riskloom.session import shuffle_partitions
 
 RECORD_OVERHEAD_BYTES = 16
+BUCKETS_PER_TASK = 16
 BUCKETS_PER_SLICE = 4096
 
 
@@ -40,11 +42,19 @@ def write_shards(
     if shards < 1 or bucket_bytes < 1:
         raise ValueError("shards and bucket_bytes must be positive")
     rows, total_bytes = docs.agg(F.count("*"), F.sum(record_size())).first()
-    scattered = _scatter(docs, max(shards, math.ceil((total_bytes or 0) / bucket_bytes)), seed)
+    buckets = max(shards, math.ceil((total_bytes or 0) / bucket_bytes))
+    scattered = _scatter(docs, buckets, seed)
+    # Buckets go to the tasks in turn. Hashing so few, large keys would load the tasks unevenly.
+    tasks = max(shuffle_partitions(docs.sparkSession), math.ceil(buckets / BUCKETS_PER_TASK))
+    records, ranges = (
+        each.repartitionById(tasks, "bucket") for each in (scattered, _bucket_ranges(scattered))
+    )
     arrival = Window.partitionBy("bucket").orderBy("draw", F.xxhash64("record.text"))
-    numbered = scattered.withColumn("arrival", F.row_number().over(arrival) - 1)
-    placed = numbered.join(_bucket_ranges(scattered), "bucket").withColumn(
-        "position", F.col("first") + _shuffled_place(seed)("bucket", "count", "arrival")
+    place = _shuffled_place(seed)("bucket", "count", "arrival")
+    placed = (
+        records.withColumn("arrival", F.row_number().over(arrival) - 1)
+        .join(ranges, "bucket")
+        .withColumn("position", F.col("first") + place)
     )
     shard = f"(position * {shards} div {max(rows, 1)})"
     slot = F.expr(f"position - ({shard} * {rows} + {shards - 1}) div {shards}")
@@ -70,7 +80,7 @@ def _scatter(docs: DataFrame, buckets: int, seed: int) -> DataFrame:
         ordinary, hot = hot_ids.split(drawn)
         redrawn = hot.withColumn("draw", F.xxhash64("draw", F.monotonically_increasing_id()))
         drawn = ordinary.unionByName(stored(redrawn, "repeated-ids"))
-    return drawn.withColumn("bucket", F.pmod("draw", F.lit(buckets)))
+    return drawn.withColumn("bucket", F.pmod("draw", F.lit(buckets)).cast("int"))
 
 
 def _bucket_ranges(scattered: DataFrame) -> DataFrame:
