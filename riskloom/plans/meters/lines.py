@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.dates import hour_start
 from riskloom.functions.text import parse_day_first_time, parse_number
-from riskloom.session import cached, spread
+from riskloom.session import cached, materialize, spread
 from riskloom.sources.extracts import read_extract
 from riskloom.sources.schemas import METER_READINGS
 
@@ -82,12 +82,21 @@ def parse(lines: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
 @contextmanager
 def sifted(lines: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
     """From one reading of the lines: the valid ones parsed, and the others as they came."""
-    valid = F.col("meter_id").isNotNull() & F.col("read_at").isNotNull()
-    both = spread(lines, "meter_id", "reading_date").select(
-        *_parsed_columns(MEASURES), F.struct(*METER_READINGS.names).alias("line")
-    )
-    with cached(both.withColumn("line", F.when(~valid, F.col("line")))) as rows:
-        yield rows.where(valid).drop("line"), rows.where(~valid).select("line.*")
+    with cached(_with_invalid(lines)) as rows:
+        yield rows.where(F.isnull("line")).drop("line"), rows.dropna(subset="line").select("line.*")
+
+
+def sifted_means(lines: DataFrame, time_slot: Column) -> tuple[DataFrame, DataFrame]:
+    """From one reading of the lines: ``means_by`` of the valid ones, and the others as they came.
+
+    Invalid lines pass through the same aggregates as groups of their own, so only means are stored.
+    """
+    rows = _with_invalid(lines)
+    slots = rows.groupBy(rows.columns).count().groupBy("meter_id", time_slot, "line")
+    slots = materialize(slots.agg(*_means(MEASURES), F.sum("count").alias("copies")))
+    copies = F.array_repeat("line", F.col("copies").cast("int"))
+    invalid = slots.dropna(subset="line").select(F.inline(copies))
+    return slots.where(F.isnull("line")).drop("line", "copies"), invalid
 
 
 def means_by(parsed: DataFrame, time_slot: Column, **further: Column) -> DataFrame:
@@ -96,8 +105,7 @@ def means_by(parsed: DataFrame, time_slot: Column, **further: Column) -> DataFra
         parsed.distinct()
         .groupBy("meter_id", time_slot)
         .agg(
-            F.count("read_at").alias("readings"),
-            *(F.avg(name).alias(name) for name in MEASURES if name in parsed.columns),
+            *_means([name for name in MEASURES if name in parsed.columns]),
             *(aggregate.alias(name) for name, aggregate in further.items()),
         )
         # A filter on the time itself would be pushed into the scan and parse every line twice.
@@ -123,3 +131,16 @@ def power_series(lines: DataFrame) -> DataFrame:
 def _parsed_columns(measures: Sequence[str]) -> list[Column]:
     numbers = [parse_number(name).alias(name) for name in measures]
     return [F.col("meter_id"), read_at().alias("read_at"), *numbers, fingerprint()]
+
+
+def _with_invalid(lines: DataFrame) -> DataFrame:
+    """Parsed lines; one without a meter or a valid time also has its text as ``line``."""
+    rows = spread(lines, "meter_id", "reading_date").select(
+        *_parsed_columns(MEASURES), F.struct(*METER_READINGS.names).alias("line")
+    )
+    invalid = F.isnull("meter_id") | F.isnull("read_at")
+    return rows.withColumn("line", F.when(invalid, F.col("line")))
+
+
+def _means(measures: Sequence[str]) -> list[Column]:
+    return [F.count("read_at").alias("readings"), *(F.avg(name).alias(name) for name in measures)]
