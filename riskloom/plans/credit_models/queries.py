@@ -23,7 +23,10 @@ def boosted_default_training(
     trials: int = 3,
     space: SearchSpace = SearchSpace(),
 ) -> DataFrame:
-    """Search boosted-tree settings by cross-validated AUC; refit, save and log the best."""
+    """Search boosted-tree settings by cross-validated AUC; refit, save and log the best.
+
+    Every trial grows five full models, so ask for the job's usual 50 only when there is time.
+    """
     path, folder = table_path(data_dir, "applicants"), output_dir or run_folder(spark, "boosting")
     return boosting.train_boosted_model(spark, path, folder, trials=trials, space=space)
 
