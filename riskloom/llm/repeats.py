@@ -35,7 +35,7 @@ from riskloom.llm.batches import (
     whole_groups,
 )
 from riskloom.llm.suffix_sort import SuffixArray, sort_suffixes
-from riskloom.llm.tables import doc_key, stored, stored_and_released, text_bytes
+from riskloom.llm.tables import DOC_KEY, doc_key, stored, stored_and_released, text_bytes
 from riskloom.llm.words import SpanHasher
 from riskloom.session import shuffle_partitions
 
@@ -44,7 +44,7 @@ PLACE_BITS = np.uint64((1 << 24) - 1)
 SORTED_AT_ONCE = 2048
 REACH_DIVISOR = 16
 
-SPAN = "doc struct<doc_id: bigint, version: bigint>, start bigint, end bigint"
+SPAN = f"doc {DOC_KEY}, start bigint, end bigint"
 
 
 class Stretches(NamedTuple):
@@ -68,7 +68,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, bucket_rows: int = 1024)
     """
     if length < 1 or bucket_rows < 2:
         raise ValueError("length must be at least 1 and bucket_rows at least 2")
-    texts = docs.select(F.col("doc_id").cast("long"), "text").select(doc_key(), text_bytes())
+    texts = docs.select(doc_key(), text_bytes())
     spans = _repeated_spans(texts, length, bucket_rows)
     per_doc = spans.groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     return texts.join(per_doc, "doc", "left").mapInArrow(

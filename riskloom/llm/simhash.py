@@ -22,7 +22,7 @@ from xxhash import xxh64_intdigest
 
 from riskloom.llm.batches import Batches, offsets_of, ranges, run_starts, text_chunks, whole_groups
 from riskloom.llm.components import connected_components, merge_labels
-from riskloom.llm.tables import doc_key, packed, stored, text_bytes, unpacked
+from riskloom.llm.tables import DOC_KEY, doc_key, packed, stored, text_bytes, unpacked
 from riskloom.session import shuffle_partitions
 
 HASH_SEED = 42
@@ -54,7 +54,8 @@ def near_duplicate_groups(
     passed over. Null and blank texts have fingerprint zero and link like any other. Equal
     fingerprints are searched once, however many documents have them.
     """
-    groups = _groups(docs, shingle_words, max_bits, cell_rows)
+    members, firsts = _groups(docs, shingle_words, max_bits, cell_rows)
+    groups = members.join(firsts, "root")
     return groups.select("doc.doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
 
 
@@ -62,11 +63,10 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_bits: int = 3, cell_rows: int = 2048
 ) -> DataFrame:
     """One row of each group, with all its columns: that with the least id, and only once."""
-    groups = _groups(docs, shingle_words, max_bits, cell_rows)
-    keepers = groups.where(F.col("doc") == F.col("first")).select("doc").distinct()
+    _, firsts = _groups(docs, shingle_words, max_bits, cell_rows)
     place = F.row_number().over(Window.partitionBy("doc").orderBy("doc"))
     once = packed(docs).withColumn("place", place).where(F.col("place") == 1)
-    return unpacked(once.join(keepers, "doc", "left_semi"))
+    return unpacked(once.join(firsts, F.col("doc") == F.col("first"), "left_semi"))
 
 
 def spanning_links(prints: DataFrame, max_bits: int, cell_rows: int) -> DataFrame:
@@ -93,16 +93,17 @@ def _own_bits() -> np.ndarray:
     return np.uint64(3) << 2 * np.arange(TWINS, dtype=np.uint64)
 
 
-def _groups(docs: DataFrame, shingle_words: int, max_bits: int, cell_rows: int) -> DataFrame:
-    """Each ``doc`` with its ``fingerprint`` and the ``first`` document of its group."""
+def _groups(
+    docs: DataFrame, shingle_words: int, max_bits: int, cell_rows: int
+) -> tuple[DataFrame, DataFrame]:
+    """Each ``doc`` with its ``fingerprint`` and its group's ``root``; and each root's ``first``."""
 
     def per_task(batches: Batches) -> Batches:
         for chunk in text_chunks(batches):
             prints = [fingerprint(text, shingle_words) for text in chunk["text"].to_pylist()]
             yield pa.record_batch({"doc": chunk["doc"], "fingerprint": np.array(prints, np.int64)})
 
-    texts = docs.select(doc_key(), text_bytes())
-    schema = texts.select("doc").schema.add("fingerprint", "long")
+    texts, schema = docs.select(doc_key(), text_bytes()), f"doc {DOC_KEY}, fingerprint bigint"
     prints = stored(texts.mapInArrow(per_task, schema), "fingerprints")
     order = F.struct(F.isnull("doc.doc_id").alias("unnamed"), "doc")
     distinct = stored(prints.groupBy("fingerprint").agg(F.min(order).alias("order")), "distinct")
@@ -113,7 +114,7 @@ def _groups(docs: DataFrame, shingle_words: int, max_bits: int, cell_rows: int)
         return linked.withColumn("root", F.coalesce("root", "fingerprint"))
 
     firsts = rooted(distinct).groupBy("root").agg(F.min("order")["doc"].alias("first"))
-    return rooted(prints).join(stored(firsts, "group-firsts"), "root")
+    return rooted(prints), stored(firsts, "group-firsts")
 
 
 def _gaps() -> Column:

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from riskloom.session import run_folder, setting
 
+# Exactly the type that a key has when it is read back, or joins would cast it and shuffle again.
+DOC_KEY = "struct<doc_id: bigint, version: bigint>"
+
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -22,7 +25,7 @@ def text_bytes() -> Column:
 
 def doc_key() -> Column:
     """A join key that finds a document again even if its id is null or used for several texts."""
-    return F.struct("doc_id", F.xxhash64("text").alias("version")).alias("doc")
+    return F.struct("doc_id", F.xxhash64("text")).cast(DOC_KEY).alias("doc")
 
 
 def packed(docs: DataFrame) -> DataFrame:
