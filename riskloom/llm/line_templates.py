@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.expressions import let
-from riskloom.llm.tables import doc_key, packed, stored_and_released, unpacked
+from riskloom.llm.tables import doc_key, packed, stored_and_released, unpacked, with_findings
 
 FIELD = "<*>"
 
@@ -64,7 +64,7 @@ def drop_recurring_lines(
     if count_column:
         outputs[count_column] = F.when(untouched, 0).otherwise(F.size("dropped"))
     per_doc = stored_and_released(per_doc, "dropped-lines")
-    return unpacked(packed(docs).join(per_doc, "doc", "left"), outputs)
+    return unpacked(with_findings(packed(docs), per_doc, "left"), outputs)
 
 
 def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
@@ -146,7 +146,7 @@ def _with_tokens(rows: DataFrame, docs: DataFrame) -> DataFrame:
 
         return F.transform("wanted", with_line)
 
-    sources = docs.select(doc_key(), "text").join(stored_and_released(wanted, "examples"), "doc")
+    sources = with_findings(docs.select(doc_key(), "text"), stored_and_released(wanted, "examples"))
     fetched = sources.select(F.inline(let(F.split("text", "\n"), fetch))).drop("line_no")
     return fetched.dropDuplicates(others)
 

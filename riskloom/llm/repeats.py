@@ -35,7 +35,14 @@ from riskloom.llm.batches import (
     whole_groups,
 )
 from riskloom.llm.suffix_sort import SuffixArray, sort_suffixes
-from riskloom.llm.tables import DOC_KEY, doc_key, stored, stored_and_released, text_bytes
+from riskloom.llm.tables import (
+    DOC_KEY,
+    doc_key,
+    stored,
+    stored_and_released,
+    text_bytes,
+    with_findings,
+)
 from riskloom.llm.words import SpanHasher
 from riskloom.session import shuffle_partitions
 
@@ -71,7 +78,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, bucket_rows: int = 1024)
     texts = docs.select(doc_key(), text_bytes())
     spans = _repeated_spans(texts, length, bucket_rows)
     per_doc = spans.groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    return texts.join(per_doc, "doc", "left").mapInArrow(
+    return with_findings(texts, per_doc, "left").mapInArrow(
         _remove_spans,
         "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, "
         "kept binary",
@@ -85,7 +92,7 @@ def _repeated_spans(texts: DataFrame, length: int, bucket_rows: int) -> DataFram
     spans = [anchors.where(F.col("key").isNull())]
     wanted = _with_partners(anchors.where(F.col("key").isNotNull()), bucket_rows).groupBy("doc")
     wanted = wanted.agg(F.collect_set(F.struct("start", "end", "lead", "key", "salts")).alias("of"))
-    stretches = texts.join(stored_and_released(wanted, "shared-anchors"), "doc").mapInArrow(
+    stretches = with_findings(texts, stored_and_released(wanted, "shared-anchors")).mapInArrow(
         _cut_stretches, f"{SPAN}, lead bigint, key bigint, salts bigint, text binary"
     )
     while True:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.bloom import possible_matches
 from riskloom.llm.expressions import let, matches, running, with_cutter
-from riskloom.llm.tables import doc_key, stored, whole_text
+from riskloom.llm.tables import doc_key, stored, whole_text, with_findings
 from riskloom.operators.reshape import stack
 
 TERM = "term"
@@ -116,8 +116,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     text, terms = F.col("text"), _term_spans(F.col("text"), F.col("hits"), len(policy.kinds))
     both = F.sort_array(F.concat(F.coalesce("entities", F.array()), terms))
     return (
-        docs.select(doc_key(), whole_text())
-        .join(findings, "doc", "left")
+        with_findings(docs.select(doc_key(), whole_text()), findings, "left")
         .withColumn("spans", let(both, _without_covered_terms))
         .select("doc.doc_id", "spans", _redacted(text, F.col("spans")).alias("sanitised"))
     )

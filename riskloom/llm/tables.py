@@ -41,6 +41,15 @@ def unpacked(rows: DataFrame, outputs: Mapping[str, Column] | None = None) -> Da
     return rows.select(*columns.values())
 
 
+def with_findings(texts: DataFrame, findings: DataFrame, how: str = "inner") -> DataFrame:
+    """Join texts to one row of findings per ``doc``, by the same plan at every size.
+
+    Findings grow with the corpus and hold lists that compress well, so their size on disk is no
+    ground for a broadcast.
+    """
+    return texts.join(findings.hint("merge"), "doc", how)
+
+
 def stored(rows: DataFrame, name: str) -> DataFrame:
     """Write rows to a new table in the shared folder and read them back.
 
