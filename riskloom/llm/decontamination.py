@@ -4,6 +4,11 @@ A seed is the hash of a few consecutive words under a mask that ignores some pos
 survives substitutions there. Training seeds are joined to benchmark seeds, and the words around
 each hit are then compared. Before the join, a Bloom filter of fixed size discards nearly all
 training seeds inside the task that reads the text; it never discards a hit.
+
+The wording of a prompt can be shared by thousands of items and millions of documents. Such a
+*crowded* seed is not joined itself. Both sides lengthen it, in every possible way, to a whole
+window that ignores only the allowed substitutions. One item then answers for all that share a
+longer seed, so a hit meets a bounded number of items and no overlapping word is missed.
 """
 
 from dataclasses import dataclass
@@ -24,7 +29,10 @@ from riskloom.llm.words import BASE, Words, mixed
 from riskloom.operators.arrays import as_lists
 from riskloom.operators.skew import broadcast_if_small
 
-HITS_AT_ONCE = 1 << 15
+HITS_AT_ONCE = 1 << 11
+
+# A seed is crowded if the benchmark has it in more differently worded places than this.
+MAX_CONTEXTS = 64
 
 
 @dataclass(frozen=True)
@@ -61,21 +69,40 @@ class Overlap:
         """How many words before a seed a window that holds it can start."""
         return self.window - 1 - min(offsets[-1] for offsets in self.hashed_offsets)
 
+    def longer_masks(self, offsets: list[int]) -> tuple[np.ndarray, np.ndarray]:
+        """For every overlap that can hold a seed: the words it spans, and those that must agree.
+
+        These are the windows with each placing of the substitutions, then the short items.
+        """
+        shapes = []
+        for start in range(offsets[-1] + 1 - self.window, 1):
+            window = range(start, start + self.window)
+            free = [at for at in window if at not in offsets]
+            changes = combinations(free, min(self.substitutions, len(free)))
+            shapes += [(window, changed) for changed in changes]
+        shapes += [(range(size), ()) for size in range(offsets[-1] + 1, self.window)]
+        around = np.arange(-self.slack, self.window)
+        spanned, ignored = (
+            np.column_stack([np.isin(around, places) for places in side]) for side in zip(*shapes)
+        )
+        return spanned, spanned & ~ignored
+
 
 def overlaps(docs: DataFrame, benchmark: DataFrame, rule: Overlap = Overlap()) -> DataFrame:
     """The maximal runs of a document's words that overlap a benchmark ``item_id``.
 
     Columns: the key ``doc``, ``item_id``, ``first_word`` and the exclusive ``end_word``. Where
-    several items have the same words around a seed, the least id stands for them all.
+    several items share the words that matched, the least id may stand for them all. Together the
+    runs always cover exactly the words that overlap some item.
     """
+    share = docs.sparkSession.sparkContext.broadcast
     items = benchmark.select(F.col("item_id").alias("owner"), whole_text())
-    tested = _seeds(items, rule).groupBy(
-        "seed", F.col("around").alias("expected"), (F.col("word") == 0).alias("opens_item")
-    )
-    tested = stored(tested.agg(F.min("owner").alias("item_id")), "benchmark-seeds")
-    bloom = docs.sparkSession.sparkContext.broadcast(filter_array(tested, "seed"))
-    hits = _seeds(docs.select(doc_key().alias("owner"), whole_text()), rule, bloom)
-    verified = hits.join(broadcast_if_small(tested), "seed").select(
+    crowded = share(filter_array(_crowded_seeds(items, rule), "seed"))
+    tested = _benchmark_seeds(items, rule, crowded)
+    known = tested.select(F.explode(F.array_distinct(F.array("seed", "key"))).alias("known"))
+    texts = docs.select(doc_key().alias("owner"), whole_text())
+    hits = _seeds(texts, rule, crowded, share(filter_array(known, "known")))
+    verified = hits.join(broadcast_if_small(tested), ["seed", "key"]).select(
         F.col("owner").alias("doc"), "item_id", F.inline(_matching_windows(rule))
     )
     order = Window.partitionBy("doc", "item_id").orderBy("first_word", "end_word")
@@ -118,38 +145,96 @@ def drop_contaminated(
     return unpacked(packed(docs).join(broadcast_if_small(found), "doc", "left_anti"))
 
 
-def _seeds(texts: DataFrame, rule: Overlap, bloom: Broadcast | None = None) -> DataFrame:
-    """The ``seed`` of each mask at each ``word``, with the words ``around`` it (0: none)."""
+def _crowded_seeds(items: DataFrame, rule: Overlap) -> DataFrame:
+    contexts = _seeds(items, rule).select("seed", F.xxhash64("around")).distinct()
+    crowded = contexts.groupBy("seed").count().where(F.col("count") > MAX_CONTEXTS)
+    return stored(crowded.select("seed"), "crowded-seeds")
+
+
+def _benchmark_seeds(items: DataFrame, rule: Overlap, crowded: Broadcast) -> DataFrame:
+    """For each ``key``, the ``expected`` words of one item per context; or of just one, if longer.
+
+    An item shorter than the window is seen whole from its first word, and has its ``short_size``.
+    """
+    size = F.size(F.array_remove("around", 0))
+    short_size = F.when((F.col("word") == 0) & (size < rule.window), size).alias("short_size")
+    context = F.when(F.col("key") == F.col("seed"), F.col("around"))
+    item = F.struct(
+        F.isnull("owner"), F.col("owner").alias("item_id"), F.col("around").alias("expected")
+    )
+    tested = (
+        _seeds(items, rule, crowded)
+        .groupBy("seed", "key", short_size, context)
+        .agg(F.min(item).alias("item"))
+        .select("seed", "key", "short_size", "item.item_id", "item.expected")
+    )
+    return stored(tested, "benchmark-seeds")
+
+
+def _seeds(
+    texts: DataFrame,
+    rule: Overlap,
+    crowded: Broadcast | None = None,
+    known: Broadcast | None = None,
+) -> DataFrame:
+    """The ``seed`` of each mask at each ``word``, with the words ``around`` it (0: none).
+
+    Its ``key`` is the seed itself, or each longer seed if the Bloom filter ``crowded`` holds it.
+    With a filter ``known``, seeds and keys that are not in it are left out.
+    """
     owner = texts.schema["owner"].dataType.simpleString()
-    schema = f"owner {owner}, word bigint, seed bigint, around array<bigint>"
-    return texts.mapInArrow(partial(_hash_seeds, rule=rule, bloom=bloom), schema)
+    schema = f"owner {owner}, word bigint, seed bigint, key bigint, around array<bigint>"
+    return texts.mapInArrow(partial(_hash_seeds, rule=rule, crowded=crowded, known=known), schema)
 
 
-def _hash_seeds(batches: Batches, rule: Overlap, bloom: Broadcast | None) -> Batches:
+def _hash_seeds(
+    batches: Batches, rule: Overlap, crowded: Broadcast | None, known: Broadcast | None
+) -> Batches:
     weights = np.cumprod(np.full(rule.window, BASE, np.uint64))
+    masks = [(offsets, rule.longer_masks(offsets)) for offsets in rule.hashed_offsets]
     for chunk in text_chunks(batches):
         words = Words(chunk["text"])
         hashes = words.hashes() | np.uint64(1)
-        for offsets in rule.hashed_offsets:
+        for offsets, longer in masks:
             count = max(len(hashes) - offsets[-1], 0)
             seeds = mixed(sum(hashes[at : at + count] * weights[at] for at in offsets))
             wanted = words.row[:count] == words.row[offsets[-1] :]
-            if bloom is not None:
-                wanted &= may_hold(bloom.value, seeds)
-            hits = np.flatnonzero(wanted)
+            hits = np.flatnonzero(wanted & _passes(known, seeds, True))
             for at in np.split(hits, range(HITS_AT_ONCE, len(hits), HITS_AT_ONCE)):
                 row, near = words.row[at], at[:, None] + np.arange(-rule.slack, rule.window)
                 inside = (near >= words.first[row, None]) & (near < words.first[row + 1, None])
+                seed, around = seeds[at], hashes.take(near, mode="clip") * inside
+                hit, key = _keys(seed, around, _passes(crowded, seed, False), *longer)
+                possible = _passes(known, key, True)
+                hit, key = hit[possible], key[possible]
                 yield pa.record_batch(
                     {
-                        "owner": chunk["owner"].take(row),
-                        "word": at - words.first[row],
-                        "seed": seeds[at].view(np.int64),
-                        "around": as_lists(hashes.view(np.int64).take(near, mode="clip") * inside),
+                        "owner": chunk["owner"].take(row[hit]),
+                        "word": (at - words.first[row])[hit],
+                        "seed": seed[hit].view(np.int64),
+                        "key": key.view(np.int64),
+                        "around": as_lists(around[hit].view(np.int64)),
                     }
                 )
 
 
+def _passes(bloom: Broadcast | None, hashes: np.ndarray, without_filter: bool) -> np.ndarray:
+    return np.full(len(hashes), without_filter) if bloom is None else may_hold(bloom.value, hashes)
+
+
+def _keys(
+    seed: np.ndarray, around: np.ndarray, crowded: np.ndarray, spanned: np.ndarray, kept: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The number of a hit and a key: its seed, or if crowded each longer one that fits its text."""
+    plain, busy = np.flatnonzero(~crowded), np.flatnonzero(crowded)
+    weights = np.cumprod(np.full(len(kept), BASE, np.uint64))[:, None] * kept
+    # Masks that span different words can keep the same ones, so their number is hashed too.
+    numbers = np.arange(kept.shape[1], dtype=np.uint64)
+    longer = mixed(around[busy] @ weights + seed[busy, None] + numbers)
+    which, mask = np.nonzero(~((around[busy] == 0) @ spanned))
+    return np.concatenate([plain, busy[which]]), np.concatenate([seed[plain], longer[which, mask]])
+
+
 def _matching_windows(rule: Overlap) -> Column:
     """The windows around a hit in which document and item agree well enough."""
     found, expected, origin = F.col("around"), F.col("expected"), F.col("word") - rule.slack
@@ -170,10 +255,8 @@ def _matching_windows(rule: Overlap) -> Column:
         absent = (word == 0) | (wanted == 0)
         return F.when(absent, rule.window + 1).otherwise((word != wanted).cast("int"))
 
-    # An item shorter than the window is seen whole from the seeds at its first word.
-    size = F.size(F.array_remove(expected, 0))
-    is_short = F.col("opens_item") & (size < rule.window)
+    size = F.col("short_size")
     whole = F.slice(found, rule.slack + 1, size) == F.slice(expected, rule.slack + 1, size)
     short_item = F.when(whole, F.array(span(F.lit(rule.slack), size)))
     costs = F.zip_with(found, expected, cost)
-    return F.when(is_short, short_item).otherwise(let(costs, full_windows))
+    return F.when(size.isNotNull(), short_item).otherwise(let(costs, full_windows))

@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from riskloom.llm import decontamination
 from riskloom.llm.decontamination import Overlap, drop_contaminated, flag_contamination
 from riskloom.llm.queries import benchmark_contamination
 from riskloom.session import small_table
@@ -44,6 +45,38 @@ def test_substituted_passages_against_brute_force(spark, request, shuffled):
     assert {row.contaminated for row in got.values()} == {False, True}
 
 
+@pytest.mark.parametrize("max_contexts", [0, 3])
+def test_crowded_seeds_lose_no_overlapping_word(spark, monkeypatch, max_contexts):
+    monkeypatch.setattr(decontamination, "MAX_CONTEXTS", max_contexts)
+    draws = random.Random(4)
+    prompt, few = invented_words(draws, 9), invented_words(draws, 3)
+
+    def worded() -> list[str]:
+        before, after = (draws.choices(few, k=draws.randint(0, 5)) for _ in range(2))
+        return before + [word if draws.random() > 0.08 else "other" for word in prompt] + after
+
+    items = [item for item in (worded() for _ in range(30)) if len(item) >= 13]
+    texts = [worded() for _ in range(300)]
+    docs, benchmark = documents(spark, map(" ".join, texts)), map(" ".join, items)
+    got = by_doc(flag_contamination(docs, benchmark_of(spark, benchmark)))
+    for doc_id, words in enumerate(texts):
+        found = {(o.item_id, i) for o in got[doc_id].overlaps for i in range(*o[:2])}
+        true = {(n, i) for n, item in enumerate(items) for i in covered(words, item)}
+        assert found <= true and {i for _, i in found} == {i for _, i in true}
+    assert {row.contaminated for row in got.values()} == {False, True}
+
+
+def test_a_prompt_shared_by_all_items_is_not_paired_with_each(spark):
+    draws = random.Random(5)
+    prompt = prose(draws, 11)
+    items = [*(f"{prompt} {prose(draws, 15)}" for _ in range(200)), f"{prompt} briefly"]
+    texts = [f"{prompt} {prose(draws, 9)}", items[57], items[200], prompt]
+    got = by_doc(flag_contamination(documents(spark, texts), benchmark_of(spark, items)))
+    assert got[0].overlaps == [(0, 13, 0)]
+    assert got[1].overlaps == [(0, 13, 0), (0, 26, 57)]
+    assert got[2].overlaps == [(0, 12, 200)] and not got[3].contaminated
+
+
 def test_case_punctuation_short_items_and_unspaced_scripts(spark):
     draws = random.Random(2)
     long, short = "É" + prose(draws, 15), prose(draws, 9)
