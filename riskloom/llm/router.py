@@ -33,13 +33,11 @@ class Router:
         weights, bias = _fit_softmax(inputs, _neighbourhood_shares(graph, parts, partitions))
         return cls(centre, weights / spread, bias)
 
-    def logits(self, vectors: np.ndarray) -> np.ndarray:
-        """The log-probability of each partition, up to a constant for each vector."""
-        return (directions(vectors) - self.centre) @ self.weights + self.bias
-
-    def routes(self, vectors: np.ndarray) -> np.ndarray:
-        """For each vector, the partitions from the most probable to the least."""
-        return np.argsort(-self.logits(vectors), axis=1, kind="stable")
+    def log_probabilities(self, vectors: np.ndarray) -> np.ndarray:
+        """For each vector, the log-probability of each partition."""
+        logits = (directions(vectors) - self.centre) @ self.weights + self.bias
+        logits -= logits.max(axis=1, keepdims=True)
+        return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
 
 
 def directions(vectors: np.ndarray) -> np.ndarray:

@@ -4,33 +4,51 @@ A bounded sample's neighbour graph is cut into balanced parts, and a small class
 It files every row under its most probable partition and routes each query to several, whose rows
 are then ranked exactly. How many is measured: the fewest with which a sample of the queries finds
 enough of its true neighbours among all rows.
+
+A partition that is still large is divided in the same way, by a router of its own. So partitions
+grow in number with the data, not in size. Each is named by its path in that tree, such as "3/17/".
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.batches import Batches, places_in_runs
 from riskloom.llm.router import Router
 from riskloom.llm.tables import stored
 from riskloom.operators.arrays import as_matrix
+from riskloom.operators.reshape import stack
+from riskloom.operators.skew import broadcast_if_small
 from riskloom.session import shuffle_partitions, small_table
 
 BLOCK_ROWS = 4096
 QUERIES_AT_ONCE = 256
 MIN_PARTITIONS = 32
 MIN_SAMPLE_PER_PARTITION = 16
+EVERY_PARTITION = (1 << 31) - 1
+
+# A partition is divided if it holds more blocks than this. One that took more than this share of
+# its parent's rows is not: they are too alike for a router to tell apart.
+MAX_BLOCKS = 2
+MAX_SHARE = 0.9
 
-MATCHES = "query_id bigint, vec_id bigint, score double, part int"
+ROOT = ""
+ROUTERS = "part string, centre array<double>, weights array<array<double>>, bias array<double>"
+ROUTES = "vec_id bigint, part string, log_p double, size bigint"
+MATCHES = "query_id bigint, vec_id bigint, score double, part string"
+
+Meeting = Callable[[pa.Table, pa.Table], pa.Table]
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """Every usable vector with its partition, in a stored table, and the partitions' ``sizes``.
+    """Every usable vector with its ``part``, and the ``routers`` of each level, in stored tables.
 
     Input rows have a ``vec_id`` and an ``embedding``. Those whose id is null, or whose vector is
     null or zero or holds a null or non-finite component, take no part. Missing trailing components
@@ -38,29 +56,46 @@ class VectorIndex:
     """
 
     rows: DataFrame
-    router: Router | None
-    sizes: np.ndarray
+    routers: DataFrame
 
     @classmethod
     def build(cls, vectors: DataFrame, sample_rows: int = 8192, seed: int = 0) -> Self:
-        """Index all rows. Only the router is fitted on a sample, of at most ``sample_rows``."""
-        usable = stored(_usable(vectors), "vectors")
+        """Index all rows. Only the routers are fitted on samples, of at most ``sample_rows``."""
+        spark, usable = vectors.sparkSession, stored(_usable(vectors), "vectors")
         count, width = usable.agg(F.count("*"), F.max(F.size("vector"))).first()
+        rows = _resized(usable, width or 0).withColumn("part", F.lit(ROOT))
         if not count:
-            return cls(usable, None, np.zeros(0, np.int64))
-        usable = _resized(usable, width)
-        sample = as_matrix(_sample(usable, sample_rows, seed)["vector"]).astype(float)
-        wanted = max(count // BLOCK_ROWS, MIN_PARTITIONS)
-        partitions = max(min(wanted, len(sample) // MIN_SAMPLE_PER_PARTITION), 1)
-        router = Router.fit(sample, partitions, seed)
-
-        def file_rows(batches: Batches) -> Batches:
-            for batch in _blocks(batches):
-                part = router.logits(_matrix(batch)).argmax(axis=1).astype(np.int32)
-                yield batch.append_column("part", pa.array(part))
+            return cls(rows, small_table(spark, [], f"{ROUTERS}, sizes array<bigint>, level int"))
+
+        def fit(sample: pa.Table) -> pa.Table:
+            return _fit_router(sample.sort_by("vec_id").slice(0, sample_rows), seed)
+
+        size, schema, filed, levels = F.col("size"), rows.schema.simpleString(), [], []
+        sample = _sample(rows.withColumn("size", F.lit(count)), sample_rows, seed)
+        routers = spark.createDataFrame(fit(sample), ROUTERS)
+        while True:
+            rows = stored(_through_routers(rows, routers, _file, schema), "vector-index")
+            parts = stored(_partition_sizes(rows), "partitions")
+            levels.append(_with_sizes(routers, parts).withColumn("level", F.lit(len(levels))))
+            large = parts.where((size > MAX_BLOCKS * BLOCK_ROWS) & (F.col("share") <= MAX_SHARE))
+            if large.isEmpty():
+                return cls(stack(*filed, rows), stored(stack(*levels), "routers"))
+            large = broadcast_if_small(large.select("part", "size", "first"))
+            filed.append(rows.join(large, "part", "anti"))
+            drawn = F.pmod(F.xxhash64(F.lit(seed), "part", "vec_id"), size) < sample_rows
+            samples = rows.join(large, "part").where(drawn | (F.col("vec_id") == F.col("first")))
+            routers = stored(_dealt(samples, "part").applyInArrow(fit, ROUTERS), "fitted")
+            rows = rows.join(large, "part", "semi")
 
-        rows = stored(usable.mapInArrow(file_rows, _with_part(usable)), "vector-index")
-        return cls(rows, router, _sizes(rows, partitions))
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """The index that ``save`` wrote."""
+        return cls(spark.read.parquet(f"{path}/rows"), spark.read.parquet(f"{path}/routers"))
+
+    def save(self, path: str) -> None:
+        """Write the index to a new folder, to be searched in later sessions."""
+        self.rows.write.parquet(f"{path}/rows")
+        self.routers.write.parquet(f"{path}/routers")
 
     def search(
         self, queries: DataFrame, k: int, recall: float = 0.95, trial_queries: int = 256
@@ -72,12 +107,19 @@ class VectorIndex:
         that ``trial_queries`` of the queries reach ``recall`` against brute force; it is returned
         as ``probes``, with their ``trial_recall``.
         """
-        matches, probes, reached = small_table(queries.sparkSession, [], MATCHES), 0, 1.0
-        if self.router:
-            asked = stored(_resized(_usable(queries), len(self.router.centre)), "queries")
-            curve = self._recall_by_probes(_sample(asked, trial_queries, seed=1), k)
-            probes = min(int(np.searchsorted(curve, recall)) + 1, len(curve))
-            matches, reached = self._rank_in_partitions(asked, k, probes), float(curve[probes - 1])
+        spark = queries.sparkSession
+        matches, probes, reached = small_table(spark, [], MATCHES), 0, 1.0
+        deepest, width = self.routers.agg(F.max("level"), F.max(F.size("centre"))).first()
+        if width:
+            levels = [self.routers.where(F.col("level") == level) for level in range(deepest + 1)]
+            asked = stored(_resized(_usable(queries), width), "queries")
+            trial = _sample(asked, trial_queries, seed=1)
+            needed, reached = self._probes_needed(trial, levels, k, recall)
+            routes = _at_root(asked)
+            for routers, probes in zip(levels, needed):
+                routes = _descend(routes, asked, routers, probes, k)
+            routed = routes.select("vec_id", "part").join(asked, "vec_id")
+            matches = _in_tiles(routed, self.rows, partial(_top_matches, k=k), MATCHES)
         return _best(matches, k).select(
             "query_id",
             "rank",
@@ -87,51 +129,151 @@ class VectorIndex:
             F.lit(reached).alias("trial_recall"),
         )
 
-    def _recall_by_probes(self, trial: pa.Table, k: int) -> np.ndarray:
-        """The share of the trial queries' true neighbours within 1, 2, ... partitions."""
-        if not len(trial):
-            return np.ones(1)
+    def _probes_needed(
+        self, trial: pa.Table, levels: list[DataFrame], k: int, recall: float
+    ) -> tuple[list[int], float]:
+        """How many partitions to follow at each level, and the recall of the trial queries then.
+
+        Each level may lose an equal share of the true neighbours.
+        """
 
         def brute_force(batches: Batches) -> Batches:
             for batch in _blocks(batches):
                 yield from _top_matches(trial, pa.table(batch), k).to_batches()
 
-        truth = _best(self.rows.mapInArrow(brute_force, MATCHES), k).toArrow()
-        turn = np.argsort(self.router.routes(_matrix(trial)), axis=1)
-        query = np.searchsorted(trial["vec_id"].to_numpy(), truth["query_id"].to_numpy())
-        found = np.bincount(turn[query, truth["part"].to_numpy()])
-        return np.cumsum(found) / len(truth) if len(truth) else np.ones(1)
-
-    def _rank_in_partitions(self, asked: DataFrame, k: int, probes: int) -> DataFrame:
-        """Meet queries and rows in tiles of bounded size, however full a partition is."""
-        router, sizes = self.router, self.sizes
-
-        def route(batches: Batches) -> Batches:
-            for batch in _blocks(batches, QUERIES_AT_ONCE):
-                routes = router.routes(_matrix(batch)).astype(np.int32)
-                too_few = np.cumsum(sizes[routes], axis=1) - sizes[routes] <= k
-                probed = ((np.arange(len(sizes)) < probes) | too_few) & (sizes[routes] > 0)
-                copies = batch.take(np.nonzero(probed)[0])
-                yield copies.append_column("part", pa.array(routes[probed]))
-
-        def tiled(side: DataFrame, own: np.ndarray, other: np.ndarray, names: list[str]):
-            def blocks(counts: np.ndarray):
-                return F.lit((counts // BLOCK_ROWS + 1).tolist())[F.col("part")]
-
-            tile = ["part", *sorted(names)]
-            return (
-                side.withColumn(names[0], F.pmod(F.hash("vec_id"), blocks(own)))
-                .withColumn(names[1], F.explode(F.sequence(F.lit(0), blocks(other) - 1)))
-                .repartition(shuffle_partitions(side.sparkSession), *tile)
-                .groupBy(*tile)
-            )
-
-        routed = asked.mapInArrow(route, _with_part(asked))
-        loads = _sizes(routed, len(sizes))
-        query_tiles = tiled(routed, loads, sizes, ["query_block", "row_block"])
-        row_tiles = tiled(self.rows, sizes, loads, ["row_block", "query_block"])
-        tiles = query_tiles.cogroup(row_tiles)
-        return tiles.applyInArrow(lambda queries, rows: _top_matches(queries, rows, k), MATCHES)
+        truth = _best(self.rows.mapInArrow(brute_force, MATCHES), k)
+        truth = stored(truth.select("query_id", "part").toDF("vec_id", "home"), "true-neighbours")
+        if not (neighbours := truth.count()):
+            return [1] * len(levels), 1.0
+        asked = self.rows.sparkSession.createDataFrame(trial)
+        routes, needed = _at_root(asked), []
+        for depth, routers in enumerate(levels, start=1):
+            routes = _descend(routes, asked, routers, EVERY_PARTITION, k)
+            found = routes.join(truth, "vec_id").where(F.col("home").startswith(F.col("part")))
+            turns = found.select("turn").toArrow()["turn"].to_numpy()
+            curve = np.cumsum(np.bincount(turns - 1, minlength=1)) / neighbours
+            short_of_it = int(np.searchsorted(curve, recall ** (depth / len(levels))))
+            needed.append(min(short_of_it + 1, len(curve)))
+            routes = routes.where(F.col("turn") <= needed[-1])
+        return needed, float(curve[needed[-1] - 1])
+
+
+def _fit_router(sample: pa.Table, seed: int) -> pa.Table:
+    """A row of ``ROUTERS`` that divides the sample's partition into parts of about one block."""
+    part, size = sample["part"][0].as_py(), sample["size"][0].as_py()
+    wanted = max(size // BLOCK_ROWS + 1, MIN_PARTITIONS if part == ROOT else 1)
+    partitions = max(min(wanted, len(sample) // MIN_SAMPLE_PER_PARTITION), 1)
+    fitted = vars(Router.fit(_matrix(sample), partitions, seed))
+    return pa.table({"part": [part], **{name: [array.tolist()] for name, array in fitted.items()}})
+
+
+def _partition_sizes(rows: DataFrame) -> DataFrame:
+    """Each partition's ``size``, ``first`` id, ``parent``, and ``share`` of the parent's rows."""
+    return (
+        rows.groupBy("part")
+        .agg(F.count("*").alias("size"), F.min("vec_id").alias("first"))
+        .withColumn("parent", F.regexp_replace("part", "[0-9]+/$", ""))
+        .withColumn("share", F.col("size") / F.sum("size").over(Window.partitionBy("parent")))
+    )
+
+
+def _with_sizes(routers: DataFrame, parts: DataFrame) -> DataFrame:
+    """Routers with the ``sizes`` of the partitions that they lead to."""
+    found = F.map_from_entries(F.collect_list(F.struct("part", "size"))).alias("found")
+    children = parts.groupBy("parent").agg(found).withColumnRenamed("parent", "part")
+    sizes = F.expr("transform(bias, (_, child) -> coalesce(found[concat(part, child, '/')], 0))")
+    return routers.join(children, "part").withColumn("sizes", sizes).drop("found")
+
+
+def _at_root(asked: DataFrame) -> DataFrame:
+    return asked.select("vec_id", F.lit(ROOT).alias("part"), F.lit(0.0).alias("log_p"))
+
+
+def _descend(
+    routes: DataFrame, asked: DataFrame, routers: DataFrame, probes: int, k: int
+) -> DataFrame:
+    """Each query's ``probes`` most probable partitions one level down, with the ``turn`` of each.
+
+    As many as it takes to hold more than ``k`` rows share the first turn.
+    """
+    divided = broadcast_if_small(routers.select("part"))
+    going_on = routes.join(divided, "part", "semi").join(asked, "vec_id")
+    deeper = _through_routers(going_on, routers, partial(_route, probes=probes, k=k), ROUTES)
+    likeliest_first = Window.partitionBy("vec_id").orderBy(F.desc("log_p"), "part")
+    too_few = F.sum("size").over(likeliest_first) - F.col("size") <= k
+    turn = F.when(too_few, 1).otherwise(F.row_number().over(likeliest_first))
+    offered = stack(deeper, routes.join(divided, "part", "anti")).withColumn("turn", turn)
+    return stored(offered.where(F.col("turn") <= probes), "routes")
+
+
+def _through_routers(rows: DataFrame, routers: DataFrame, step: Meeting, schema: str) -> DataFrame:
+    """Show each row to the router of its partition. A lone router goes to the rows, unshuffled."""
+    head = routers.limit(2).toArrow()
+    if len(head) > 1:
+        return _in_tiles(rows, routers.withColumn("vec_id", F.lit(0)), step, schema)
+
+    def per_task(batches: Batches) -> Batches:
+        for batch in _blocks(batches):
+            yield from step(pa.table(batch), head).to_batches()
+
+    return rows.mapInArrow(per_task, schema)
+
+
+def _in_tiles(left: DataFrame, right: DataFrame, meet: Meeting, schema: str) -> DataFrame:
+    """Meet both sides' rows of each ``part`` in tiles of bounded size, however many there are."""
+
+    def blocks(side: DataFrame, name: str) -> DataFrame:
+        return side.groupBy("part").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias(name))
+
+    grid = stored(blocks(left, "left").join(blocks(right, "right"), "part"), "tiles")
+    grid = broadcast_if_small(grid)
+
+    def tiled(side: DataFrame, own: str, other: str) -> GroupedData:
+        placed = side.join(grid, "part").withColumn(own, F.pmod(F.xxhash64("vec_id"), own))
+        copies = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        return _dealt(copies, "part", "left", "right")
+
+    def per_tile(some: pa.Table, others: pa.Table) -> pa.Table:
+        return meet(some, others) if len(some) and len(others) else pa.table({})
+
+    tiles = tiled(left, "left", "right").cogroup(tiled(right, "right", "left"))
+    return tiles.applyInArrow(per_tile, schema)
+
+
+def _dealt(rows: DataFrame, *by: str) -> GroupedData:
+    """Groups that are small but costly, so adaptive execution must not gather them in few tasks."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *by).groupBy(*by)
+
+
+def _choices(rows: pa.Table, router: pa.Table) -> tuple[pa.Array, np.ndarray]:
+    """The partitions that a row of ``ROUTERS`` leads to, and each row's log-probability of each."""
+    [state] = router.to_pylist()
+    names = pa.array(f"{state['part']}{child}/" for child in range(len(state["bias"])))
+    model = Router(*(np.array(state[name]) for name in ("centre", "weights", "bias")))
+    return names, model.log_probabilities(_matrix(rows))
+
+
+def _file(rows: pa.Table, router: pa.Table) -> pa.Table:
+    names, log_p = _choices(rows, router)
+    return rows.select(["vec_id", "vector"]).append_column("part", names.take(log_p.argmax(axis=1)))
+
+
+def _route(queries: pa.Table, router: pa.Table, probes: int, k: int) -> pa.Table:
+    names, log_p = _choices(queries, router)
+    sizes = router["sizes"][0].values.to_numpy()
+    filled = np.flatnonzero(sizes)
+    order = filled[np.argsort(-log_p[:, filled], axis=1, kind="stable")]
+    too_few = np.cumsum(sizes[order], axis=1) - sizes[order] <= k
+    query, turn = np.nonzero((np.arange(len(filled)) < probes) | too_few)
+    child = order[query, turn]
+    return pa.table(
+        {
+            "vec_id": queries["vec_id"].take(query),
+            "part": names.take(child),
+            "log_p": queries["log_p"].to_numpy()[query] + log_p[query, child],
+            "size": sizes[child],
+        }
+    )
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -148,22 +290,14 @@ def _resized(vectors: DataFrame, width: int) -> DataFrame:
     return vectors.withColumn("vector", F.slice(padded, 1, width))
 
 
-def _with_part(vectors: DataFrame) -> str:
-    return f"vec_id bigint, vector {vectors.schema['vector'].dataType.simpleString()}, part int"
-
-
 def _sample(vectors: DataFrame, rows: int, seed: int) -> pa.Table:
     drawn = vectors.orderBy(F.xxhash64(F.lit(seed), "vec_id")).limit(rows)
     return drawn.toArrow().sort_by("vec_id")
 
 
-def _sizes(rows: DataFrame, partitions: int) -> np.ndarray:
-    counts = dict(rows.groupBy("part").count().collect())
-    return np.array([counts.get(part, 0) for part in range(partitions)])
-
-
-def _blocks(batches: Batches, rows: int = BLOCK_ROWS) -> Batches:
-    return (batch.slice(first, rows) for batch in batches for first in range(0, len(batch), rows))
+def _blocks(batches: Batches) -> Batches:
+    for batch in batches:
+        yield from (batch.slice(first, BLOCK_ROWS) for first in range(0, len(batch), BLOCK_ROWS))
 
 
 def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
@@ -198,5 +332,5 @@ def _top_matches(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
             best = order[places_in_runs(query[order]) < k]
             found.append((query[best], row[best], score[best]))
     query, row, score = map(np.concatenate, zip(*found))
-    columns = query_ids[query], ids[row], score, rows["part"].to_numpy()[row]
+    columns = query_ids[query], ids[row], score, rows["part"].take(row)
     return pa.table(list(columns), ["query_id", "vec_id", "score", "part"])

@@ -47,9 +47,24 @@ def test_clustered_vectors_need_few_partitions(spark):
     vectors = vectors_of(spark, enumerate(points.tolist()))
     index = VectorIndex.build(vectors, sample_rows=1000)
     found = index.search(vectors.where("vec_id % 10 = 0"), 10, trial_queries=60).toPandas()
-    assert index.sizes.sum() == 3000 and found.query_id.nunique() == 300
+    assert index.rows.count() == 3000 and found.query_id.nunique() == 300
     assert recall(found, points, 10) >= 0.9
-    assert found.probes.max() <= len(index.sizes) / 4
+    assert found.probes.max() <= index.rows.select("part").distinct().count() / 4
+
+
+def test_partitions_stay_small_when_one_router_cannot_make_enough(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(vector_search, "BLOCK_ROWS", 50)
+    points = directions(clustered(6000))
+    vectors = vectors_of(spark, enumerate(points.tolist()))
+    VectorIndex.build(vectors, sample_rows=200).save(str(tmp_path / "index"))
+    index = VectorIndex.load(spark, str(tmp_path / "index"))
+    filed = index.rows.toPandas()
+    sizes = filed.part.value_counts()
+    assert sorted(filed.vec_id) == list(range(6000))
+    assert len(sizes) > 100 and sizes.max() <= 100
+    found = index.search(vectors.where("vec_id % 10 = 0"), 10, trial_queries=100).toPandas()
+    assert found.query_id.nunique() == 600 and recall(found, points, 10) >= 0.9
+    assert found.probes.max() <= len(sizes) / 10
 
 
 def test_a_hot_vector_and_uneven_lengths_in_small_tiles(spark, monkeypatch):
