@@ -6,12 +6,12 @@ noisy-or. A sentence without a cue is harmless, so length alone never makes a do
 """
 
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.batches import Batches, list_fields, run_starts, struct_lists, text_chunks
@@ -58,6 +58,18 @@ class ToxicityModel:
     weights: np.ndarray
     leak: float
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """The model that ``save`` wrote."""
+        cues, weights, leak = spark.read.parquet(path).first()
+        return cls(np.array(cues, np.int64), np.array(weights, float), leak)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder, to score later corpora that have no labels."""
+        state = self.cues.tolist(), self.weights.tolist(), self.leak
+        schema = "cues array<bigint>, weights array<double>, leak double"
+        small_table(spark, [state], schema).write.parquet(path)
+
     def verdict(self) -> Column:
         """The ``score`` of the whole ``text``, and the sentences that are ``offending`` alone."""
 

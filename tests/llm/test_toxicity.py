@@ -59,6 +59,13 @@ def test_odd_rows_stay_and_length_neither_hides_nor_makes_toxicity(spark, model)
     assert toxicity.score_toxicity(documents(spark, []), model).count() == 0
 
 
+def test_a_saved_model_scores_alike(spark, corpus, model, tmp_path):
+    model.save(spark, str(tmp_path / "model"))
+    loaded = toxicity.ToxicityModel.load(spark, str(tmp_path / "model"))
+    before, after = (by_doc(toxicity.score_toxicity(corpus[0], each)) for each in (model, loaded))
+    assert before == after
+
+
 def test_a_tightly_bounded_sample_still_learns(corpus):
     small = toxicity.train(*corpus, per_class=50, max_occurrences=90)
     assert toxicity.drop_toxic(corpus[0], small).count() == 180
