@@ -22,6 +22,7 @@ from riskloom.llm.queries import (
 from riskloom.llm.simhash import drop_near_duplicates
 from riskloom.llm.toxicity import drop_toxic
 from riskloom.session import build_session, run_folder
+from riskloom.sources import files
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,14 +66,31 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def completed_stages(spark: SparkSession, folder: str) -> int:
+    """How far a run got: the number, from 1, of the last stage whose write was committed."""
+    if not files.exists(spark, folder):
+        raise FileNotFoundError(f"there is no run in {folder}")
+    committed = [files.exists(spark, f"{folder}/{name}/_SUCCESS") for name, _ in STAGES]
+    return max((number for number, done in enumerate(committed, start=1) if done), default=0)
+
+
+def run(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None, resume_from: str | None = None
+) -> DataFrame:
     """Apply the stages to a folder's ``documents``, writing each result as Parquet for the next.
 
     Results go to new folders named after the stages, in ``output_dir`` or the shared folder.
+    ``resume_from`` is the output folder of an interrupted run on the same data. Work then goes on
+    after the last stage that was completed there, and that folder is only read.
     """
     folder = output_dir or run_folder(spark, "corpus")
-    docs = read(spark, sf_dir)
-    for name, stage in STAGES:
+    done = completed_stages(spark, resume_from) if resume_from else 0
+    if done:
+        last, _ = STAGES[done - 1]
+        docs = spark.read.parquet(f"{resume_from}/{last}")
+    else:
+        docs = read(spark, sf_dir)
+    for name, stage in STAGES[done:]:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
@@ -82,5 +100,6 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("data_dir")
     parser.add_argument("output_dir")
+    parser.add_argument("--resume-from", help="the output folder of an interrupted run")
     paths = parser.parse_args()
-    run(build_session("corpus pipeline"), paths.data_dir, paths.output_dir)
+    run(build_session("corpus pipeline"), paths.data_dir, paths.output_dir, paths.resume_from)

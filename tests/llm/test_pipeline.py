@@ -5,6 +5,7 @@ import random
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from riskloom.llm import pieces
@@ -53,6 +54,28 @@ def test_each_stage_takes_out_its_case_and_nothing_else(spark, tmp_path):
     assert decoded == {n: bodies[n] if 20 < n < 26 else texts[n] or "" for n in left}
 
 
+def test_an_interrupted_run_goes_on_after_its_last_completed_stage(spark, tmp_path, monkeypatch):
+    def marking(mark):
+        return lambda _, docs, __: docs.withColumn("text", F.concat("text", mark))
+
+    def run(marks, output, earlier=None):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", list(zip("abc", map(marking, marks))))
+        resume_from = earlier and str(tmp_path / earlier)
+        return corpus_pipeline.run(spark, data_dir, str(tmp_path / output), resume_from)
+
+    data_dir, stop = write_folder(tmp_path, ["text "], [], []), F.raise_error("stopped on purpose")
+    with pytest.raises(Exception, match="stopped on purpose"):
+        run([F.lit("a"), stop, stop], "first")
+    left_behind = sorted((tmp_path / "first").rglob("*.parquet"))
+    with pytest.raises(Exception, match="stopped on purpose"):
+        run([stop, F.lit("b"), stop], "second", "first")
+    assert run([stop, stop, F.lit("c")], "third", "second").first().text == "text abc"
+    assert run([stop, stop, stop], "fourth", "third").first().text == "text abc"
+    assert sorted((tmp_path / "first").rglob("*.parquet")) == left_behind
+    with pytest.raises(FileNotFoundError):
+        run([stop, stop, stop], "fifth", "mistyped")
+
+
 @pytest.mark.parametrize("texts", [[], [None]])
 def test_a_corpus_with_nothing_in_it(spark, tmp_path, texts):
     assert corpus_pipeline.run(spark, write_folder(tmp_path, texts, [], [])).count() == len(texts)
