@@ -6,23 +6,27 @@ their tokens agree, and the positions where they differ become variable fields.
 when their template recurs in enough documents.
 
 A sequential parser takes the first line of a template as its founder. Here the lines of a leaf are
-ranked by frequency instead, so the result depends on no order of reading. Each token position
-remembers the best line that has that token there. If a line needs k tokens in agreement, the k-th
-best of the lines so remembered is the best founder it can have, and the only one it is compared to.
+ranked by frequency instead, so the result depends on no order of reading. It is that of a parser
+that reads them by rank: a line joins the best founder it matches, and is a founder if there is none.
 
 Lines are known by 64-bit hashes. Only those of leaves with several lines are shuffled as text.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.expressions import let
 from riskloom.llm.tables import doc_key, packed, stored_and_released, unpacked, with_findings
+from riskloom.operators.reshape import stack
 
 FIELD = "<*>"
 
+# So many lines of a cell are tried as founders at first, and so many times more in each further
+# pass. This paces the work and has no bearing on the result.
+WIDENING = 4
+
 
 @dataclass(frozen=True)
 class TemplateTree:
@@ -155,32 +159,78 @@ def _join_founders(variants: DataFrame, tree: TemplateTree) -> DataFrame:
     """The lines that join another's template, and the positions where they differ from it."""
     needed = F.greatest(F.ceil(F.round(F.size("tokens") * tree.similarity, 6)), F.lit(1))
     variants = variants.withColumn("needed", needed.cast("int"))
+    cells = stored_and_released(_rare_cells(variants), "rare-cells")
+    variants = variants.join(cells.select("rank").distinct(), "rank", "left_semi")
+    variants = stored_and_released(variants, "comparable")
+    founders = _founders(cells, variants)
+    others, models = (cells.join(founders, "rank", how) for how in ("left_anti", "left_semi"))
+    best = F.min_by(F.struct("template", "fields"), "founder").alias("best")
+    return _matches(others, models, variants).groupBy("form").agg(best).select("form", "best.*")
+
+
+def _rare_cells(variants: DataFrame) -> DataFrame:
+    """For each line ``n_cells`` of its cells, such that lines that match have one in common.
+
+    A cell is a token at a position of a leaf. If two lines agree in k cells, the rarest of those
+    is not among the k - 1 commonest of either line, so these can be left out.
+    """
     cells = variants.select("leaf", "rank", "needed", F.posexplode("tokens")).select(
         "rank", "needed", F.xxhash64("leaf", "pos", "col").alias("cell")
     )
-    shared = cells.groupBy("cell").agg(F.min("rank").alias("best"), F.count("*").alias("lines"))
-    shared = stored_and_released(shared.where(F.col("lines") > 1).drop("lines"), "shared-tokens")
-    kth_best = F.get(F.sort_array(F.collect_list("best")), F.col("needed") - 1)
-    choices = (
-        cells.join(shared, "cell")
-        .where(F.col("best") < F.col("rank"))
+    shared = cells.groupBy("cell").agg(F.count("*").alias("lines")).where(F.col("lines") > 1)
+    by_rarity = F.sort_array(F.collect_list(F.struct("lines", "cell")))["cell"]
+    return (
+        cells.join(stored_and_released(shared, "shared-tokens"), "cell")
         .groupBy("rank", "needed")
-        .agg(kth_best.alias("founder"))
-        .select("rank", "founder")
-        .dropna()
+        .agg(by_rarity.alias("cells"))
+        .withColumn("n_cells", F.size("cells") - F.col("needed") + 1)
+        .where(F.col("n_cells") > 0)
+        .select("rank", "n_cells", F.explode(F.slice("cells", 1, F.col("n_cells"))).alias("cell"))
     )
-    founders = variants.select(
+
+
+def _founders(cells: DataFrame, variants: DataFrame) -> DataFrame:
+    """The ``rank`` of every line that matches no founder of a better rank.
+
+    Each pass compares the undecided lines with the best few of each of their cells. A line that is
+    among those in all its cells has met every line it could match, and is a founder if it matches
+    no better one. It is then decided, as are the lines that match it. The best undecided line
+    always is a founder, so the passes end.
+    """
+    found, undecided, width = [], cells, WIDENING
+    place = F.row_number().over(Window.partitionBy("cell").orderBy("rank"))
+    while True:
+        heads = undecided.withColumn("place", place).where(F.col("place") <= width)
+        heads = stored_and_released(heads, "heads")
+        matched = _matches(undecided, heads, variants).select("rank", "founder")
+        matched = stored_and_released(matched, "matches")
+        tried = heads.groupBy("rank", "n_cells").count().where(F.col("count") == F.col("n_cells"))
+        founders = tried.select("rank").join(matched, "rank", "left_anti")
+        found.append(founders := stored_and_released(founders, "founders"))
+        joining = matched.join(founders.toDF("founder"), "founder", "left_semi").select("rank")
+        undecided = undecided.join(stack(founders, joining), "rank", "left_anti")
+        undecided = stored_and_released(undecided, "undecided")
+        if not (left := undecided.count()):
+            return stack(*found)
+        width = min(width * WIDENING, left)
+
+
+def _matches(cells: DataFrame, model_cells: DataFrame, variants: DataFrame) -> DataFrame:
+    """Lines of ``cells``, each with every better line of ``model_cells`` that it matches."""
+    pairs = cells.join(model_cells.select("cell", F.col("rank").alias("founder")), "cell")
+    pairs = pairs.where(F.col("founder") < F.col("rank")).select("rank", "founder").distinct()
+    models = variants.select(
         F.col("rank").alias("founder"),
         F.col("form").alias("template"),
         F.col("tokens").alias("model"),
     )
     differing = F.transform("tokens", lambda token, i: F.when(token != F.get("model", i), i))
     return (
-        variants.join(choices, "rank")
-        .join(founders, "founder")
+        variants.join(pairs, "rank")
+        .join(models, "founder")
         .withColumn("fields", F.array_compact(differing))
         .where(F.size("tokens") - F.size("fields") >= F.col("needed"))
-        .select("form", "template", "fields")
+        .select("rank", "founder", "form", "template", "fields")
     )
 
 

@@ -1,7 +1,10 @@
 """Templates with variable fields are found and dropped; prose is left alone."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
+
+import pytest
+from pyspark.sql import functions as F
 
 from riskloom.llm.line_templates import TemplateTree, drop_recurring_lines, recurring_templates
 from riskloom.llm.queries import boilerplate_lines
@@ -59,6 +62,45 @@ def test_lines_join_at_the_similarity_and_not_below(spark):
     assert [row.text for row in got.orderBy("doc_id").collect()] == [""] * 5 + apart
 
 
+def test_a_template_is_found_behind_better_lines_that_cover_its_tokens(spark):
+    # Forum lines made up for the test.
+    draws = random.Random(4)
+    posts = [f"Posted by {prose(draws, 1)} in the {prose(draws, 1)} forum" for _ in range(8)]
+    others = ["Posted by admin in a private thread"] * 2 + ["Posted by staff on the help forum"] * 4
+    got = by_doc(drop_recurring_lines(documents(spark, posts + others)))
+    assert [got[n].text for n in range(10)] == [""] * 8 + others[:2]
+
+
+def parsed_in_turn(ranked: list[str], needed: int) -> dict[str, list[str]]:
+    """Each founder's lines, by comparing every line with every founder before it."""
+    templates = defaultdict(list)
+    for line in ranked:
+        for founder in [*templates, line]:
+            agree = [a == b for a, b in zip(line.split(), founder.split(), strict=True)]
+            if all(agree[:2]) and sum(agree) >= needed:
+                templates[founder].append(line)
+                break
+    return templates
+
+
+@pytest.mark.parametrize("letters, similarity, needed", [("abc", 0.6, 6), ("abcdef", 0.7, 7)])
+def test_overlapping_templates_are_those_of_a_sequential_parser(spark, letters, similarity, needed):
+    draws = random.Random(5)
+    lines = [" ".join(["at", draws.choice("xy"), *draws.choices(letters, k=8)]) for _ in range(300)]
+    texts = [line for line in lines for _ in range(draws.choice([1, 1, 1, 2, 4]))]
+    docs, counts = documents(spark, texts), Counter(texts)
+    hashes = dict(docs.select("text", F.xxhash64("text")).collect())
+    ranked = sorted(counts, key=lambda line: (-counts[line].bit_length(), hashes[line] % 2**64))
+    expected = []
+    for members in parsed_in_turn(ranked, needed).values():
+        columns = zip(*map(str.split, members))
+        shown = " ".join(column[0] if len(set(column)) == 1 else "<*>" for column in columns)
+        expected.append((shown, sum(counts[line] for line in members)))
+    got = recurring_templates(docs, TemplateTree(similarity=similarity)).collect()
+    assert len(got) > 10
+    assert sorted(map(tuple, got)) == sorted(row for row in expected if row[1] >= 5)
+
+
 def test_odd_rows(spark):
     draws = random.Random(3)
     own = [prose(draws, 3) for _ in range(20_000)]
