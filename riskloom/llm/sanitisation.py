@@ -1,13 +1,14 @@
 """Finding and masking personal data and the terms that give it away, in DataFrame operations alone.
 
 Patterns find the protected entities: e-mail and IP addresses, card and phone numbers. Masking them
-is not enough if a name that always stands beside one is left. So the corpus is asked how much each
+is not enough if a name that always comes with one is left. So the corpus is asked how much each
 term t says about each entity c, as pointwise mutual information over information content:
 
     disclosure(t, c) = log(p(c | t) / p(c)) / -log p(c)
 
 It is 0 for a term that says nothing and 1 for one that determines the entity. p(c) is the share of
-documents that mention c, and p(c | t) the share of documents with t in which t stands near c.
+documents that mention c, and p(c | t) the share of documents with t that have both: t anywhere
+in the text, other than as a part of c itself.
 """
 
 import operator
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.bloom import possible_matches
 from riskloom.llm.expressions import let, matches, running, with_cutter
-from riskloom.llm.tables import doc_key, stored, whole_text, with_findings
+from riskloom.llm.tables import doc_key, stored, stored_and_released, whole_text, with_findings
 from riskloom.operators.reshape import stack
 
 TERM = "term"
@@ -78,9 +79,9 @@ KINDS = (
 class Policy:
     """From which disclosure a term is generalised to a placeholder, and from which it is removed.
 
-    A term is near an entity if it lies within ``context_chars`` of it. That must happen in
-    ``min_contexts`` differently worded places, or every rare word beside an entity, and every word
-    of a copied document, would seem to determine it.
+    A term and an entity must share ``min_contexts`` documents of different text, or lie within
+    ``context_chars`` of each other in as many differently worded places. Otherwise every rare word
+    of a document with an entity, copied or not, would seem to determine it.
     """
 
     generalise_at: float = 0.95
@@ -130,37 +131,88 @@ def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 def _study(docs: DataFrame, policy: Policy) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The mentions of entities, every occurrence of a suspect term, and the terms that reveal.
 
-    A term is in at least as many documents as have it near some entity. That bounds its disclosure
-    from above, and clears common words before the corpus is searched for the rest.
+    A term is in at least as many documents as have it with some entity. That bounds its disclosure
+    from above, and clears common words before they are paired with entities or searched for.
     """
     texts = docs.select(doc_key(), whole_text(), F.monotonically_increasing_id().alias("row"))
     mentions = stored(texts.select("doc", "row", F.inline(_mentions(policy))), "mentions")
-    context, documents = F.xxhash64("near").alias("context"), F.count_distinct("row")
-    near = mentions.select("row", "entity", context, F.explode("near").alias("term"))
-    entities = mentions.groupBy("entity").agg(F.log(docs.count() / documents).alias("information"))
-    pairs = (
-        near.groupBy("entity", "term")
-        .agg(documents.alias("together"), F.count_distinct("context").alias("contexts"))
-        .where(F.col("contexts") >= policy.min_contexts)
-        .join(stored(entities, "entities"), "entity")
+    n_documents, least = docs.count(), min(policy.generalise_at, policy.remove_at)
+    near = mentions.select("entity", F.xxhash64("near").alias("wording"), F.explode("near"))
+    wordings = near.groupBy("entity", F.col("col").alias("term"))
+    wordings = wordings.agg((F.count_distinct("wording") >= policy.min_contexts).alias("reworded"))
+    reworded = stored_and_released(wordings.where("reworded"), "reworded")
+
+    def supported(rows: DataFrame, by: list[str], total: str) -> DataFrame:
+        counts = rows.groupBy(*by).agg(F.sum("copies").alias(total), F.count("*").alias("contexts"))
+        keys = [key for key in by if key in reworded.columns]
+        counts = counts.join(reworded.select(*keys, "reworded").distinct(), keys, "left")
+        enough = counts.where((F.col("contexts") >= policy.min_contexts) | F.col("reworded"))
+        return stored_and_released(enough.select(*by, total), "supported")
+
+    def disclosure(together: Column) -> Column:
+        information = F.log(n_documents / F.col("with_entity"))
+        return 1 - F.try_divide(F.log(F.col("with_term") / together), information)
+
+    placed = mentions.withColumn("context", F.col("doc.version"))
+    held = stored(placed.groupBy("context", "entity").agg(_copies()), "entity-contexts")
+    held = stored(held.join(supported(held, ["entity"], "with_entity"), "entity"), "entities")
+    said = _context_terms(texts.drop("row"), placed.join(held, "context", "left_semi"))
+    at_least = supported(said, ["term"], "with_term")
+    meetings = (
+        said.join(at_least, "term")
+        .join(held.drop("copies"), "context")
+        .where(~F.col("entity").eqNullSafe(F.col("part_of")))
+        .where(disclosure(F.least("with_term", "with_entity")) >= least)
     )
-    pairs = stored(pairs, "co-occurrences")
-
-    def disclosing(seen: DataFrame) -> DataFrame:
-        counts = stored(seen.groupBy("term").agg(documents.alias("with_term")), "term-counts")
-        left_unknown = F.log(F.col("with_term") / F.col("together"))
-        disclosure = 1 - F.try_divide(left_unknown, "information")
-        judged = pairs.join(counts, "term").select("term", disclosure.alias("disclosure"))
-        risky = judged.where(F.col("disclosure") >= min(policy.generalise_at, policy.remove_at))
+    pairs = supported(meetings, ["entity", "with_entity", "term"], "together")
+
+    def disclosing(counts: DataFrame) -> DataFrame:
+        judged = pairs.join(counts, "term").withColumn("disclosure", disclosure(F.col("together")))
+        risky = judged.where(F.col("disclosure") >= least).select("term", "disclosure")
         terms = stored(risky, "disclosures").groupBy("term")
         return stored(terms.agg(F.max("disclosure").alias("disclosure")), "terms")
 
-    suspects = disclosing(near).select("term")
+    suspects = disclosing(at_least).select("term")
     words = texts.select("doc", "row", F.posexplode(_words(F.col("text"))).alias("word_no", "word"))
     words = words.where(F.col("word") != "").withColumn("term", _term(F.col("word")))
     occurrences = possible_matches(words, suspects, "term").join(suspects, "term")
     occurrences = stored(occurrences, "occurrences")
-    return mentions, occurrences, disclosing(occurrences)
+    counts = occurrences.groupBy("term").agg(F.count_distinct("row").alias("with_term"))
+    return mentions, occurrences, disclosing(stored(counts, "term-counts"))
+
+
+def _copies() -> Column:
+    return F.count_distinct("row").alias("copies")
+
+
+def _context_terms(texts: DataFrame, mentions: DataFrame) -> DataFrame:
+    """Every ``term`` of each distinct text, or ``context``, of the mentions, and its ``copies``.
+
+    A term that stands only within one entity there is ``part_of`` that entity.
+    """
+    spans = mentions.groupBy("context", "span", "entity").agg(F.min("doc").alias("doc"), _copies())
+    listed = F.sort_array(F.collect_list(F.struct("span", "entity"))).alias("mentions")
+    wanted = stored(spans.groupBy("context", "doc", "copies").agg(listed), "contexts")
+    text, found = F.col("text"), F.col("mentions")
+
+    def part(words: Column, entity: Column) -> Column:
+        return F.struct(_terms(_words(words)).alias("terms"), entity.alias("entity"))
+
+    def inside(cut: Callable[..., Column]) -> Column:
+        return F.transform(found, lambda m: part(cut(m.span.start, m.span.end), m.entity))
+
+    blanks = F.transform(found, lambda m: m.span.withField("replacement", F.lit(" ")))
+    outside = part(_redacted(text, blanks), F.lit(None).cast("long"))
+    parts = F.concat(with_cutter(text, inside), F.array(outside))
+    in_one = (F.count("entity") == F.count("*")) & (F.min("entity") == F.max("entity"))
+    terms = (
+        with_findings(possible_matches(texts, wanted, "doc"), wanted)
+        .select("context", "copies", F.inline(parts))
+        .select("context", "copies", "entity", F.explode("terms").alias("term"))
+        .groupBy("context", "copies", "term")
+        .agg(F.when(in_one, F.min("entity")).alias("part_of"))
+    )
+    return stored_and_released(terms, "context-terms")
 
 
 def _words(text: Column) -> Column:

@@ -6,7 +6,9 @@ All addresses, numbers and names here are made up for the tests.
 import math
 import random
 import re
+from collections import Counter
 from hashlib import sha256
+from itertools import product
 
 import pytest
 
@@ -98,6 +100,44 @@ def test_revealing_terms_are_removed_or_generalised_everywhere(spark, request, s
     assert all(got[n].sanitised == texts[n] for n in range(10, 100))
 
 
+def test_a_repeated_passage_and_a_distant_heading_give_names_away(spark):
+    draws, filler = random.Random(3), "and so on " * 30
+    passage = f"{filler}ask Zorvane at z@example.org {filler}"
+    texts = [f"{prose(draws, 3)} {passage}" for _ in range(3)]
+    texts += [f"Quillby\n{filler}{prose(draws, 3)}\nq@example.org" for _ in range(3)]
+    texts += [f"ask at {filler}{prose(draws, 3)}" for _ in range(30)]
+    got = by_doc(sanitise(documents(spark, texts)))
+    masked = [re.sub(r"\S+@\S+", "[EMAIL]", re.sub("Zorvane|Quillby", "", text)) for text in texts]
+    assert [got[n].sanitised for n in range(len(texts))] == masked
+
+
+def test_different_wordings_within_one_document_give_a_name_away(spark):
+    filler = "and so on " * 30
+    text = filler.join(f"{verb} Zorvane z@example.org " for verb in ("ask", "tell", "thank"))
+    got = revealing_terms(documents(spark, [text, *[filler] * 9]))
+    assert dict(got.collect()) == {"zorvane": 1.0}
+
+
+def test_disclosures_are_those_of_all_pairs_of_entity_and_term(spark):
+    draws = random.Random(4)
+    names = prose(draws, 80).split()
+    addresses = [f"{name}@example.org" for name in names[:40]]
+    texts = [" ".join(draws.sample(names + addresses, k=7)) for _ in range(200)]
+    texts += texts[:30]
+    spread = Counter(term for text in texts for term in set(re.findall(r"\w+", text)))
+    expected = {}
+    for address, term in product(addresses, spread):
+        holding = [text for text in texts if address in text.split()]
+        both = [text for text in holding if term in re.findall(r"\w+", text.replace(address, ""))]
+        if len(set(both)) >= 3:
+            share = len(holding) / len(texts)
+            disclosure = math.log(len(both) / spread[term] / share) / -math.log(share)
+            if disclosure >= expected.get(term, 0.4):
+                expected[term] = disclosure
+    got = revealing_terms(documents(spark, texts), Policy(generalise_at=0.4))
+    assert len(expected) > 10 and dict(got.collect()) == pytest.approx(expected)
+
+
 def test_null_ids_repeated_rows_and_an_empty_table(spark):
     rows = sanitise(documents(spark, ["at 10.0.0.1"] * 3, [None, 1, 1])).collect()
     assert [row.sanitised for row in rows] == ["at [IP]"] * 3
