@@ -101,10 +101,11 @@ def train(
 ) -> ToxicityModel:
     """Fit a model to ``labels`` of ``doc_id`` and ``toxic``, from the texts alone.
 
-    The fit uses a repeatable sample: at most ``per_class`` labels of each class, weighted back to
-    the true balance, and of those as many documents as hold ``max_occurrences`` cues. Labels other
-    than 0 and 1 and labels without a document are ignored, and an id with both labels is toxic.
-    With nothing to learn from, every score is below the threshold.
+    The fit uses a repeatable sample: at most ``per_class`` labels of each class, and of those as
+    many documents as hold the class's share of ``max_occurrences`` cues. The documents that remain
+    are weighted back to the true balance. Labels other than 0 and 1 and labels without a document
+    are ignored, and an id with both labels is toxic. With nothing to learn from, every score is
+    below the threshold.
     """
     sample, class_weights = _sample(docs, labels, per_class)
     cues = _select_cues(sample, max_cues)
@@ -118,11 +119,8 @@ def train(
 
     schema = "draw bigint, toxic int, bag array<struct<sentence: bigint, cue: bigint>>"
     table = stored(sample.mapInArrow(bags, schema), "toxicity-bags")
-    sizes = table.select("draw", F.size("bag").alias("size")).toArrow().sort_by("draw")
-    beyond = sizes["draw"].to_numpy()[np.cumsum(sizes["size"].to_numpy()) > max_occurrences]
-    if len(beyond):
-        table = table.where(F.col("draw") < int(beyond[0]))
-    weights, leak = _fit(table.toArrow().sort_by("draw"), len(cues), class_weights)
+    fitted, stands_for = _within_budget(table, max_occurrences)
+    weights, leak = _fit(fitted.toArrow().sort_by("draw"), len(cues), class_weights * stands_for)
     return ToxicityModel(cues[weights > 0], weights[weights > 0], leak)
 
 
@@ -157,6 +155,25 @@ def _sample(docs: DataFrame, labels: DataFrame, per_class: int) -> tuple[DataFra
     return stored(texts.agg(F.max("text").alias("text")), "toxicity-sample"), np.array(weights)
 
 
+def _within_budget(bags: DataFrame, max_occurrences: int) -> tuple[DataFrame, np.ndarray]:
+    """The first bags of each class by draw, and how many bags one of each class stands for.
+
+    A class has half of the budget and what the other leaves of its half. It keeps its first bag
+    however large that is.
+    """
+    sizes = bags.select("draw", "toxic", F.size("bag").alias("size")).toArrow().sort_by("draw")
+    draw, toxic, size = (column.to_numpy() for column in sizes.columns)
+    stands_for = np.ones(2)
+    for label in (0, 1):
+        own = toxic == label
+        budget = max(max_occurrences // 2, max_occurrences - size[~own].sum())
+        kept = max(np.count_nonzero(np.cumsum(size[own]) <= budget), 1)
+        if kept < own.sum():
+            bags = bags.where((F.col("toxic") != label) | (F.col("draw") < int(draw[own][kept])))
+            stands_for[label] = own.sum() / kept
+    return bags, stands_for
+
+
 def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """The number of a word and a feature hash, for each word and each of its stems."""
     numbers, hashes = [np.arange(len(words.start))], [words.hashes()]

@@ -71,6 +71,21 @@ def test_a_tightly_bounded_sample_still_learns(corpus):
     assert toxicity.drop_toxic(corpus[0], small).count() == 180
 
 
+@pytest.mark.parametrize("max_occurrences", [1, 90, 10_000])
+def test_the_fitted_rows_weigh_as_much_as_their_class(spark, corpus, monkeypatch, max_occurrences):
+    fit, totals = toxicity._fit, []
+
+    def recording(bags, cues, class_weights):
+        totals.extend(np.bincount(bags["toxic"].to_numpy(), minlength=2) * class_weights)
+        assert len(bags) <= 51 or sum(map(len, bags["bag"].to_pylist())) <= max_occurrences
+        return fit(bags, cues, class_weights)
+
+    monkeypatch.setattr(toxicity, "_fit", recording)
+    labels = labels_of(spark, [(n, int(n % 4 == 0)) for n in range(240)])
+    toxicity.train(corpus[0], labels, per_class=50, max_occurrences=max_occurrences)
+    assert totals == pytest.approx([180, 60])
+
+
 @pytest.mark.parametrize("marks", [[], [(0, 0)], [(0, 1), (4, 1)]])
 def test_labels_of_one_class_or_none_reject_nothing(spark, corpus, marks):
     untaught = toxicity.train(corpus[0], labels_of(spark, marks))
