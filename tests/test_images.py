@@ -1,6 +1,7 @@
 """Decoding against Spark's image source, and the classifier on held-out pictures."""
 
 import random
+import re
 import struct
 import zlib
 from pathlib import Path
@@ -14,6 +15,7 @@ from riskloom.plans.images import augmentation, catalog, classifier, pixels, que
 from riskloom.plans.images.sql import IMAGE_FILE_VALIDATION
 from riskloom.sources.pictures import JPEG_END, JPEG_START, PNG_END, PNG_START, encode_png
 from tests.support import assert_same_rows, frame, logged, pairwise_auc, rows_of, run_sql, stored
+from tests.test_plans import plan_of
 
 # The shares of red, green and blue in a colour's grey level.
 LUMA = np.array([0.299, 0.587, 0.114])
@@ -214,6 +216,25 @@ def test_augmentation_applies_the_changes_it_reports(spark, tmp_path):
         assert centre == pytest.approx([111.5 + 224 * end.imag, 111.5 + 224 * end.real], abs=1)
 
 
+@pytest.mark.parametrize("size", [8, 30, 50])
+def test_pictures_are_varied_without_python(spark, size):
+    picture = gradient()
+    planned = pixels.decoded(files_of(spark, {"a.png": encode_png(picture)})).selectExpr(
+        "*",
+        "true AS flipped",
+        "90D AS rotation_degrees",
+        "1D AS zoom",
+        f"2D / {size} AS shift_x",
+        "0D AS shift_y",
+        "0.1D AS brightness",
+    )
+    varied = augmentation.varied(planned, size)
+    assert not re.search("Python|Pandas|Arrow", plan_of(varied))
+    turned = np.rot90(pixels.resize(picture, size)[:, ::-1], -1)
+    expected = np.pad(turned, ((0, 0), (2, 0)), "reflect")[:, :size] + 0.1
+    assert np.reshape(varied.first().levels, (size, size)) == pytest.approx(expected, abs=1e-5)
+
+
 def test_the_classifier_ranks_unseen_pictures(spark, sample_dir, tmp_path):
     tested = queries.image_classifier_training(spark, sample_dir, str(tmp_path)).toPandas()
     assert tested.path.str.startswith("test/").all()
