@@ -9,6 +9,7 @@ values are integrals of low-degree polynomials and so exact under Gaussian quadr
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -26,6 +27,9 @@ from riskloom.plans.credit_models.boosting import (
 from riskloom.sources.sinks import inside
 from riskloom.sources.state import load_state
 
+# By a leaf's features and then their ranges: the contributions for each pattern of ranges met.
+Tables = dict[tuple[int, ...], dict[tuple[tuple[float, float], ...], np.ndarray]]
+
 
 class Leaf(NamedTuple):
     """A leaf's log-odds, and per feature on its path the range (low, high] and the rows' share."""
@@ -46,7 +50,7 @@ class BoostedModel:
 
     @classmethod
     def load(cls, spark: SparkSession, model_dir: str) -> Self:
-        """Read the trees from the tables that MLlib saved."""
+        """Read the trees from the tables of MLlib's model format."""
         path = inside(model_dir, BOOSTED_TREES)
         calibration = load_state(spark, Calibration, model_dir, BOOSTED_CALIBRATION)
         trees: dict[int, dict[int, Row]] = defaultdict(dict)
@@ -65,8 +69,10 @@ class BoostedModel:
         base = F.lit(self.intercept + expected)
 
         @F.arrow_udf("array<double>")
-        def impacts(inputs: pa.Array) -> pa.Array:
-            return as_lists(_contributions(as_matrix(inputs).T.copy(), leaves).T)
+        def impacts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            tables = _tables(leaves)
+            for inputs in batches:
+                yield as_lists(_contributions(as_matrix(inputs), tables))
 
         return rows.withColumns({"base_value": base, "impacts": impacts(tree_inputs())})
 
@@ -91,19 +97,36 @@ def _leaves(
         yield from _leaves(nodes, weight, child, path | {feature: (*bounds, reached)})
 
 
-def _contributions(columns: np.ndarray, leaves: list[Leaf]) -> np.ndarray:
-    """The contributions for a batch, both with one row per feature and one column per applicant."""
+def _tables(leaves: list[Leaf]) -> Tables:
+    """A leaf only tells apart which of its conditions a row meets, so each pattern is done once."""
     degree = max(len(leaf.features) for leaf in leaves)
     nodes, weights = np.polynomial.legendre.leggauss(degree // 2 + 1)
-    total = np.zeros_like(columns)
-    for value, features, lows, highs, shares in leaves:
-        # A leaf only tells apart which of its conditions a row meets, so each pattern is done once.
-        bits = 1 << np.arange(len(features))
+    tables = defaultdict(lambda: defaultdict(float))
+    for value, *path in (leaf for leaf in leaves if len(leaf.features)):
+        features, lows, highs, shares = (part[path[0].argsort()] for part in path)
+        bits = 1 << np.arange(len(features))[::-1]
         surprise = (np.arange(2 ** len(features))[:, None] & bits > 0) - shares
         factors = shares + (nodes[:, None, None] + 1) / 2 * surprise
         others = factors.prod(axis=2, keepdims=True) / factors
         by_pattern = value * surprise * np.tensordot(weights / 2, others, 1)
-        values = columns[features]
-        met = (values > lows[:, None]) & (values <= highs[:, None])
-        total[features] += by_pattern.T[:, bits @ met]
+        tables[*features.tolist()][*zip(lows.tolist(), highs.tolist())] += by_pattern
+    return tables
+
+
+def _contributions(inputs: np.ndarray, tables: Tables) -> np.ndarray:
+    """The contributions for a batch, both with one row per applicant and one column per feature."""
+    columns, total = inputs.T.copy(), np.zeros_like(inputs)
+
+    @cache
+    def meets(feature: int, low: float, high: float) -> np.ndarray:
+        return ((columns[feature] > low) & (columns[feature] <= high)).view(np.uint8)
+
+    for features, boxes in tables.items():
+        shared = np.zeros((len(inputs), len(features)))
+        for ranges, by_pattern in boxes.items():
+            pattern = np.zeros(len(inputs), np.min_scalar_type(len(by_pattern) - 1))
+            for feature, bounds in zip(features, ranges):
+                pattern += pattern + meets(feature, *bounds)
+            shared += by_pattern.take(pattern, axis=0)
+        total[:, features] += shared
     return total
