@@ -1,16 +1,17 @@
 """Varying the training pictures, so that a classifier does not learn their exact framing."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.numbers import array_sum, draw
+from riskloom.functions.numbers import draw
 from riskloom.plans.images.catalog import TRAIN
-from riskloom.plans.images.pixels import decoded, labelled_pictures, map_pictures, without_faulty
+from riskloom.plans.images.pixels import decoded, labelled_pictures, quarantine
 from riskloom.plans.policy import SEED
-from riskloom.sources.pictures import encode_png
+from riskloom.sources.pictures import pack_png, resample
 
 
 @dataclass(frozen=True)
@@ -43,6 +44,11 @@ def augment(
     def within(purpose: str, limit: float) -> Column:
         return (2 * chance(purpose) - 1) * limit
 
+    @F.arrow_udf("binary")
+    def as_png(squares: pa.Array) -> pa.Array:
+        greys = (np.frombuffer(each.as_buffer(), np.uint8).reshape(size, size) for each in squares)
+        return pa.array([pack_png(grey) for grey in greys], pa.binary())
+
     changes = {
         "flipped": chance("flip") < 0.5,
         "rotation_degrees": within("rotation", variation.rotation_degrees),
@@ -52,103 +58,30 @@ def augment(
         "brightness": within("brightness", variation.brightness),
     }
     training = labelled_pictures(files).where(F.col("split") == TRAIN)
+    pictures = decoded(training.select("path", "class_name", "content"))
+    # Decoding once more costs far less than storing every varied picture.
+    quarantine(pictures, output_dir)
     planned = (
-        decoded(training.select("path", "class_name", "content"))
+        pictures.where(F.isnull("fault"))
+        .drop("fault")
         .withColumn("copy_no", F.explode(F.sequence(F.lit(1), F.lit(copies))))
         .withColumns(changes)
     )
-    pictures = map_pictures(
-        varied(planned, size),
-        lambda grey, _: (size, size, encode_png(grey)),
-        "width int, height int, png binary",
+    return varied(planned, size, as_bytes=True).select(
+        *("path", "class_name", "copy_no", *changes, "width", "height"),
+        as_png("levels").alias("content"),
     )
-    return without_faulty(pictures, output_dir).withColumnRenamed("png", "content")
-
-
-def varied(pictures: DataFrame, size: int) -> DataFrame:
-    """Decoded pictures as squares of ``size``, with the changes in their columns applied."""
-    levels, width, height, side = F.col("levels"), F.col("width"), F.col("height"), F.lit(size)
-    columns = _rows_to_columns(levels, width, height, size)
-    square = _let(columns, lambda turned: _rows_to_columns(turned, height, side, size))
-    moved = F.when(levels.isNotNull(), _let(square, lambda resized: _moved(resized, size)))
-    return pictures.withColumn("levels", moved).withColumns({"width": side, "height": side})
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once, not once per pixel."""
-    return F.transform(F.array(value), body)[0]
-
-
-def _each(count: Column | int, value: Callable[[Column], Column]) -> Column:
-    return F.transform(F.sequence(F.lit(0), F.lit(count) - 1), value)
-
-
-def _rows_to_columns(levels: Column, length: Column, rows: Column, size: int) -> Column:
-    """Each row resized to ``size`` and laid as a column. Shrinking averages all that merges."""
-    reach = F.greatest(length / size, F.lit(1.0))
-
-    def blended(taps: Column, total: Column) -> Column:
-        def level(row: Column) -> Column:
-            def add(so_far: Column, tap: Column) -> Column:
-                return so_far + tap["weight"] * levels[row * length + tap["at"]]
-
-            return F.aggregate(taps, F.lit(0.0), add) / total
-
-        return _each(rows, level)
 
-    def line(place: Column) -> Column:
-        centre = (place + 0.5) * length / size - 0.5
-        first = F.greatest(F.ceil(centre - reach).cast("int"), F.lit(0))
-        last = F.least(F.floor(centre + reach).cast("int"), length - 1)
 
-        def tap(at: Column) -> Column:
-            return F.struct(at.alias("at"), (1 - F.abs(centre - at) / reach).alias("weight"))
+def varied(pictures: DataFrame, size: int, as_bytes: bool = False) -> DataFrame:
+    """Decoded pictures as squares of ``size``, with the changes in their columns applied.
 
-        return _let(
-            F.transform(F.sequence(first, last), tap),
-            lambda taps: _let(array_sum(taps["weight"]), lambda total: blended(taps, total)),
-        )
-
-    return F.flatten(_each(size, line))
-
-
-def _moved(levels: Column, size: int) -> Column:
-    """Flip, zoom, turn, shift and brighten a square; what comes into view mirrors its edges."""
-    edge, margin = size - 1.0, float(size // 2)
-    centre, angle = edge / 2, F.radians("rotation_degrees")
-    cos, sin = F.cos(angle) / F.col("zoom"), F.sin(angle) / F.col("zoom")
-
-    def mirrored(at: Column) -> Column:
-        near = F.least(F.greatest(at, F.lit(-margin)), F.lit(max(edge + margin - 1, 0.0)))
-        return edge - F.abs(edge - F.abs(near))
-
-    def between_pixels(at: Column, level: Callable[[Column], Column]) -> Column:
-        before = at.cast("int")
-        share = at - before
-        return level(before) * (1.0 - share) + level(F.least(before + 1, F.lit(size - 1))) * share
-
-    def level_at(point: Column) -> Column:
-        def in_row(row: Column) -> Column:
-            return between_pixels(point["x"], lambda column: levels[row * size + column])
-
-        return (between_pixels(point["y"], in_row) + F.col("brightness")).cast("float")
-
-    def sources(ray: Column) -> Column:
-        def source(column: Column) -> Column:
-            x, y = (mirrored(ray[axis] + column * ray[f"step_{axis}"]) for axis in "xy")
-            x = F.when(F.col("flipped"), edge - x).otherwise(x)
-            return F.struct(x.alias("x"), y.alias("y"))
-
-        return _each(size, source)
-
-    def line(row: Column) -> Column:
-        x, y = -centre - size * F.col("shift_x"), row - centre - size * F.col("shift_y")
-        ray = F.struct(
-            (centre + x * cos + y * sin).alias("x"),
-            (centre + y * cos - x * sin).alias("y"),
-            cos.alias("step_x"),
-            (-sin).alias("step_y"),
-        )
-        return F.transform(_let(ray, sources), level_at)
-
-    return F.flatten(_each(size, line))
+    ``as_bytes`` rounds the ``levels`` to a binary of 0 to 255, which is far cheaper to pass on.
+    """
+    side, angle = F.lit(size), F.radians("rotation_degrees")
+    turn = F.cos(angle) / F.col("zoom"), F.sin(angle) / F.col("zoom")
+    amounts = (F.col(name).cast("double") for name in ("shift_x", "shift_y", "brightness"))
+    change = side, F.col("flipped"), *turn, *amounts
+    picture = F.struct("levels", "width", "height")
+    levels = resample(pictures.sparkSession, picture, change, as_bytes)
+    return pictures.withColumns({"levels": levels, "width": side, "height": side})

@@ -41,12 +41,17 @@ def decoded(files: DataFrame) -> DataFrame:
     return rows.withColumn("fault", fault).drop("content", "intact")
 
 
+def quarantine(pictures: DataFrame, output_dir: str) -> None:
+    """Write the paths and reasons of the rows with a ``fault`` to ``quarantine``."""
+    refused = pictures.dropna(subset="fault").select("path", F.col("fault").alias("reason"))
+    write_table(refused.distinct(), output_dir, "quarantine")
+
+
 def without_faulty(pictures: DataFrame, output_dir: str) -> DataFrame:
-    """The rows without a ``fault``. The others' paths and reasons go to ``quarantine``."""
-    pictures, fault = materialize(pictures), F.col("fault")
-    refused = pictures.where(fault.isNotNull()).select("path", fault.alias("reason")).distinct()
-    write_table(refused, output_dir, "quarantine")
-    return pictures.where(fault.isNull()).drop("fault")
+    """The rows without a ``fault``, computed once. The others are quarantined."""
+    pictures = materialize(pictures)
+    quarantine(pictures, output_dir)
+    return pictures.where(F.isnull("fault")).drop("fault")
 
 
 def map_pictures(

@@ -1,8 +1,9 @@
-"""Decoding a column of pictures in the JVM, and encoding one picture as PNG.
+"""Decoding and resampling a column of pictures in the JVM, and encoding one picture as PNG.
 
 Spark's image source decodes only whole files, not a binary column. ``GreyLevels.java`` offers the
-same JDK codecs as a SQL function. It is compiled on first use by the compiler that comes with
-Spark, so the library needs no build step.
+same JDK codecs as a SQL function. ``VariedLevels.java`` resamples, for which array expressions are
+too slow: Spark interprets them pixel by pixel. Both are compiled on first use by the compiler that
+comes with Spark, so the library needs no build step.
 """
 
 import io
@@ -10,6 +11,7 @@ import struct
 import threading
 import zipfile
 import zlib
+from collections.abc import Sequence
 from importlib import resources
 
 import numpy as np
@@ -32,16 +34,27 @@ _REGISTERING = threading.Lock()
 
 def decode_grey(spark: SparkSession, content: ColumnOrName) -> Column:
     """``width``, ``height`` and grey ``levels`` from 0 to 1, row by row; or else the ``fault``."""
-    with _REGISTERING:
-        if not spark.catalog.functionExists(DECODER):
-            _register_decoder(spark)
-    return F.call_function(DECODER, column(content))
+    return _call(spark, DECODER, "GreyLevels", PICTURE, column(content))
+
+
+def resample(
+    spark: SparkSession, picture: Column, change: Sequence[Column], as_bytes: bool
+) -> Column:
+    """The levels of a changed square, from the values that ``VariedLevels.java`` describes."""
+    name, returned = ("bytes", "binary") if as_bytes else ("levels", "array<float>")
+    inputs = picture, F.struct(*change, F.lit(as_bytes))
+    return _call(spark, f"riskloom_varied_{name}", "VariedLevels", returned, *inputs)
 
 
 def encode_png(pixels: np.ndarray) -> bytes:
     """An 8-bit PNG of levels from 0 to 1: grey for two dimensions, RGB for three."""
+    return pack_png(np.rint(np.clip(pixels, 0, 1) * 255).astype(np.uint8))
+
+
+def pack_png(pixels: np.ndarray) -> bytes:
+    """``encode_png`` for levels that are bytes already."""
     height, width = pixels.shape[:2]
-    rows = np.rint(np.clip(pixels, 0, 1) * 255).astype(np.uint8).reshape(height, -1)
+    rows = pixels.reshape(height, -1)
     chunks = {
         b"IHDR": struct.pack(">IIBBBBB", width, height, 8, 2 * (pixels.ndim - 2), 0, 0, 0),
         b"IDAT": zlib.compress(np.pad(rows, ((0, 0), (1, 0))).tobytes(), level=1),
@@ -53,16 +66,23 @@ def encode_png(pixels: np.ndarray) -> bytes:
     )
 
 
-def _register_decoder(spark: SparkSession) -> None:
-    """Compile the decoder, and hand it to the executors as a jar in the shared folder."""
+def _call(spark: SparkSession, name: str, source: str, returned: str, *inputs: Column) -> Column:
+    with _REGISTERING:
+        if not spark.catalog.functionExists(name):
+            _register(spark, name, source, returned)
+    return F.call_function(name, *inputs)
+
+
+def _register(spark: SparkSession, name: str, source: str, returned: str) -> None:
+    """Compile a Java function, and hand it to the executors as a jar in the shared folder."""
     compiler = spark._jvm.org.codehaus.janino.SimpleCompiler()
-    compiler.cook(resources.files(__package__).joinpath("GreyLevels.java").read_text())
-    jar, path = io.BytesIO(), f"{run_folder(spark, 'picture-decoder')}.jar"
+    compiler.cook(resources.files(__package__).joinpath(f"{source}.java").read_text())
+    jar, path = io.BytesIO(), f"{run_folder(spark, name)}.jar"
     with zipfile.ZipFile(jar, "w") as archive:
-        for name, code in compiler.getBytecodes().items():
-            archive.writestr(f"{name.replace('.', '/')}.class", code)
+        for compiled, code in compiler.getBytecodes().items():
+            archive.writestr(f"{compiled.replace('.', '/')}.class", code)
     files.write_bytes(spark, path, jar.getvalue())
     spark.sql(f'ADD JAR "{files.qualified(spark, path)}"')
-    decoder = compiler.getClassLoader().loadClass("riskloom.GreyLevels").newInstance()
-    returned = spark._jvm.org.apache.spark.sql.types.DataType.fromDDL(PICTURE)
-    spark._jsparkSession.udf().register(DECODER, decoder, returned)
+    function = compiler.getClassLoader().loadClass(f"riskloom.{source}").newInstance()
+    kind = spark._jvm.org.apache.spark.sql.types.DataType.fromDDL(returned)
+    spark._jsparkSession.udf().register(name, function, kind)

@@ -287,3 +287,17 @@ def test_heat_maps_point_at_the_opacity_and_bad_uploads_are_set_aside(spark, tmp
     assert classifier.predict(files, tmp_path, tmp_path).count() == len(scans)
     reasons = stored(tmp_path / "quarantine").sort_values("path").reason
     assert reasons.tolist() == ["bad_type", "corrupt", "undecodable", "too_large"]
+
+
+def test_varied_pictures_are_neither_interpreted_nor_stored(spark, tmp_path):
+    # The second file is made up for the test: it ends after its signature.
+    contents = {"train/NORMAL/a.png": encode_png(gradient()), "train/NORMAL/b.png": PNG_START}
+    unchanged = augmentation.Variation(0.0, 0.0, 0.0, 0.0)
+    varied = augmentation.augment(files_of(spark, contents), str(tmp_path), 30, 1, unchanged)
+    plan = plan_of(varied, "formatted")
+    assert "riskloom_varied_bytes" in plan and "lambdafunction" not in plan
+    [row] = varied.collect()
+    [picture] = decode_all(spark, bytes(row.content))
+    expected = pixels.resize(gradient(), 30)[:, :: -1 if row.flipped else 1]
+    assert picture == pytest.approx(expected, abs=0.51 / 255)
+    assert stored(tmp_path / "quarantine").path.tolist() == ["train/NORMAL/b.png"]
