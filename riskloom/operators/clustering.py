@@ -1,61 +1,69 @@
 """K-means with restarts, and the silhouette by plain Euclidean distance.
 
-MLlib fits every restart on all rows. Its own silhouette uses squared distances, so that is
-estimated here, on a grid whose width does not depend on the number of rows. Every function takes a
-table whose columns are all coordinates, in units of about one standard deviation.
+All restarts and cluster counts share their passes over all rows, where MLlib would make its own for
+each. Its silhouette uses squared distances, so that is estimated here, on a grid whose width does
+not depend on the number of rows. Every function takes a table whose columns are all coordinates, in
+units of about one standard deviation.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark import RDD
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import add_all, ratio_or_zero
-from riskloom.operators.arrays import as_lists, as_matrix
-from riskloom.session import cached, concurrently, materialize, shuffle_partitions
+from riskloom.operators.arrays import MOST_COLLECTED, as_lists, as_matrix, held_blocks
+from riskloom.session import materialize, shuffle_partitions
 
 RESTARTS = 8
 MAX_ITERATIONS = 100
 
+# Starting centres are found by k-means||: some passes each draw about so many candidates from all
+# rows. Every restart begins with the best of a few clusterings of those, weighted by their rows.
+DRAWS, CANDIDATES_PER_DRAW = 3, 64
+TRIES_PER_RESTART = 3
+
 # A run has settled when no centre moves further than this in an iteration.
 SETTLED_WITHIN = 0.004
 
 # Every iteration is a job over all partitions, so very small ones only add scheduling time.
-ROWS_PER_TASK = 250_000
+LEAST_TASK_ROWS, MOST_TASK_ROWS = 20_000, 250_000
+
+# A block's distances to the centres of one restart fit a processor's cache.
+BLOCK_ROWS = 8192
 
 # Cells of this width keep the silhouette within about 0.01 of its true value.
 CELL_WIDTH = 0.5
 CELLS_PER_TILE = 1024
 
+# Points as columns with a last coordinate of 1, their weights, and their random lots.
+Block = tuple[np.ndarray, np.ndarray, np.ndarray | None]
+
 
 def k_means(points: DataFrame, counts: Sequence[int], seed: int) -> list[np.ndarray]:
     """For each cluster count, the centres of the restart with the least inertia, in order.
 
-    MLlib draws its starting centres per partition, so the layout is fixed by the coordinates.
-    Equal rows become one weighted point, which keeps that layout even.
+    Equal rows become one weighted point, whose coordinates fix its draws and its task.
     """
     if not (size := points.count()):
         raise ValueError("clustering needs at least one row")
-    axes = points.columns
-    laid_out = points.groupBy(*axes).count().repartition(size // ROWS_PER_TASK + 1, *axes)
-    features = array_to_vector(F.array(*axes)).alias("features")
-    search = KMeans(weightCol="count", tol=SETTLED_WITHIN, maxIter=MAX_ITERATIONS)
-
-    def restart(rows: DataFrame, k: int, number: int) -> tuple[float, list]:
-        run = search.fit(rows, {search.k: k, search.seed: seed + number})
-        centres = sorted(centre.tolist() for centre in run.clusterCenters())
-        # With fewer distinct points than clusters, the spare centres repeat the last.
-        return run.summary.trainingCost, centres + centres[-1:] * (k - len(centres))
-
-    with cached(laid_out.sortWithinPartitions(*axes).select(features, "count")) as rows:
-        runs = [partial(restart, rows, k, number) for k in counts for number in range(RESTARTS)]
-        runs = concurrently(points.sparkSession, runs)
-    return [np.array(min(runs[at : at + RESTARTS])[1]) for at in range(0, len(runs), RESTARTS)]
+    axes, cores = points.columns, points.sparkSession.sparkContext.defaultParallelism
+    tasks = min(size // LEAST_TASK_ROWS + 1, max(cores, size // MOST_TASK_ROWS + 1))
+    laid_out = points.groupBy(*axes).count().repartition(tasks, *axes).sortWithinPartitions(*axes)
+    lot = F.xxhash64(F.lit(seed), *axes).alias("lot")
+    rows = laid_out.select(F.array(*axes, F.lit(1.0)).alias("point"), "count", lot)
+    with held_blocks(rows, _block, BLOCK_ROWS) as blocks:
+        random = np.random.default_rng(seed % 2**64)
+        candidates = _candidates(blocks, max(counts), random)
+        starts = [_start(candidates, k, random) for k in counts for _ in range(RESTARTS)]
+        runs = _settled(partial(_summed, blocks), starts)
+    best = (min(runs[at : at + RESTARTS])[1] for at in range(0, len(runs), RESTARTS))
+    # With fewer distinct points than clusters, the spare centres repeat the last.
+    return [np.array(found + found[-1:] * (k - len(found))) for k, found in zip(counts, best)]
 
 
 def nearest_centre(coordinates: Sequence[str], centres: Sequence[Sequence[float]]) -> Column:
@@ -107,6 +115,99 @@ def evaluate(points: DataFrame, clusterings: Sequence[np.ndarray]) -> DataFrame:
     )
 
 
+def _block(table: pa.Table) -> Block:
+    weights, lots = table["count"].to_numpy(), table["lot"].to_numpy()
+    return as_matrix(table["point"]).T.copy(), weights.astype(float), lots.astype(np.uint64)
+
+
+def _candidates(blocks: RDD, most: int, random: np.random.Generator) -> Block:
+    """The means and weights of the rows around points drawn by their distance from earlier ones."""
+
+    def drawn(block: Block, found: np.ndarray, rate: float, scramble: int) -> np.ndarray:
+        points, _, lots = block
+        return points[:-1, lots * np.uint64(scramble) / 2.0**64 < rate * _gaps(block, found)].T
+
+    found = blocks.map(lambda block: block[0][:-1, 0].tolist()).min()
+    found, wanted = np.array([found]), max(CANDIDATES_PER_DRAW, 2 * most)
+    for draws in range(1, MAX_ITERATIONS):
+        if not (cost := blocks.map(partial(_gaps, centres=found)).map(np.sum).sum()):
+            break
+        chances = {"rate": wanted / cost, "scramble": int(random.integers(2**63)) | 1}
+        before, added = len(found), blocks.flatMap(partial(drawn, found=found, **chances)).collect()
+        found = np.unique([*found, *added], axis=0)
+        if len(found) == before or (draws >= DRAWS and len(found) >= most):
+            break
+    sums = _summed(blocks, [found])[:, :-1]
+    sums = sums[sums[:, -1] > 0].T
+    return sums / sums[-1], sums[-1], None
+
+
+def _start(candidates: Block, k: int, random: np.random.Generator) -> np.ndarray:
+    """Up to ``k`` centres of the candidates, by k-means++."""
+    points, weights, _ = candidates
+
+    def spread_out() -> np.ndarray:
+        centres, chances = [], weights
+        while len(centres) < min(k, len(weights)) and chances.any():
+            centres.append(random.choice(points[:-1].T, p=chances / chances.sum()))
+            chances = _gaps(candidates, np.array(centres))
+        return np.array(centres)
+
+    tries = [spread_out() for _ in range(TRIES_PER_RESTART)]
+    return np.array(min(_settled(partial(_cluster_sums, candidates), tries))[1])
+
+
+def _settled(
+    sums_for: Callable[[list[np.ndarray]], np.ndarray], starts: Sequence[np.ndarray]
+) -> list[tuple[float, list]]:
+    """Each run's inertia and sorted centres. One pass moves the centres of all unsettled runs."""
+    moving, runs = dict(enumerate(starts)), {}
+    for _ in range(MAX_ITERATIONS):
+        sums = sums_for(list(moving.values()))
+        ends = np.cumsum([len(centres) for centres in moving.values()])
+        for (run, before), own in zip(list(moving.items()), np.split(sums, ends)):
+            totals, weights, inertia = own[:, :-2], own[:, -2:-1], own[:, -1].sum()
+            inertia += np.sum(before * (weights * before - 2 * totals))
+            moving[run] = np.divide(totals, weights, out=before.copy(), where=weights > 0)
+            runs[run] = float(inertia), sorted(moving[run].tolist())
+            if np.linalg.norm(moving[run] - before, axis=1).max() <= SETTLED_WITHIN:
+                del moving[run]
+        if not moving:
+            break
+    return list(runs.values())
+
+
+def _summed(blocks: RDD, runs: Sequence[np.ndarray]) -> np.ndarray:
+    depth = 1 if blocks.getNumPartitions() <= MOST_COLLECTED else 2
+    return blocks.map(partial(_cluster_sums, runs=runs)).treeReduce(np.add, depth)
+
+
+def _cluster_sums(block: Block, runs: Sequence[np.ndarray]) -> np.ndarray:
+    """Per centre, weighted sums of its nearest points' coordinates, ones and squared lengths."""
+    (points, weights, _), sums = block, []
+    terms = (np.vstack([points, (points[:-1] ** 2).sum(axis=0)]) * weights).T
+    for centres in runs:
+        nearness = _nearness(points, centres)
+        members, free = nearness == nearness.max(axis=0), np.ones(len(weights), bool)
+        for own in members:
+            own &= free
+            free ^= own
+        sums.append(members.astype(float) @ terms)
+    return np.vstack(sums)
+
+
+def _gaps(block: Block, centres: np.ndarray) -> np.ndarray:
+    """Each point's weight times its squared distance from the nearest centre."""
+    points, weights, _ = block
+    squares = (points[:-1] ** 2).sum(axis=0) - 2 * _nearness(points, centres).max(axis=0)
+    return weights * np.maximum(squares, 0)
+
+
+def _nearness(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Per centre and point, half of the point's squared length less their squared distance."""
+    return np.column_stack([centres, (centres**2).sum(axis=1) / -2]) @ points
+
+
 def _cells(points: DataFrame, clusterings: Sequence[np.ndarray]) -> DataFrame:
     axes = points.columns
 

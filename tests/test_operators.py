@@ -16,6 +16,7 @@ from riskloom.operators.running import running_totals
 from riskloom.operators.sampling import random_sample, stratified_split
 from riskloom.operators.stability import Baseline
 from riskloom.session import small_table
+from tests.counting import at_most_jobs
 from tests.support import assert_same_rows, pairwise_auc, rows_of, true_silhouette
 
 
@@ -210,3 +211,12 @@ def test_k_means_finds_blobs_and_their_silhouette_at_any_size(spark, scale):
         assert silhouette == pytest.approx(
             true_silhouette(points, squares.argmin(axis=1)), abs=0.015
         )
+
+
+def test_cluster_counts_and_restarts_share_their_passes(spark):
+    corners = [[0.0, 0.0], [0.0, 1.0], [9.0, 0.0]]
+    table = small_table(spark, corners * 20, "x double, y double")
+    with at_most_jobs(spark, 30):
+        two, three, four = clustering.k_means(table, [2, 3, 4], seed=1)
+    assert two.tolist() == [[0.0, 0.5], [9.0, 0.0]]
+    assert three.tolist() == corners and four.tolist() == [*corners, corners[-1]]
