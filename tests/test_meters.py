@@ -15,6 +15,7 @@ from riskloom.session import small_table
 from riskloom.sources.schemas import METER_READINGS
 from riskloom.sources.tables import read_table
 from tests.support import START, assert_same_rows, logged, rows_of, run_sql, series_of, stored
+from tests.test_plans import final_plan_of
 
 
 def lines_at(spark, values: dict[int, str]):
@@ -218,3 +219,14 @@ def test_served_forecasts_stay_within_each_meters_last_week(spark, sample_dir, t
     large = series_of(spark, **{f"meter_{place}": week for place, week in enumerate(weeks)})
     for row, week in zip(rows_of(forecasting.serve_forecasts(large, tmp_path, tmp_path)), weeks):
         assert row[2] == "ok" and min(week) < np.mean(row[3]) < max(week)
+
+
+def test_the_grid_shuffles_its_lines_once_at_any_block_length(spark, monkeypatch):
+    monkeypatch.setattr(interpolation, "BLOCK_STEPS", 7)
+    lines = lines_at(spark, {0: "0", 20: "?", 100: "100"})
+    grid = cleaning.minute_grid(lines.union(lines))
+    shuffles = [line for line in final_plan_of(grid).splitlines() if "ENSURE_REQUIREMENTS" in line]
+    assert not [line for line in shuffles if any(by in line for by in ("read_at", "step", "block"))]
+    rows = sorted(grid.collect())
+    assert [row.voltage for row in rows] == pytest.approx([*range(61), *[None] * 39, 100])
+    assert sum(row.readings for row in rows) == 3
