@@ -33,6 +33,10 @@ def following_days(
 def latest_in_force(
     events: DataFrame, key: str, event_day: str, on_day: str, days: int, ties: Sequence[Column]
 ) -> DataFrame:
-    """Per key and date ``on_day``, the latest event of that date or of the ``days`` before it."""
+    """Per key and date ``on_day``, the latest event of that date or of the ``days`` before it.
+
+    The result is marked to be joined by sorting. Spark would judge its size by the events' files,
+    and broadcast a table that is many times as large in memory.
+    """
     reach = events.withColumn(on_day, each_day(event_day, 0, days))
-    return first_per_key(reach, [key, on_day], [F.desc(event_day), *ties])
+    return first_per_key(reach, [key, on_day], [F.desc(event_day), *ties]).hint("merge")

@@ -8,7 +8,7 @@ import pytest
 from riskloom.cli import named_queries
 from riskloom.operators import skew
 from riskloom.plans.meters import cleaning
-from riskloom.plans.recovery import performance
+from riskloom.plans.recovery import matching, performance
 from riskloom.session import setting
 from riskloom.sources.tables import read_table
 
@@ -88,3 +88,10 @@ def test_the_whole_cleaning_job_reads_its_lines_once(spark, tiny_dir, tmp_path,
     monkeypatch.setattr(cleaning, "read_lines", lambda *_: lines.mapInArrow(counted, lines.schema))
     cleaning.clean_feed(spark, "lines", tmp_path)
     assert read.value == lines.count()
+
+
+def test_the_contacts_in_force_are_never_broadcast(spark, odd_dir):
+    earners = matching.credited_contacts(read_table(spark, odd_dir, "collection_contacts"))
+    payments = read_table(spark, odd_dir, "loan_payments")
+    plan = final_plan_of(skew.lookup(payments, earners, ["loan_id", "paid_on"], "left"))
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
