@@ -10,6 +10,9 @@ from pyspark.sql.types import StructType
 from riskloom.session import small_table
 from riskloom.sources import files
 
+# Spark cannot divide what one task sends for one key, so a partition's new rows go in many lots.
+LOTS_PER_PARTITION = 64
+
 
 def replace_partitions(rows: DataFrame, path: str, *partitions: str) -> None:
     """Replace the partitions that have rows, and no others. Large ones are written in parallel."""
@@ -56,8 +59,10 @@ class PartitionedTable:
         rows.select(columns).write.mode("overwrite").parquet(self._folder(partition))
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows in new files, leaving the stored ones as they are."""
-        filed = rows.select(self.schema.names).hint("rebalance", self.partition)
+        """Add rows in new files, leaving the stored ones as they are. Small lots share a file."""
+        lot = F.pmod(F.xxhash64(*self.schema.names), F.lit(LOTS_PER_PARTITION))
+        filed = rows.select(*self.schema.names, lot.alias("_lot"))
+        filed = filed.hint("rebalance", self.partition, "_lot").drop("_lot")
         filed.write.partitionBy(self.partition).mode("append").parquet(self.path)
 
     def upsert(self, changes: DataFrame, key: Sequence[str], touched: Collection) -> None:

@@ -12,7 +12,7 @@ from riskloom.plans.crm import queries as crm
 from riskloom.plans.crm.marts import build_marts
 from riskloom.plans.ledger.store import FACTS, LedgerStore
 from riskloom.plans.meters.lines import read_lines
-from riskloom.session import run_folder, shared_folder
+from riskloom.session import run_folder, setting, shared_folder
 from riskloom.sources import partitioned
 from riskloom.sources.extracts import read_extract
 from riskloom.sources.run_log import log_run, read_run_log
@@ -212,3 +212,13 @@ def test_a_stop_while_a_month_is_replaced_loses_nothing(spark, tmp_path, monkeyp
     assert store.read("loan_payments").count() == 0
     deliver(store, (2, 1, date(2025, 1, 6), 20))
     assert rows_of(store.read("loan_payments").select("payment_id")) == [(1,), (2,)]
+
+
+def test_what_one_task_appends_to_one_partition_is_written_by_many(spark, tmp_path):
+    rows = spark.range(0, 50_000, 1, 1).selectExpr("xxhash64(id) AS value", "id div 1000000 AS day")
+    table = partitioned.PartitionedTable(spark, str(tmp_path / "table"), rows.schema, "day")
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k"):
+        with setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k"):
+            table.append(rows)
+    sizes = [size for _, size in table.read().groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 50_000 and max(sizes) < 15_000
