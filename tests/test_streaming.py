@@ -15,6 +15,7 @@ from riskloom.plans.credit_models.scoring import Scorer, train_logistic_model
 from riskloom.plans.crm.cleaning import CALL_KEY, clean_calls
 from riskloom.plans.policy import AS_OF, SCORE_DEVELOPMENT_END
 from riskloom.plans.scores.monitoring import development_baseline
+from riskloom.session import setting, small_table
 from riskloom.sources.schemas import TABLES
 from riskloom.sources.tables import read_table, table_path
 from riskloom.streaming import queries, sql
@@ -190,3 +191,14 @@ def test_calls_without_a_time_are_spread_over_partitions(spark, tmp_path):
     feed = read_feed(spark, tmp_path / "calls.parquet", TABLES["crm_contacts"])
     assert CleanCalls(spark, tmp_path / "job", days_per_partition=7).catch_up(feed).count() == 40
     assert stored(tmp_path / "job" / "calls").span.value_counts().max() <= 5
+
+
+def test_the_lines_and_windows_of_one_span_are_shared_among_tasks(spark, tmp_path):
+    lines = [(1, "1/3/2024", f"{hour:02}:00:00", *["2"] * 7) for hour in range(24)]
+    job = TrailingDays(spark, str(tmp_path), 91)
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        job.process(small_table(spark, lines, TABLES["meter_readings"]), 0)
+    for name in "lines", "trailing_days":
+        spans = (tmp_path / name).glob("span=*")
+        assert max(len(list(span.glob("*.parquet"))) for span in spans) > 1
+    assert stored(tmp_path / "trailing_days").readings.sum() == 24 * 24
