@@ -3,13 +3,13 @@
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions import credit
 from riskloom.functions.numbers import array_sum, clip, sigmoid
 from riskloom.operators.logistic import LogisticModel
+from riskloom.operators.trees import BoostedTrees
 from riskloom.plans.applicants.features import (
     LABEL,
     MODEL_FEATURES,
@@ -130,7 +130,7 @@ def score_portfolio(
     """
     preparation = load_state(spark, Preparation, model_dir, boosting.BOOSTED_PREPARATION)
     calibration = load_state(spark, boosting.Calibration, model_dir, boosting.BOOSTED_CALIBRATION)
-    trees = GBTClassificationModel.load(inside(model_dir, boosting.BOOSTED_TREES))
+    trees = BoostedTrees.load(spark, inside(model_dir, boosting.BOOSTED_TREES))
     rows = boosting.with_features(preparation.apply(read_applications(spark, input_path)))
     rows = with_verdict(boosting.with_log_odds(rows, trees, "raw"), calibration.probability("raw"))
     verdict = sigmoid("raw").alias("raw_pd"), "pd", "score", "risk_segment", "decision"
