@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.dates import SECONDS_PER_HOUR, utc_date
+from riskloom.operators.reshape import stack
+from riskloom.operators.skew import HeavyGroups
+from riskloom.plans.meters.cleaning import LINES_PER_TASK
 from riskloom.plans.meters.lines import MEASURES, POWER, clock_hour, means_by, sifted
 from riskloom.plans.meters.series import DAY
 from riskloom.session import concurrently
@@ -53,8 +56,8 @@ class HourlyMeans(StreamJob):
                 ],
             )
         nearby = self.lines.on(days).select("*", clock_hour())
-        changed = affected(nearby, nearby, HOUR, batch_id).select(PARSED_LINES.names)
-        hours = means_by(changed, clock_hour(), power_readings=F.count(POWER))
+        changed = affected(nearby, nearby, HOUR, batch_id).select(*PARSED_LINES.names, "hour_start")
+        hours = _means_by_hour(changed, nearby.count(), HeavyGroups.find(nearby, HOUR))
         self.hourly.append(hours.withColumn(SPAN, self.spans.of(utc_date("hour_start"))), batch_id)
         return days
 
@@ -94,3 +97,15 @@ class TrailingDays(HourlyMeans):
 
     def result(self) -> DataFrame:
         return self.windows.read().select(TRAILING_DAYS.names)
+
+
+def _means_by_hour(lines: DataFrame, most_lines: int, heavy: HeavyGroups) -> DataFrame:
+    """Hourly means from one shuffle, in which more lines make more tasks rather than larger ones.
+
+    Hours too ``heavy`` for one task, as of a meter whose clock is stuck, are added up in parts.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    tasks = cores * (most_lines // (cores * LINES_PER_TASK) + 1)
+    light, *others = heavy.split(lines) if heavy else [lines]
+    parts, hour = [light.repartition(tasks, *HOUR), *others], F.col("hour_start")
+    return stack(*(means_by(part, hour, power_readings=F.count(POWER)) for part in parts))

@@ -18,12 +18,13 @@ from riskloom.plans.scores.monitoring import development_baseline
 from riskloom.session import setting, small_table
 from riskloom.sources.schemas import TABLES
 from riskloom.sources.tables import read_table, table_path
-from riskloom.streaming import queries, sql
+from riskloom.streaming import meters, queries, sql
 from riskloom.streaming.calls import CleanCalls
 from riskloom.streaming.collections import PaymentCredits, PromiseOutcomes
 from riskloom.streaming.feeds import read_feed
 from riskloom.streaming.meters import HourlyMeans, TrailingDays
 from riskloom.streaming.scores import ApplicantScoring, ScoreDrift, application_feed
+from tests.counting import stage_widths
 from tests.support import arrow_table, assert_same_rows, rows_of, run_sql, stored
 
 LEDGER = "collection_contacts", "loan_payments"
@@ -202,3 +203,22 @@ def test_the_lines_and_windows_of_one_span_are_shared_among_tasks(spark, tmp_pat
         spans = (tmp_path / name).glob("span=*")
         assert max(len(list(span.glob("*.parquet"))) for span in spans) > 1
     assert stored(tmp_path / "trailing_days").readings.sum() == 24 * 24
+
+
+def test_more_meter_lines_make_more_tasks_not_larger_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(meters, "LINES_PER_TASK", 5)
+    size = 10 * max(spark.sparkContext.defaultParallelism, 16)
+    lines = [(meter, "1/3/2024", "10:00:00", *["2"] * 7) for meter in range(size)]
+    job = TrailingDays(spark, str(tmp_path), 91)
+    with stage_widths(spark) as widths:
+        job.process(small_table(spark, lines, TABLES["meter_readings"]), 0)
+    assert max(widths) >= size / 5
+    assert stored(tmp_path / "trailing_days").readings.tolist() == [1] * 24 * size
+
+
+def test_an_hour_too_heavy_for_one_task_keeps_its_mean(spark, tmp_path, every_group_is_heavy):
+    powers = [(1, power) for power in "1233345"] + [(2, "7"), (2, "7")]
+    lines = [(meter, "1/3/2024", "10:00:00", *[power] * 7) for meter, power in powers]
+    job = TrailingDays(spark, str(tmp_path), 91)
+    job.process(small_table(spark, lines, TABLES["meter_readings"]), 0)
+    assert rows_of(job.result().drop("window_end")) == [(1, 5, 3.0)] * 24 + [(2, 1, 7.0)] * 24
