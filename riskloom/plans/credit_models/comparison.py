@@ -11,6 +11,7 @@ from riskloom.functions.numbers import add_all
 from riskloom.operators import ranking
 from riskloom.operators.reshape import stack
 from riskloom.operators.sampling import stratified_split
+from riskloom.operators.trees import log_odds_by_group
 from riskloom.plans.applicants.features import FEATURES, LABEL, Preparation, read_applications
 from riskloom.plans.credit_models import boosting
 from riskloom.plans.credit_models.boosting import FOLDS, Calibration, TreeSettings
@@ -89,11 +90,11 @@ def _boosted_probabilities(
     seen = boosting.out_of_fold(rows, models)
     fits = [partial(Calibration.fit, seen, name) for name in WEIGHTINGS]
 
-    unseen = boosting.with_features(test).select("applicant_id", "features")
-    for (name, fold), model in models.items():
-        unseen = boosting.with_log_odds(unseen, model, f"{name}_{fold}")
+    log_odds = log_odds_by_group({0: list(models.values())}, F.lit(0), boosting.tree_inputs())
+    unseen = test.select("applicant_id", log_odds.alias("log_odds"))
+    by_model = {key: F.col("log_odds")[place] for place, key in enumerate(models)}
     for name, calibration in zip(WEIGHTINGS, concurrently(train.sparkSession, fits)):
-        votes = (calibration.probability(f"{name}_{fold}") for fold in FOLDS)
+        votes = (calibration.probability(by_model[name, fold]) for fold in FOLDS)
         unseen = unseen.withColumn(name, add_all(votes) / len(FOLDS))
         seen = seen.withColumn(name, calibration.probability(name))
     return stack(*(each.select("applicant_id", *WEIGHTINGS) for each in (seen, unseen)))
