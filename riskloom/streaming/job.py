@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from riskloom.functions.numbers import ColumnOrName, column
 from riskloom.operators.dedup import first_per_key
-from riskloom.operators.skew import lookup
+from riskloom.operators.skew import HeavyGroups, lookup
 from riskloom.session import concurrently
 from riskloom.sources import files
 from riskloom.sources.partitioned import PartitionedTable
@@ -97,6 +97,10 @@ class Journal:
         rows = self.table.stored.read(self.spans.covering(days))
         return rows.withColumn("_day", self.day).where(f"_day IN ({listed})").drop("_day")
 
+    def before(self, batch_id: int, days: Collection[date]) -> DataFrame:
+        """``on`` for earlier batches only. Parquet's statistics skip the files of the others."""
+        return self.on(days if batch_id else ()).where(F.col(BATCH) < batch_id)
+
 
 class StreamJob(ABC):
     """A streaming job whose progress, journals and results all lie in one folder.
@@ -174,8 +178,18 @@ def nearby_days(days: Iterable[date], before: int = 0, after: int = 0) -> set[da
     return {date.fromordinal(number) for number in reached if 1 <= number <= date.max.toordinal()}
 
 
-def affected(rows: DataFrame, arrivals: DataFrame, key: Sequence[str], batch_id: int) -> DataFrame:
-    """The rows that share their key with one of this batch's journal rows in ``arrivals``."""
+def affected(
+    rows: DataFrame,
+    arrivals: DataFrame,
+    key: Sequence[str],
+    batch_id: int,
+    heavy: HeavyGroups | None = None,
+) -> DataFrame:
+    """The rows that share their key with one of this batch's journal rows in ``arrivals``.
+
+    Passing the ``heavy`` keys of the rows, if they are known, saves a reading of the rows.
+    """
     if batch_id == 0:
         return rows
-    return lookup(rows, arrivals.where(F.col(BATCH) == batch_id).select(*key).distinct(), key)
+    arrived = arrivals.where(F.col(BATCH) == batch_id).select(*key).distinct()
+    return lookup(rows, arrived, key, heavy=heavy)

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.dates import SECONDS_PER_HOUR, utc_date
@@ -16,6 +16,7 @@ from riskloom.sources.schemas import DOUBLE, ID, INSTANT, METER_READINGS, table
 from riskloom.streaming.job import BATCH, SPAN, StreamJob, affected, nearby_days
 
 HOUR = ["meter_id", "hour_start"]
+METER_DAY = ["meter_id", "day"]
 PARSED_LINES = table(
     meter_id=ID, read_at=INSTANT, **dict.fromkeys(MEASURES, DOUBLE), fingerprint=ID
 )
@@ -55,15 +56,34 @@ class HourlyMeans(StreamJob):
                     lambda: self.quarantine.replace(invalid, batch_id),
                 ],
             )
+            most_lines, heavy = self._workload(parsed, days, batch_id)
         nearby = self.lines.on(days).select("*", clock_hour())
-        changed = affected(nearby, nearby, HOUR, batch_id).select(*PARSED_LINES.names, "hour_start")
-        hours = _means_by_hour(changed, nearby.count(), HeavyGroups.find(nearby, HOUR))
+        changed = affected(nearby, nearby, HOUR, batch_id, heavy)
+        hours = _means_by_hour(changed.select(*PARSED_LINES.names, "hour_start"), most_lines, heavy)
         self.hourly.append(hours.withColumn(SPAN, self.spans.of(utc_date("hour_start"))), batch_id)
         return days
 
     def result(self) -> DataFrame:
         return self.hourly.read().select(*HOUR, "readings", *MEASURES)
 
+    def _workload(
+        self, parsed: DataFrame, days: set[date], batch_id: int
+    ) -> tuple[int, HeavyGroups]:
+        """The number of lines on a batch's dates, and the heavy hours among them.
+
+        The batch's own lines are at hand, so only earlier ones are read from the journal. A heavy
+        hour lies in a heavy day of its meter, and days are far fewer, so they are counted first.
+        """
+        lines = stack(self.lines.before(batch_id, days), parsed)
+        keys = lines.select("meter_id", utc_date("read_at").alias("day"), clock_hour())
+        seen = Observation()
+        heavy = HeavyGroups.find(keys.observe(seen, F.count("*").alias("lines")), METER_DAY)
+        if heavy:
+            _, on_heavy_days = heavy.split(keys)
+            heavy = HeavyGroups.find(on_heavy_days, HOUR)
+        # Spark prunes a stage without rows from the plan, and its observation with it.
+        return seen.get["lines"] if days else 0, heavy
+
 
 class TrailingDays(HourlyMeans):
     """Keeps the table ``trailing_days``: each meter's mean power in the 24 hours before every hour.

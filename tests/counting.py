@@ -1,10 +1,11 @@
-"""Counting the Spark jobs that a piece of work starts."""
+"""Counting the Spark jobs that a piece of work starts, and the rows that it reads."""
 
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark import Accumulator
+from pyspark.sql import DataFrame, SparkSession
 
 
 @contextmanager
@@ -31,3 +32,14 @@ def stage_widths(spark: SparkSession) -> Iterator[list[int]]:
     tracker = context.statusTracker()
     for job in map(tracker.getJobInfo, tracker.getJobIdsForGroup(group)):
         widths += [stage.numTasks for stage in map(tracker.getStageInfo, job.stageIds) if stage]
+
+
+def counted(rows: DataFrame, read: Accumulator) -> DataFrame:
+    """The same rows, which add to an accumulator whenever they are read."""
+
+    def counting(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(counting, rows.schema)

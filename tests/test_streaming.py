@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from riskloom.operators import skew
 from riskloom.plans.applicants.features import read_applications, validate
 from riskloom.plans.credit_models.scoring import Scorer, train_logistic_model
 from riskloom.plans.crm.cleaning import CALL_KEY, clean_calls
@@ -22,9 +23,10 @@ from riskloom.streaming import meters, queries, sql
 from riskloom.streaming.calls import CleanCalls
 from riskloom.streaming.collections import PaymentCredits, PromiseOutcomes
 from riskloom.streaming.feeds import read_feed
+from riskloom.streaming.job import Journal
 from riskloom.streaming.meters import HourlyMeans, TrailingDays
 from riskloom.streaming.scores import ApplicantScoring, ScoreDrift, application_feed
-from tests.counting import stage_widths
+from tests.counting import counted, stage_widths
 from tests.support import arrow_table, assert_same_rows, rows_of, run_sql, stored
 
 LEDGER = "collection_contacts", "loan_payments"
@@ -222,3 +224,50 @@ def test_an_hour_too_heavy_for_one_task_keeps_its_mean(spark, tmp_path, every_gr
     job = TrailingDays(spark, str(tmp_path), 91)
     job.process(small_table(spark, lines, TABLES["meter_readings"]), 0)
     assert rows_of(job.result().drop("window_end")) == [(1, 5, 3.0)] * 24 + [(2, 1, 7.0)] * 24
+
+
+def meter_lines(spark, lines):
+    """Lines from tuples of a meter, a date, a time, and one text for all measures."""
+    rows = [(*line[:3], *[line[3]] * 7) for line in lines]
+    return small_table(spark, rows, TABLES["meter_readings"])
+
+
+def test_a_batch_reads_the_journal_only_as_often_as_it_must(spark, tmp_path, monkeypatch):
+    on, read = Journal.on, spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(Journal, "on", lambda journal, days: counted(on(journal, days), read))
+    job, size = HourlyMeans(spark, str(tmp_path)), 100
+    job.process(meter_lines(spark, [(n, "1/3/2024", "10:00:00", "2") for n in range(size)]), 0)
+    assert read.value == size
+    job.process(meter_lines(spark, [(7, "1/3/2024", "10:30:00", "4")]), 1)
+    assert read.value - size <= 3 * (size + 1), "for the workload, the changed hours and the means"
+    means = rows_of(job.result().select("readings", "voltage"))
+    assert means == [(1, 2.0)] * (size - 1) + [(2, 3.0)]
+
+
+def test_an_hour_that_grows_heavy_over_several_batches_is_noticed(spark, tmp_path, monkeypatch):
+    means_by_hour, workloads = meters._means_by_hour, []
+
+    def noting(lines, most_lines, heavy):
+        workloads.append((most_lines, bool(heavy)))
+        return means_by_hour(lines, most_lines, heavy)
+
+    monkeypatch.setattr(skew, "HEAVY_GROUP_ROWS", 3)
+    monkeypatch.setattr(meters, "_means_by_hour", noting)
+    job = HourlyMeans(spark, str(tmp_path))
+    for batch_id, (hour, powers) in enumerate([(10, "123"), (11, "57"), (10, "36")]):
+        lines = [(1, "1/3/2024", f"{hour}:00:00", power) for power in powers]
+        job.process(meter_lines(spark, lines), batch_id)
+    assert workloads == [(3, False), (5, False), (7, True)]
+    assert rows_of(job.result().select("readings", "active_power")) == [(2, 6.0), (4, 3.0)]
+
+
+def test_empty_invalid_and_repeated_batches_change_no_mean(spark, tmp_path):
+    # Made-up lines, some of them corrupted on purpose.
+    valid = [(1, "1/3/2024", "10:00:00", "2"), (1, "1/3/2024", "10:01:00", None)]
+    invalid = [(None, "1/3/2024", "10:00:00", "9"), (1, None, None, "9"), (1, "30/2/2024", "", "9")]
+    job = TrailingDays(spark, str(tmp_path))
+    for batch_id, lines in enumerate([[], valid * 2, invalid * 2, valid]):
+        job.process(meter_lines(spark, lines), batch_id)
+    assert rows_of(HourlyMeans.result(job).select("readings", "active_power")) == [(2, 2.0)]
+    assert rows_of(job.result().drop("window_end")) == [(1, 1, 2.0)] * 24
+    assert_same_rows(job.quarantine.read().drop("batch"), meter_lines(spark, invalid * 2))
