@@ -11,7 +11,6 @@ from riskloom.operators.skew import HeavyGroups
 from riskloom.plans.meters.cleaning import LINES_PER_TASK
 from riskloom.plans.meters.lines import MEASURES, POWER, clock_hour, means_by, sifted
 from riskloom.plans.meters.series import DAY
-from riskloom.session import concurrently
 from riskloom.sources.schemas import DOUBLE, ID, INSTANT, METER_READINGS, table
 from riskloom.streaming.job import BATCH, SPAN, StreamJob, affected, nearby_days
 
@@ -49,13 +48,9 @@ class HourlyMeans(StreamJob):
     def update_hours(self, batch: DataFrame, batch_id: int) -> set[date]:
         """Write new versions of the hours that a batch changes, and return their dates."""
         with sifted(batch) as (parsed, invalid):
-            days, _ = concurrently(
-                self.spark,
-                [
-                    lambda: self.lines.record(parsed, batch_id),
-                    lambda: self.quarantine.replace(invalid, batch_id),
-                ],
-            )
+            # This write fills the cache alone. Jobs beside it would parse the same lines again.
+            self.quarantine.replace(invalid, batch_id)
+            days = self.lines.record(parsed, batch_id)
             most_lines, heavy = self._workload(parsed, days, batch_id)
         nearby = self.lines.on(days).select("*", clock_hour())
         changed = affected(nearby, nearby, HOUR, batch_id, heavy)

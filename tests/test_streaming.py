@@ -271,3 +271,19 @@ def test_empty_invalid_and_repeated_batches_change_no_mean(spark, tmp_path):
     assert rows_of(HourlyMeans.result(job).select("readings", "active_power")) == [(2, 2.0)]
     assert rows_of(job.result().drop("window_end")) == [(1, 1, 2.0)] * 24
     assert_same_rows(job.quarantine.read().drop("batch"), meter_lines(spark, invalid * 2))
+
+
+def test_a_batch_is_parsed_whole_before_several_jobs_read_it(spark, tmp_path, monkeypatch):
+    record, read, read_before = Journal.record, spark.sparkContext.accumulator(0), []
+
+    def noting(journal, rows, batch_id):
+        read_before.append(read.value)
+        return record(journal, rows, batch_id)
+
+    monkeypatch.setattr(Journal, "record", noting)
+    batch = meter_lines(spark, [(meter, "1/3/2024", "10:00:00", "2") for meter in [None, 1, 1, 2]])
+    job = HourlyMeans(spark, str(tmp_path))
+    job.process(counted(batch, read), 0)
+    assert read_before == [read.value] == [4]
+    assert rows_of(job.result().select("meter_id", "readings")) == [(1, 1), (2, 1)]
+    assert job.quarantine.read().count() == 1
