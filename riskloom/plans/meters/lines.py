meter_hourly_load: more lines make more tasks, not larger ones

Symptom: Dropping repeats, averaging minutes and sorting blocks ran at the session's fixed shuffle width, so each task held more as the feed grew, until it spilled.
Evidence: On 6,010,811 lines the scan kept a hash table of its whole split (134 MB), and three stages of 12 tasks held up to 201, 117 and 138 MB.
Fix: Lines are counted as they are checkpointed and dealt by meter and minute, then by block, to as many tasks as their number needs. Repeats and means share one shuffle; the lines of a stuck clock are dealt by content.
Effect: at 1 GB of input CPU 1426 -> 1312 s, shuffle 7.77 -> 4.46 GB, spill 1.65 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 41 -> 33 s, peak JVM execution memory of a task 940 -> 705 MB; at 6 GB of input CPU 6950 -> 6202 s, shuffle 50.36 -> 28.42 GB, spill 13.79 -> 0.00 GB, read 3.61 -> 3.61 GB, longest task 49 -> 44 s, peak JVM execution memory of a task 1074 -> 805 MB; with hot keys, at 1 GB of input CPU 1308 -> 1314 s, shuffle 7.77 -> 4.44 GB, spill 1.67 -> 0.00 GB, read 0.60 -> 0.59 GB, longest task 38 -> 36 s, peak JVM execution memory of a task 940 -> 705 MB.

@@ -3,12 +3,15 @@
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.dates import hour_start
+from riskloom.functions.dates import hour_start, utc_date
 from riskloom.functions.text import parse_day_first_time, parse_number
-from riskloom.session import cached, materialize, spread
+from riskloom.operators.dedup import first_per_key
+from riskloom.operators.reshape import stack
+from riskloom.operators.skew import HeavyGroups
+from riskloom.session import cached, materialize, shuffle_partitions, spread
 from riskloom.sources.extracts import read_extract
 from riskloom.sources.schemas import METER_READINGS
 
@@ -83,20 +86,44 @@ def parse(lines: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
 def sifted(lines: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
     """From one reading of the lines: the valid ones parsed, and the others as they came."""
     with cached(_with_invalid(lines)) as rows:
-        yield rows.where(F.isnull("line")).drop("line"), rows.dropna(subset="line").select("line.*")
+        yield _valid_and_invalid(rows)
 
 
-def sifted_means(lines: DataFrame, time_slot: Column) -> tuple[DataFrame, DataFrame]:
+def sifted_means(
+    lines: DataFrame, time_slot: Column, lines_per_task: int
+) -> tuple[DataFrame, DataFrame, int]:
     """From one reading of the lines: ``means_by`` of the valid ones, and the others as they came.
 
-    Invalid lines pass through the same aggregates as groups of their own, so only means are stored.
+    The lines are counted as they are stored, so that more of them make more tasks rather than
+    larger ones. That number of tasks is returned too, for the work that follows.
     """
-    rows = _with_invalid(lines)
-    slots = rows.groupBy(rows.columns).count().groupBy("meter_id", time_slot, "line")
-    slots = materialize(slots.agg(*_means(MEASURES), F.sum("count").alias("copies")))
-    copies = F.array_repeat("line", F.col("copies").cast("int"))
-    invalid = slots.dropna(subset="line").select(F.inline(copies))
-    return slots.where(F.isnull("line")).drop("line", "copies"), invalid
+    seen, cores = Observation(), lines.sparkSession.sparkContext.defaultParallelism
+    rows = materialize(_with_invalid(lines).observe(seen, F.count("*").alias("lines")))
+    tasks = cores * (seen.get["lines"] // (cores * lines_per_task) + 1)
+    tasks = max(tasks, shuffle_partitions(lines.sparkSession))
+
+    parsed, invalid = _valid_and_invalid(rows)
+    slotted = parsed.select("*", time_slot)
+    slot = slotted.columns[-1]
+    heavy = heavy_slots(slotted, slot)
+    light, *others = heavy.split(slotted) if heavy else [slotted]
+    parts = [light.repartition(tasks, "meter_id", slot)]
+    parts += [_scattered(part, tasks) for part in others]
+    means = (_once(part).groupBy("meter_id", slot).agg(*_means(MEASURES)) for part in parts)
+    return stack(*means), invalid, tasks
+
+
+def heavy_slots(parsed: DataFrame, slot: str) -> HeavyGroups:
+    """The hours or minutes with too many lines for one task, as of a meter whose clock is stuck.
+
+    Each lies in a heavy day of its meter, and days are far fewer, so they are counted first.
+    """
+    dated = parsed.withColumn("day", utc_date("read_at"))
+    heavy_days = HeavyGroups.find(dated, ["meter_id", "day"])
+    if not heavy_days:
+        return HeavyGroups(("meter_id", slot), ())
+    _, on_heavy_days = heavy_days.split(dated)
+    return HeavyGroups.find(on_heavy_days, ["meter_id", slot])
 
 
 def means_by(parsed: DataFrame, *time_slot: Column, **further: Column) -> DataFrame:
@@ -142,5 +169,22 @@ def _with_invalid(lines: DataFrame) -> DataFrame:
     return rows.withColumn("line", F.when(invalid, F.col("line")))
 
 
+def _valid_and_invalid(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return rows.where(F.isnull("line")).drop("line"), rows.dropna(subset="line").select("line.*")
+
+
+def _once(parsed: DataFrame) -> DataFrame:
+    """Dealt-out lines without copies. A sort holds them once; ``distinct`` fills two hash maps."""
+    return first_per_key(parsed, parsed.columns, ["read_at"])
+
+
+def _scattered(parsed: DataFrame, tasks: int) -> DataFrame:
+    """Lines dealt out by their content. Each split sends one copy, so that none floods a task."""
+    content = "meter_id", "read_at", "fingerprint"
+    by_split = parsed.withColumn("split", F.spark_partition_id())
+    thinned = by_split.repartition(tasks, *content, "split").distinct().drop("split")
+    return thinned.repartition(tasks, *content)
+
+
 def _means(measures: Sequence[str]) -> list[Column]:
     return [F.count("read_at").alias("readings"), *(F.avg(name).alias(name) for name in measures)]

@@ -9,13 +9,12 @@ from riskloom.functions.dates import SECONDS_PER_HOUR, utc_date
 from riskloom.operators.reshape import stack
 from riskloom.operators.skew import HeavyGroups
 from riskloom.plans.meters.cleaning import LINES_PER_TASK
-from riskloom.plans.meters.lines import MEASURES, POWER, clock_hour, means_by, sifted
+from riskloom.plans.meters.lines import MEASURES, POWER, clock_hour, heavy_slots, means_by, sifted
 from riskloom.plans.meters.series import DAY
 from riskloom.sources.schemas import DOUBLE, ID, INSTANT, METER_READINGS, table
 from riskloom.streaming.job import BATCH, SPAN, StreamJob, affected, nearby_days
 
 HOUR = ["meter_id", "hour_start"]
-METER_DAY = ["meter_id", "day"]
 PARSED_LINES = table(
     meter_id=ID, read_at=INSTANT, **dict.fromkeys(MEASURES, DOUBLE), fingerprint=ID
 )
@@ -66,16 +65,11 @@ class HourlyMeans(StreamJob):
     ) -> tuple[int, HeavyGroups]:
         """The number of lines on a batch's dates, and the heavy hours among them.
 
-        The batch's own lines are at hand, so only earlier ones are read from the journal. A heavy
-        hour lies in a heavy day of its meter, and days are far fewer, so they are counted first.
+        The batch's own lines are at hand, so only earlier ones are read from the journal.
         """
-        lines = stack(self.lines.before(batch_id, days), parsed)
-        keys = lines.select("meter_id", utc_date("read_at").alias("day"), clock_hour())
-        seen = Observation()
-        heavy = HeavyGroups.find(keys.observe(seen, F.count("*").alias("lines")), METER_DAY)
-        if heavy:
-            _, on_heavy_days = heavy.split(keys)
-            heavy = HeavyGroups.find(on_heavy_days, HOUR)
+        lines, seen = stack(self.lines.before(batch_id, days), parsed), Observation()
+        keys = lines.select("meter_id", "read_at", clock_hour())
+        heavy = heavy_slots(keys.observe(seen, F.count("*").alias("lines")), "hour_start")
         # Spark prunes a stage without rows from the plan, and its observation with it.
         return seen.get["lines"] if days else 0, heavy
 

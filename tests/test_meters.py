@@ -10,11 +10,21 @@ from pyspark.sql import functions as F
 from riskloom.operators import interpolation
 from riskloom.plans.meters import cleaning, forecasting, queries, series, sql
 from riskloom.plans.meters.forecaster import Forecaster, training_stretches
-from riskloom.plans.meters.lines import MEASURES, hourly_means
+from riskloom.plans.meters.lines import MEASURES, clock_hour, hourly_means, sifted_means
 from riskloom.session import small_table
 from riskloom.sources.schemas import METER_READINGS
 from riskloom.sources.tables import read_table
-from tests.support import START, assert_same_rows, logged, rows_of, run_sql, series_of, stored
+from tests.counting import stage_widths
+from tests.support import (
+    START,
+    assert_same_rows,
+    data_folder,
+    logged,
+    rows_of,
+    run_sql,
+    series_of,
+    stored,
+)
 from tests.test_plans import final_plan_of
 
 
@@ -230,3 +240,51 @@ def test_the_grid_shuffles_its_lines_once_at_any_block_length(spark, monkeypatch
     rows = sorted(grid.collect())
     assert [row.voltage for row in rows] == pytest.approx([*range(61), *[None] * 39, 100])
     assert sum(row.readings for row in rows) == 3
+
+
+def test_more_lines_are_cleaned_by_more_tasks_not_larger_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cleaning, "LINES_PER_TASK", 5)
+    size = 10 * max(spark.sparkContext.defaultParallelism, 16)
+    lines_at(spark, dict.fromkeys(range(size), "2")).write.parquet(str(tmp_path / "lines"))
+    with stage_widths(spark) as widths:
+        hourly = cleaning.clean_feed(spark, tmp_path / "lines", tmp_path)
+    assert max(widths) >= size / 5
+    assert sum(row.minutes for row in hourly.collect()) == size
+
+
+def test_only_hourly_sums_are_shuffled_at_the_sessions_width(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(cleaning, "write_tables", lambda _, **tables: tables)
+    plan = final_plan_of(queries.meter_hourly_load(spark, odd_dir))
+    shuffles = [line for line in plan.splitlines() if "ENSURE_REQUIREMENTS" in line]
+    assert not [line for line in shuffles if any(by in line for by in ("read_at", "step", "block"))]
+    assert "ReusedExchange" in plan, "minutes are averaged once"
+
+
+def test_heavy_minutes_give_the_same_hourly_load(spark, odd_dir, tmp_path, every_group_is_heavy):
+    stuck = [(99, "1/3/2024", "10:00:00", *[power] * 7) for power in "1233333345?"]
+    lines = small_table(spark, stuck, METER_READINGS)
+    lines = lines.union(read_table(spark, odd_dir, "meter_readings"))
+    lines.write.parquet(str(tmp_path / "meter_readings.parquet"))
+    hourly = queries.meter_hourly_load(spark, str(tmp_path))
+    assert rows_of(hourly.where("meter_id = 99").select("minutes", "voltage")) == [(1, 3.0)]
+    assert_same_rows(hourly, run_sql(tmp_path, sql.METER_HOURLY_LOAD))
+
+
+def test_the_lines_of_a_stuck_clock_are_dealt_out_by_content(spark, every_group_is_heavy):
+    stuck = [(1, "1/3/2024", "10:00:00", *[power] * 7) for power in "1233345"]
+    means, _, _ = sifted_means(small_table(spark, stuck, METER_READINGS), clock_hour(), 5)
+    shuffles = [line for line in final_plan_of(means).splitlines() if "Exchange" in line]
+    by_content = [line for line in shuffles if "fingerprint" in line]
+    assert by_content and all("REPARTITION_BY_NUM" in line for line in by_content)
+    assert rows_of(means.select("readings", "voltage")) == [(5, 3.0)]
+
+
+@pytest.mark.parametrize("copies", [0, 3])
+def test_a_feed_without_valid_lines_is_set_aside_copy_for_copy(spark, tmp_path, copies):
+    # Made-up lines, corrupted on purpose.
+    line = {"meter_id": 1, "reading_date": "1/3/2024", "reading_time": "10:00:00", "voltage": "2"}
+    faults = {"meter_id": None}, {"reading_date": None}, {"reading_time": "24:00:00"}
+    folder = data_folder(tmp_path, meter_readings=[line | fault for fault in faults] * copies)
+    assert queries.meter_hourly_load(spark, folder, folder).count() == 0
+    invalid = spark.read.parquet(str(tmp_path / "invalid_lines"))
+    assert_same_rows(invalid, read_table(spark, folder, "meter_readings"))
